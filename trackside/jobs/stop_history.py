@@ -1,13 +1,12 @@
 """A dated history of stop names and positions, kept by merging in timetable editions.
 
 The parsed stops of every edition are kept beside the history. An edition that lands late can then
-split a stretch in the middle, without any old archive being unzipped again. All three tables are
+split a stretch in the middle, without any old archive being unzipped again. Both tables are
 bucketed by source, and a merge touches only the sources that it has editions for.
 """
 
 from pyspark.sql import DataFrame
 
-from trackside.functions import present
 from trackside.jobs.timetable_load import report_archives
 from trackside.operators.editions import stop_history, usable_editions
 from trackside.primitives.ordered import newest_rows
@@ -17,17 +16,16 @@ from trackside.sinks.warehouse import Warehouse
 from trackside.sources.archives import gtfs_members, unpack
 from trackside.workspace import cached
 
-_SOURCE_BUCKETS = 32
+_SOURCE_BUCKETS = 16
 
-_LISTING = record(
-    source_id=LONG,
-    stop_id=STRING,
-    archive_id=LONG,
-    stop_name=STRING,
-    stop_lat=DOUBLE,
-    stop_lon=DOUBLE,
+_DETAILS = record(stop_name=STRING, stop_lat=DOUBLE, stop_lon=DOUBLE)
+_LISTING = record(EDITION, record(stop_id=STRING), _DETAILS)
+STOP_HISTORY = record(
+    record(source_id=LONG, stop_id=STRING, archive_id=LONG),
+    _DETAILS,
+    valid_from=TIMESTAMP,
+    valid_to=TIMESTAMP,
 )
-STOP_HISTORY = record(_LISTING, valid_from=TIMESTAMP, valid_to=TIMESTAMP)
 
 
 def stop_history_table(warehouse: Warehouse) -> Table:
@@ -37,19 +35,15 @@ def stop_history_table(warehouse: Warehouse) -> Table:
 def merge_editions(archives: DataFrame, warehouse: Warehouse) -> None:
     """Merge archives into the history, in any order. An unreadable one is only reported."""
     history = stop_history_table(warehouse)
-    editions = warehouse.table("stop_editions", EDITION, history.partitioning)
     listings = warehouse.table("stop_listings", _LISTING, history.partitioning)
 
     unpacked = unpack(archives, gtfs_members("stops.txt"))
-    with cached(unpacked.rows), cached(usable_editions(archives, unpacked)) as new_editions:
+    with cached(unpacked.rows), cached(usable_editions(archives, unpacked)) as editions:
         report_archives(unpacked.rejected(), archives, warehouse)
-        records = unpacked.table("stops.txt").where(present("stop_id"))
-        new_listings = newest_rows(records, ["archive_id", "stop_id"], "row_index")
-        # An edition counts once it is in its own table, so its listings must be stored first.
-        listings.upsert(new_listings.join(new_editions, "archive_id"), ["archive_id"], new_editions)
-        editions.upsert(new_editions, ["archive_id"])
-
-        buckets = history.partitions_of(new_editions)
-        sources = new_editions.select("source_id").distinct()
-        affected = editions.rows(buckets).join(sources, "source_id", "left_semi")
-        history.upsert(stop_history(affected, listings.rows(buckets)), ["source_id"], sources)
+        records = newest_rows(unpacked.table("stops.txt"), ["archive_id", "stop_id"], "row_index")
+        # The outer join leaves a row for an edition without stops, which closes all of them.
+        listings.upsert(editions.join(records, "archive_id", "left"), ["archive_id"], editions)
+
+        sources = editions.select("source_id").distinct()
+        affected = listings.rows(listings.partitions_of(sources)).join(sources, "source_id")
+        history.upsert(stop_history(affected), ["source_id"], sources)

@@ -1,70 +1,46 @@
 """Line diagrams: all stopping patterns of a route and direction, merged into one list.
 
-Consecutive calls form a graph of stations. A station's place is the length of the longest path
-that leads to it: that path takes no express shortcut, and it puts every station after all those
-that any pattern calls at before. Paths never visit a station twice, so loops end too.
+The pattern with the most stops is the main line. Every other station belongs to the longest pattern
+that calls at it, and is listed right after the *junction*: the last station that this pattern
+shares with a longer one. If the pattern only joins the line later, it is listed right before. So
+express and short-turning patterns add nothing, branches stay together, and where loops or dirty
+data make patterns disagree, the longer one wins.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackside.functions import present
-from trackside.operators.stops import with_station, with_stop_name
+from trackside.operators.stops import with_stop_name
 from trackside.operators.timetable import route_patterns
-from trackside.primitives.graphs import along_edges, least_costs
+from trackside.primitives.graphs import least_costs
 from trackside.primitives.ordered import Ordering, with_position
 from trackside.workspace import materialize
 
-_LINKS_PER_PASS = 6
-
 
 def route_line_diagrams(
     raw_stop_times: DataFrame, timetable_trips: DataFrame, raw_stops: DataFrame
 ) -> DataFrame:
     """One row per route, direction and station, numbered in drawing order by ``position``.
 
-    ``level`` is the row of the drawing and ``branch`` its column. Branch 0 is the longest pattern;
-    each further pattern that adds stations opens the next branch. ``previous_station_id`` is the
-    station to draw the line from. ``n_trips`` counts the trips that call, and ``n_starting`` and
-    ``n_ending`` those for which the station is the first and the last.
+    ``branch`` is 0 on the main line, and each further pattern that adds stations opens the next.
+    ``junction_id`` is where that branch meets the rest. ``n_trips`` counts the trips that call,
+    and ``n_starting`` and ``n_ending`` those for which the station is the first and the last.
+    A stop that ``raw_stops`` lacks has no place to be drawn; ``timetable_integrity`` lists those.
     """
     visits = materialize(_pattern_visits(raw_stop_times, timetable_trips, raw_stops), "visits")
-    stations = materialize(
-        visits.groupBy("node").agg(
-            F.min("pattern").alias("pattern"),
-            F.min(_as_cost(F.col("path"))).alias("cost"),
-            F.sum("n_trips").alias("n_trips"),
-            F.sum(F.when(F.size("path") == 1, F.col("n_trips")).otherwise(0)).alias("n_starting"),
-            F.sum(F.when(F.isnull("next"), F.col("n_trips")).otherwise(0)).alias("n_ending"),
-        ),
-        "line-stations",
-    )
-    links = visits.where(present("next")).select("node", "next", "next.station_id").distinct()
-    lengthen = along_edges(
-        links.toDF("source", "target", "weight"), _LINKS_PER_PASS, extend=_extended
-    )
-    longest = least_costs(stations, lengthen).select("node", "cost.path")
+    stations = materialize(_attached_stations(visits), "line-stations")
 
-    by_length = Ordering(["line"], ["pattern"], F.col("pattern.shortness"))
-    branches = (
-        stations.select("node.line", "pattern")
-        .distinct()
-        .transform(with_position, by_length)
-        .select("pattern", (F.col("position") - 1).cast("int").alias("branch"))
-    )
-    drawing_order = Ordering(["line"], ["level", "branch", "station_id"], F.col("level"))
+    # A station's address is that of its junction, followed by its own offset from there.
+    def expand(junctions: DataFrame) -> DataFrame:
+        attached = stations.join(junctions.toDF("junction", "address"), "junction")
+        return attached.select("node", F.concat("address", "offset").alias("cost"))
+
+    unattached = stations.where(F.isnull("junction")).withColumnRenamed("offset", "cost")
+    drawing_order = Ordering(["line"], ["address"], F.slice("address", 1, 2))
     return (
-        stations.join(longest, "node")
-        .join(branches, "pattern")
-        .select(
-            "node.*",
-            F.size("path").alias("level"),
-            "branch",
-            F.try_element_at("path", F.lit(-2)).alias("previous_station_id"),
-            "n_trips",
-            "n_starting",
-            "n_ending",
-        )
+        stations.join(least_costs(unattached, expand), "node")
+        .select("node.*", "*", F.concat("cost", _offset(0, 0, 0)).alias("address"))
         .transform(with_position, drawing_order)
         .transform(with_stop_name, raw_stops, "station_id", "station_name")
         .select(
@@ -72,9 +48,8 @@ def route_line_diagrams(
             F.col("position").cast("int"),
             "station_id",
             "station_name",
-            "level",
             "branch",
-            "previous_station_id",
+            F.col("junction.station_id").alias("junction_id"),
             "n_trips",
             "n_starting",
             "n_ending",
@@ -85,38 +60,68 @@ def route_line_diagrams(
 def _pattern_visits(
     raw_stop_times: DataFrame, timetable_trips: DataFrame, raw_stops: DataFrame
 ) -> DataFrame:
-    """Each pattern's first visit to each station, with the ``path`` up to it and the ``next``.
-
-    ``pattern`` sorts the longest and then the busiest first.
-    """
+    """Each pattern's first ``place`` at each station. Patterns sort longest, then busiest first."""
     pattern = F.struct(
-        (-F.size("stop_ids")).alias("shortness"),
+        (-F.size(F.array_distinct("stop_ids"))).alias("shortness"),
         (-F.col("n_trips")).alias("rarity"),
         "example_trip_id",
     )
-    # A pattern arrives here as a single row, so its window is no larger than one.
-    along_pattern = Window.partitionBy("pattern").orderBy("place")
     return (
         route_patterns(raw_stop_times, timetable_trips)
         .select(
             F.struct("route_id", "direction_id").alias("line"),
             pattern.alias("pattern"),
             "n_trips",
+            F.size("stop_ids").alias("n_calls"),
             F.posexplode("stop_ids").alias("place", "stop_id"),
         )
-        .transform(with_station, raw_stops)
+        .join(raw_stops, "stop_id")
+        .withColumn("station_id", F.coalesce("parent_station", "stop_id"))
         .groupBy("pattern", "n_trips", F.struct("line", "station_id").alias("node"))
-        .agg(F.min("place").alias("place"))
-        .withColumn("path", F.collect_list("node.station_id").over(along_pattern))
-        .withColumn("next", F.lead("node").over(along_pattern))
+        .agg(
+            F.min("place").alias("place"),
+            F.bool_or(F.col("place") == F.col("n_calls") - 1).alias("is_last"),
+        )
     )
 
 
-def _as_cost(path: Column) -> Column:
-    """A cost that is least for the longest path."""
-    return F.struct((-F.size(path)).alias("shortness"), path.alias("path"))
+def _attached_stations(visits: DataFrame) -> DataFrame:
+    """Each station of a line with its traffic, ``branch``, ``junction`` and ``offset`` from that."""
+    trips = F.col("n_trips")
+    stations = visits.groupBy("node").agg(
+        F.min("pattern").alias("owner"),
+        F.sum(trips).alias("n_trips"),
+        F.sum(F.when(F.col("place") == 0, trips).otherwise(0)).alias("n_starting"),
+        F.sum(F.when(F.col("is_last"), trips).otherwise(0)).alias("n_ending"),
+    )
+    branches = (
+        stations.select("node.line", "owner")
+        .distinct()
+        .transform(with_position, Ordering(["line"], ["owner"], F.col("owner.shortness")))
+        .select("owner", (F.col("position") - 1).cast("int").alias("branch"))
+    )
+
+    # A pattern was a single row before, so its window is no larger than one.
+    pattern = Window.partitionBy("pattern")
+    shared = F.last(F.when(F.col("owner") != F.col("pattern"), F.col("node")), ignorenulls=True)
+    branch, place = F.col("branch"), F.col("place")
+    offset = (
+        F.when(present("leaves"), _offset(1, -branch, place))
+        .when(present("joins"), _offset(-1, branch, place))
+        .otherwise(_offset(0, branch, place))
+    )
+    return (
+        visits.drop("n_trips")
+        .join(stations, "node")
+        .withColumn("leaves", shared.over(pattern.orderBy(place)))
+        .withColumn("joins", shared.over(pattern.orderBy(place.desc())))
+        .where(F.col("owner") == F.col("pattern"))
+        .join(branches, "owner")
+        .withColumns({"junction": F.coalesce("leaves", "joins"), "offset": offset})
+    )
 
 
-def _extended(cost: Column, station_id: Column) -> Column:
-    is_new = ~F.array_contains(cost["path"], station_id)
-    return F.when(is_new, _as_cost(F.array_append(cost["path"], station_id)))
+def _offset(side: int, rank: Column | int, place: Column | int) -> Column:
+    """One step of an address. Side -1 sorts before the junction itself, and side 1 after it."""
+    parts = {"side": side, "rank": rank, "place": place}
+    return F.array(F.struct(*(F.lit(value).alias(name) for name, value in parts.items())))

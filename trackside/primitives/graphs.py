@@ -3,10 +3,9 @@
 State is written to the shared folder after every pass, so a lost executor costs one pass at most.
 """
 
-import operator
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackside.workspace import LoopState, materialize
@@ -36,32 +35,24 @@ def least_costs(start: DataFrame, expand: Expand) -> DataFrame:
     return costs.select("node", "cost")
 
 
-def along_edges(
-    edges: DataFrame,
-    hops: int,
-    nodes: DataFrame | None = None,
-    extend: Callable[[Column, Column], Column] = operator.add,
-) -> Expand:
+def along_edges(edges: DataFrame, hops: int, nodes: DataFrame | None = None) -> Expand:
     """An ``expand`` that follows up to ``hops`` of the ``(source, target, weight)`` edges.
 
-    ``hops`` only sets how much of a search happens between two writes of its state. ``extend``
-    combines a cost with a weight, and may return null to refuse the edge. The result includes the
-    input rows of all nodes that have an edge or are listed in ``nodes``.
+    ``hops`` only sets how much of a search happens between two writes of its state. The result
+    includes the input rows of all nodes that have an edge or are listed in ``nodes``.
     """
     ends = edges.select(F.explode(F.array("source", "target")).alias("node"))
     everywhere = (ends if nodes is None else ends.union(nodes)).distinct()
-    # An edge without a weight stays in place. With it, a hop is one inner join and one aggregate.
-    stays = everywhere.select(F.col("node").alias("source"), F.col("node").alias("target"))
-    moves = materialize(edges.unionByName(stays, allowMissingColumns=True), "edges")
+    # With a free edge from each node to itself, a hop is one inner join and one aggregate.
+    moves = materialize(edges.union(everywhere.select("node", "node", F.lit(0))), "edges")
 
-    cost, weight = F.col("cost"), F.col("weight")
-    cheapest = F.min(F.when(weight.isNull(), cost).otherwise(extend(cost, weight))).alias("cost")
+    cheapest = F.min(F.col("cost") + F.col("weight")).alias("cost")
     leaves, arrives = F.col("node") == F.col("source"), F.col("target").alias("node")
 
     def expand(reached: DataFrame) -> DataFrame:
         for _ in range(hops):
             reached = reached.join(moves, leaves).groupBy(arrives).agg(cheapest)
-        return reached.where(cost.isNotNull())
+        return reached
 
     return expand
 

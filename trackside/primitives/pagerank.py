@@ -1,63 +1,84 @@
 """Weighted PageRank, iterated until a proven error bound is met."""
 
+import itertools
 import math
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackside.workspace import LoopState, materialize
 
-_STEPS_PER_PASS = 8
+_STEPS_PER_PASS = 12
 
+# A node's latest values, the newest first.
+_TRAIL = [f"x{age}" for age in range(_STEPS_PER_PASS + 1)]
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
+
+def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
     """``(node, score, out_weight)`` for distinct ``(source, target, weight)`` edges.
 
     Scores sum to 1, and their absolute errors to at most ``tolerance``.
 
-    Solves ``x = 1 + damping * inflow(x)`` and scales the result. That equals PageRank with dead
-    ends spread evenly, yet needs no global sum between steps. Rail traffic is nearly symmetric,
-    and on such graphs a momentum term (second-order Richardson iteration) cuts the steps to about
-    a third. It is dropped as soon as it does worse than the plain iteration is known to.
+    Iterates ``x = 1 + damping * inflow(x)`` and scales the result. That equals PageRank with dead
+    ends spread evenly, yet needs no global sum between steps. Each pass ends by mixing its steps so
+    that their changes cancel best, which about halves the passes (Sidi, "Vector Extrapolation
+    Methods with Applications to Solution of Large Systems of Equations and to PageRank
+    Computations", 2008).
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
-    ends = edges.select(F.col("source").alias("node"), "weight").union(
-        edges.select("target", F.lit(0))
-    )
+    ends = edges.selectExpr("source AS node", "weight").union(edges.select("target", F.lit(0)))
     nodes = ends.groupBy("node").agg(F.sum("weight").alias("out_weight"))
     shares = edges.join(nodes, F.col("source") == F.col("node")).select(
         "source", "target", (F.col("weight") / F.col("out_weight")).alias("share")
     )
     # An edge without a share carries a node's own values into the next step.
-    stays = nodes.select(F.col("node").alias("source"), F.col("node").alias("target"))
+    stays = nodes.selectExpr("node AS source", "node AS target")
     flows = materialize(shares.unionByName(stays, allowMissingColumns=True), "flows")
 
-    own = F.col("share").isNull()
-    proposal = 1 + damping * F.coalesce(F.sum(F.col("score") * F.col("share")), F.lit(0.0))
-    score, previous = F.max(F.when(own, F.col("score"))), F.max(F.when(own, F.col("previous")))
+    own, score = F.isnull("share"), F.col(_TRAIL[0])
+    inflow = F.sum(score * F.coalesce("share", F.lit(0.0)))
+    shifted = [1 + damping * inflow, *(F.max(F.when(own, F.col(name))) for name in _TRAIL[:-1])]
+    step = [value.alias(name) for value, name in zip(shifted, _TRAIL)]
     leaves, arrives = F.col("node") == F.col("source"), F.col("target").alias("node")
 
     state = LoopState(edges.sparkSession, "pagerank")
-    ranks = flows.where(own).selectExpr("source AS node", "1D AS score", "1D AS previous")
-    momentum = 2 / (1 + math.sqrt(1 - damping**2))
-    last_residual = math.inf
-    while True:
-        step = (
-            (momentum * proposal + (1 - momentum) * previous).alias("score"),
-            score.alias("previous"),
-            proposal.alias("proposal"),
-        )
+    ranks, mix = flows.where(own).selectExpr("source AS node"), F.lit(1.0)
+    residual, extrapolate = math.inf, True
+    while 2 * damping * residual > tolerance * (1 - damping):
+        ranks = ranks.select("node", *(mix.alias(name) for name in _TRAIL))
         for _ in range(_STEPS_PER_PASS):
             ranks = ranks.join(flows, leaves).groupBy(arrives).agg(*step)
         ranks = state.save(ranks)
-        residual, total = ranks.selectExpr("sum(abs(proposal - previous))", "sum(proposal)").first()
-        if total is None or 2 * damping * residual <= tolerance * (1 - damping) * total:
-            break
-        if momentum == 1 and residual >= last_residual:
-            raise ArithmeticError(f"tolerance {tolerance} is below floating-point precision")
-        if residual > last_residual * damping**_STEPS_PER_PASS:
-            momentum = 1
         last_residual = residual
-    scaled = ranks.select("node", (F.col("proposal") / (total or 1.0)).alias("score"))
-    return scaled.join(nodes, "node")
+        weights, residual = _best_mix(ranks, extrapolate)
+        mix = sum(F.col(name) * weight for name, weight in zip(_TRAIL, weights))
+        # Mixing can stall on rare graphs, while the plain iteration always converges.
+        extrapolate &= residual <= last_residual * damping**_STEPS_PER_PASS
+
+    total = ranks.agg(F.sum(mix)).first()[0]
+    return ranks.select("node", (mix / F.lit(total)).alias("score")).join(nodes, "node")
+
+
+def _best_mix(ranks: DataFrame, extrapolate: bool) -> tuple[list[float], float]:
+    """Weights for the trail, and the root mean square of the equally mixed changes.
+
+    As every exact value is at least 1, that bounds the residual's share of the total.
+    """
+    changes = [f"({newer} - {older})" for newer, older in itertools.pairwise(_TRAIL)]
+    rows, columns = np.triu_indices(len(changes))
+    means = ranks.selectExpr(
+        *(f"nvl(avg({changes[i]} * {changes[j]}), 0)" for i, j in zip(rows, columns))
+    ).first()
+    gram = np.zeros((len(changes), len(changes)))
+    gram[rows, columns] = gram[columns, rows] = means
+
+    identity = np.eye(len(changes))
+    weights = identity[0]
+    if extrapolate and gram[0, 0] > 0:
+        # The changes are nearly parallel; a small ridge keeps the system well posed.
+        gram += 1e-13 * gram.trace() * identity
+        weights = np.linalg.solve(gram, np.ones(len(changes)))
+        weights /= weights.sum()
+    return weights.tolist(), math.sqrt(weights @ gram @ weights)

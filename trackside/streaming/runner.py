@@ -12,7 +12,6 @@ from trackside.schemas import LONG, record
 from trackside.session import default_settings
 from trackside.sinks.tables import by_hour
 from trackside.sinks.warehouse import Warehouse
-from trackside.workspace import cached
 
 # Keyed state stays off the heap, and only its changes are uploaded after a batch.
 _STATE_STORE_SETTINGS = {
@@ -56,12 +55,12 @@ def start_upserts(
     continuous: bool,
 ) -> StreamingQuery:
     """Hand ``upsert`` the rows that a stateful stream changes. It may read them several times."""
+    last_changes = warehouse.table(f"streams/{name}/last_changes", rows.schema)
 
     def write_batch(changes: DataFrame, _: int) -> None:
-        # Each read would run the state store again. The rebalance sheds the sort order of the
-        # aggregate before it, whose columns Spark's cache fails to resolve.
-        with cached(changes.hint("rebalance")) as changed:
-            upsert(changed)
+        # Reading the batch itself would run the state store each time, without adaptive execution.
+        last_changes.replace(changes)
+        upsert(last_changes.read())
 
     return start_stream(rows, write_batch, warehouse, name, continuous)
 
