@@ -37,6 +37,7 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
 class _Mess(random.Random):
     def tables(self) -> dict[str, list[dict]]:
         trips = self.planned_trips()
+        calls = self.calls([*trips[2:], {"trip_id": "lost_1_6..N"}])
         observed = self.with_copies([self.observation() for _ in range(700)])
         return {
             "feed_snapshots": [self.snapshot(number) for number in range(160)],
@@ -45,7 +46,7 @@ class _Mess(random.Random):
             "raw_trips": observed,
             "raw_stop_time_updates": self.with_copies(self.updates(observed)),
             "raw_stops": self.stops(),
-            "raw_stop_times": self.with_copies(self.calls([*trips[2:], {"trip_id": "lost_1_6..N"}])),
+            "raw_stop_times": self.with_copies(calls),
             "timetable_trips": trips,
             "shapes": self.with_copies(self.shapes()),
             "transfers": self.with_copies([self.transfer() for _ in range(16)]),
@@ -96,15 +97,16 @@ class _Mess(random.Random):
 
     def updates(self, observed: list[dict]) -> list[dict]:
         return [
-            {key: row[key] for key in ("updated_at", "trip_id")} | self.prediction(row["updated_at"])
+            {key: row[key] for key in ("updated_at", "trip_id")}
+            | self.prediction(row["updated_at"])
             for row in observed
             for _ in range(self.randrange(3))
         ]
 
     def listing(self, time: datetime) -> list | None:
         def listed() -> dict:
-            predictions = [self.maybe(self.prediction(time), 0.03) for _ in range(self.randrange(6))]
-            return self.status(time) | {"stop_time_updates": self.maybe(predictions)}
+            updates = [self.maybe(self.prediction(time), 0.03) for _ in range(self.randrange(6))]
+            return self.status(time) | {"stop_time_updates": self.maybe(updates)}
 
         return self.maybe([self.maybe(listed(), 0.03) for _ in range(self.randrange(9))])
 
@@ -214,8 +216,8 @@ class _Mess(random.Random):
             "transfers.txt": [edition.transfer()],
             "old/stops.txt": edition.stops(),
         }
-        members = {name: self.csv_text(rows) for name, rows in tables.items() if self.random() < 0.95}
-        content = zipped(members)
+        members = [name for name in tables if self.random() < 0.95]
+        content = zipped({name: self.csv_text(tables[name]) for name in members})
         damaged = [b"", content[:-30], content.replace(b"Hall", b"Hell")]
         return {
             "archive_id": number,

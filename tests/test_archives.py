@@ -209,8 +209,8 @@ def test_stop_history(spark, data_dir):
 
 def test_stream_timetable_editions(spark, data_dir):
     expected = [
-        (source, rows[-1]["archive_id"], rows[-1]["fetched_at"], *(len(rows[-1][m]) for m in STORED))
-        for source, rows in by_source(editions(data_dir, *STORED)).items()
+        (source, newest["archive_id"], newest["fetched_at"], *(len(newest[m]) for m in STORED))
+        for source, (*_, newest) in by_source(editions(data_dir, *STORED)).items()
     ]
     assert_rows(streams.stream_timetable_editions(spark, data_dir), expected)
 

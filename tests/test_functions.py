@@ -105,7 +105,8 @@ def test_grid_never_hides_a_point_within_the_radius(spark):
 
 
 def test_conform_schema(spark):
-    given = spark.createDataFrame([("7", "x", 1), ("n/a", "y", 2)], ["stop_sequence", "trip_id", "n"])
+    rows = [("7", "x", 1), ("n/a", "y", 2)]
+    given = spark.createDataFrame(rows, ["stop_sequence", "trip_id", "extra"])
     conformed = conform_schema(given, RAW_STOP_TIMES)
     assert conformed.schema == RAW_STOP_TIMES
     assert conformed.collect() == [("x", None, None, None, 7), ("y", None, None, None, None)]

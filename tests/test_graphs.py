@@ -85,7 +85,8 @@ def test_pagerank_solves_its_equations(spark, edges):
         weights[nodes.index(b), nodes.index(a)] = weight
     out = weights.sum(axis=0)
     moves = np.where(out > 0, weights / np.maximum(out, 1), 1 / len(nodes))
-    exact = np.linalg.solve(np.eye(len(nodes)) - 0.85 * moves, np.full(len(nodes), 0.15 / len(nodes)))
+    restarts = np.full(len(nodes), 0.15 / len(nodes))
+    exact = np.linalg.solve(np.eye(len(nodes)) - 0.85 * moves, restarts)
 
     ranked = sorted(pagerank(spark.createDataFrame(weighted, f"{EDGES}, weight long")).collect())
     assert [(row.node, row.out_weight) for row in ranked] == list(zip(nodes, out))

@@ -159,7 +159,8 @@ def test_compaction_loses_nothing_in_a_crash(fragmented, crash_once):
 
 def test_json_ingest_keeps_rejected_bodies(spark, warehouse):
     # The cut-off body is made up for the test.
-    bodies = ['{"last_generated": "2026-01-02T12:00:00", "trips": [{"trip_id": "a"}]}', '{"trips": [']
+    whole = '{"last_generated": "2026-01-02T12:00:00", "trips": [{"trip_id": "a"}]}'
+    bodies = [whole, whole[:-2]]
     rows = [{"message_id": n, "fetched_at": at(0), "body": body} for n, body in enumerate(bodies)]
     for _ in range(2):
         ingest_messages(frame(spark, "feed_messages", rows), warehouse)
@@ -169,7 +170,7 @@ def test_json_ingest_keeps_rejected_bodies(spark, warehouse):
 
 
 def test_run_state_never_goes_back_in_time(spark, warehouse, snapshots):
-    history = [observation(name, at(minutes), location="P") for name in "abc" for minutes in (0, 10)]
+    history = [observation(name, at(time), location="P") for name in "abc" for time in (0, 10)]
     run_state.build_run_state(frame(spark, "raw_trips", history), warehouse)
     newer = snapshots(snapshot(1, at(15), [trip(name, location="R") for name in "ad"]))
     older = snapshots(
@@ -197,7 +198,8 @@ def test_late_edition_splits_a_stretch_of_stop_history(warehouse, archives):
     stops = "A,Elm\nB,Oak"
     merge_editions(archives(timetable(1, stops), timetable(3, stops), archive(4, b"")), warehouse)
     assert_rows(history(), [("A", "Elm", 1, None), ("B", "Oak", 1, None)])
-    merge_editions(archives(timetable(2, "A,Ash"), timetable(3, stops), timetable(5, "")), warehouse)
+    further = archives(timetable(2, "A,Ash"), timetable(3, stops), timetable(5, ""))
+    merge_editions(further, warehouse)
     assert_rows(
         history(),
         [("A", "Elm", 1, 2), ("A", "Ash", 2, 3), ("A", "Elm", 3, 5)]

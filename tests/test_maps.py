@@ -123,8 +123,10 @@ def test_diagrams_of_a_rail_system_keep_the_order_of_its_patterns(spark, system_
 
     parents = {row["stop_id"]: row["parent_station"] for row in load_rows(system_dir, "raw_stops")}
     tables = read_tables(spark, system_dir, "raw_stop_times", "timetable_trips")
-    for pattern in route_patterns(*tables).collect():
-        known = (stop for stop in pattern.stop_ids if stop in parents)
-        stations = dict.fromkeys(parents[stop] or stop for stop in known)
-        drawn = [positions[pattern.route_id, pattern.direction_id, name] for name in stations]
+    for pattern in route_patterns(*tables).dropna().collect():
+        stations = [parents[stop] or stop for stop in pattern.stop_ids if stop in parents]
+        # A station that a loop calls at twice cannot be in both of its places.
+        once = [name for name in stations if stations.count(name) == 1]
+        drawn = [positions[pattern.route_id, pattern.direction_id, name] for name in once]
         assert drawn == sorted(drawn)
+    assert all(row.direction_id is not None for row in rows)

@@ -39,7 +39,8 @@ def forecasts(spark, system_dir):
 @pytest.mark.parametrize("name", FORECASTS)
 def test_every_example_gets_an_estimate(spark, request, name, tables):
     data_dir = request.getfixturevalue(tables)
-    predictions, estimate = getattr(learning, f"{name}_forecast")(spark, data_dir), FORECASTS[name][2]
+    predictions = getattr(learning, f"{name}_forecast")(spark, data_dir)
+    _, _, estimate, _ = FORECASTS[name]
     assert_matches_sql(predictions.drop(estimate), equivalent_sql(f"{name}_examples"), data_dir)
     assert all(value is not None and value == value for (value,) in tuples(predictions[[estimate]]))
 
@@ -106,8 +107,11 @@ def test_planted_hold_ups_are_the_only_anomalies(spark):
         n_held, time = (poll >= 20) + (poll >= 30), at(5 * poll)
         state = {"num_stops_left": 50 - poll + n_held, "has_delay_alert": poll == 30}
         trips.append(observation("a", time, **state))
-        updates.append({"trip_id": "a", "updated_at": time, "arrival": at(300 + 5 * n_held, poll % 3)})
-    scored = service_anomalies(*map(frame, [spark] * 2, LIVE_TABLES, [trips, updates]))
+        arrival = at(300 + 5 * n_held, seconds=poll % 3)
+        updates.append({"trip_id": "a", "updated_at": time, "arrival": arrival})
+    scored = service_anomalies(
+        frame(spark, "raw_trips", trips), frame(spark, "raw_stop_time_updates", updates)
+    )
     assert_rows(
         scored.where("anomalous").select("window_start", "signal", "missed_by_alerts"),
         [(at(100), "slip_seconds", True), (at(150), "slip_seconds", False)],

@@ -15,7 +15,9 @@ from trackside.primitives.ordered import (
     with_running,
 )
 
-WHOLE_GROUP = "OVER (PARTITION BY key ORDER BY id {} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+WHOLE_GROUP = (
+    "OVER (PARTITION BY key ORDER BY id {} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+)
 
 
 @pytest.fixture

@@ -35,7 +35,8 @@ def test_distinct_trips(spark, system_dir):
 
 def test_sketches_of_separate_days_add_up(spark, warehouse):
     for day, trip_ids in ((0, ["a", ""]), (1, ["x"]), (1, ["a", "b", "b"])):
-        rows = [{"stop_id": "P", "trip_id": name, "updated_at": at(1440 * day)} for name in trip_ids]
+        time = at(1440 * day)
+        rows = [{"stop_id": "P", "trip_id": name, "updated_at": time} for name in trip_ids]
         update_trip_sketches(frame(spark, "raw_stop_time_updates", rows), warehouse)
     assert_rows(
         approx_distinct_trips(trip_sketches_table(warehouse).rows()),

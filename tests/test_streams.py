@@ -114,8 +114,8 @@ def test_ingest_survives_disorder_a_crash_and_a_replay(warehouse, messy_dir, lan
     def check() -> None:
         for name in LIVE_TABLES:
             stored = warehouse.live_table(name).read()
-            everything = equivalent_sql("stream_ingest")
-            sql = f"SELECT {', '.join(stored.columns)} FROM ({everything}) WHERE table_name = '{name}'"
+            columns, everything = ", ".join(stored.columns), equivalent_sql("stream_ingest")
+            sql = f"SELECT {columns} FROM ({everything}) WHERE table_name = '{name}'"
             assert_matches_sql(stored, sql, messy_dir)
         assert_matches_sql(
             warehouse.quarantine_table("rejected_snapshots").read().select("snapshot_id"),
@@ -144,7 +144,8 @@ def test_trains_leave_the_live_table_and_stay_gone(spark, warehouse, empty_dir,
 def test_late_row_joins_sessions_across_midnight(warehouse, land):
     def sessions_after(*times):
         land(runs.start_trip_sessions, raw_trips=[observation("a", time) for time in times])
-        return runs.trip_sessions_table(warehouse).read().select("first_seen", "last_seen", "n_rows")
+        stored = runs.trip_sessions_table(warehouse).read()
+        return stored.select("first_seen", "last_seen", "n_rows")
 
     early, late, apart = at(680), at(740), at(770, seconds=1)
     assert sessions_after(early, late, apart).count() == 3

@@ -12,7 +12,7 @@ from tests.comparing import assert_rows
 from trackside.schemas import INT, STRING, TIMESTAMP, record
 from trackside.session import default_settings
 from trackside.sinks.tables import by_window, replace_table, replace_window
-from trackside.workspace import LoopState, materialize, shared_root
+from trackside.workspace import LoopState, materialize, shared_root, temporary_workspace
 
 SCHEMA = record(time=TIMESTAMP, key=STRING, value=INT)
 STORED = [(at(0), "a", 1), (at(1), "b", 2), (at(5), "c", 3)]
@@ -95,7 +95,15 @@ def test_loop_keeps_only_its_newest_state(spark):
     for _ in range(3):
         rows = state.save(rows.selectExpr("id + 1 AS id"))
     assert rows.first().id == 3
-    assert len(list(Path(shared_root(spark)).glob("counting-*/*"))) == 1
+    assert len(list(Path(shared_root(spark)).glob("*/counting-*/*"))) == 1
+
+
+def test_temporary_workspace_removes_only_its_own_folders(spark):
+    materialize(spark.range(1), "made-before")
+    with temporary_workspace(spark):
+        materialize(spark.range(1), "made-within")
+    (left,) = Path(shared_root(spark)).glob("*/made-*")
+    assert left.name.startswith("made-before")
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])

@@ -19,6 +19,7 @@ from trackside.session import build_session
 from trackside.sinks.warehouse import LIVE_TABLES, Warehouse
 from trackside.sources.tables import read_table, read_tables, stream_table
 from trackside.streaming import alarms, editions, ingest, locations, predictions, runs, windows
+from trackside.workspace import temporary_workspace
 
 # Each job with the input tables that it takes before the warehouse.
 JOBS = {
@@ -89,7 +90,8 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _plan(spark: SparkSession, args: argparse.Namespace) -> None:
-    _deliver(plans()[args.name](spark, args.data), args)
+    with temporary_workspace(spark):
+        _deliver(plans()[args.name](spark, args.data), args)
 
 
 def _deliver(result: DataFrame, args: argparse.Namespace) -> None:

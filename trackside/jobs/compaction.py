@@ -1,7 +1,5 @@
 """Merge the small files that frequent writes leave in a five-minute partitioned table."""
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,15 +10,10 @@ from trackside.workspace import materialize
 TARGET_FILE_BYTES = 256 * 1024 * 1024
 
 
-def window_files(table: Table, windows: Collection[str] | None = None) -> DataFrame:
-    """``n_files`` and ``n_bytes`` of each window that holds rows. Only file footers are read."""
-    return (
-        table.read(windows)
-        .select("window_key", "_metadata.file_name", "_metadata.file_size")
-        .distinct()
-        .groupBy("window_key")
-        .agg(F.count("*").alias("n_files"), F.sum("file_size").alias("n_bytes"))
-    )
+def window_files(table: Table) -> DataFrame:
+    """``n_files`` and ``n_bytes`` of each stored window."""
+    totals = F.count("*").alias("n_files"), F.sum("length").alias("n_bytes")
+    return table.files().groupBy("window_key").agg(*totals)
 
 
 def compact_windows(
@@ -36,9 +29,9 @@ def compact_windows(
     Returns each window's ``window_key``, whether it is ``closed``, and its ``files_before``.
     """
     table.recover()
-    layout = materialize(window_files(table), "window-files")
-    open_window = layout.agg(F.max("window_key")).first()[0]
-    layout = layout.withColumns(
+    filled = (key for key in reversed(table.partitions()) if not table.read([key]).isEmpty())
+    open_window = next(filled, None)
+    layout = materialize(window_files(table), "window-files").withColumns(
         {
             "closed": F.col("window_key") < F.lit(open_window),
             "n_wanted": F.ceil(F.col("n_bytes") / target_file_bytes),

@@ -38,7 +38,8 @@ def rerun_windows(
     A named window without snapshots ends up empty. A bad key raises ``ValueError`` at once.
     """
     start = parse_window_key(first_key)
-    end = start + timedelta(seconds=WINDOW_SECONDS) if end_key is None else parse_window_key(end_key)
+    next_start = start + timedelta(seconds=WINDOW_SECONDS)
+    end = next_start if end_key is None else parse_window_key(end_key)
     if end <= start:
         raise ValueError(f"window range from {first_key} to {end_key} is empty")
     generated = F.col("last_generated")

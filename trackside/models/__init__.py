@@ -1 +1 @@
-"""Models learned from the live history. Training runs in Spark ML; scoring is a column expression."""
+"""Models learned from the live history. They train in Spark ML and score in Spark SQL."""

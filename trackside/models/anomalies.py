@@ -51,8 +51,8 @@ def service_anomalies(
 
     def excess(signal: str) -> Column:
         quartiles = F.percentile(F.when(calm, F.col(signal)), [0.25, 0.5, 0.75]).over(whole_route)
-        spread = F.greatest((quartiles[2] - quartiles[0]) / _NORMAL_IQR, F.lit(_MIN_SPREADS[signal]))
-        score = (F.col(signal) - quartiles[1]) / spread
+        spread = (quartiles[2] - quartiles[0]) / _NORMAL_IQR
+        score = (F.col(signal) - quartiles[1]) / F.greatest(spread, F.lit(_MIN_SPREADS[signal]))
         return F.struct(score.alias("score"), F.lit(signal).alias("signal"))
 
     has_baseline = F.count_if(calm).over(whole_route) >= min_calm_windows

@@ -12,15 +12,13 @@ from pyspark.sql import functions as F
 
 from trackside.functions import present
 from trackside.functions.times import (
-    WINDOW_SECONDS,
     WINDOWS_PER_DAY,
     WINDOWS_PER_HOUR,
-    seconds_between,
     timestamp,
     window_at,
     window_index,
 )
-from trackside.models.linear import Forecast, clip, evaluate, fit
+from trackside.models.linear import Forecast, evaluate, fit
 from trackside.operators.services import route_windows, total_over, trips_by_window
 from trackside.workspace import materialize
 
@@ -28,7 +26,9 @@ from trackside.workspace import materialize
 _STOPS_LEFT_STEPS = (5, 9, 13)
 
 
-def forecast_alerts(raw_trips: DataFrame, train_until: datetime, windows_ahead: int = 3) -> Forecast:
+def forecast_alerts(
+    raw_trips: DataFrame, train_until: datetime, windows_ahead: int = 3
+) -> Forecast:
     """The ``probability`` that a route carries an alert ``windows_ahead`` windows later."""
     alert = F.col("alert")
     features = {
@@ -64,7 +64,7 @@ def forecast_alerts(raw_trips: DataFrame, train_until: datetime, windows_ahead:
 def forecast_service(
     raw_trips: DataFrame, train_until: datetime, windows_ahead: int = 6
 ) -> Forecast:
-    """The ``forecast`` number of trains that a route has underway ``windows_ahead`` windows later."""
+    """The ``forecast`` number of a route's trains underway ``windows_ahead`` windows later."""
     same_time_yesterday = windows_ahead - WINDOWS_PER_DAY
     yesterday = F.avg("n_underway").over(
         route_windows(min(same_time_yesterday - 2, 0), min(same_time_yesterday + 2, 0))

@@ -22,5 +22,5 @@ def cluster_stops(raw_trips: DataFrame, n_clusters: int = 4, seed: int = 0) -> D
     if n_clusters == 1 or not varying:
         return activity.withColumn("cluster", F.lit(0))
     points = activity.withColumn("features", array_to_vector(F.array(*varying)))
-    model = KMeans(k=n_clusters, seed=seed, maxIter=100, tol=0.01, predictionCol="cluster").fit(points)
-    return model.transform(points).drop("features")
+    k_means = KMeans(k=n_clusters, seed=seed, maxIter=100, tol=0.01, predictionCol="cluster")
+    return k_means.fit(points).transform(points).drop("features")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from trackside.functions import is_true, present
 from trackside.operators.stops import walkways, with_station
 from trackside.operators.timetable import calls
+from trackside.primitives.joins import skew_safe_join
 from trackside.primitives.ordered import Ordering, later, with_running
 from trackside.workspace import materialize
 
@@ -22,12 +23,12 @@ def transfer_connections(
     raw_stops: DataFrame,
     transfers: DataFrame,
 ) -> DataFrame:
-    """Per service and walkway: how many arrivals connect to another trip, and how long they wait."""
+    """Per service and walkway: how many arrivals connect to another trip, and their waits."""
     walks = walkways(transfers)
     walk_ends = walks.select(F.explode(F.array("from_stop_id", "to_stop_id")).alias("station_id"))
     visits = materialize(
         with_station(raw_stop_times, raw_stops)
-        .join(walk_ends.distinct(), "station_id", "left_semi")
+        .transform(skew_safe_join, walk_ends.distinct(), "station_id", "left_semi")
         .transform(calls, "station_id", "arrives", "departs")
         .join(timetable_trips.select("trip_id", "service_id"), "trip_id"),
         "walkway-calls",

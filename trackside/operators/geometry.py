@@ -1,8 +1,6 @@
 """Track shapes, and the stations that lie on or near them."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,9 +31,7 @@ def tag_shape_points(
     """
     points, stations = shapes.alias("point"), raw_stops.where(is_station()).alias("station")
     pairs = [*zip(POINT, STOP_POINT), *zip(within, within)]
-    same_place = reduce(
-        and_, (F.col(f"point.{left}").eqNullSafe(F.col(f"station.{right}")) for left, right in pairs)
-    )
+    same_place = [F.col(f"point.{a}").eqNullSafe(F.col(f"station.{b}")) for a, b in pairs]
     return points.join(stations, same_place, "left").select(
         *(f"point.{name}" for name in within), *SHAPES.names, *RAW_STOPS.names
     )
@@ -99,17 +95,16 @@ def nearest_stations(
     reach = _station_places(raw_stops).withColumn(
         "cell", F.explode(grid_cells_within(*STOP_POINT, radius_metres))
     )
+    point_key = ("shape_id", "shape_pt_sequence")
     cell = F.when(on_globe(*POINT), grid_cell(*POINT, radius_metres))
     candidate = F.when(F.col("metres") <= radius_metres, F.struct("metres", "stop_id", "stop_name"))
     return (
         shapes.withColumn("cell", cell)
         .join(reach, "cell", "left")
         .withColumn("metres", great_circle_metres(*POINT, *STOP_POINT))
-        .groupBy("shape_id", "shape_pt_sequence")
+        .groupBy(*point_key)
         .agg(F.min(candidate).alias("nearest"))
-        .select(
-            "shape_id", "shape_pt_sequence", "nearest.stop_id", "nearest.stop_name", "nearest.metres"
-        )
+        .select(*point_key, "nearest.stop_id", "nearest.stop_name", "nearest.metres")
     )
 
 

@@ -9,6 +9,7 @@ from trackside.operators.network import station_legs
 from trackside.operators.stops import walkways, with_station
 from trackside.operators.timetable import along_trip, calls
 from trackside.primitives.graphs import Expand, along_edges, least_costs
+from trackside.primitives.joins import skew_safe_join
 from trackside.primitives.ordered import earlier, with_position, with_running
 from trackside.workspace import materialize
 
@@ -22,10 +23,8 @@ def shortest_ride_times(
 ) -> DataFrame:
     """The least ``seconds`` of riding and walking to each reachable station, ignoring waits."""
     rides = station_legs(raw_stop_times, raw_stops, timed=True).where(present("seconds"))
-    edges = materialize(
-        rides.select("source", "target", F.col("seconds").alias("weight")).union(walkways(transfers)),
-        "rides-and-walks",
-    )
+    ride_edges = rides.selectExpr("source", "target", "seconds AS weight")
+    edges = materialize(ride_edges.union(walkways(transfers)), "rides-and-walks")
     start = _start(transfers.sparkSession, origin, 0)
     return least_costs(start, along_edges(edges, _LEGS_PER_PASS)).toDF("station_id", "seconds")
 
@@ -44,7 +43,7 @@ def fewest_rides(
 
     def expand(frontier: DataFrame) -> DataFrame:
         boarded = (
-            frontier.join(lines, "node")
+            skew_safe_join(lines, frontier, "node")
             .groupBy("trip_id", "cost")
             .agg(F.min("position").alias("boarded_at"))
         )
@@ -75,7 +74,8 @@ def earliest_arrivals(
     """
     in_service = timetable_trips.where(F.col("service_id") == service_id)
     timetable = materialize(
-        calls(raw_stop_times.join(in_service, "trip_id", "left_semi"), "stop_id", "arrives", "departs")
+        raw_stop_times.join(in_service, "trip_id", "left_semi")
+        .transform(calls, "stop_id", "arrives", "departs")
         .where(F.greatest("arrives", "departs") >= start_seconds)
         .transform(with_station, raw_stops, name="node")
         .drop("stop_id"),
@@ -86,7 +86,7 @@ def earliest_arrivals(
 
     def expand(frontier: DataFrame) -> DataFrame:
         alighted = (
-            timetable.join(frontier, "node", "left")
+            skew_safe_join(timetable, frontier, "node", "left")
             .transform(with_running, along_trip(), boarded=earlier(F.min, boardable))
             .where(F.col("arrives") >= F.col("boarded"))
             .select("node", "arrives")

@@ -14,6 +14,7 @@ from trackside.functions import present
 from trackside.operators.stops import with_stop_name
 from trackside.operators.timetable import route_patterns
 from trackside.primitives.graphs import least_costs
+from trackside.primitives.joins import skew_safe_join
 from trackside.primitives.ordered import Ordering, with_position
 from trackside.workspace import materialize
 
@@ -67,7 +68,7 @@ def _pattern_visits(
         "example_trip_id",
     )
     return (
-        route_patterns(raw_stop_times, timetable_trips)
+        _with_likely_direction(route_patterns(raw_stop_times, timetable_trips))
         .select(
             F.struct("route_id", "direction_id").alias("line"),
             pattern.alias("pattern"),
@@ -85,8 +86,17 @@ def _pattern_visits(
     )
 
 
+def _with_likely_direction(patterns: DataFrame) -> DataFrame:
+    """Where no trip of a pattern states a direction, take that of others from the same platform."""
+    start = F.struct("route_id", F.get("stop_ids", 0))
+    patterns = materialize(patterns.withColumn("start", start), "patterns")
+    likely = patterns.groupBy("start").agg(F.min("direction_id").alias("likely"))
+    joined = skew_safe_join(patterns, likely, "start")
+    return joined.withColumn("direction_id", F.coalesce("direction_id", "likely"))
+
+
 def _attached_stations(visits: DataFrame) -> DataFrame:
-    """Each station of a line with its traffic, ``branch``, ``junction`` and ``offset`` from that."""
+    """Each station of a line with its traffic, ``branch``, ``junction`` and ``offset``."""
     trips = F.col("n_trips")
     stations = visits.groupBy("node").agg(
         F.min("pattern").alias("owner"),

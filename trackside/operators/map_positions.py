@@ -50,13 +50,10 @@ def train_map_positions(
     places = raw_stops.where(on_globe(*STOP_POINT))
     marks = _stop_marks(trains, track, places, snap_metres)
 
+    leg_start, leg_end = ["shape_id", "previous_stop_id"], ["shape_id", "location"]
     placed = (
-        trains.join(marks.toDF("shape_id", "location", "to_metres"), ["shape_id", "location"], "left")
-        .join(
-            marks.toDF("shape_id", "previous_stop_id", "from_metres"),
-            ["shape_id", "previous_stop_id"],
-            "left",
-        )
+        trains.join(marks.toDF(*leg_start, "from_metres"), leg_start, "left")
+        .join(marks.toDF(*leg_end, "to_metres"), leg_end, "left")
         .withColumn("metres", _between("from_metres", "to_metres", F.col("progress")))
         .transform(_with_track_position, track)
         .transform(with_stop_columns, places, "location", to_lat="stop_lat", to_lon="stop_lon")
@@ -70,7 +67,10 @@ def train_map_positions(
         return F.struct(lat.alias("lat"), lon.alias("lon"), F.lit(method).alias("method"))
 
     progress, at_stop = F.col("progress"), (F.col("to_lat"), F.col("to_lon"))
-    straight = _between("from_lat", "to_lat", progress), _lon_between("from_lon", "to_lon", progress)
+    straight = (
+        _between("from_lat", "to_lat", progress),
+        _lon_between("from_lon", "to_lon", progress),
+    )
     best = (
         F.when(F.isnull("to_lat"), position("unknown", *at_stop))
         .when(progress == 1, position("at_stop", *at_stop))
@@ -90,11 +90,15 @@ def train_map_positions(
 
 
 def _trains_on_legs(
-    snapshots: DataFrame, raw_stop_times: DataFrame, timetable_trips: DataFrame, feeds: Sequence[str]
+    snapshots: DataFrame,
+    raw_stop_times: DataFrame,
+    timetable_trips: DataFrame,
+    feeds: Sequence[str],
 ) -> DataFrame:
     """Current trains with their ``shape_id``, ``previous_stop_id`` and ``progress`` from 0 to 1."""
     fields = [*LOCATION_FIELDS, "start_date", "underway", "stop_time_updates"]
-    due = F.get(F.filter("stop_time_updates", lambda update: update.stop_id == F.col("location")), 0)
+    for_location = F.filter("stop_time_updates", lambda update: update.stop_id == F.col("location"))
+    due = F.get(for_location, 0)
     trains = materialize(
         current_trips(snapshots, fields, feeds)
         .where("underway")
@@ -127,8 +131,9 @@ def _stop_marks(
     trains: DataFrame, track: DataFrame, places: DataFrame, snap_metres: float
 ) -> DataFrame:
     """How far along its shape each stop at either end of a train's leg lies."""
+    leg_ends = F.array("previous_stop_id", "location")
     stops = (
-        trains.select("shape_id", F.explode(F.array("previous_stop_id", "location")).alias("stop_id"))
+        trains.select("shape_id", F.explode(leg_ends).alias("stop_id"))
         .distinct()
         .join(places, "stop_id")
         .withColumn("cell", F.explode(grid_cells_within(*STOP_POINT, snap_metres)))

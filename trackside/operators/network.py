@@ -32,7 +32,7 @@ def station_legs(raw_stop_times: DataFrame, raw_stops: DataFrame, timed: bool =
 def station_rank(
     raw_stop_times: DataFrame, raw_stops: DataFrame, damping: float = 0.85
 ) -> DataFrame:
-    """Each station's PageRank ``score`` in the planned flow of trains, and the trains leaving it."""
+    """Each station's PageRank ``score`` in the planned flow of trains, and its departures."""
     flows = materialize(station_legs(raw_stop_times, raw_stops), "station-legs")
     return pagerank(flows, damping).withColumnRenamed("node", "station_id")
 

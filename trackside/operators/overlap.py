@@ -52,13 +52,12 @@ def candidate_pairs(served: DataFrame, min_overlap: float) -> DataFrame:
     rare_first = Ordering(
         ["route_id"], ["n_routes", "spread", "stop_id"], F.struct("n_routes", "spread")
     )
+    counts = {"n_before": earlier(F.sum, F.lit(1)), "n_after": later(F.sum, F.lit(1))}
     n_left = F.coalesce("n_after", F.lit(0)) + 1
     lists = (
         served.join(sharing, "stop_id")
         .withColumn("spread", F.pmod(F.hash("stop_id"), F.lit(_BLOCKS_PER_RARITY)))
-        .transform(
-            with_running, rare_first, n_before=earlier(F.sum, F.lit(1)), n_after=later(F.sum, F.lit(1))
-        )
+        .transform(with_running, rare_first, **counts)
         .where(F.col("n_routes") > 1)
         .select(
             "stop_id",

@@ -17,6 +17,7 @@ from trackside.functions.times import (
     window_key,
 )
 from trackside.operators.timetable import along_trip
+from trackside.primitives.joins import skew_safe_join
 from trackside.primitives.ordered import earlier, with_running
 from trackside.primitives.unions import union_tagged
 from trackside.schemas import RAW_TRIPS
@@ -29,7 +30,8 @@ def window_calendar(rows: DataFrame, end: datetime, start: datetime = FIRST_WIND
     if not (first.is_integer() and stop.is_integer()):
         raise ValueError("a calendar starts and ends on a five-minute boundary")
     counts = (
-        rows.where((F.col("updated_at") >= timestamp(start)) & (F.col("updated_at") < timestamp(end)))
+        rows.where(F.col("updated_at") >= timestamp(start))
+        .where(F.col("updated_at") < timestamp(end))
         .groupBy(window_index("updated_at").alias("id"))
         .count()
     )
@@ -102,7 +104,7 @@ def unknown_live_stops(raw_trips: DataFrame, updates: DataFrame, raw_stops: Data
         locations.union(predictions)
         .toDF("stop_id", "trip_id", "updated_at", "is_location")
         .where(present("stop_id"))
-        .join(raw_stops, "stop_id", "left_anti")
+        .transform(skew_safe_join, raw_stops, "stop_id", "left_anti")
         .groupBy("stop_id")
         .agg(
             F.count_if("is_location").alias("n_locations"),

@@ -1,4 +1,4 @@
-"""Estimates from mergeable sketches. Tasks summarise their rows, and only summaries are shuffled."""
+"""Estimates from mergeable sketches. Tasks summarise their rows and shuffle the summaries."""
 
 import math
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from trackside.functions.gtfs import is_possible_transfer, is_station
 from trackside.primitives.graphs import connected_components, find_roots
+from trackside.primitives.joins import skew_safe_join
 
 
 def with_stop_columns(rows: DataFrame, raw_stops: DataFrame, on: str, **columns: str) -> DataFrame:
@@ -18,7 +19,7 @@ def with_stop_columns(rows: DataFrame, raw_stops: DataFrame, on: str, **columns:
     """
     wanted = (F.col(column).alias(name) for name, column in columns.items())
     lookup = raw_stops.select(F.col("stop_id").alias(on), *wanted)
-    return rows.join(lookup, on, "left").select(*rows.columns, *columns)
+    return skew_safe_join(rows, lookup, on, "left")
 
 
 def with_stop_name(

@@ -20,7 +20,8 @@ visits AS (
     WHERE service_id = 'Weekday'
 ),
 moves AS MATERIALIZED (
-    SELECT a.station_id AS source, b.station_id AS target, a.departs, b.arrives, NULL::BIGINT AS walk
+    SELECT a.station_id AS source, b.station_id AS target, a.departs, b.arrives,
+           NULL::BIGINT AS walk
     FROM visits a
     JOIN visits b ON a.trip_id = b.trip_id AND a.stop_sequence < b.stop_sequence
     WHERE b.arrives >= a.departs

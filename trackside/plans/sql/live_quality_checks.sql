@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH checked AS (
     SELECT updated_at::DATE AS day,
            trip_id IS NULL OR start_date IS NULL OR route_id IS NULL AS missing_id,
            direction IS NULL OR direction NOT IN ('N', 'S') AS bad_direction,
@@ -10,5 +10,5 @@ WITH judged AS (
     FROM raw_trips t
 )
 SELECT day, rule, count(*) AS n_rows, count(*) FILTER (failed) AS n_failed
-FROM judged UNPIVOT INCLUDE NULLS (failed FOR rule IN (COLUMNS(* EXCLUDE (day))))
+FROM checked UNPIVOT INCLUDE NULLS (failed FOR rule IN (COLUMNS(* EXCLUDE (day))))
 GROUP BY ALL

@@ -4,7 +4,8 @@ WITH trips AS (
     GROUP BY ALL
 ),
 updates AS (SELECT updated_at, trip_id, count(*) AS n_rows FROM raw_stop_time_updates GROUP BY ALL)
-SELECT coalesce(t.updated_at, u.updated_at) AS updated_at, coalesce(t.trip_id, u.trip_id) AS trip_id,
+SELECT coalesce(t.updated_at, u.updated_at) AS updated_at,
+       coalesce(t.trip_id, u.trip_id) AS trip_id,
        coalesce(t.n_rows, 0) AS n_trip_rows, coalesce(n_due, 0) AS expected_updates,
        coalesce(u.n_rows, 0) AS stored_updates
 FROM trips t

@@ -89,7 +89,7 @@ def _search_by_joins(arcs: DataFrame, starts: DataFrame) -> DataFrame:
         credit = outer.withColumn("credit", (1 + F.col("dependency")) / F.col("paths"))
         dependency = F.col("paths") * F.coalesce("credit", F.lit(0.0))
         credited = level.join(spread(credit, "credit"), pair, "left")
-        outer = materialize(credited.select(*pair, "paths", dependency.alias("dependency")), "level")
+        outer = materialize(credited.withColumn("dependency", dependency).drop("credit"), "level")
         result = result.unionByName(outer)
     return result
 

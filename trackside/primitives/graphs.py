@@ -20,7 +20,7 @@ def least_costs(start: DataFrame, expand: Expand) -> DataFrame:
     that follow from them. Costs may be of any orderable type.
     """
     state = LoopState(start.sparkSession, "least-costs")
-    costs = frontier = start.select("node", "cost")
+    costs = frontier = state.save(start.select("node", "cost"))
     best = F.least("known", "offered")
     while not frontier.isEmpty():
         known = costs.select("node", F.col("cost").alias("known"))

@@ -16,12 +16,13 @@ from pyspark.sql import types as T
 
 from trackside.files import Folder
 from trackside.functions.times import HOUR_SECONDS, parse_window_key, window_key
-from trackside.schemas import STRING, record
+from trackside.schemas import BINARY, LONG, STRING, record
 from trackside.session import default_settings
 
 # Optional column of rows to write: within a partition, rows with one value share one file.
 FILE_SLOT = "file_slot"
 
+_BINARY_FILE = record(path=STRING, modificationTime=T.TimestampType(), length=LONG, content=BINARY)
 _PENDING = "pending.json"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
@@ -74,22 +75,16 @@ class Table:
 
         Given ``partitions``, only those folders are listed and read.
         """
-        schema = self._stored_schema
-        if partitions is None:
-            paths = [self.path] if self.exists() else []
-        else:
-            paths = [f"{self.path}/{self._folder_name(key)}" for key in self._existing(partitions)]
-        if not paths:
-            return self.spark.createDataFrame([], schema).limit(0)
-        # By default Spark lists each partition folder in a task of its own.
-        listing_tasks = str(2 * self.spark.sparkContext.defaultParallelism)
-        with default_settings(self.spark, {_LISTING_TASKS: listing_tasks}):
-            return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
+        return self._scan("parquet", self.schema, partitions)
 
     def rows(self, partitions: Collection[str] | None = None) -> DataFrame:
         """Like ``read``, with the declared columns only."""
         return self.read(partitions).select(*self.schema.names)
 
+    def files(self) -> DataFrame:
+        """The ``path``, ``length`` and partition of each data file. No file is opened."""
+        return self._scan("binaryFile", _BINARY_FILE, self.partitions()).drop("content")
+
     def partitions(self) -> list[str]:
         """The stored partitions, in order."""
         prefix = f"{self.partitioning.name}="
@@ -153,6 +148,21 @@ class Table:
         elif partitions:
             self._overwrite(rows, partitions)
 
+    def _scan(
+        self, file_format: str, columns: T.StructType, partitions: Collection[str] | None
+    ) -> DataFrame:
+        if partitions is None:
+            paths = [self.path] if self.exists() else []
+        else:
+            paths = [f"{self.path}/{self._folder_name(key)}" for key in self._existing(partitions)]
+        schema = self._with_partition_column(columns)
+        if not paths:
+            return self.spark.createDataFrame([], schema).limit(0)
+        # By default Spark lists each partition folder in a task of its own.
+        listing_tasks = str(2 * self.spark.sparkContext.defaultParallelism)
+        with default_settings(self.spark, {_LISTING_TASKS: listing_tasks}):
+            return self.spark.read.load(paths, file_format, schema, basePath=self.path)
+
     def _overwrite(self, rows: DataFrame, partitions: Collection[str]) -> None:
         stale = set(self._existing(partitions))
         if stale:
@@ -174,13 +184,12 @@ class Table:
             else:
                 # Rebalancing gives a small partition one file, and splits a hot one among tasks.
                 rows = rows.hint("rebalance", name)
+        writer = rows.to(self._with_partition_column(self.schema)).write.options(**options)
         with default_settings(rows.sparkSession, _WRITE_SETTINGS if folders else {}):
-            rows.to(self._stored_schema).write.options(**options).parquet(self.path, mode, folders)
+            writer.parquet(self.path, mode, folders)
 
-    @property
-    def _stored_schema(self) -> T.StructType:
-        partition_column = {self.partitioning.name: STRING} if self.partitioning else {}
-        return record(self.schema, **partition_column)
+    def _with_partition_column(self, columns: T.StructType) -> T.StructType:
+        return record(columns, **{self.partitioning.name: STRING}) if self.partitioning else columns
 
     def _existing(self, partitions: Collection[str]) -> list[str]:
         folder = Folder(self.spark, self.path)

@@ -3,6 +3,7 @@
 A file is named ``<source_id>_<archive_id>_<download time in microseconds since 1970>.zip``.
 """
 
+import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -17,7 +18,7 @@ _FILE_NAME = r"\A(-?[0-9]+)_(-?[0-9]+)_(-?[0-9]+)\.zip\z"
 
 
 def land_archives(archives: DataFrame, path: str) -> None:
-    """Write each archive as a file in ``path``. A retried task writes the same files again."""
+    """Write each archive as a file in ``path``. A file appears whole or not at all."""
     uri = Folder(archives.sparkSession, path).uri
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -25,8 +26,10 @@ def land_archives(archives: DataFrame, path: str) -> None:
         storage.create_dir(folder)
         for batch in batches:
             for name, content in zip(batch["name"].to_pylist(), batch["content"]):
-                with storage.open_output_stream(f"{folder}/{name}", compression=None) as file:
+                unfinished = f"{folder}/.{uuid.uuid4().hex}"
+                with storage.open_output_stream(unfinished) as file:
                     file.write(content.as_buffer())
+                storage.move(unfinished, f"{folder}/{name}")
             yield batch.select(["name"])
 
     name = F.format_string("%d_%d_%d.zip", "source_id", "archive_id", epoch_micros("fetched_at"))

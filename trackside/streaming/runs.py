@@ -45,7 +45,7 @@ def start_stalled_trains(
     continuous: bool = False,
     stalled_seconds: float = TWO_POLLS_SECONDS,
 ) -> StreamingQuery:
-    """Keep each run's furthest stop, and flag it if it has not got past that in ``stalled_seconds``.
+    """Keep each run's furthest stop, and flag those still there after ``stalled_seconds``.
 
     The state is one row of minima and maxima per run, so neither order nor repeats matter.
     """

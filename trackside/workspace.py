@@ -1,7 +1,7 @@
 """Working space in the cluster's shared checkpoint folder.
 
 Intermediate results are written there as Parquet, so they outlive any executor and Spark plans
-the next step from their true size.
+the next step from their true size. Each process works in a subfolder of its own.
 """
 
 import tempfile
@@ -16,6 +16,8 @@ from trackside.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_OWN_FOLDER = f"trackside-{uuid.uuid4().hex}"
+
 
 def shared_root(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may go without one."""
@@ -35,7 +37,22 @@ def _local_root() -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused location in the shared folder."""
-    return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex}"
+    return f"{shared_root(spark)}/{_OWN_FOLDER}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def temporary_workspace(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the working folders that this process made within the block.
+
+    Results are lazy and may read those folders, so write or collect them inside the block.
+    """
+    own = Folder(spark, f"{shared_root(spark)}/{_OWN_FOLDER}")
+    made_before = set(own.names())
+    try:
+        yield
+    finally:
+        for name in set(own.names()) - made_before:
+            own.remove(name)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
