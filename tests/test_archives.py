@@ -10,10 +10,11 @@ from collections import defaultdict
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from tests.builders import archive, frame, load_rows, zipped
+from tests.builders import archive, at, frame, load_rows, zipped
 from tests.comparing import assert_rows, run_sql, tuples
+from trackside.operators.editions import with_historic_stop_name
 from trackside.plans import archives as archive_plans
-from trackside.plans import loads, streams
+from trackside.plans import history, loads, streams
 from trackside.plans.catalog import equivalent_sql
 from trackside.schemas import DOUBLE, GTFS_MEMBERS, INT, STRING, record
 from trackside.sources.archive_folder import land_archives, scan_archives
@@ -192,7 +193,7 @@ def test_timetable_changes(spark, data_dir):
     assert_rows(archive_plans.timetable_changes(spark, data_dir), expected)
 
 
-def test_stop_history(spark, data_dir):
+def expected_stop_history(data_dir: str) -> list[list]:
     expected = []
     for source, rows in by_source(editions(data_dir, "stops.txt")).items():
         current = {}
@@ -204,7 +205,35 @@ def test_stop_history(spark, data_dir):
                 ids = (source, stop_id, row["archive_id"])
                 current[stop_id] = [*ids, *listed[stop_id], row["fetched_at"], None]
                 expected.append(current[stop_id])
-    assert_rows(loads.stop_history(spark, data_dir), expected)
+    return expected
+
+
+def test_stop_history(spark, data_dir):
+    assert_rows(loads.stop_history(spark, data_dir), expected_stop_history(data_dir))
+
+
+def test_historic_stop_names(spark, data_dir):
+    namings = defaultdict(list)
+    for _, stop_id, archive_id, name, _, _, since, _ in expected_stop_history(data_dir):
+        namings[stop_id].append((since, archive_id, name))
+    sql = "SELECT updated_at, trip_id, start_date, route_id, location FROM raw_trips WHERE underway"
+    expected = []
+    for time, *train, location in tuples(run_sql(sql, data_dir)):
+        begun = [naming for naming in namings[location] if naming[0] <= time]
+        since, _, name = max(begun, default=(None, None, None))
+        expected.append((time, *train, location, name, since))
+    assert_rows(history.historic_stop_names(spark, data_dir), expected)
+
+
+def test_name_changes_at_the_moment_of_its_edition(spark):
+    renamed = spark.createDataFrame(
+        [("P", 1, "Elm", at(10)), ("P", 2, "Ash", at(60))],
+        "stop_id string, archive_id long, stop_name string, valid_from timestamp_ntz",
+    )
+    rows = [{"stop_id": "P", "updated_at": at(minutes)} for minutes in (9, 10, 59, 60, 60)]
+    named = with_historic_stop_name(frame(spark, "raw_stop_time_updates", rows), renamed)
+    names = [row.stop_name for row in named.orderBy("updated_at").collect()]
+    assert names == [None, "Elm", "Elm", "Ash", "Ash"]
 
 
 def test_stream_timetable_editions(spark, data_dir):

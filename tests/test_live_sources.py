@@ -11,13 +11,13 @@ from trackside.operators.current import train_locations
 from trackside.operators.flatten import realtime_tables, trip_summary
 from trackside.operators.staging import named_stop_updates, staging_views
 from trackside.schemas import INPUT_TABLES
-from trackside.sources.messages import message_trips, parse_messages
+from trackside.sources.messages import conform_messages, parse_messages
 from trackside.sources.snapshots import scan_snapshots, union_feeds
 
 
-def parsed(spark, *bodies):
+def messages(spark, *bodies):
     rows = [{"message_id": number, "body": body} for number, body in enumerate(bodies)]
-    return parse_messages(frame(spark, "feed_messages", rows))
+    return frame(spark, "feed_messages", rows)
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "json", "orc"])
@@ -92,7 +92,8 @@ def test_messages_are_rejected_with_a_reason(spark):
     reasons = dict.fromkeys(broken, "not a complete JSON object")
     reasons |= dict.fromkeys(untimed, "no valid last_generated")
     reasons |= {f"\n {good} ": None, "": "empty body", None: "empty body"}
-    assert dict(tuples(parsed(spark, *reasons).select("body", "reason"))) == reasons
+    parsed = parse_messages(messages(spark, *reasons))
+    assert dict(tuples(parsed.select("body", "reason"))) == reasons
 
 
 def test_a_field_that_does_not_fit_is_null_and_its_trip_stays(spark):
@@ -105,7 +106,7 @@ def test_a_field_that_does_not_fit_is_null_and_its_trip_stays(spark):
     trips = [dict(zip(fields, row), stop_time_updates=[1, None, {}]) for row in values]
     trips += [None, 7, {"TRIP_ID": "other", "stop_time_updates": "n/a"}]
     body = json.dumps({"trips": trips, "last_generated": "2026-03-08T02:30:00"})
-    rows = message_trips(parsed(spark, body))
+    rows = conform_messages(messages(spark, body))
     assert_rows(rows.select("updated_at").distinct(), [(datetime(2026, 3, 8, 2, 30),)])
     assert_rows(
         rows.select("trip_position", *fields, "num_stops_left"),

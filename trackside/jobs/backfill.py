@@ -6,6 +6,7 @@ window before it is touched and again when both tables have it.
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,8 +56,9 @@ def backfill(
     to_fill = sorted(unfinished | _missing_windows(listing_trips, warehouse))
 
     def note(windows: list[str], complete: bool) -> None:
-        entries = [(key, attempt, complete) for key in windows]
-        log.append(warehouse.spark.createDataFrame(entries, log.schema).repartition(1))
+        entries = warehouse.spark.createDataFrame(pa.table({"window_key": windows}))
+        progress = {"attempt": F.lit(attempt), "complete": F.lit(complete)}
+        log.append(entries.withColumns(progress).hint("rebalance"))
 
     for offset in range(0, len(to_fill), windows_per_step):
         windows = to_fill[offset : offset + windows_per_step]

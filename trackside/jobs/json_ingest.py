@@ -6,7 +6,8 @@ from trackside.functions import present
 from trackside.schemas import INT, LONG, RAW_TRIPS, STRING, record
 from trackside.sinks.tables import Table, by_day
 from trackside.sinks.warehouse import Warehouse
-from trackside.sources.messages import message_trips, parse_messages
+from trackside.sources.messages import conform_messages
+from trackside.workspace import cached
 
 MESSAGE_TRIPS = record(record(message_id=LONG, trip_position=INT, feed_id=STRING), RAW_TRIPS)
 
@@ -20,6 +21,6 @@ def ingest_messages(messages: DataFrame, warehouse: Warehouse) -> None:
 
     A message that is no complete JSON object or has no valid time is quarantined with its body.
     """
-    parsed = parse_messages(messages)
-    warehouse.quarantine("rejected_messages", parsed.where(present("reason")))
-    message_trips_table(warehouse).replace(message_trips(parsed))
+    with cached(conform_messages(messages)) as conformed:
+        warehouse.quarantine("rejected_messages", conformed.where(present("reason")))
+        message_trips_table(warehouse).replace(conformed.where(~present("reason")))

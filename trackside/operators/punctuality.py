@@ -131,6 +131,29 @@ def prediction_accuracy(updates: DataFrame, horizon_step_minutes: int = 10) -> D
     )
 
 
+def lateness_hotspots(deviation: DataFrame, loss_seconds: float = 60) -> DataFrame:
+    """Where trains lose time: the change in ``schedule_deviation`` on the way to each stop.
+
+    A stop is charged with the change since the run's recorded stop before it. ``n_losing`` counts
+    the approaches that lost more than ``loss_seconds``.
+    """
+    as_planned = Ordering(
+        RUN_KEY, ["scheduled_arrival", "stop_id"], window_index("scheduled_arrival", HOUR_SECONDS)
+    )
+    lost = F.col("lateness_seconds") - F.col("previous.lateness_seconds")
+    return (
+        with_previous(deviation, as_planned, "lateness_seconds")
+        .where(present("previous"))
+        .groupBy("route_id", "stop_id")
+        .agg(
+            F.count("*").alias("n_approaches"),
+            F.count_if(lost > loss_seconds).alias("n_losing"),
+            F.avg(lost).alias("mean_lost_seconds"),
+            F.max(lost).alias("max_lost_seconds"),
+        )
+    )
+
+
 def knock_on_attribution(
     deviation: DataFrame,
     late_seconds: float = ON_TIME_SECONDS,

@@ -140,6 +140,31 @@ def stalled_trains(
     )
 
 
+def abandoned_runs(
+    raw_trips: DataFrame, raw_stops: DataFrame, min_stops_left: int = 5
+) -> DataFrame:
+    """The runs that vanished with at least ``min_stops_left`` to go, and where they last were.
+
+    A run counts only if its route was still reported in the next five-minute window. Otherwise it
+    was the feed, or the recording, that stopped.
+    """
+    last = F.min(
+        F.struct(newest_first("updated_at"), "num_stops_left", "location", "route_id", "updated_at")
+    )
+    reported = raw_trips.select("route_id", window_index("updated_at").alias("window")).distinct()
+    return (
+        raw_trips.where(F.col("underway") & present(*RUN_KEY))
+        .groupBy(*RUN_KEY)
+        .agg(last.alias("last"))
+        .select(*RUN_KEY, "last.*", (window_index("last.updated_at") + 1).alias("window"))
+        .where(F.col("num_stops_left") >= min_stops_left)
+        .join(reported, ["route_id", "window"], "left_semi")
+        .transform(with_stop_name, raw_stops, "location")
+        .withColumnRenamed("updated_at", "last_seen")
+        .select(*RUN_KEY, "route_id", "last_seen", "location", "stop_name", "num_stops_left")
+    )
+
+
 def _located(raw_trips: DataFrame) -> DataFrame:
     located = raw_trips.where(F.col("underway") & present(*RUN_KEY, "location"))
     return located.select(*RUN_KEY, "updated_at", "location")

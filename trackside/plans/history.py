@@ -2,8 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trackside.jobs.stop_history import merge_editions, stop_history_table
 from trackside.jobs.trip_sketches import trip_sketches_table, update_trip_sketches
 from trackside.operators import runs, services, sketches
+from trackside.operators.editions import with_historic_stop_name
+from trackside.schemas import RUN_KEY
 from trackside.sinks.warehouse import Warehouse
 from trackside.sources.tables import read_table, read_tables
 
@@ -49,6 +52,20 @@ def stalled_trains(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.stalled_trains(*read_tables(spark, data_dir, "raw_trips", "raw_stops"))
 
 
+def abandoned_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trains that vanished from a working feed well short of their terminus."""
+    return runs.abandoned_runs(*read_tables(spark, data_dir, "raw_trips", "raw_stops"))
+
+
+def historic_stop_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every underway observation with the name that its stop had at that time."""
+    warehouse = Warehouse.scratch(spark)
+    merge_editions(read_table(spark, data_dir, "timetable_archives"), warehouse)
+    underway = read_table(spark, data_dir, "raw_trips").where("underway")
+    observations = underway.select("updated_at", *RUN_KEY, "route_id", "location")
+    return with_historic_stop_name(observations, stop_history_table(warehouse).rows(), "location")
+
+
 def approx_distinct_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct trips per stop, for each day and overall, from stored daily sketches."""
     warehouse = Warehouse.scratch(spark)

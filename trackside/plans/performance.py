@@ -23,6 +23,11 @@ def on_time_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return punctuality.on_time_performance(*read_tables(spark, data_dir, *_LIVE_AND_PLANNED))
 
 
+def lateness_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much time each route's trains lose on the way to each stop."""
+    return punctuality.lateness_hotspots(schedule_deviation(spark, data_dir))
+
+
 def knock_on_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each late run, traced back along the trains ahead of it to the incident where it began."""
     return punctuality.knock_on_attribution(schedule_deviation(spark, data_dir))

@@ -37,7 +37,8 @@ def betweenness(
     except with ``failure_chance``. The number of start nodes that this takes grows with log N; a
     graph with fewer nodes than that gets exact values.
     """
-    # Numbering the nodes in hash order makes every prefix of the numbers a random sample.
+    # Numbering the nodes in hash order makes every prefix of the numbers a random sample. The
+    # hash's top twelve bits cut that order into 4,096 blocks.
     shuffled = Ordering([], ["draw", "node"], F.shiftright("draw", 52))
     nodes = materialize(
         edges.groupBy(F.col("source").alias("node"))

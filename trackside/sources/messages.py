@@ -34,8 +34,8 @@ def parse_messages(messages: DataFrame) -> DataFrame:
         _with_document(messages)
         .withColumns(
             {
-                "feed_id": typed_field(document, "feed_id", STRING),
-                "last_generated": typed_field(document, "last_generated", TIMESTAMP),
+                "feed_id": _typed_field(document, "feed_id", STRING),
+                "last_generated": _typed_field(document, "last_generated", TIMESTAMP),
                 "trips": F.try_variant_get(document, "$.trips", "array<variant>"),
             }
         )
@@ -44,22 +44,31 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def message_trips(parsed: DataFrame) -> DataFrame:
-    """One row per trip of each usable parsed message, in the declared types of ``raw_trips``."""
+def conform_messages(messages: DataFrame) -> DataFrame:
+    """One row per trip of each usable message, in the declared types of ``raw_trips``.
+
+    An unusable message gives one row with its ``reason`` and ``body`` instead, so that a single
+    parse serves both the trip table and the quarantine.
+    """
     trip = F.col("trip")
     updates = F.try_variant_get(trip, "$.stop_time_updates", "array<variant>")
     columns = {
-        field.name: typed_field(trip, field.name, field.dataType)
+        field.name: _typed_field(trip, field.name, field.dataType)
         for field in RAW_TRIPS
         if field in LISTED_TRIP.fields
     }
     columns["updated_at"] = F.col("last_generated")
     columns["num_stops_left"] = F.coalesce(F.array_size(updates), F.lit(0))
+    usable = F.isnull("reason")
+    listed = F.posexplode_outer(F.when(usable, F.col("trips")))
     return (
-        parsed.where(F.col("reason").isNull())
-        .select("*", F.posexplode("trips").alias("trip_position", "trip"))
+        parse_messages(messages)
+        .withColumn("body", F.when(~usable, F.col("body")))
+        .select("*", listed.alias("trip_position", "trip"))
+        .where(~usable | F.isnotnull("trip_position"))
         .select(
-            "message_id",
+            *messages.columns,
+            "reason",
             "trip_position",
             "feed_id",
             *(columns[name].alias(name) for name in RAW_TRIPS.names),
@@ -67,7 +76,7 @@ def message_trips(parsed: DataFrame) -> DataFrame:
     )
 
 
-def typed_field(json_object: Column, name: str, kind: T.DataType) -> Column:
+def _typed_field(json_object: Column, name: str, kind: T.DataType) -> Column:
     """A field of a variant object; null if it is missing or does not fit ``kind``."""
     value = F.try_variant_get(json_object, f"$.{name}", "variant")
     text = value.try_cast("string")

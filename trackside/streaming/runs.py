@@ -8,9 +8,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trackside.functions import is_true, present
-from trackside.functions.times import TWO_POLLS_SECONDS, seconds_between, window_index
+from trackside.functions.times import (
+    TWO_POLLS_SECONDS,
+    WINDOW_KEY_FORMAT,
+    seconds_between,
+    window_index,
+)
 from trackside.schemas import BOOLEAN, DATE, DOUBLE, INT, LONG, RUN_KEY, STRING, TIMESTAMP, record
-from trackside.sinks.tables import Table, by_day
+from trackside.sinks.tables import Table, by_day, by_hour
 from trackside.sinks.warehouse import Warehouse
 from trackside.streaming.runner import start_stream, start_upserts
 
@@ -69,9 +74,9 @@ def start_stalled_trains(
 
 
 def trip_sessions_table(warehouse: Warehouse) -> Table:
-    """Sessions by the day that they end on. ``batch_id`` is the batch that last wrote a row."""
+    """Sessions by the hour that they end in. ``batch_id`` is the batch that last wrote a row."""
     return warehouse.table(
-        "trip_sessions", record(TRIP_SESSIONS, batch_id=LONG), by_day("last_seen")
+        "trip_sessions", record(TRIP_SESSIONS, batch_id=LONG), by_hour("last_seen")
     )
 
 
@@ -81,7 +86,7 @@ def start_trip_sessions(
     """Cut each trip id's underway observations into journeys, at gaps over ``gap_seconds``.
 
     A batch is merged with the stored sessions that end late enough to be within its reach, which
-    are normally those of the current day. A late row can so extend a session or join two.
+    are normally those of the last hour. A late row can so extend a session or join two.
     """
     table = trip_sessions_table(warehouse)
 
@@ -90,9 +95,9 @@ def start_trip_sessions(
         earliest = batch.agg(F.min("last_seen")).first()[0]
         if earliest is None:
             return
-        first_day = (earliest - timedelta(seconds=gap_seconds)).date().isoformat()
-        days = {day for day in table.partitions() if day >= first_day}
-        stored = table.rows(days)
+        first_hour = (earliest - timedelta(seconds=gap_seconds)).replace(minute=0)
+        hours = [key for key in table.partitions() if key >= f"{first_hour:{WINDOW_KEY_FORMAT}}"]
+        stored = table.rows(hours)
         # Counts add up, so a batch that is repeated after it was stored must not be merged again.
         if not stored.where(F.col("batch_id") == batch_id).isEmpty():
             return
@@ -101,7 +106,7 @@ def start_trip_sessions(
         merged = _merge_sessions(
             pieces.select(*TRIP_SESSIONS.names).union(stored.drop("batch_id")), gap_seconds
         )
-        table.rewrite_partitions(merged.withColumn("batch_id", F.lit(batch_id)), days)
+        table.rewrite_partitions(merged.withColumn("batch_id", F.lit(batch_id)), hours)
 
     single_rows = raw_trips.where(F.col("underway") & present("trip_id")).select(
         "trip_id",

@@ -13,9 +13,11 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 
 from trackside.files import Folder
+from trackside.session import default_settings
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_COALESCE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 _OWN_FOLDER = f"trackside-{uuid.uuid4().hex}"
 
 
@@ -25,7 +27,7 @@ def shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if context.master.partition("[")[0] == "local":
+    if context.master.startswith("local"):
         return _local_root()
     raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
 
@@ -63,8 +65,11 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for the several writes of a block. Spark recomputes any part that gets lost."""
+    # Without this, a small cached result keeps one partition per shuffle task.
+    with default_settings(rows.sparkSession, {_COALESCE_CACHED: "true"}):
+        rows.persist()
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()
 
