@@ -47,10 +47,11 @@ def exact_betweenness(edges: list[tuple]) -> dict:
 
 
 def test_least_costs_prefer_a_long_cheap_path_to_a_short_dear_one(spark):
-    edges = [(n, n + 1, 1) for n in range(20)] + [(0, 20, 99), (20, 21, 0), (21, 20, 0), (30, 0, 1)]
+    edges = [(n, n + 1, 1) for n in range(120)]
+    edges += [(0, 120, 999), (120, 121, 0), (121, 120, 0), (130, 0, 1)]
     start = spark.createDataFrame([(0, 0)], "node int, cost int")
-    expand = along_edges(spark.createDataFrame(edges, f"{EDGES}, weight int"), hops=4)
-    assert_rows(least_costs(start, expand), [(n, min(n, 20)) for n in range(22)])
+    expand = along_edges(spark.createDataFrame(edges, f"{EDGES}, weight int"), hops=3)
+    assert_rows(least_costs(start, expand), [(n, min(n, 120)) for n in range(122)])
 
 
 def test_components_of_long_shuffled_chains(spark):
@@ -74,8 +75,12 @@ def test_roots_of_a_chain_beside_circles_and_orphans(spark, length):
 
 @pytest.mark.parametrize(
     "edges",
-    [random_edges(40, 70), [(n, (n + 1) % 150) for n in range(150)] + [(150, 0)], [(0, 1)]],
-    ids=["dead ends", "one-way ring", "single edge"],
+    [
+        pytest.param(random_edges(40, 70), id="dead ends"),
+        pytest.param([(n, (n + 1) % 150) for n in range(150)] + [(150, 0)], id="one-way ring"),
+        pytest.param(both_ways([(n % 2, n) for n in range(1, 90)]), id="two hubs"),
+        pytest.param([(0, 1)], id="single edge"),
+    ],
 )
 def test_pagerank_solves_its_equations(spark, edges):
     nodes = sorted({node for edge in edges for node in edge})
@@ -90,7 +95,7 @@ def test_pagerank_solves_its_equations(spark, edges):
 
     ranked = sorted(pagerank(spark.createDataFrame(weighted, f"{EDGES}, weight long")).collect())
     assert [(row.node, row.out_weight) for row in ranked] == list(zip(nodes, out))
-    assert np.abs([row.score for row in ranked] - exact).sum() <= 1e-8
+    assert np.abs([row.score for row in ranked] - exact).sum() <= 1e-9
 
 
 @pytest.mark.parametrize("broadcast_edge_limit", [0, 1000], ids=["joins", "broadcast"])

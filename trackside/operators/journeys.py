@@ -13,9 +13,9 @@ from trackside.primitives.joins import skew_safe_join
 from trackside.primitives.ordered import earlier, with_position, with_running
 from trackside.workspace import materialize
 
-# Edges followed between two writes of a search's state. Searches go on until nothing improves.
-_LEGS_PER_PASS = 8
-_WALKS_PER_PASS = 3
+# Moves made between two writes of a search's state. Searches go on until nothing improves.
+_RIDING_HOPS = 8
+_WALKING_HOPS = 3
 
 
 def shortest_ride_times(
@@ -26,7 +26,7 @@ def shortest_ride_times(
     ride_edges = rides.selectExpr("source", "target", "seconds AS weight")
     edges = materialize(ride_edges.union(walkways(transfers)), "rides-and-walks")
     start = _start(transfers.sparkSession, origin, 0)
-    return least_costs(start, along_edges(edges, _LEGS_PER_PASS)).toDF("station_id", "seconds")
+    return least_costs(start, along_edges(edges, _RIDING_HOPS)).toDF("station_id", "seconds")
 
 
 def fewest_rides(
@@ -105,7 +105,7 @@ def _start(spark: SparkSession, origin: str, cost: int) -> DataFrame:
 def _walking(walks: DataFrame, served: DataFrame) -> Expand:
     """Walk on from stations, keeping those of ``served`` even if no walkway touches them."""
     edges = walks.toDF("source", "target", "weight")
-    return along_edges(edges, _WALKS_PER_PASS, nodes=served.select("node"))
+    return along_edges(edges, _WALKING_HOPS, nodes=served.select("node"))
 
 
 def _one_trip_per_pattern(raw_stop_times: DataFrame) -> DataFrame:

@@ -47,9 +47,8 @@ def first_timetable_trips(spark: SparkSession, data_dir: str, n: int = 10) -> Da
 def archive_shape_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stations along each track shape of every archive that has all five tables."""
     landed = read_table(spark, data_dir, "timetable_archives")
-    unpacked = extract_members(landed, GTFS_MEMBERS, Warehouse.scratch(spark))
-    shapes, stops = unpacked.table("shapes.txt"), unpacked.table("stops.txt")
-    return shape_stations(shapes, stops, within=["archive_id"])
+    tables = extract_members(landed, GTFS_MEMBERS, Warehouse.scratch(spark)).tables()
+    return shape_stations(tables["shapes.txt"], tables["stops.txt"], within=["archive_id"])
 
 
 def timetable_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,15 +3,40 @@
 State is written to the shared folder after every pass, so a lost executor costs one pass at most.
 """
 
+import itertools
+import operator
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trackside.primitives.joins import skew_safe_join
 from trackside.workspace import LoopState, materialize
 
 Expand = Callable[[DataFrame], DataFrame]
 
+# Shortcuts only pass nodes with this many ways out at most, so a hub never multiplies its edges.
+_THIN_FAN_OUT = 16
+
+# A search that lasts until these passes follows long lines, so each adds shortcuts twice as long.
+_DOUBLING_PASSES = range(8, 12)
+
+
+def thin_nodes(edges: DataFrame) -> DataFrame:
+    """Each ``source`` that few edges leave, as is usual along a rail line."""
+    fan_outs = edges.groupBy("source").agg(F.count("source").alias("fan_out"))
+    return fan_outs.where(F.col("fan_out").between(1, _THIN_FAN_OUT)).select("source")
+
+
+def shortcuts(
+    edges: DataFrame, thin: DataFrame, combine: Callable[[Column, Column], Column]
+) -> DataFrame:
+    """Every two ``(source, target, weight)`` edges that meet in a ``thin`` node, as one edge."""
+    inward = edges.withColumnRenamed("target", "via")
+    onward = skew_safe_join(edges, thin, "source", "left_semi").toDF("via", "target", "further")
+    weight = combine(F.col("weight"), F.col("further")).alias("weight")
+    return skew_safe_join(inward, onward, "via").select("source", "target", weight)
+
 
 def least_costs(start: DataFrame, expand: Expand) -> DataFrame:
     """The least ``cost`` at which each ``node`` can be reached from the rows of ``start``.
@@ -36,7 +61,7 @@ def least_costs(start: DataFrame, expand: Expand) -> DataFrame:
 
 
 def along_edges(edges: DataFrame, hops: int, nodes: DataFrame | None = None) -> Expand:
-    """An ``expand`` that follows up to ``hops`` of the ``(source, target, weight)`` edges.
+    """An ``expand`` that makes up to ``hops`` moves along ``(source, target, weight)`` edges.
 
     ``hops`` only sets how much of a search happens between two writes of its state. The result
     includes the input rows of all nodes that have an edge or are listed in ``nodes``.
@@ -44,12 +69,18 @@ def along_edges(edges: DataFrame, hops: int, nodes: DataFrame | None = None) ->
     ends = edges.select(F.explode(F.array("source", "target")).alias("node"))
     everywhere = (ends if nodes is None else ends.union(nodes)).distinct()
     # With a free edge from each node to itself, a hop is one inner join and one aggregate.
-    moves = materialize(edges.union(everywhere.select("node", "node", F.lit(0))), "edges")
+    moves = materialize(edges.union(everywhere.select("node", "node", F.lit(0))), "moves")
 
     cheapest = F.min(F.col("cost") + F.col("weight")).alias("cost")
     leaves, arrives = F.col("node") == F.col("source"), F.col("target").alias("node")
+    passes = itertools.count(1)
 
     def expand(reached: DataFrame) -> DataFrame:
+        nonlocal moves
+        if next(passes) in _DOUBLING_PASSES:
+            doubled = moves.union(shortcuts(moves, thin_nodes(moves), operator.add))
+            lightest = doubled.groupBy("source", "target").agg(F.min("weight").alias("weight"))
+            moves = materialize(lightest, "moves")
         for _ in range(hops):
             reached = reached.join(moves, leaves).groupBy(arrives).agg(cheapest)
         return reached

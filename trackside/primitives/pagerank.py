@@ -1,84 +1,77 @@
-"""Weighted PageRank, iterated until a proven error bound is met."""
+"""Weighted PageRank, iterated until a proven error bound is met.
+
+Each node's value is 1 plus the damped inflow from its neighbours. Scaled to sum to 1, that is
+PageRank with dead ends spread evenly, yet it needs no global sum between steps. These equations are
+held as terms ``(source, target, weight)``, where a term without a source is a constant.
+"""
 
-import itertools
 import math
+import operator
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trackside.primitives.graphs import shortcuts, thin_nodes
+from trackside.primitives.joins import skew_safe_join
 from trackside.workspace import LoopState, materialize
 
-_STEPS_PER_PASS = 12
-
-# A node's latest values, the newest first.
-_TRAIL = [f"x{age}" for age in range(_STEPS_PER_PASS + 1)]
+# On a rail network, two substitutions cut the steps needed from about 130 to about 20.
+_SUBSTITUTIONS = 2
+_STEPS_PER_PASS = 7
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """``(node, score, out_weight)`` for distinct ``(source, target, weight)`` edges.
 
     Scores sum to 1, and their absolute errors to at most ``tolerance``.
-
-    Iterates ``x = 1 + damping * inflow(x)`` and scales the result. That equals PageRank with dead
-    ends spread evenly, yet needs no global sum between steps. Each pass ends by mixing its steps so
-    that their changes cancel best, which about halves the passes (Sidi, "Vector Extrapolation
-    Methods with Applications to Solution of Large Systems of Equations and to PageRank
-    Computations", 2008).
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
     ends = edges.selectExpr("source AS node", "weight").union(edges.select("target", F.lit(0)))
-    nodes = ends.groupBy("node").agg(F.sum("weight").alias("out_weight"))
-    shares = edges.join(nodes, F.col("source") == F.col("node")).select(
-        "source", "target", (F.col("weight") / F.col("out_weight")).alias("share")
+    nodes = materialize(ends.groupBy("node").agg(F.sum("weight").alias("out_weight")), "nodes")
+    terms = (
+        skew_safe_join(edges, nodes.withColumnRenamed("node", "source"), "source")
+        .withColumn("weight", damping * F.col("weight") / F.col("out_weight"))
+        .select("source", "target", "weight")
+        .union(nodes.select(F.lit(None), "node", F.lit(1.0)))
     )
-    # An edge without a share carries a node's own values into the next step.
-    stays = nodes.selectExpr("node AS source", "node AS target")
-    flows = materialize(shares.unionByName(stays, allowMissingColumns=True), "flows")
-
-    own, score = F.isnull("share"), F.col(_TRAIL[0])
-    inflow = F.sum(score * F.coalesce("share", F.lit(0.0)))
-    shifted = [1 + damping * inflow, *(F.max(F.when(own, F.col(name))) for name in _TRAIL[:-1])]
-    step = [value.alias(name) for value, name in zip(shifted, _TRAIL)]
-    leaves, arrives = F.col("node") == F.col("source"), F.col("target").alias("node")
-
+    for _ in range(_SUBSTITUTIONS):
+        terms = _substituted(materialize(terms, "terms"))
+    # A constant is attached to its own node, so that one inner join keeps all terms.
+    terms = materialize(terms.withColumn("node", F.coalesce("source", "target")), "terms")
+    value = F.sum(F.col("weight") * F.nvl2("source", "value", F.lit(1.0))).alias("value")
+
+    # Values rise towards the solution, at which all that the nodes take in also leaks out of them.
+    # The share that does not leak yet therefore bounds the error.
+    leak = F.col("value") * F.when(F.col("out_weight") > 0, 1 - damping).otherwise(1.0)
     state = LoopState(edges.sparkSession, "pagerank")
-    ranks, mix = flows.where(own).selectExpr("source AS node"), F.lit(1.0)
-    residual, extrapolate = math.inf, True
-    while 2 * damping * residual > tolerance * (1 - damping):
-        ranks = ranks.select("node", *(mix.alias(name) for name in _TRAIL))
+    values, shortfall = nodes.selectExpr("node", "1D AS value"), math.inf
+    while True:
         for _ in range(_STEPS_PER_PASS):
-            ranks = ranks.join(flows, leaves).groupBy(arrives).agg(*step)
-        ranks = state.save(ranks)
-        last_residual = residual
-        weights, residual = _best_mix(ranks, extrapolate)
-        mix = sum(F.col(name) * weight for name, weight in zip(_TRAIL, weights))
-        # Mixing can stall on rare graphs, while the plain iteration always converges.
-        extrapolate &= residual <= last_residual * damping**_STEPS_PER_PASS
-
-    total = ranks.agg(F.sum(mix)).first()[0]
-    return ranks.select("node", (mix / F.lit(total)).alias("score")).join(nodes, "node")
-
-
-def _best_mix(ranks: DataFrame, extrapolate: bool) -> tuple[list[float], float]:
-    """Weights for the trail, and the root mean square of the equally mixed changes.
-
-    As every exact value is at least 1, that bounds the residual's share of the total.
-    """
-    changes = [f"({newer} - {older})" for newer, older in itertools.pairwise(_TRAIL)]
-    rows, columns = np.triu_indices(len(changes))
-    means = ranks.selectExpr(
-        *(f"nvl(avg({changes[i]} * {changes[j]}), 0)" for i, j in zip(rows, columns))
-    ).first()
-    gram = np.zeros((len(changes), len(changes)))
-    gram[rows, columns] = gram[columns, rows] = means
-
-    identity = np.eye(len(changes))
-    weights = identity[0]
-    if extrapolate and gram[0, 0] > 0:
-        # The changes are nearly parallel; a small ridge keeps the system well posed.
-        gram += 1e-13 * gram.trace() * identity
-        weights = np.linalg.solve(gram, np.ones(len(changes)))
-        weights /= weights.sum()
-    return weights.tolist(), math.sqrt(weights @ gram @ weights)
+            values = values.join(terms, "node").groupBy(F.col("target").alias("node")).agg(value)
+        values = state.save(values)
+        solved = values.join(nodes, "node")
+        last_shortfall = shortfall
+        shortfall, total = solved.agg(1 - F.avg(leak), F.sum("value")).first()
+        # A shortfall that no longer falls has reached the precision of doubles.
+        if total is None or not tolerance * (1 - damping) / 2 < shortfall < last_shortfall:
+            score = F.col("value") / F.lit(total)
+            return solved.select("node", score.alias("score"), "out_weight")
+
+
+def _substituted(terms: DataFrame) -> DataFrame:
+    """The same equations, with each thin node replaced by its own right-hand side."""
+    thin = thin_nodes(terms)
+    merged = materialize(
+        skew_safe_join(terms, thin, "source", "left_anti")
+        .unionByName(shortcuts(terms, thin, operator.mul))
+        .groupBy("source", "target")
+        .agg(F.sum("weight").alias("weight")),
+        "terms",
+    )
+    # A node that now feeds itself is solved for: x = a * x + b becomes x = b / (1 - a).
+    is_loop = F.col("source").eqNullSafe(F.col("target"))
+    loops = merged.where(is_loop).selectExpr("target", "weight AS returning")
+    return skew_safe_join(merged.where(~is_loop), loops, "target", "left").selectExpr(
+        "source", "target", "weight / (1 - coalesce(returning, 0)) AS weight"
+    )

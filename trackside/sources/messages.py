@@ -15,7 +15,7 @@ _SPELLINGS = {
     BOOLEAN: r"true|false",
     INT: r"[+-]?[0-9]+",
     DATE: r"[0-9]{4}-[0-9]{2}-[0-9]{2}",
-    TIMESTAMP: r"[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?",
+    TIMESTAMP: r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?",
 }
 
 
