@@ -8,6 +8,7 @@ from tests.comparing import assert_rows, tuples
 from trackside.primitives.ordered import (
     by_number,
     comparison_sides,
+    distinct_in_blocks,
     earlier,
     later,
     with_position,
@@ -22,10 +23,10 @@ WHOLE_GROUP = (
 
 @pytest.fixture
 def rows(spark):
-    """A hot null key and some small ones. Values are mostly null, so whole blocks have none."""
+    """A hot key and some small ones. Values are mostly null, so whole blocks have none."""
     return spark.range(-200, 400).selectExpr(
         "id",
-        "if(id % 2 = 0, NULL, pmod(hash(id), 9)) AS key",
+        "struct(if(id % 2 = 0, NULL, pmod(hash(id), 9))) AS key",
         "if(pmod(hash(id, 1), 8) = 0, hash(id, 2) % 100, NULL) AS value",
     )
 
@@ -57,6 +58,11 @@ def test_previous_row_and_position(rows, keys):
     assert sorted(blocked.collect()) == sorted(plain.collect())
 
 
+def test_distinct_in_blocks(rows):
+    once = distinct_in_blocks(rows.union(rows), by_number(["key"], "id", 7))
+    assert_rows(once.select(rows.columns), tuples(rows))
+
+
 def test_comparison_sides(spark):
     versions = spark.createDataFrame([("a", 1), ("a", 5), ("a", 9), ("b", 2)], "key string, id int")
     sides = comparison_sides(versions, by_number(["key"], "id", 4), "id")

@@ -98,6 +98,10 @@ def test_leaders_are_picked_before_the_shuffle(plan_of, name):
     assert re.search("WindowGroupLimit.*Partial", plan_of(name))
 
 
+def test_calls_are_shuffled_once_for_any_number_of_ordered_passes(plan_of):
+    assert plan_of("fill_stop_times").count("- Exchange") == 1
+
+
 def test_stop_lookup_splits_a_hot_stop_when_it_cannot_broadcast(spark, as_if_large, hot_rows):
     stops = spark.range(1000).selectExpr("id AS stop_id", "string(id) AS stop_name")
     named = with_stop_name(hot_rows, stops)

@@ -51,11 +51,12 @@ def feed_freshness(snapshots: DataFrame) -> DataFrame:
     """
     generated = F.when(in_calendar(), F.col("last_generated"))
     lag = seconds_between(generated, "fetched_at")
-    as_landed = by_number(FEED_KEY, "snapshot_id", block_rows=1 << 22)
+    feed = F.struct(*FEED_KEY).alias("feed")
+    as_landed = by_number(["feed"], "snapshot_id", block_rows=1 << 22)
     return (
-        snapshots.select(*FEED_KEY, "snapshot_id", generated.alias("generated"), lag.alias("lag"))
+        snapshots.select(feed, "snapshot_id", generated.alias("generated"), lag.alias("lag"))
         .transform(with_running, as_landed, newest_before=earlier(F.max, "generated"))
-        .groupBy(*FEED_KEY)
+        .groupBy("feed.system_id", "feed.feed_id")
         .agg(
             F.count("*").alias("n_snapshots"),
             F.count_if(F.isnull("generated")).alias("n_untimed"),

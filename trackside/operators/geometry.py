@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from trackside.functions import present
 from trackside.functions.geo import great_circle_metres, grid_cell, grid_cells_within, on_globe
 from trackside.functions.gtfs import is_station
-from trackside.primitives.ordered import Ordering, by_number, earlier, with_previous, with_running
+from trackside.primitives.ordered import (
+    Ordering,
+    by_number,
+    distinct_in_blocks,
+    earlier,
+    with_previous,
+    with_running,
+)
 from trackside.schemas import RAW_STOPS, SHAPES
 from trackside.workspace import materialize
 
@@ -17,8 +24,8 @@ STOP_POINT = ("stop_lat", "stop_lon")
 
 
 def along_shape() -> Ordering:
-    """The order of each shape's distinct points."""
-    return by_number(["shape_id"], "shape_pt_sequence")
+    """The order of each shape's points in ``measured_track``."""
+    return Ordering(["shape_id"], ["shape_pt_sequence"], F.col("block"))
 
 
 def tag_shape_points(
@@ -51,7 +58,7 @@ def measured_track(shapes: DataFrame) -> DataFrame:
     return (
         shapes.where(on_globe(*POINT))
         .select(*SHAPES.names)
-        .distinct()
+        .transform(distinct_in_blocks, by_number(["shape_id"], "shape_pt_sequence"))
         .transform(with_previous, along_shape(), *POINT)
         .withColumn("step_metres", F.coalesce(step, F.lit(0.0)))
         .transform(with_running, along_shape(), metres_before=earlier(F.sum, "step_metres"))
@@ -67,7 +74,7 @@ def shape_station_distances(shapes: DataFrame, raw_stops: DataFrame) -> DataFram
     on_track = (
         measured_track(shapes)
         .join(stations, list(POINT))
-        .select("shape_id", "shape_pt_sequence", "stop_id", "stop_name", "metres_along")
+        .select("shape_id", "block", "shape_pt_sequence", "stop_id", "stop_name", "metres_along")
     )
     return with_running(
         materialize(on_track, "track-stations"),

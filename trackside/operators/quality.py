@@ -16,7 +16,7 @@ from trackside.functions.times import (
     window_index,
     window_key,
 )
-from trackside.operators.timetable import along_trip
+from trackside.operators.timetable import along_trip, calls
 from trackside.primitives.joins import skew_safe_join
 from trackside.primitives.ordered import earlier, with_running
 from trackside.primitives.unions import union_tagged
@@ -164,13 +164,7 @@ def timetable_integrity(
 def _trips_running_backwards(raw_stop_times: DataFrame) -> DataFrame:
     arrives, departs = F.col("arrives"), F.col("departs")
     return (
-        raw_stop_times.select(
-            "trip_id",
-            "stop_sequence",
-            clock_seconds("arrival_time").alias("arrives"),
-            clock_seconds("departure_time").alias("departs"),
-        )
-        .distinct()
+        calls(raw_stop_times, "arrives", "departs")
         .transform(with_running, along_trip(), latest=earlier(F.max, F.greatest(arrives, departs)))
         .where((departs < arrives) | (F.least(arrives, departs) < F.col("latest")))
         .select("trip_id")

@@ -1,7 +1,7 @@
 """The planned service: calls, legs, frequencies, stopping patterns and peaks.
 
-Stop times may repeat, and rows of one call are copies. Operators remove the copies with a
-``distinct`` over just the columns that they need, which Spark applies before the shuffle too.
+Stop times may repeat, and rows of one call are copies. ``calls`` removes these and gathers each
+trip's calls in one shuffle, over just the columns that an operator needs.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -13,6 +13,7 @@ from trackside.operators.stops import with_station, with_stop_name
 from trackside.primitives.ordered import (
     Ordering,
     by_number,
+    distinct_in_blocks,
     earlier,
     later,
     top_rows,
@@ -23,8 +24,8 @@ from trackside.primitives.ordered import (
 
 
 def along_trip() -> Ordering:
-    """The order of each trip's distinct calls."""
-    return by_number(["trip_id"], "stop_sequence")
+    """The order of each trip's ``calls``."""
+    return Ordering(["trip_id"], ["stop_sequence"], F.col("block"))
 
 
 def filter_trip_ids(raw_stop_times: DataFrame, pattern: str = "_6") -> DataFrame:
@@ -36,7 +37,8 @@ def calls(raw_stop_times: DataFrame, *columns: str) -> DataFrame:
     """One row per call, with ``columns``. ``arrives`` and ``departs`` are its clocks in seconds."""
     clocks = {"arrives": clock_seconds("arrival_time"), "departs": clock_seconds("departure_time")}
     wanted = (clocks[name].alias(name) if name in clocks else name for name in columns)
-    return raw_stop_times.select("trip_id", "stop_sequence", *wanted).distinct()
+    narrow = raw_stop_times.select("trip_id", "stop_sequence", *wanted)
+    return distinct_in_blocks(narrow, by_number(["trip_id"], "stop_sequence"))
 
 
 def legs(raw_stop_times: DataFrame, timed: bool = True) -> DataFrame:

@@ -16,14 +16,21 @@ from pyspark.sql import functions as F
 from trackside.functions import ColumnOrName, as_column
 
 _BLOCK = "_block"
-_CARRIED = "_carried"
+
+# How each supported aggregate combines its results over two stretches of rows.
+_COMBINE = {
+    F.sum: lambda left, right: F.coalesce(left + right, left, right),
+    F.min: F.least,
+    F.max: F.greatest,
+}
 
 
 @dataclass(frozen=True)
 class Ordering:
     """Groups by ``keys``, each sorted by the columns ``by``, which must tell its rows apart.
 
-    ``block`` cuts a group into pieces that fit a task. It must never fall along the order.
+    ``block`` cuts a group into pieces that fit a task, and must never fall along the order. Neither
+    it nor a key may be null; wrap a nullable key in a struct.
     """
 
     keys: Sequence[str]
@@ -31,11 +38,25 @@ class Ordering:
     block: Column
 
 
-def by_number(keys: Sequence[str], number: str, block_rows: int = 65_536) -> Ordering:
-    """Order by an integer column, with at most ``block_rows`` rows in a block."""
+def by_number(keys: Sequence[str], number: str, block_rows: int = 4096) -> Ordering:
+    """Order by an integer column, with at most ``block_rows`` different numbers in a block."""
     return Ordering(keys, [number], F.floor(F.col(number) / block_rows))
 
 
+def distinct_in_blocks(rows: DataFrame, ordering: Ordering) -> DataFrame:
+    """The distinct rows, with the ``block`` of each. Their number in a block must be bounded.
+
+    Like ``distinct``, this removes copies before the shuffle too. But it shuffles by block, so an
+    ordering on the ``block`` column then needs no further shuffle of the rows.
+    """
+    others = F.struct(*(name for name in rows.columns if name not in ordering.keys))
+    return (
+        rows.groupBy(*ordering.keys, ordering.block.alias("block"))
+        .agg(F.collect_set(others).alias("rows"))
+        .select(*ordering.keys, "block", F.inline("rows"))
+    )
+
+
 @dataclass(frozen=True)
 class Running:
     """``F.sum``, ``F.min`` or ``F.max`` of a value over all rows on one side of each row."""
@@ -61,26 +82,31 @@ def with_running(rows: DataFrame, ordering: Ordering, **measures: Running) -> Da
         return {
             name: measure.aggregate(name).over(
                 Window.partitionBy(*partition)
-                .orderBy(F.desc(_CARRIED), *map(measure.direction, order))
+                .orderBy(*map(measure.direction, order))
                 .rowsBetween(Window.unboundedPreceding, -1)
             )
             for name, measure in measures.items()
         }
 
     values = {name: measure.value for name, measure in measures.items()}
-    blocked = rows.withColumns({**values, _BLOCK: ordering.block, _CARRIED: F.lit(False)})
+    blocked = rows.withColumns({**values, _BLOCK: ordering.block})
+    # Only groups of several blocks carry anything. Without any, Spark drops the join as it runs.
     carried = (
         blocked.groupBy(*block_key)
         .agg(*(measure.aggregate(name).alias(name) for name, measure in measures.items()))
-        .withColumn(_CARRIED, F.lit(True))
         .withColumns(accumulate(ordering.keys, [_BLOCK]))
-        .where(reduce(or_, (F.col(name).isNotNull() for name in measures)))
+        .where(reduce(or_, map(F.isnotnull, measures)))
+        .select(*block_key, F.struct(*measures).alias("_carried"))
     )
+    totals = {
+        name: _COMBINE[measure.aggregate](F.col(name), F.col("_carried")[name])
+        for name, measure in measures.items()
+    }
     return (
-        blocked.unionByName(carried, allowMissingColumns=True)
-        .withColumns(accumulate(block_key, ordering.by))
-        .where(~F.col(_CARRIED))
-        .drop(_BLOCK, _CARRIED)
+        blocked.withColumns(accumulate(block_key, ordering.by))
+        .join(carried, block_key, "left")
+        .withColumns(totals)
+        .select(*dict.fromkeys([*rows.columns, *measures]))
     )
 
 
