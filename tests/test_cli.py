@@ -17,6 +17,12 @@ def test_list_describes_each_plan(capsys):
     assert "The current location of every train" in capsys.readouterr().out
 
 
+def test_bad_window_is_refused_before_any_work(capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["rerun", "2026-01-03-14:31", "--data", "in", "--warehouse", "out"])
+    assert "not the start of a five-minute window" in capsys.readouterr().err
+
+
 def test_plan_writes_its_whole_result(spark, small_dir, tmp_path):
     output = str(tmp_path / "result")
     cli.main(["plan", "underway_trips", "--data", small_dir, "--output", output])

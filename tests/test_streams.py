@@ -189,6 +189,15 @@ def test_alarm_is_raised_during_a_silence_and_cleared_after_it(warehouse, land):
     assert_rows(alarms_after(A=20, G=20), [("A", at(0), at(10), at(20), False)])
 
 
+def test_heartbeats_raise_alarms_when_all_feeds_are_silent(warehouse, land):
+    def start(snapshots, heartbeats, warehouse):
+        return alarms.start_silent_feed_alarms(snapshots, warehouse, heartbeats=heartbeats)
+
+    beats = [{"fetched_at": at(minutes)} for minutes in (0, 30)]
+    land(start, feed_snapshots=[snapshot(0, at(0), [])], feed_messages=beats)
+    assert_rows(alarms.feed_alarms_table(warehouse).rows(), [(1, "A", at(0), at(10), None, True)])
+
+
 def test_continuous_stream_keeps_running(spark, warehouse, empty_dir):
     snapshots = stream_table(spark, empty_dir, "feed_snapshots")
     query = ingest.start_ingest(snapshots, warehouse, continuous=True)

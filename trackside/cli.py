@@ -3,10 +3,11 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trackside.functions.times import parse_window_key
 from trackside.jobs import refresh, run_state
 from trackside.jobs.backfill import backfill
 from trackside.jobs.compaction import compact_windows
@@ -54,7 +55,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("trackside").setLevel(logging.INFO)
-    args.run(build_session(args.master), args)
+    spark = build_session(args.master)
+    with temporary_workspace(spark):
+        args.run(spark, args)
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -90,8 +93,7 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _plan(spark: SparkSession, args: argparse.Namespace) -> None:
-    with temporary_workspace(spark):
-        _deliver(plans()[args.name](spark, args.data), args)
+    _deliver(plans()[args.name](spark, args.data), args)
 
 
 def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
@@ -101,6 +103,14 @@ def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
         result.show(args.rows, truncate=False)
 
 
+def _window(key: str) -> str:
+    try:
+        parse_window_key(key)
+    except ValueError as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+    return key
+
+
 def _parser() -> argparse.ArgumentParser:
     data, warehouse, result = (argparse.ArgumentParser(add_help=False) for _ in range(3))
     data.add_argument("--data", required=True, help="folder of the input tables")
@@ -112,7 +122,9 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master URL, if spark-submit does not set it")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def command(name: str, run, summary: str, *options) -> argparse.ArgumentParser:
+    def command(
+        name: str, run: Callable | None, summary: str, *options: argparse.ArgumentParser
+    ) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=summary, description=summary, parents=options)
         subparser.set_defaults(run=run)
         return subparser
@@ -122,8 +134,8 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--archive-folder", help="read timetables from this folder of ZIP files")
 
     sub = command("rerun", _rerun, "replace five-minute windows", data, warehouse)
-    sub.add_argument("window", help="a window key, such as 2026-01-03-14:30")
-    sub.add_argument("--until", help="replace all windows up to, not including, this one")
+    sub.add_argument("window", type=_window, help="a window key, such as 2026-01-03-14:30")
+    sub.add_argument("--until", type=_window, help="go on up to, not including, this window")
 
     command("compact", _compact, "merge the small files of closed windows", warehouse)
 

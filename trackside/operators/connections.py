@@ -8,14 +8,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackside.functions import is_true, present
+from trackside.functions.times import HOUR_SECONDS
 from trackside.operators.stops import walkways, with_station
 from trackside.operators.timetable import calls
 from trackside.primitives.joins import skew_safe_join
 from trackside.primitives.ordered import Ordering, later, with_running
 from trackside.workspace import materialize
 
-_BLOCK_SECONDS = 600
-
 
 def transfer_connections(
     raw_stop_times: DataFrame,
@@ -94,7 +93,7 @@ def _with_next_departure(walkers: DataFrame, departures: DataFrame) -> DataFrame
     along_clock = Ordering(
         ["service_id", "to_stop_id"],
         ["clock", "is_departure", "from_stop_id"],
-        F.floor(F.col("clock") / _BLOCK_SECONDS),
+        F.floor(F.col("clock") / HOUR_SECONDS),
     )
     merged = walkers.withColumn("is_departure", F.lit(False)).unionByName(
         departures.withColumn("is_departure", F.lit(True)), allowMissingColumns=True
@@ -102,7 +101,7 @@ def _with_next_departure(walkers: DataFrame, departures: DataFrame) -> DataFrame
     departure = F.when(F.col("is_departure"), F.struct("clock", "only_trip"))
     return (
         with_running(
-            merged,
+            materialize(merged, "walkers-and-departures"),
             along_clock,
             next=later(F.min, departure),
             other_trip_clock=later(F.min, "other_trip_clock"),

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from trackside.functions import present
 from trackside.functions.feeds import FEEDS, in_calendar, trip_fields
@@ -21,7 +22,7 @@ from trackside.primitives.ordered import (
     with_previous,
     with_running,
 )
-from trackside.schemas import FEED_KEY, LISTED_TRIP
+from trackside.schemas import FEED_KEY, LISTED_TRIP, STRING
 from trackside.sources.messages import parse_messages
 from trackside.sources.snapshots import accepted_snapshots
 from trackside.workspace import materialize
@@ -76,9 +77,8 @@ def feed_schema_drift(messages: DataFrame) -> DataFrame:
     # Each trip also gives an entry without a name, so that one pass counts fields and trips.
     entries = F.array_append(F.map_entries("fields"), F.lit(None))
     counts = materialize(
-        parse_messages(messages)
-        .select("system_id", F.explode("trips").alias("trip"))
-        .select("system_id", F.col("trip").try_cast("map<string,variant>").alias("fields"))
+        parse_messages(messages, trip_type=T.MapType(STRING, T.VariantType()))
+        .select("system_id", F.explode("trips").alias("fields"))
         .select("system_id", F.inline(entries).alias("field", "value"))
         .groupBy("system_id", "field")
         .agg(

@@ -13,7 +13,7 @@ from trackside.schemas import RUN_KEY
 from trackside.workspace import materialize
 
 # The arrivals at a stop are sorted one minute at a time, which spreads a hub over many tasks.
-ARRIVAL_BLOCK_SECONDS = 60
+_ARRIVAL_BLOCK_SECONDS = 60
 
 
 def observed_arrivals(snapshots: DataFrame, run_fields: Sequence[str] = RUN_KEY) -> DataFrame:
@@ -33,7 +33,7 @@ def observed_headways(snapshots: DataFrame) -> DataFrame:
     at_stop = Ordering(
         ["stop_id"],
         ["arrival", *RUN_KEY, "system_id"],
-        window_index("arrival", ARRIVAL_BLOCK_SECONDS),
+        window_index("arrival", _ARRIVAL_BLOCK_SECONDS),
     )
     return with_previous(observed_arrivals(snapshots), at_stop).select(
         "system_id",

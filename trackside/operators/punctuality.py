@@ -13,7 +13,6 @@ from trackside.functions.times import (
     seconds_between,
     window_index,
 )
-from trackside.operators.headways import ARRIVAL_BLOCK_SECONDS
 from trackside.primitives.graphs import find_roots
 from trackside.primitives.ordered import Ordering, with_previous
 from trackside.schemas import RUN_KEY
@@ -178,9 +177,7 @@ def knock_on_attribution(
         )
     )
     at_stop = Ordering(
-        ["stop_id"],
-        ["predicted_arrival", "run"],
-        window_index("predicted_arrival", ARRIVAL_BLOCK_SECONDS),
+        ["stop_id"], ["predicted_arrival", "run"], window_index("predicted_arrival", HOUR_SECONDS)
     )
     onsets = late_runs.select("run", "onset_at")
     leaders = (

@@ -2,13 +2,15 @@
 
 Bodies are parsed once, in the JVM, into Spark's variant type. A variant remembers whether a value
 was a string, a number or null, so one bad field becomes one null and never costs the whole message.
+An object that repeats a key is ambiguous, and counts as malformed.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from trackside.schemas import BOOLEAN, DATE, INT, LISTED_TRIP, RAW_TRIPS, STRING, TIMESTAMP
+from trackside.functions.feeds import stops_left
+from trackside.schemas import BOOLEAN, DATE, INT, LISTED_TRIP, RAW_TRIPS, STRING, TIMESTAMP, record
 
 # How a value must be written to fit each type. Spark's casts alone would accept much more.
 _SPELLINGS = {
@@ -18,29 +20,42 @@ _SPELLINGS = {
     TIMESTAMP: r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?",
 }
 
+_SCALAR_FIELDS = [field for field in LISTED_TRIP if field.name != "stop_time_updates"]
 
-def parse_messages(messages: DataFrame) -> DataFrame:
-    """Add ``feed_id``, ``last_generated``, ``trips`` (a list of variants) and ``reason``.
+# A trip's declared fields before they are typed. Predictions are only counted, and so not copied.
+_UNTYPED_TRIP = record(
+    **{field.name: T.VariantType() for field in _SCALAR_FIELDS},
+    stop_time_updates=T.ArrayType(BOOLEAN),
+)
+
+
+def parse_messages(messages: DataFrame, trip_type: T.DataType = _UNTYPED_TRIP) -> DataFrame:
+    """Add ``feed_id``, ``last_generated``, ``trips`` (a list of ``trip_type``) and ``reason``.
 
     ``reason`` says why a message is unusable, and is null for a usable one.
     """
-    document = F.col("document")
+    # The parser stops after the first value and would overlook trailing text. Inside a list that
+    # must go on with a marker, such text is an error.
+    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(',"end"]')))
+    is_object = F.try_variant_get("wrapped", "$[0]", "struct<>").isNotNull()
+    complete = is_object & F.try_variant_get("wrapped", "$[1]", "string").eqNullSafe("end")
+
+    def field(name: str, kind: str = "variant") -> Column:
+        return F.when(complete, F.try_variant_get("wrapped", f"$[0].{name}", kind))
+
     reason = (
         F.when(F.coalesce(F.trim("body"), F.lit("")) == "", "empty body")
-        .when(document.isNull(), "not a complete JSON object")
-        .when(F.col("last_generated").isNull(), "no valid last_generated")
+        .when(~complete, "not a complete JSON object")
+        .when(F.isnull("last_generated"), "no valid last_generated")
     )
+    # The generator keeps Spark from copying the parse into every filter that follows.
     return (
-        _with_document(messages)
-        .withColumns(
-            {
-                "feed_id": _typed_field(document, "feed_id", STRING),
-                "last_generated": _typed_field(document, "last_generated", TIMESTAMP),
-                "trips": F.try_variant_get(document, "$.trips", "array<variant>"),
-            }
-        )
+        messages.withColumn("wrapped", F.explode(F.array(wrapped)))
+        .withColumn("feed_id", _typed(field("feed_id"), STRING))
+        .withColumn("last_generated", _typed(field("last_generated"), TIMESTAMP))
+        .withColumn("trips", field("trips", f"array<{trip_type.simpleString()}>"))
         .withColumn("reason", reason)
-        .drop("document")
+        .drop("wrapped")
     )
 
 
@@ -50,16 +65,10 @@ def conform_messages(messages: DataFrame) -> DataFrame:
     An unusable message gives one row with its ``reason`` and ``body`` instead, so that a single
     parse serves both the trip table and the quarantine.
     """
-    trip = F.col("trip")
-    updates = F.try_variant_get(trip, "$.stop_time_updates", "array<variant>")
-    columns = {
-        field.name: _typed_field(trip, field.name, field.dataType)
-        for field in RAW_TRIPS
-        if field in LISTED_TRIP.fields
-    }
+    trip, usable = F.col("trip"), F.isnull("reason")
+    columns = {field.name: _typed(trip[field.name], field.dataType) for field in _SCALAR_FIELDS}
     columns["updated_at"] = F.col("last_generated")
-    columns["num_stops_left"] = F.coalesce(F.array_size(updates), F.lit(0))
-    usable = F.isnull("reason")
+    columns["num_stops_left"] = stops_left(trip["stop_time_updates"])
     listed = F.posexplode_outer(F.when(usable, F.col("trips")))
     return (
         parse_messages(messages)
@@ -76,26 +85,9 @@ def conform_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def _typed_field(json_object: Column, name: str, kind: T.DataType) -> Column:
-    """A field of a variant object; null if it is missing or does not fit ``kind``."""
-    value = F.try_variant_get(json_object, f"$.{name}", "variant")
-    text = value.try_cast("string")
+def _typed(variant: Column, kind: T.DataType) -> Column:
+    """The value as a ``kind``, or null if it does not fit."""
+    text = variant.try_cast("string")
     if kind == STRING:
-        return F.when(F.schema_of_variant(value) == "STRING", text)
+        return F.when(F.schema_of_variant(variant) == "STRING", text)
     return F.when(text.rlike(rf"\A(?:{_SPELLINGS[kind]})\z"), text.try_cast(kind))
-
-
-def _with_document(messages: DataFrame) -> DataFrame:
-    """Add ``document``: the body as a variant, or null unless it is exactly one JSON object."""
-    # The parser stops after the first value and would overlook trailing text. Inside a list that
-    # must end in a marker, such text is an error.
-    wrapped = F.concat(F.lit("["), F.col("body"), F.lit(',"end"]'))
-    parsed = F.when(F.col("body").rlike(r"\A\s*\{"), F.try_parse_json(wrapped))
-    values = F.col("values")
-    complete = (F.array_size(values) == 2) & (F.get(values, 1).try_cast("string") == "end")
-    # The generator keeps Spark from copying the parse into every filter that follows.
-    return (
-        messages.withColumn("values", F.explode(F.array(parsed.try_cast("array<variant>"))))
-        .withColumn("document", F.when(complete, F.get(values, 0)))
-        .drop("values")
-    )

@@ -39,16 +39,22 @@ def start_silent_feed_alarms(
     silence_seconds: int = TWO_POLLS_SECONDS,
     grace_seconds: int = 60,
     feeds: Sequence[str] = FEEDS,
+    heartbeats: DataFrame | None = None,
 ) -> StreamingQuery:
     """Raise an alarm when nothing of a feed lands for over ``silence_seconds``; clear it on return.
 
     A silent feed sends no row to react to, so each feed sets a timer. The clock is the newest
     ``fetched_at`` of any feed less ``grace_seconds``, which makes a replay raise the same alarms
     as the live run. A snapshot that only shows up after that clock has passed it clears nothing.
+
+    If all feeds fall silent together, that clock stands still. To cover this, pass ``heartbeats``:
+    any stream with a current ``fetched_at``, such as one made from Spark's ``rate`` source.
     """
+    heard = snapshots.where(in_feeds(feeds))
+    if heartbeats is not None:
+        heard = heard.unionByName(heartbeats.select("fetched_at"), allowMissingColumns=True)
     landings = (
-        snapshots.where(in_feeds(feeds))
-        .select(*FEED_KEY, epoch_micros("fetched_at").alias("landed"))
+        heard.select(*FEED_KEY, epoch_micros("fetched_at").alias("landed"))
         .withColumn("clock", F.timestamp_micros("landed"))
         .withWatermark("clock", f"{grace_seconds} seconds")
     )
@@ -77,6 +83,8 @@ def _silence_watcher(limit_micros: int) -> Callable:
         feed: tuple, batches: Iterator[pd.DataFrame], state: GroupState
     ) -> Iterator[pd.DataFrame]:
         ids = {"system_id": feed[0], "feed_id": feed[1]}
+        if pd.isna(ids["feed_id"]):
+            return
         if state.hasTimedOut:
             yield pd.DataFrame({**ids, "began": state.get, "ended": pd.array([None], "Int64")})
             return
