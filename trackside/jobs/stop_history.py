@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from trackside.jobs.timetable_load import report_archives
 from trackside.operators.editions import stop_history, usable_editions
+from trackside.primitives.joins import skew_safe_join
 from trackside.primitives.ordered import newest_rows
 from trackside.schemas import DOUBLE, EDITION, LONG, STRING, TIMESTAMP, record
 from trackside.sinks.tables import Table, by_bucket
@@ -45,5 +46,6 @@ def merge_editions(archives: DataFrame, warehouse: Warehouse) -> None:
         listings.upsert(editions.join(records, "archive_id", "left"), ["archive_id"], editions)
 
         sources = editions.select("source_id").distinct()
-        affected = listings.rows(listings.partitions_of(sources)).join(sources, "source_id")
+        stored = listings.rows(listings.partitions_of(sources))
+        affected = skew_safe_join(stored, sources, "source_id", "left_semi")
         history.upsert(stop_history(affected), ["source_id"], sources)

@@ -53,7 +53,7 @@ def feed_freshness(snapshots: DataFrame) -> DataFrame:
     generated = F.when(in_calendar(), F.col("last_generated"))
     lag = seconds_between(generated, "fetched_at")
     feed = F.struct(*FEED_KEY).alias("feed")
-    as_landed = by_number(["feed"], "snapshot_id", block_rows=1 << 22)
+    as_landed = by_number(["feed"], "snapshot_id")
     return (
         snapshots.select(feed, "snapshot_id", generated.alias("generated"), lag.alias("lag"))
         .transform(with_running, as_landed, newest_before=earlier(F.max, "generated"))

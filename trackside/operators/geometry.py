@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from trackside.functions import present
 from trackside.functions.geo import great_circle_metres, grid_cell, grid_cells_within, on_globe
 from trackside.functions.gtfs import is_station
+from trackside.primitives.joins import skew_safe_join
 from trackside.primitives.ordered import (
     Ordering,
     by_number,
@@ -73,7 +74,7 @@ def shape_station_distances(shapes: DataFrame, raw_stops: DataFrame) -> DataFram
     stations = _station_places(raw_stops).withColumnsRenamed(dict(zip(STOP_POINT, POINT)))
     on_track = (
         measured_track(shapes)
-        .join(stations, list(POINT))
+        .transform(skew_safe_join, stations, POINT)
         .select("shape_id", "block", "shape_pt_sequence", "stop_id", "stop_name", "metres_along")
     )
     return with_running(

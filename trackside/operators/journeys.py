@@ -74,7 +74,7 @@ def earliest_arrivals(
     """
     in_service = timetable_trips.where(F.col("service_id") == service_id)
     timetable = materialize(
-        raw_stop_times.join(in_service, "trip_id", "left_semi")
+        skew_safe_join(raw_stop_times, in_service, "trip_id", "left_semi")
         .transform(calls, "stop_id", "arrives", "departs")
         .where(F.greatest("arrives", "departs") >= start_seconds)
         .transform(with_station, raw_stops, name="node")

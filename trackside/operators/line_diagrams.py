@@ -122,7 +122,7 @@ def _attached_stations(visits: DataFrame) -> DataFrame:
     )
     return (
         visits.drop("n_trips")
-        .join(stations, "node")
+        .transform(skew_safe_join, stations, "node")
         .withColumn("leaves", shared.over(pattern.orderBy(place)))
         .withColumn("joins", shared.over(pattern.orderBy(place.desc())))
         .where(F.col("owner") == F.col("pattern"))

@@ -19,6 +19,7 @@ from trackside.operators.geometry import POINT, STOP_POINT, measured_track
 from trackside.operators.punctuality import live_plans
 from trackside.operators.stops import with_stop_columns, with_stop_name
 from trackside.operators.timetable import legs
+from trackside.primitives.joins import skew_safe_join
 from trackside.schemas import FEED_KEY
 from trackside.workspace import materialize
 
@@ -46,14 +47,14 @@ def train_map_positions(
     trains = materialize(
         _trains_on_legs(snapshots, raw_stop_times, timetable_trips, feeds), "trains"
     )
-    track = materialize(measured_track(shapes.join(_ids(trains, "shape_id"), "shape_id")), "track")
+    track = materialize(measured_track(_in_use(shapes, trains.select("shape_id"))), "track")
     places = raw_stops.where(on_globe(*STOP_POINT))
     marks = _stop_marks(trains, track, places, snap_metres)
 
     leg_start, leg_end = ["shape_id", "previous_stop_id"], ["shape_id", "location"]
     placed = (
-        trains.join(marks.toDF(*leg_start, "from_metres"), leg_start, "left")
-        .join(marks.toDF(*leg_end, "to_metres"), leg_end, "left")
+        skew_safe_join(trains, marks.toDF(*leg_start, "from_metres"), leg_start, "left")
+        .transform(skew_safe_join, marks.toDF(*leg_end, "to_metres"), leg_end, "left")
         .withColumn("metres", _between("from_metres", "to_metres", F.col("progress")))
         .transform(_with_track_position, track)
         .transform(with_stop_columns, places, "location", to_lat="stop_lat", to_lon="stop_lon")
@@ -99,6 +100,7 @@ def _trains_on_legs(
     fields = [*LOCATION_FIELDS, "start_date", "underway", "stop_time_updates"]
     for_location = F.filter("stop_time_updates", lambda update: update.stop_id == F.col("location"))
     due = F.get(for_location, 0)
+    plans = live_plans(timetable_trips, "shape_id")
     trains = materialize(
         current_trips(snapshots, fields, feeds)
         .where("underway")
@@ -109,11 +111,11 @@ def _trains_on_legs(
             service_of_date("start_date").alias("service_id"),
             seconds_between("updated_at", F.coalesce(due.arrival, due.departure)).alias("due_in"),
         )
-        .join(live_plans(timetable_trips, "shape_id"), ["trip_id", "service_id"], "left"),
+        .transform(skew_safe_join, plans, ["trip_id", "service_id"], "left"),
         "planned-trains",
     )
     approaches = (
-        legs(raw_stop_times.join(_ids(trains, "planned_trip_id").toDF("trip_id"), "trip_id"))
+        legs(_in_use(raw_stop_times, trains.selectExpr("planned_trip_id AS trip_id")))
         .groupBy("trip_id", "to_stop_id")
         .agg(F.min_by("from_stop_id", "stop_sequence"), F.min_by("seconds", "stop_sequence"))
         .toDF("planned_trip_id", "location", "previous_stop_id", "leg_seconds")
@@ -123,7 +125,7 @@ def _trains_on_legs(
     progress = F.when(F.col("location_status") == "STOPPED_AT", 1.0).when(
         present("previous_stop_id"), F.least(F.greatest(done, F.lit(0.0)), F.lit(1.0))
     )
-    joined = trains.join(approaches, ["planned_trip_id", "location"], "left")
+    joined = skew_safe_join(trains, approaches, ["planned_trip_id", "location"], "left")
     return joined.withColumn("progress", progress)
 
 
@@ -168,8 +170,8 @@ def _with_track_position(trains: DataFrame, track: DataFrame) -> DataFrame:
     )
 
 
-def _ids(rows: DataFrame, name: str) -> DataFrame:
-    return rows.select(name).distinct()
+def _in_use(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    return skew_safe_join(rows, ids.distinct(), ids.columns, "left_semi")
 
 
 def _between(start: str, end: str, part: Column) -> Column:

@@ -10,6 +10,7 @@ reach the threshold, and a hub comes so late that they hardly ever can.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trackside.primitives.joins import skew_safe_join
 from trackside.primitives.ordered import Ordering, earlier, later, with_running
 from trackside.workspace import materialize
 
@@ -55,7 +56,7 @@ def candidate_pairs(served: DataFrame, min_overlap: float) -> DataFrame:
     counts = {"n_before": earlier(F.sum, F.lit(1)), "n_after": later(F.sum, F.lit(1))}
     n_left = F.coalesce("n_after", F.lit(0)) + 1
     lists = (
-        served.join(sharing, "stop_id")
+        skew_safe_join(served, sharing, "stop_id")
         .withColumn("spread", F.pmod(F.hash("stop_id"), F.lit(_BLOCKS_PER_RARITY)))
         .transform(with_running, rare_first, **counts)
         .where(F.col("n_routes") > 1)

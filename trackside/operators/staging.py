@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from trackside.functions.gtfs import ROUTE_PATTERN, is_station, route_from_trip_id
 from trackside.operators.stops import with_stop_columns
+from trackside.primitives.joins import skew_safe_join
 from trackside.schemas import RAW_STOP_TIME_UPDATES, RAW_TRIPS, require_columns
 
 _STAGED_TRIP_COLUMNS = [
@@ -41,7 +42,7 @@ def named_stop_updates(
     """
     if location_type is not None:
         of_type = raw_stops.where(F.coalesce("location_type", F.lit(0)) == location_type)
-        updates = updates.join(of_type, "stop_id", "left_semi")
+        updates = skew_safe_join(updates, of_type, "stop_id", "left_semi")
     return with_stop_columns(
         updates.select(*RAW_STOP_TIME_UPDATES.names),
         raw_stops,

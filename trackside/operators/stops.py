@@ -89,6 +89,6 @@ def station_complexes(raw_stops: DataFrame, transfers: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n_stations"))
         .transform(with_stop_name, raw_stops, "complex_id", "complex_name")
     )
-    return members.join(complexes, "complex_id").select(
+    return skew_safe_join(members, complexes, "complex_id").select(
         "stop_id", "complex_id", "complex_name", "n_stations"
     )

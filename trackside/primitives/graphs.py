@@ -38,6 +38,15 @@ def shortcuts(
     return skew_safe_join(inward, onward, "via").select("source", "target", weight)
 
 
+def propagate(nodes: DataFrame, edges: DataFrame, aggregate: Column, steps: int) -> DataFrame:
+    """Send each ``node``'s row along its edges and aggregate at their targets, ``steps`` times."""
+    # Null-safe so that a hub can be split, as in skew_safe_join.
+    leaves, arrives = F.col("node").eqNullSafe(F.col("source")), F.col("target").alias("node")
+    for _ in range(steps):
+        nodes = nodes.join(edges, leaves).groupBy(arrives).agg(aggregate)
+    return nodes
+
+
 def least_costs(start: DataFrame, expand: Expand) -> DataFrame:
     """The least ``cost`` at which each ``node`` can be reached from the rows of ``start``.
 
@@ -72,7 +81,6 @@ def along_edges(edges: DataFrame, hops: int, nodes: DataFrame | None = None) ->
     moves = materialize(edges.union(everywhere.select("node", "node", F.lit(0))), "moves")
 
     cheapest = F.min(F.col("cost") + F.col("weight")).alias("cost")
-    leaves, arrives = F.col("node") == F.col("source"), F.col("target").alias("node")
     passes = itertools.count(1)
 
     def expand(reached: DataFrame) -> DataFrame:
@@ -81,9 +89,7 @@ def along_edges(edges: DataFrame, hops: int, nodes: DataFrame | None = None) ->
             doubled = moves.union(shortcuts(moves, thin_nodes(moves), operator.add))
             lightest = doubled.groupBy("source", "target").agg(F.min("weight").alias("weight"))
             moves = materialize(lightest, "moves")
-        for _ in range(hops):
-            reached = reached.join(moves, leaves).groupBy(arrives).agg(cheapest)
-        return reached
+        return propagate(reached, moves, cheapest, hops)
 
     return expand
 
@@ -108,10 +114,10 @@ def connected_components(links: DataFrame) -> DataFrame:
         .distinct()
     )
     while not _are_stars(edges):
-        edges = edges.join(lowest_neighbour(edges, "low"), "low", "left").select(
+        edges = skew_safe_join(edges, lowest_neighbour(edges, "low"), "low", "left").select(
             high, F.coalesce(lowest, low).alias("low")
         )
-        edges = edges.join(lowest_neighbour(edges, "high"), "high").select(
+        edges = skew_safe_join(edges, lowest_neighbour(edges, "high"), "high").select(
             F.when(low == lowest, high).otherwise(low).alias("high"), lowest.alias("low")
         )
         edges = state.save(edges.distinct())

@@ -1,18 +1,25 @@
 """A join on a key that may be hot."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_OTHER_KEY = "_other_key"
+from trackside.functions import present
 
 
-def skew_safe_join(rows: DataFrame, other: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Like ``rows.join(other, key, how)``, for inner joins and all kinds of left join.
+def skew_safe_join(
+    rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Like ``rows.join(other, on, how)``, for inner joins and all kinds of left join.
 
     Spark broadcasts a side that it measures to be under the session's threshold. Otherwise it
-    shuffles, and adaptive execution splits a hot key among tasks. By default it declines to do so
-    when a later step could reuse the partitioning by ``key``. A null-safe comparison partitions by
-    an expression that no later step asks for, so the split is always allowed.
+    shuffles, and adaptive execution splits a hot key among tasks, unless the join shares its
+    shuffle with an aggregate or window before or after it. A null-safe comparison partitions by an
+    expression that no other step asks for, so the split is always possible.
     """
-    known = other.where(F.col(key).isNotNull()).withColumnRenamed(key, _OTHER_KEY)
-    return rows.join(known, F.col(key).eqNullSafe(F.col(_OTHER_KEY)), how).drop(_OTHER_KEY)
+    keys = [on] if isinstance(on, str) else on
+    renamed = {key: f"_other_{key}" for key in keys}
+    known = other.where(present(*keys)).withColumnsRenamed(renamed)
+    equal = [F.col(key).eqNullSafe(F.col(other_key)) for key, other_key in renamed.items()]
+    return rows.join(known, equal, how).drop(*renamed.values())

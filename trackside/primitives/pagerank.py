@@ -11,7 +11,7 @@ import operator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackside.primitives.graphs import shortcuts, thin_nodes
+from trackside.primitives.graphs import propagate, shortcuts, thin_nodes
 from trackside.primitives.joins import skew_safe_join
 from trackside.workspace import LoopState, materialize
 
@@ -38,8 +38,10 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -
     for _ in range(_SUBSTITUTIONS):
         terms = _substituted(materialize(terms, "terms"))
     # A constant is attached to its own node, so that one inner join keeps all terms.
-    terms = materialize(terms.withColumn("node", F.coalesce("source", "target")), "terms")
-    value = F.sum(F.col("weight") * F.nvl2("source", "value", F.lit(1.0))).alias("value")
+    attached = {"is_constant": F.isnull("source"), "source": F.coalesce("source", "target")}
+    terms = materialize(terms.withColumns(attached), "terms")
+    factor = F.when(F.col("is_constant"), 1.0).otherwise(F.col("value"))
+    value = F.sum(F.col("weight") * factor).alias("value")
 
     # Values rise towards the solution, at which all that the nodes take in also leaks out of them.
     # The share that does not leak yet therefore bounds the error.
@@ -47,9 +49,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -
     state = LoopState(edges.sparkSession, "pagerank")
     values, shortfall = nodes.selectExpr("node", "1D AS value"), math.inf
     while True:
-        for _ in range(_STEPS_PER_PASS):
-            values = values.join(terms, "node").groupBy(F.col("target").alias("node")).agg(value)
-        values = state.save(values)
+        values = state.save(propagate(values, terms, value, _STEPS_PER_PASS))
         solved = values.join(nodes, "node")
         last_shortfall = shortfall
         shortfall, total = solved.agg(1 - F.avg(leak), F.sum("value")).first()

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from trackside.files import Folder
 from trackside.functions.times import HOUR_SECONDS, parse_window_key, window_key
+from trackside.primitives.joins import skew_safe_join
 from trackside.schemas import BINARY, LONG, STRING, record
 from trackside.session import default_settings
 
@@ -143,7 +144,7 @@ class Table:
         partitions = self.partitions_of(groups)
         if self._existing(partitions):
             replaced = groups.select(*keys).distinct()
-            kept = self.rows(partitions).join(replaced, list(keys), "left_anti")
+            kept = skew_safe_join(self.rows(partitions), replaced, keys, "left_anti")
             self.rewrite_partitions(kept.unionByName(rows.select(*kept.columns)), partitions)
         elif partitions:
             self._overwrite(rows, partitions)

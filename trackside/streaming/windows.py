@@ -86,9 +86,10 @@ def start_station_alerts(
             starts = counts.select("window_start").distinct()
             revised = slid(starts, 1 - n_slides, 0)
             overlapped = journal.hours_of(slid(starts, 1 - n_slides, n_slides - 1))
+            # The revised windows are safe to broadcast: the calendar bounds their number.
             alerts = (
                 slid(journal.rows(overlapped), 1 - n_slides, 0)
-                .join(revised, "window_start", "left_semi")
+                .join(F.broadcast(revised), "window_start", "left_semi")
                 .groupBy("window_start", "station_id")
                 .agg(F.sum("n_rows").alias("n_rows"), F.sum("n_alerts").alias("n_alerts"))
                 .where(F.col("n_alerts") > 0)
