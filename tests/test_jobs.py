@@ -145,6 +145,18 @@ def test_compaction_leaves_the_open_window_and_all_rows(fragmented):
     assert set(fragmented.read().inputFiles()) == files
 
 
+def test_large_window_is_compacted_into_several_files(spark, warehouse):
+    table = warehouse.live_table("raw_trips")
+    rows = [observation(str(number), at(0)) for number in range(40)] + [observation("open", at(5))]
+    stored = frame(spark, "raw_trips", rows).withColumn("window_key", table.partitioning.value)
+    stored.write.option("maxRecordsPerFile", 1).parquet(table.path, partitionBy="window_key")
+    n_bytes = window_files(table).orderBy("window_key").first().n_bytes
+    before = compact_windows(table, target_file_bytes=n_bytes // 8 + 1)
+    closed = compaction_report(table, before).where("closed").first()
+    assert (closed.n_rows, closed.files_before) == (40, 40)
+    assert 1 < closed.files_after <= 8
+
+
 def test_compaction_loses_nothing_in_a_crash(fragmented, crash_once):
     rows = tuples(fragmented.read())
     crash_once("raw_trips", skip=1)

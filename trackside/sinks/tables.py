@@ -137,7 +137,7 @@ class Table:
         """Replace the stored rows that share their ``keys`` with one of ``rows``.
 
         To empty a group, list all groups to replace in ``groups``, with the columns that the
-        partitioning needs. A key must always fall into the same partition.
+        partitioning needs. A key must not be null, and must always fall into the same partition.
         """
         self.recover()
         groups = rows if groups is None else groups
@@ -181,7 +181,9 @@ class Table:
             folders = [name, *self.partitioning.then_by]
             rows = rows.withColumn(name, self.partitioning.value)
             if FILE_SLOT in rows.columns:
-                rows = rows.repartition(name, FILE_SLOT)
+                # Stating the number keeps adaptive execution from merging the slots again.
+                n_tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+                rows = rows.repartition(n_tasks, name, FILE_SLOT)
             else:
                 # Rebalancing gives a small partition one file, and splits a hot one among tasks.
                 rows = rows.hint("rebalance", name)
