@@ -18,6 +18,7 @@ from trackside.session import default_settings
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _COALESCE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _OWN_FOLDER = f"trackside-{uuid.uuid4().hex}"
 
 
@@ -92,5 +93,7 @@ class LoopState:
 
 
 def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+    # Nothing reads the shuffle files behind a stored result again, so Spark may free them at once.
+    with default_settings(rows.sparkSession, {_RELEASE_SHUFFLES: "true"}):
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
