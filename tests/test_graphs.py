@@ -12,6 +12,7 @@ from trackside.plans import network
 from trackside.primitives.betweenness import betweenness
 from trackside.primitives.graphs import along_edges, connected_components, find_roots, least_costs
 from trackside.primitives.pagerank import pagerank
+from trackside.session import default_settings
 from trackside.sources.tables import read_tables
 
 EDGES = "source int, target int"
@@ -98,12 +99,13 @@ def test_pagerank_solves_its_equations(spark, edges):
     assert np.abs([row.score for row in ranked] - exact).sum() <= 1e-9
 
 
-@pytest.mark.parametrize("broadcast_edge_limit", [0, 1000], ids=["joins", "broadcast"])
-def test_betweenness_is_exact_on_a_small_graph(spark, broadcast_edge_limit):
-    edges = both_ways([*random_edges(20, 32), (50, 51), (51, 52)])
-    result = betweenness(
-        spark.createDataFrame(edges, EDGES), broadcast_edge_limit=broadcast_edge_limit
-    )
+@pytest.mark.parametrize("broadcast_threshold", ["-1", "10m"], ids=["shuffled", "broadcast"])
+def test_betweenness_is_exact_on_a_small_graph(spark, broadcast_threshold):
+    # A ladder has many shortest paths of equal length, and is longer than one stretch of levels.
+    ladder = [(n, n + 2) for n in range(100, 114)] + [(n, n + 1) for n in range(100, 116, 2)]
+    edges = both_ways([*random_edges(20, 32), (50, 51), (51, 52), *ladder])
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_threshold}):
+        result = betweenness(spark.createDataFrame(edges, EDGES))
     assert_rows(result.select("node", "betweenness"), exact_betweenness(edges).items())
 
 

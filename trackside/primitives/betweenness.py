@@ -1,34 +1,26 @@
 """Betweenness centrality, estimated from the shortest paths that leave a random set of nodes.
 
-The method is that of Brandes and Pich, "Centrality Estimation in Large Networks" (2007). A graph
-that is counted to be small is broadcast, and the start nodes are dealt out to the tasks. Any other
-graph stays partitioned and is searched level by level with joins. Both give the same numbers.
+The method is that of Brandes and Pich, "Centrality Estimation in Large Networks" (2007). All start
+nodes are searched together, a level at a time. A level is one join and one aggregate, and the state
+is written only after a stretch of several levels.
 """
 
 import math
-from collections.abc import Iterator
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trackside.primitives.joins import skew_safe_join
 from trackside.primitives.ordered import Ordering, with_position
 from trackside.primitives.unions import union_all
 from trackside.workspace import materialize
 
-# A broadcast graph takes 16 bytes per directed edge at most: 64 MB at this limit.
-BROADCAST_EDGE_LIMIT = 4_000_000
-
-# A task searches from as many start nodes at once as keep its arrays near this many entries.
-_SEARCH_CELLS = 2_000_000
+# Levels searched between two writes. A search goes on for as many stretches as the graph needs.
+_STRETCH = 6
 
 
 def betweenness(
-    edges: DataFrame,
-    max_error: float = 0.05,
-    failure_chance: float = 0.001,
-    broadcast_edge_limit: int = BROADCAST_EDGE_LIMIT,
+    edges: DataFrame, max_error: float = 0.05, failure_chance: float = 0.001
 ) -> DataFrame:
     """``(node, degree, betweenness)`` for distinct ``(source, target)`` edges listed both ways.
 
@@ -54,83 +46,71 @@ def betweenness(
 
     n_starts = min(n_nodes, math.ceil(math.log(2 * n_nodes / failure_chance) / (2 * max_error**2)))
     starts = edges.sparkSession.range(n_starts).toDF("start")
-    arcs = (
-        edges.join(nodes.selectExpr("node AS source", "number AS tail"), "source")
-        .join(nodes.selectExpr("node AS target", "number AS head"), "target")
-        .select("tail", "head")
-    )
-    search = _search_broadcast if n_edges <= broadcast_edge_limit else _search_by_joins
-    totals = search(arcs, starts).groupBy("number").agg(F.sum("dependency").alias("total"))
+    tails = nodes.selectExpr("node AS source", "number")
+    heads = nodes.selectExpr("node AS target", "number AS head")
+    arcs = skew_safe_join(skew_safe_join(edges, tails, "source"), heads, "target")
+    # A row that is sending moves along each of its node's arcs. Every row also stays where it is.
+    stays = nodes.selectExpr("number", "explode(array(true, false))", "number")
+    moves = materialize(arcs.selectExpr("number", "true AS sending", "head").union(stays), "moves")
+
+    dependencies = _add_up_inwards(_count_paths_outwards(starts, moves), moves)
+    totals = dependencies.groupBy("number").agg(F.sum("dependency").alias("total"))
     estimate = F.coalesce("total", F.lit(0.0)) / (n_starts * (n_nodes - 1))
     return nodes.join(totals, "number", "left").select(
         "node", "degree", estimate.alias("betweenness")
     )
 
 
-def _search_by_joins(arcs: DataFrame, starts: DataFrame) -> DataFrame:
-    """Rows of ``(number, dependency)``: count paths outwards by level, then add up backwards."""
-    arcs = materialize(arcs, "arcs")
-    pair = ["start", "number"]
-
-    def spread(level: DataFrame, amount: str) -> DataFrame:
-        return (
-            level.join(arcs, F.col("number") == F.col("tail"))
-            .groupBy("start", F.col("head").alias("number"))
-            .agg(F.sum(amount).alias(amount))
-        )
-
-    levels = [starts.selectExpr("start", "start AS number", "1D AS paths")]
-    while not levels[-1].isEmpty():
-        # In an undirected graph, a level's known neighbours all lie in the last two levels.
-        unseen = spread(levels[-1], "paths").join(union_all(levels[-2:]), pair, "left_anti")
-        levels.append(materialize(unseen, "level"))
-
-    outer = result = levels.pop().withColumn("dependency", F.lit(0.0))
-    for level in reversed(levels[1:]):
-        credit = outer.withColumn("credit", (1 + F.col("dependency")) / F.col("paths"))
-        dependency = F.col("paths") * F.coalesce("credit", F.lit(0.0))
-        credited = level.join(spread(credit, "credit"), pair, "left")
-        outer = materialize(credited.withColumn("dependency", dependency).drop("credit"), "level")
-        result = result.unionByName(outer)
-    return result
-
-
-def _search_broadcast(arcs: DataFrame, starts: DataFrame) -> DataFrame:
-    """The same sums, with each task searching its own start nodes in a broadcast edge list."""
-    ordered = arcs.toArrow().sort_by("tail")
-    graph = arcs.sparkSession.sparkContext.broadcast(
-        (np.bincount(ordered["tail"].to_numpy()), ordered["head"].to_numpy())
+def _count_paths_outwards(starts: DataFrame, moves: DataFrame) -> list[DataFrame]:
+    """Each stretch's ``(start, number, level, paths)``. Its level 0 is the last of the one before."""
+    level, stretches = F.col("level"), []
+    rows = starts.selectExpr("start", "start AS number", "0 AS level", "1D AS paths")
+    while not rows.where(level == 0).isEmpty():
+        rows = _by_start(rows)
+        for step in range(_STRETCH):
+            rows = _send(rows, moves, step, F.col("paths")).select(
+                "start",
+                "number",
+                F.coalesce(level, F.lit(step + 1)).alias("level"),
+                F.coalesce("paths", "received").alias("paths"),
+            )
+        stretches.append(materialize(rows.where(level >= 0), "levels"))
+        # In an undirected graph, the known neighbours of a level all lie in it or the one before.
+        rows = stretches[-1].withColumn("level", level - _STRETCH).where(level >= -1)
+    return stretches
+
+
+def _add_up_inwards(stretches: list[DataFrame], moves: DataFrame) -> DataFrame:
+    """Rows of ``(number, dependency)``: the shares of the paths from each start that pass a node."""
+    level, dependency, finished = F.col("level"), F.col("dependency"), []
+    for stretch in reversed(stretches):
+        rows = stretch.where(level < _STRETCH).withColumn("dependency", F.lit(0.0))
+        if finished:
+            rows = rows.union(finished[-1].where(level == 0).withColumn("level", F.lit(_STRETCH)))
+        rows = _by_start(rows)
+        for step in range(_STRETCH, 0, -1):
+            earned = F.when(level == step - 1, F.col("paths") * F.col("received"))
+            rows = (
+                _send(rows, moves, step, (1 + dependency) / F.col("paths"))
+                .where(level.isNotNull())
+                .select(*stretch.columns, F.coalesce(earned, dependency).alias("dependency"))
+            )
+        finished.append(materialize(rows, "dependencies"))
+    return union_all(finished).where(level > 0)
+
+
+def _by_start(rows: DataFrame) -> DataFrame:
+    """While Spark finds the moves small enough to broadcast, a stretch needs no other shuffle."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, "start")
+
+
+def _send(rows: DataFrame, moves: DataFrame, level: int, amount: Column) -> DataFrame:
+    """Add what each node has ``received`` from its neighbours on ``level``. New nodes have nulls."""
+    stays = F.col("head") == F.col("number")
+    kept = (F.max(F.when(stays, F.col(name))).alias(name) for name in rows.columns[2:])
+    return (
+        rows.withColumn("sending", F.col("level") == level)
+        .transform(skew_safe_join, moves, ["number", "sending"])
+        .groupBy("start", F.col("head").alias("number"))
+        .agg(*kept, F.sum(F.when(~stays, amount)).alias("received"))
     )
-    at_once = max(1, _SEARCH_CELLS // len(ordered))
-
-    def dependencies(origins: np.ndarray) -> np.ndarray:
-        """Search from all origins together. Cell ``i * n + v`` is node v as seen from origin i."""
-        degrees, neighbours = graph.value
-        n, list_ends = len(degrees), np.cumsum(degrees)
-        paths = np.zeros(len(origins) * n)
-        frontier = np.arange(len(origins)) * n + origins
-        paths[frontier] = 1
-        levels = []
-        while frontier.size:
-            fan_out = degrees[frontier % n]
-            tails = np.repeat(frontier, fan_out)
-            shift = np.repeat(list_ends[frontier % n] - np.cumsum(fan_out), fan_out)
-            heads = tails - tails % n + neighbours[np.arange(len(tails)) + shift]
-            unseen = paths[heads] == 0
-            tails, heads = tails[unseen], heads[unseen]
-            np.add.at(paths, heads, paths[tails])
-            levels.append((tails, heads))
-            frontier = np.unique(heads)
-        dependency = np.zeros_like(paths)
-        for tails, heads in reversed(levels[1:]):
-            np.add.at(dependency, tails, paths[tails] / paths[heads] * (1 + dependency[heads]))
-        return dependency.reshape(-1, n).sum(axis=0)
-
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            origins = batch["start"].to_numpy()
-            groups = np.array_split(origins, math.ceil(len(origins) / at_once))
-            total = sum(map(dependencies, groups))
-            yield pd.DataFrame({"number": np.flatnonzero(total), "dependency": total[total != 0]})
-
-    return starts.mapInPandas(search, "number long, dependency double")
