@@ -7,7 +7,9 @@ import pytest
 
 from tests.builders import at, frame, snapshot, station, trip
 from tests.comparing import assert_rows, tuples
+from trackside.jobs.json_ingest import ingest_messages, message_trips_table
 from trackside.operators.current import train_locations
+from trackside.operators.feed_health import feed_schema_drift
 from trackside.operators.flatten import realtime_tables, trip_summary
 from trackside.operators.staging import named_stop_updates, staging_views
 from trackside.schemas import INPUT_TABLES
@@ -16,7 +18,7 @@ from trackside.sources.snapshots import scan_snapshots, union_feeds
 
 
 def messages(spark, *bodies):
-    rows = [{"message_id": number, "body": body} for number, body in enumerate(bodies)]
+    rows = [{"message_id": n, "system_id": 1, "body": body} for n, body in enumerate(bodies)]
     return frame(spark, "feed_messages", rows)
 
 
@@ -87,7 +89,7 @@ def test_messages_are_rejected_with_a_reason(spark):
     good = '{"last_generated": "2026-01-03T18:12:44"}'
     # These broken bodies are made up for the test.
     broken = [good[:-1], good + "x", good + "]", f"{good},{good}", f"[{good}]", "null", "<html>"]
-    broken += [good.replace('"', "'")]
+    broken += [good.replace('"', "'"), f'{good},"end"', f'{good},"end"] <html>']
     untimed = ["{}", good.replace("01-03", "02-30"), good.replace("T18:12:44", ""), good.upper()]
     reasons = dict.fromkeys(broken, "not a complete JSON object")
     reasons |= dict.fromkeys(untimed, "no valid last_generated")
@@ -96,6 +98,15 @@ def test_messages_are_rejected_with_a_reason(spark):
     assert dict(tuples(parsed.select("body", "reason"))) == reasons
 
 
+def test_a_repeated_key_loses_no_message_and_its_last_value_counts(spark, warehouse):
+    listed = '{"trip_id": null, "trip_id": "b", "x": {"k": 1, "k": 1}}'
+    landed = messages(spark, f'{{"last_generated": "2026-01-03T18:12:44", "trips": [{listed}]}}')
+    ingest_messages(landed, warehouse)
+    assert_rows(message_trips_table(warehouse).rows().select("trip_id"), [("b",)])
+    drift = feed_schema_drift(landed).select("field", "n_present", "n_strings")
+    assert_rows(drift, [("trip_id", 1, 1), ("x", 1, 0)])
+
+
 def test_a_field_that_does_not_fit_is_null_and_its_trip_stays(spark):
     fields = ("trip_id", "start_date", "underway", "current_stop_sequence_index")
     values = [

@@ -1,4 +1,4 @@
-"""How the live feeds behave as publishers: gaps, delays, changing fields and changing content."""
+"""How the live feeds behave as publishers: gaps, late landings, and changing fields and content."""
 
 from collections.abc import Sequence
 

@@ -2,7 +2,7 @@
 
 Bodies are parsed once, in the JVM, into Spark's variant type. A variant remembers whether a value
 was a string, a number or null, so one bad field becomes one null and never costs the whole message.
-An object that repeats a key is ambiguous, and counts as malformed.
+Where an object repeats a key, its last value counts.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +11,9 @@ from pyspark.sql import types as T
 
 from trackside.functions.feeds import stops_left
 from trackside.schemas import BOOLEAN, DATE, INT, LISTED_TRIP, RAW_TRIPS, STRING, TIMESTAMP, record
+from trackside.session import default_settings
+
+_REPEATED_KEYS = {"spark.sql.variant.allowDuplicateKeys": "true"}
 
 # How a value must be written to fit each type. Spark's casts alone would accept much more.
 _SPELLINGS = {
@@ -35,10 +38,12 @@ def parse_messages(messages: DataFrame, trip_type: T.DataType = _UNTYPED_TRIP) -
     ``reason`` says why a message is unusable, and is null for a usable one.
     """
     # The parser stops after the first value and would overlook trailing text. Inside a list that
-    # must go on with a marker, such text is an error.
-    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(',"end"]')))
+    # must go on with a marker, such text is an error. No body can hold its own digest as a decoy.
+    marker = F.sha2("body", 256)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(',"'), marker, F.lit('"]')))
     is_object = F.try_variant_get("wrapped", "$[0]", "struct<>").isNotNull()
-    complete = is_object & F.try_variant_get("wrapped", "$[1]", "string").eqNullSafe("end")
+    is_whole = F.try_variant_get("wrapped", "$[1]", "string").eqNullSafe(marker)
+    complete = F.col("complete")
 
     def field(name: str, kind: str = "variant") -> Column:
         return F.when(complete, F.try_variant_get("wrapped", f"$[0].{name}", kind))
@@ -48,14 +53,17 @@ def parse_messages(messages: DataFrame, trip_type: T.DataType = _UNTYPED_TRIP) -
         .when(~complete, "not a complete JSON object")
         .when(F.isnull("last_generated"), "no valid last_generated")
     )
-    # The generator keeps Spark from copying the parse into every filter that follows.
+    # Spark reads the setting as it resolves the parse. The generator keeps it from copying the
+    # parse into every filter that follows.
+    with default_settings(messages.sparkSession, _REPEATED_KEYS):
+        parsed = messages.withColumn("wrapped", F.explode(F.array(wrapped)))
     return (
-        messages.withColumn("wrapped", F.explode(F.array(wrapped)))
+        parsed.withColumn("complete", is_object & is_whole)
         .withColumn("feed_id", _typed(field("feed_id"), STRING))
         .withColumn("last_generated", _typed(field("last_generated"), TIMESTAMP))
         .withColumn("trips", field("trips", f"array<{trip_type.simpleString()}>"))
         .withColumn("reason", reason)
-        .drop("wrapped")
+        .drop("wrapped", "complete")
     )
 
 
