@@ -10,7 +10,7 @@ from tests.builders import at, frame, observation
 from tests.comparing import assert_matches_sql, assert_rows, tuples
 from trackside.functions.times import timestamp
 from trackside.models.anomalies import service_anomalies
-from trackside.models.arrivals import forecast_arrivals
+from trackside.models.arrivals import FeatureRanges, forecast_arrivals
 from trackside.models.routes import forecast_alerts, forecast_service
 from trackside.models.stop_clusters import cluster_stops
 from trackside.plans import learning
@@ -118,6 +118,42 @@ def test_planted_hold_ups_are_the_only_anomalies(spark):
     )
 
 
+def test_longer_hold_ups_score_higher_even_across_a_gap(spark):
+    # Ten minutes are lost before poll 20 and sixty before poll 25. The train is missing from polls
+    # 30 to 36 and comes back 35 minutes later still. Poll 5 has no prediction.
+    polls = [*range(30), *range(37, 40)]
+    trips = [observation("a", at(5 * poll), num_stops_left=50 - poll) for poll in polls]
+    lost = {poll: 10 * (poll >= 20) + 60 * (poll >= 25) + 35 * (poll >= 37) for poll in polls}
+    updates = [
+        {"trip_id": "a", "updated_at": at(5 * poll), "arrival": at(300 + minutes)}
+        for poll, minutes in lost.items()
+        if poll != 5
+    ]
+    scored = service_anomalies(
+        frame(spark, "raw_trips", trips), frame(spark, "raw_stop_time_updates", updates)
+    )
+    assert_rows(scored.select("window_start"), [(at(5 * poll),) for poll in polls])
+    assert_rows(
+        scored.where("anomalous").select("window_start", "slip_seconds", "score"),
+        [(at(100), 600.0, 40.0), (at(125), 3600.0, 240.0), (at(185), 2100.0, 140.0)],
+    )
+
+
+def test_wider_feature_ranges_tell_long_trips_apart(spark):
+    # Each train loses a minute for every hour that it has to go, on trips of up to nine hours.
+    trips, updates = [], []
+    for number in range(80):
+        start, hours = 2000 * (number >= 70), 3 + number % 7
+        for now, arrival in ((0, 60 * hours), (61 * hours, 61 * hours)):
+            seen = {"trip_id": str(number), "updated_at": at(start + now)}
+            trips.append(observation(*seen.values()))
+            updates.append(seen | {"arrival": at(start + arrival)})
+    tables = frame(spark, "raw_trips", trips), frame(spark, "raw_stop_time_updates", updates)
+    wide = FeatureRanges(seconds_to_go=(0, 36_000))
+    metro_error = forecast_arrivals(*tables, at(1000)).errors["model_rmse"]
+    assert forecast_arrivals(*tables, at(1000), wide).errors["model_rmse"] < 0.2 * metro_error
+
+
 def test_anomalies_agree_with_alerts_that_they_never_saw(spark, system_dir):
     scored = learning.service_anomalies(spark, system_dir)
     flagged = dict(tuples(scored.groupBy("alerted").agg(F.avg(F.col("anomalous").cast("int")))))

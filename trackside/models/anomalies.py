@@ -4,14 +4,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackside.functions import is_true, present
-from trackside.functions.times import (
-    TWO_POLLS_SECONDS,
-    WINDOWS_PER_HOUR,
-    seconds_between,
-    window_start,
-)
-from trackside.models.linear import clip
+from trackside.functions.times import WINDOWS_PER_HOUR, seconds_between, window_start
 from trackside.models.sightings import along_run, sightings
+from trackside.schemas import RUN_KEY
 
 # Each signal with the least spread to assume for it, so that a very calm route is not flagged for
 # a trifle.
@@ -29,35 +24,41 @@ def service_anomalies(
 ) -> DataFrame:
     """Score each route's five-minute windows against the route's own normal behaviour.
 
-    Three signals describe the trains that were also seen in the two polls before: how far their
-    predicted terminus arrivals slipped, the share that passed no stop, and how old their positions
-    were. Normal is the median and spread of each over the route's windows without an alert.
-    ``score`` is the most spreads by which a signal exceeds that, and ``signal`` its name; both are
-    null for a route with fewer than ``min_calm_windows`` to learn from. ``missed_by_alerts`` marks
-    the anomalous windows in which no train of the route carried an alert.
+    Every window with an underway train gets a row. Three signals describe its trains: how far
+    their predicted terminus arrivals slipped since they were last seen, however long ago; the share
+    that has passed no stop since; and the median age of their positions. A signal is null where no
+    train gives it. Normal is the median and spread of each over the route's windows without an
+    alert. ``score`` is the most spreads by which a signal exceeds that, and ``signal`` its name;
+    both are null unless some signal has ``min_calm_windows`` to learn from. ``missed_by_alerts``
+    marks the anomalous windows in which no train of the route carried an alert.
     """
-    key = ["route_id", "window_start"]
-    alerts = (
-        raw_trips.where("has_delay_alert")
-        .select("route_id", window_start("updated_at").alias("window_start"))
-        .distinct()
-        .withColumn("alerted", F.lit(True))
+    windows = (
+        raw_trips.where(present("route_id"))
+        .groupBy("route_id", window_start("updated_at").alias("window_start"))
+        .agg(
+            F.bool_or("underway").alias("running"),
+            F.bool_or(is_true("has_delay_alert")).alias("alerted"),
+        )
+        .where("running")
+        .join(_signals(raw_trips, updates), ["route_id", "window_start"], "left")
+        .select("route_id", "window_start", "n_sightings", *_MIN_SPREADS, "alerted")
+        .fillna({"n_sightings": 0})
     )
-    windows = _signals(raw_trips, updates).join(alerts, key, "left").fillna({"alerted": False})
 
     # A route has one row per five minutes here, so the calendar bounds this window.
     whole_route = Window.partitionBy("route_id")
     calm = ~F.col("alerted")
 
     def excess(signal: str) -> Column:
-        quartiles = F.percentile(F.when(calm, F.col(signal)), [0.25, 0.5, 0.75]).over(whole_route)
+        usual = F.when(calm, F.col(signal))
+        quartiles = F.percentile(usual, [0.25, 0.5, 0.75]).over(whole_route)
         spread = (quartiles[2] - quartiles[0]) / _NORMAL_IQR
         score = (F.col(signal) - quartiles[1]) / F.greatest(spread, F.lit(_MIN_SPREADS[signal]))
-        return F.struct(score.alias("score"), F.lit(signal).alias("signal"))
+        known = present(signal) & (F.count(usual).over(whole_route) >= min_calm_windows)
+        return F.when(known, F.struct(score.alias("score"), F.lit(signal).alias("signal")))
 
-    has_baseline = F.count_if(calm).over(whole_route) >= min_calm_windows
     return (
-        windows.withColumn("worst", F.when(has_baseline, F.greatest(*map(excess, _MIN_SPREADS))))
+        windows.withColumn("worst", F.greatest(*map(excess, _MIN_SPREADS)))
         .select(*windows.columns, "worst.*")
         .withColumn("anomalous", is_true(F.col("score") > threshold))
         .withColumn("missed_by_alerts", F.col("anomalous") & calm)
@@ -65,22 +66,20 @@ def service_anomalies(
 
 
 def _signals(raw_trips: DataFrame, updates: DataFrame) -> DataFrame:
-    def before(name: str) -> Column:
-        return F.lag(name).over(along_run())
-
-    recent = seconds_between(before("updated_at"), "updated_at") <= TWO_POLLS_SECONDS
-    comparable = recent & (F.col("ends_there") == before("ends_there"))
-    limit = TWO_POLLS_SECONDS
+    # A prediction for the terminus can only be compared with another one for the terminus.
+    same_kind = Window.partitionBy(*RUN_KEY, "ends_there").orderBy("updated_at")
+    slip = seconds_between(F.lag("feed_arrival").over(same_kind), "feed_arrival")
+    comparable = F.col("ends_there") | ~F.lag("ends_there").over(along_run())
+    standing = F.col("num_stops_left") == F.lag("num_stops_left").over(along_run())
     return (
         sightings(raw_trips, updates)
-        .withColumn("comparable", comparable)
-        .withColumn("standing", F.col("num_stops_left") == before("num_stops_left"))
-        .where(F.col("comparable") & present("route_id"))
+        .withColumns({"standing": standing, "comparable": comparable})
+        .withColumn("slip_seconds", F.when(F.col("comparable"), slip))
         .groupBy("route_id", window_start("updated_at").alias("window_start"))
         .agg(
             F.count("*").alias("n_sightings"),
-            F.avg(clip(F.col("slip_seconds"), -limit, limit)).alias("slip_seconds"),
+            F.avg("slip_seconds").alias("slip_seconds"),
             F.avg(F.col("standing").cast("int")).alias("standing_share"),
-            F.avg(clip(F.col("position_age"), 0, limit)).alias("position_age_seconds"),
+            F.median("position_age").alias("position_age_seconds"),
         )
     )

@@ -4,6 +4,7 @@ Feeds assume that the rest of a trip runs to plan. Trains lose time with every s
 an alert, and keep losing it once they have begun to. The model learns by how much.
 """
 
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,13 +23,32 @@ from trackside.schemas import RUN_KEY
 from trackside.workspace import materialize
 
 
-def forecast_arrivals(raw_trips: DataFrame, updates: DataFrame, train_until: datetime) -> Forecast:
+@dataclass(frozen=True)
+class FeatureRanges:
+    """The range into which each feature is clipped, so that a wild feed value cannot tilt the fit.
+
+    No row is dropped, but values beyond a range look alike. The defaults suit a metro; widen them
+    for longer trips.
+    """
+
+    seconds_to_go: tuple[float, float] = (0, 2 * HOUR_SECONDS)
+    stops_to_go: tuple[float, float] = (0, 40)
+    last_slip_seconds: tuple[float, float] = (-600, 600)
+    total_slip_seconds: tuple[float, float] = (-600, 1800)
+
+
+def forecast_arrivals(
+    raw_trips: DataFrame,
+    updates: DataFrame,
+    train_until: datetime,
+    ranges: FeatureRanges = FeatureRanges(),
+) -> Forecast:
     """Train on the data before ``train_until``, and predict for each sighting from then on.
 
     A run's ``outcome`` is its last ``feed_arrival``, if the train was then within one poll of it.
     """
     is_past = F.col("updated_at") < timestamp(train_until)
-    features = _features()
+    features = _features(ranges)
     # A run that goes on past the cut-off must not teach the model how it ended.
     correction = F.when(is_past, seconds_between("feed_arrival", _outcome(is_past)))
     examples = materialize(
@@ -64,21 +84,22 @@ def forecast_arrivals(raw_trips: DataFrame, updates: DataFrame, train_until: dat
     )
 
 
-def _features() -> dict[str, Column]:
+def _features(ranges: FeatureRanges) -> dict[str, Column]:
     """Features of a sighting. They look at its run's past only."""
-    to_go = clip(seconds_between("updated_at", "feed_arrival"), 0, 2 * HOUR_SECONDS)
-    stops_left = clip(F.col("num_stops_left"), 0, 40)
+    to_go = clip(seconds_between("updated_at", "feed_arrival"), *ranges.seconds_to_go)
+    stops_left = clip(F.col("num_stops_left"), *ranges.stops_to_go)
     alerted, cut_short = F.col("alerted").cast("int"), (~F.col("ends_there")).cast("int")
     first, furthest = (pick("feed_arrival").over(along_run()) for pick in (F.first, F.max))
+    cut_off = clip(seconds_between("feed_arrival", furthest), *ranges.seconds_to_go)
     return {
         "seconds_to_go": to_go,
         "stops_to_go": stops_left,
         "alert": alerted,
         "alerted_seconds_to_go": alerted * to_go,
-        "last_slip": clip(F.col("slip_seconds"), -600, 600),
-        "total_slip": clip(seconds_between(first, "feed_arrival"), -600, 1800),
+        "last_slip": clip(F.col("slip_seconds"), *ranges.last_slip_seconds),
+        "total_slip": clip(seconds_between(first, "feed_arrival"), *ranges.total_slip_seconds),
         # Where the terminus is missing from a snapshot, feed_arrival belongs to an earlier stop.
-        "seconds_cut_off": cut_short * clip(seconds_between("feed_arrival", furthest), 0, 7200),
+        "seconds_cut_off": cut_short * cut_off,
         "stops_cut_off": cut_short * stops_left,
     }
 
