@@ -7,6 +7,7 @@ class Folder:
     """A folder on shared storage. Methods take names relative to it."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self._jvm = spark._jvm
         self._path_class = spark._jvm.org.apache.hadoop.fs.Path
         self._root = self._path_class(path)
         self._system = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
@@ -23,7 +24,11 @@ class Folder:
         """Names of the folder's direct children; none if it does not exist."""
         if not self.exists():
             return []
-        return [status.getPath().getName() for status in self._system.listStatus(self._root)]
+        # The paths cross from the JVM as one string, since each call there takes a round trip.
+        statuses = self._system.listStatus(self._root)
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(statuses)
+        joined = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+        return [path.rpartition("/")[2] for path in joined.split("\0") if path]
 
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._child(name))

@@ -195,10 +195,7 @@ class Table:
         return record(columns, **{self.partitioning.name: STRING}) if self.partitioning else columns
 
     def _existing(self, partitions: Collection[str]) -> list[str]:
-        folder = Folder(self.spark, self.path)
-        if not folder.exists():
-            return []
-        return [key for key in sorted(set(partitions)) if folder.exists(self._folder_name(key))]
+        return sorted(set(partitions).intersection(self.partitions())) if partitions else []
 
     def _folder_name(self, key: str) -> str:
         return f"{self.partitioning.name}={quote(key)}"
