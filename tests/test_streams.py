@@ -2,12 +2,14 @@
 
 import random
 from contextlib import suppress
+from datetime import timedelta
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import archive, at, load_rows, observation, snapshot, trip, write_table
+from tests.builders import DAY, archive, at, load_rows, observation, snapshot, trip, write_table
 from tests.comparing import assert_matches_sql, assert_rows
 from trackside.plans.catalog import equivalent_sql
 from trackside.sinks.warehouse import LIVE_TABLES
@@ -92,6 +94,13 @@ def land_badly(spark, messy_dir, land, crash_once):
                 ["raw_trips"],
                 [],
             ),
+            (
+                "stream_silent_feed_alarms",
+                alarms.start_silent_feed_alarms,
+                alarms.feed_alarms_table,
+                ["feed_snapshots"],
+                [],
+            ),
             (
                 "stream_trip_predictions",
                 predictions.start_trip_predictions,
@@ -152,6 +161,30 @@ def test_late_row_joins_sessions_across_midnight(warehouse, land):
     assert_rows(sessions_after(at(710)), [(early, late, 3), (apart, apart, 1)])
 
 
+@pytest.mark.parametrize(
+    ("start", "result"),
+    [
+        (runs.start_trip_sessions, runs.trip_sessions_table),
+        (runs.start_stalled_trains, runs.run_progress_table),
+    ],
+)
+def test_late_row_rewrites_only_its_own_partition(warehouse, land, start, result):
+    def seen(day: int, minutes: int) -> dict:
+        run = {"start_date": DAY + timedelta(days=day), "current_stop_sequence_index": 1}
+        return observation("a", at(1440 * day + minutes), **run)
+
+    def files() -> set[Path]:
+        return set(Path(result(warehouse).path).rglob("*.parquet"))
+
+    land(start, raw_trips=[seen(day, 0) for day in range(4)])
+    before = files()
+    land(start, raw_trips=[seen(0, 20)])
+    assert (len(before), len(before & files())) == (4, 3)
+    stored = result(warehouse).rows().select("last_seen")
+    assert_rows(stored, [(at(minutes),) for minutes in (20, 1440, 2880, 4320)])
+    assert not list(Path(warehouse.root).glob("streams/*/checkpoint/state"))
+
+
 def test_sources_stay_at_their_newest_usable_edition(warehouse, land, crash_once):
     def edition(archive_id: int, stops: str, **fields) -> dict:
         members = {"stops.txt": "\n".join(["stop_id", *stops]), "stop_times.txt": "trip_id\nt"}
@@ -189,6 +222,17 @@ def test_alarm_is_raised_during_a_silence_and_cleared_after_it(warehouse, land):
     assert_rows(alarms_after(A=20, G=20), [("A", at(0), at(10), at(20), False)])
 
 
+def test_late_landing_splits_or_withdraws_its_alarm(warehouse, land):
+    def silences_after(*minutes):
+        landed = [snapshot(0, at(time), []) for time in minutes]
+        land(alarms.start_silent_feed_alarms, feed_snapshots=landed)
+        return alarms.feed_alarms_table(warehouse).rows().select("last_heard_at", "cleared_at")
+
+    assert_rows(silences_after(0, 3000), [(at(0), at(3000))])
+    assert_rows(silences_after(20), [(at(0), at(20)), (at(20), at(3000))])
+    assert_rows(silences_after(10), [(at(20), at(3000))])
+
+
 def test_heartbeats_raise_alarms_when_all_feeds_are_silent(warehouse, land):
     def start(snapshots, heartbeats, warehouse):
         return alarms.start_silent_feed_alarms(snapshots, warehouse, heartbeats=heartbeats)

@@ -1,9 +1,8 @@
 """Structured Streaming jobs that keep warehouse tables current as files land.
 
 Snapshots can land hours late, and no late row may be lost, so watermarks cannot bound the state.
-Spark's state store therefore holds only what is small: one entry per feed or per run. Whatever
-grows with every row lives in tables partitioned by time, and a batch reads just those partitions
-that its own rows fall into.
+Spark's state store therefore holds only what is small: one entry per feed. Whatever grows with
+time lives in tables partitioned by time, and a batch rewrites just the partitions that it changes.
 
 Every ``start_*`` function takes streaming DataFrames and a warehouse. It returns the running query,
 which works off what has landed and stops, or with ``continuous=True`` runs every five minutes.

@@ -1,35 +1,37 @@
-"""Alarms for live feeds that have fallen silent."""
+"""Alarms for live feeds that have fallen silent.
 
-from collections.abc import Callable, Iterator, Sequence
-from functools import partial
+The stream stores each feed's *spells*: stretches of landings with no long gap between them. A
+silence is what follows a spell. A landing that turns up late extends a spell, joins two or starts a
+new one, and so shortens, withdraws or splits the alarm that it falls into.
+"""
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from trackside.functions import present
 from trackside.functions.feeds import FEEDS, in_feeds
-from trackside.functions.times import (
-    TWO_POLLS_SECONDS,
-    epoch_micros,
-    from_epoch_micros,
-    plus_seconds,
-)
-from trackside.schemas import BOOLEAN, FEED_KEY, LONG, TIMESTAMP, record
-from trackside.sinks.tables import Table, by_day
+from trackside.functions.times import TWO_POLLS_SECONDS, plus_seconds, timestamp, window_index
+from trackside.primitives.sessions import with_session
+from trackside.schemas import BOOLEAN, FEED_KEY, TIMESTAMP, record
+from trackside.sinks.tables import Partitioning, Table, by_day
 from trackside.sinks.warehouse import LIVE_LINEAGE, Warehouse
-from trackside.streaming.runner import start_upserts
+from trackside.streaming.runner import start_stream
 
 FEED_ALARMS = record(
     LIVE_LINEAGE, last_heard_at=TIMESTAMP, raised_at=TIMESTAMP, cleared_at=TIMESTAMP, active=BOOLEAN
 )
+_SPELLS = record(LIVE_LINEAGE, first_seen=TIMESTAMP, last_seen=TIMESTAMP, cleared_at=TIMESTAMP)
+
+# The partition of the rows that are not cleared yet. It sorts after every day.
+_OPEN = "open"
 
 
 def feed_alarms_table(warehouse: Warehouse) -> Table:
     """One row per silence. ``active`` is true, and ``cleared_at`` null, while it lasts."""
-    return warehouse.table("feed_alarms", FEED_ALARMS, by_day("last_heard_at"))
+    return warehouse.table("feed_alarms", FEED_ALARMS, _by_clearing())
 
 
 def start_silent_feed_alarms(
@@ -43,60 +45,59 @@ def start_silent_feed_alarms(
 ) -> StreamingQuery:
     """Raise an alarm when nothing of a feed lands for over ``silence_seconds``; clear it on return.
 
-    A silent feed sends no row to react to, so each feed sets a timer. The clock is the newest
-    ``fetched_at`` of any feed less ``grace_seconds``, which makes a replay raise the same alarms
-    as the live run. A snapshot that only shows up after that clock has passed it clears nothing.
+    The clock is the newest ``fetched_at`` of any feed less ``grace_seconds``. The table therefore
+    depends only on what has landed, not on its order, the batches or restarts.
 
     If all feeds fall silent together, that clock stands still. To cover this, pass ``heartbeats``:
     any stream with a current ``fetched_at``, such as one made from Spark's ``rate`` source.
     """
+    spells = warehouse.table("streams/feed_alarms/spells", _SPELLS, _by_clearing())
+
+    def write_batch(batch: DataFrame, _: int) -> None:
+        spells.recover()
+        earliest = batch.agg(F.min("first_seen")).first()[0]
+        if earliest is None:
+            return
+
+        def in_reach() -> list[str]:
+            """A landing cannot change a silence that was cleared before it."""
+            return [key for key in spells.partitions() if key >= earliest.date().isoformat()]
+
+        merged = _merge_spells(batch, spells.rows(in_reach()), silence_seconds)
+        spells.rewrite_partitions(merged, in_reach())
+
+        newest = spells.rows([_OPEN]).agg(F.max("last_seen")).first()[0]
+        clock = plus_seconds(timestamp(newest), -grace_seconds)
+        alarms = (
+            spells.rows(in_reach())
+            .withColumnRenamed("last_seen", "last_heard_at")
+            .withColumn("raised_at", plus_seconds("last_heard_at", silence_seconds))
+            .withColumn("active", F.isnull("cleared_at"))
+            .where(present("feed_id") & (F.coalesce("cleared_at", clock) > F.col("raised_at")))
+        )
+        feed_alarms_table(warehouse).replace_partitions(alarms, in_reach())
+
     heard = snapshots.where(in_feeds(feeds))
     if heartbeats is not None:
         heard = heard.unionByName(heartbeats.select("fetched_at"), allowMissingColumns=True)
-    landings = (
-        heard.select(*FEED_KEY, epoch_micros("fetched_at").alias("landed"))
-        .withColumn("clock", F.timestamp_micros("landed"))
-        .withWatermark("clock", f"{grace_seconds} seconds")
-    )
-    silences = landings.groupBy(*FEED_KEY).applyInPandasWithState(
-        _silence_watcher(silence_seconds * 1_000_000),
-        outputStructType=record(LIVE_LINEAGE, began=LONG, ended=LONG),
-        stateStructType=record(last_heard=LONG),
-        outputMode="update",
-        timeoutConf=GroupStateTimeout.EventTimeTimeout,
-    )
-    alarms = silences.select(
-        *FEED_KEY,
-        from_epoch_micros("began").alias("last_heard_at"),
-        plus_seconds(from_epoch_micros("began"), silence_seconds).alias("raised_at"),
-        from_epoch_micros("ended").alias("cleared_at"),
-        F.isnull("ended").alias("active"),
-    )
-    upsert = partial(feed_alarms_table(warehouse).upsert, keys=[*FEED_KEY, "last_heard_at"])
-    return start_upserts(alarms, upsert, warehouse, "feed_alarms", continuous)
+    landings = heard.selectExpr(*FEED_KEY, "fetched_at AS first_seen", "fetched_at AS last_seen")
+    return start_stream(landings, write_batch, warehouse, "feed_alarms", continuous)
 
 
-def _silence_watcher(limit_micros: int) -> Callable:
-    """A feed's state function. It emits silences as ``(began, ended)``, in microseconds."""
+def _by_clearing() -> Partitioning:
+    return Partitioning("day_key", F.coalesce(by_day("cleared_at").value, F.lit(_OPEN)))
 
-    def watch(
-        feed: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-    ) -> Iterator[pd.DataFrame]:
-        ids = {"system_id": feed[0], "feed_id": feed[1]}
-        if pd.isna(ids["feed_id"]):
-            return
-        if state.hasTimedOut:
-            yield pd.DataFrame({**ids, "began": state.get, "ended": pd.array([None], "Int64")})
-            return
-        heard = np.array(state.get if state.exists else (), np.int64)
-        for batch in batches:
-            landed = batch["landed"].to_numpy()
-            heard = np.union1d(heard, landed[landed > state.get[0]] if state.exists else landed)
-        last_heard = int(heard[-1])
-        state.update((last_heard,))
-        deadline_millis = (last_heard + limit_micros) // 1000
-        state.setTimeoutTimestamp(max(deadline_millis, state.getCurrentWatermarkMs() + 1))
-        silent = np.diff(heard) > limit_micros
-        yield pd.DataFrame({**ids, "began": heard[:-1][silent], "ended": heard[1:][silent]})
-
-    return watch
+
+def _merge_spells(landings: DataFrame, stored: DataFrame, silence_seconds: int) -> DataFrame:
+    ends = [F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")]
+    # Landings of one clock window as wide as the limit are in one spell for sure.
+    pieces = landings.groupBy(*FEED_KEY, window_index("last_seen", silence_seconds)).agg(*ends)
+    in_time = Window.partitionBy(*FEED_KEY).orderBy("first_seen")
+    return (
+        pieces.select(*landings.columns)
+        .unionByName(stored.drop("cleared_at"))
+        .transform(with_session, FEED_KEY, silence_seconds)
+        .groupBy(*FEED_KEY, "session")
+        .agg(*ends)
+        .withColumn("cleared_at", F.lead("first_seen").over(in_time))
+    )

@@ -52,13 +52,16 @@ def start_trip_predictions(
         journal.add(batch, batch_id)
         seen = journal.read(journal.hours_of(batch))
         is_new = F.col("batch_id") == batch_id
-        left = seen.where("is_trip").select(*_OBSERVATION.names, is_new.alias("new_trip"))
-        right = seen.where("NOT is_trip").select(
-            *RAW_STOP_TIME_UPDATES.names, is_new.alias("new_update")
-        )
+
+        def paired(of_trips: DataFrame, of_updates: DataFrame) -> DataFrame:
+            left = of_trips.where("is_trip").select(*_OBSERVATION.names)
+            right = of_updates.where("NOT is_trip").select(*RAW_STOP_TIME_UPDATES.names)
+            return left.join(right, ["updated_at", "trip_id"])
+
+        new, old = seen.where(is_new), seen.where(~is_new)
         pairs = (
-            left.join(right, ["updated_at", "trip_id"])
-            .where("new_trip OR new_update")
+            paired(new, seen)
+            .union(paired(old, new))
             .withColumn("seconds_to_arrival", seconds_between("updated_at", "arrival"))
         )
         trip_predictions_table(warehouse).add(pairs, batch_id)

@@ -1,7 +1,6 @@
 """Journeys and their progress, followed through the stream of trip observations."""
 
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,10 +13,13 @@ from trackside.functions.times import (
     seconds_between,
     window_index,
 )
+from trackside.primitives.joins import skew_safe_join
+from trackside.primitives.sessions import with_session
 from trackside.schemas import BOOLEAN, DATE, DOUBLE, INT, LONG, RUN_KEY, STRING, TIMESTAMP, record
 from trackside.sinks.tables import Table, by_day, by_hour
 from trackside.sinks.warehouse import Warehouse
-from trackside.streaming.runner import start_stream, start_upserts
+from trackside.streaming.runner import start_stream
+from trackside.workspace import cached
 
 RUN_PROGRESS = record(
     trip_id=STRING,
@@ -52,25 +54,41 @@ def start_stalled_trains(
 ) -> StreamingQuery:
     """Keep each run's furthest stop, and flag those still there after ``stalled_seconds``.
 
-    The state is one row of minima and maxima per run, so neither order nor repeats matter.
+    A batch is merged with the stored rows of its own runs, so finished runs cost nothing. A row
+    holds only minima and maxima, so neither order nor repeats matter.
     """
-    index = F.col("current_stop_sequence_index")
-    furthest_first = -index.cast("long")
+    table = run_progress_table(warehouse)
+    furthest_first = -F.col("furthest_index").cast("long")
     place = F.min(F.struct(furthest_first, F.isnull("location"), "location"))
-    progress = (
-        raw_trips.where(F.col("underway") & present(*RUN_KEY) & index.isNotNull())
-        .groupBy(*RUN_KEY)
-        .agg(
-            F.max(index).alias("furthest_index"),
-            place["location"].alias("location"),
-            F.min(F.struct(furthest_first, "updated_at"))["updated_at"].alias("reached_at"),
-            F.max("updated_at").alias("last_seen"),
-        )
-        .withColumn("waiting_seconds", seconds_between("reached_at", "last_seen"))
-        .withColumn("stalled", F.col("waiting_seconds") >= stalled_seconds)
+
+    def write_batch(batch: DataFrame, _: int) -> None:
+        table.recover()
+        with cached(batch.select(*RUN_KEY).distinct()) as runs:
+            stored = table.rows(table.partitions_of(runs)).select(*batch.columns)
+            progress = (
+                batch.union(skew_safe_join(stored, runs, RUN_KEY, "left_semi"))
+                .groupBy(*RUN_KEY)
+                .agg(
+                    F.max("furthest_index").alias("furthest_index"),
+                    place["location"].alias("location"),
+                    F.min(F.struct(furthest_first, "reached_at"))["reached_at"].alias("reached_at"),
+                    F.max("last_seen").alias("last_seen"),
+                )
+                .withColumn("waiting_seconds", seconds_between("reached_at", "last_seen"))
+                .withColumn("stalled", F.col("waiting_seconds") >= stalled_seconds)
+            )
+            table.upsert(progress, RUN_KEY, groups=runs)
+
+    sightings = raw_trips.where(
+        F.col("underway") & present(*RUN_KEY, "current_stop_sequence_index")
+    ).selectExpr(
+        *RUN_KEY,
+        "current_stop_sequence_index AS furthest_index",
+        "location",
+        "updated_at AS reached_at",
+        "updated_at AS last_seen",
     )
-    upsert = partial(run_progress_table(warehouse).upsert, keys=RUN_KEY)
-    return start_upserts(progress, upsert, warehouse, "run_progress", continuous)
+    return start_stream(sightings, write_batch, warehouse, "run_progress", continuous)
 
 
 def trip_sessions_table(warehouse: Warehouse) -> Table:
@@ -85,8 +103,9 @@ def start_trip_sessions(
 ) -> StreamingQuery:
     """Cut each trip id's underway observations into journeys, at gaps over ``gap_seconds``.
 
-    A batch is merged with the stored sessions that end late enough to be within its reach, which
-    are normally those of the last hour. A late row can so extend a session or join two.
+    A batch is merged with the stored sessions of its own trip ids that end late enough to be within
+    its reach. A late row can so extend a session or join two. Only the hours in which a session
+    changes are rewritten.
     """
     table = trip_sessions_table(warehouse)
 
@@ -101,12 +120,11 @@ def start_trip_sessions(
         # Counts add up, so a batch that is repeated after it was stored must not be merged again.
         if not stored.where(F.col("batch_id") == batch_id).isEmpty():
             return
-        # Rows of one clock window as wide as the gap are in one session for sure.
-        pieces = batch.groupBy("trip_id", window_index("last_seen", gap_seconds)).agg(*_totals())
-        merged = _merge_sessions(
-            pieces.select(*TRIP_SESSIONS.names).union(stored.drop("batch_id")), gap_seconds
-        )
-        table.rewrite_partitions(merged.withColumn("batch_id", F.lit(batch_id)), hours)
+        with cached(_touched_pieces(batch, stored, gap_seconds)) as pieces:
+            merged = pieces.groupBy("trip_id", "session").agg(*_totals())
+            key = ["trip_id", "last_seen"]
+            changed = pieces.where(present("batch_id")).select(key).union(merged.select(key))
+            table.upsert(merged.withColumn("batch_id", F.lit(batch_id)), key, groups=changed)
 
     single_rows = raw_trips.where(F.col("underway") & present("trip_id")).select(
         "trip_id",
@@ -119,17 +137,18 @@ def start_trip_sessions(
     return start_stream(single_rows, write_batch, warehouse, "trip_sessions", continuous)
 
 
-def _merge_sessions(pieces: DataFrame, gap_seconds: int) -> DataFrame:
-    """Join a trip id's pieces that overlap or are at most ``gap_seconds`` apart."""
-    in_time = Window.partitionBy("trip_id").orderBy("first_seen", "last_seen")
-    reached = F.max("last_seen").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-    opens = ~is_true(seconds_between(reached, "first_seen") <= gap_seconds)
+def _touched_pieces(batch: DataFrame, stored: DataFrame, gap_seconds: int) -> DataFrame:
+    """The new and stored pieces of each ``session`` that the batch adds to."""
+    # Rows of one clock window as wide as the gap are in one session for sure.
+    pieces = batch.groupBy("trip_id", window_index("last_seen", gap_seconds)).agg(*_totals())
+    same_trips = skew_safe_join(stored, batch.select("trip_id").distinct(), "trip_id", "left_semi")
+    touched = F.bool_or(F.isnull("batch_id")).over(Window.partitionBy("trip_id", "session"))
     return (
-        pieces.withColumn("opened_at", F.when(opens, F.col("first_seen")))
-        .withColumn("session", F.max("opened_at").over(in_time))
-        .groupBy("trip_id", "session")
-        .agg(*_totals())
-        .drop("session")
+        pieces.select(*TRIP_SESSIONS.names)
+        .unionByName(same_trips, allowMissingColumns=True)
+        .transform(with_session, ["trip_id"], gap_seconds)
+        .withColumn("touched", touched)
+        .where("touched")
     )
 
 

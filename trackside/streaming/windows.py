@@ -39,13 +39,18 @@ def start_service_features(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         journal.add(batch, batch_id)
-        features = (
-            journal.rows(journal.hours_of(batch))
-            .distinct()
-            .groupBy(window_start("updated_at").alias("window_start"), "route_id")
-            .agg(*service_measures())
-        )
-        service_features_table(warehouse).replace_partitions(features)
+        start = window_start("updated_at").alias("window_start")
+        with cached(batch.select(start).distinct()) as revised:
+            # The revised windows are safe to broadcast: the calendar bounds their number.
+            features = (
+                journal.rows(journal.hours_of(revised.toDF("updated_at")))
+                .select("*", start)
+                .join(F.broadcast(revised), "window_start", "left_semi")
+                .distinct()
+                .groupBy("window_start", "route_id")
+                .agg(*service_measures())
+            )
+            service_features_table(warehouse).upsert(features, ["window_start"], groups=revised)
 
     observations = raw_trips.select(*RAW_TRIPS.names)
     return start_stream(observations, write_batch, warehouse, "service_features", continuous)
