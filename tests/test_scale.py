@@ -6,9 +6,14 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tests.builders import frame, stop_times
+from tests.comparing import assert_rows
+from trackside.operators import journeys
 from trackside.operators.overlap import candidate_pairs
 from trackside.operators.stops import with_stop_name
+from trackside.operators.timetable import stop_patterns
 from trackside.plans.catalog import plans
+from trackside.primitives import graphs
 from trackside.primitives.ordered import by_number, with_position
 from trackside.sinks.tables import by_bucket
 
@@ -131,3 +136,31 @@ def test_routes_that_share_only_a_hub_are_never_paired(spark):
         "id div 16 AS route_id", "if(id % 16 < 2, id % 16, id) AS stop_id"
     )
     assert candidate_pairs(served, min_overlap=0.1).isEmpty()
+
+
+def test_one_trip_patterns_of_a_route_are_ranked_by_many_tasks(spark, as_if_large):
+    trips = spark.range(40_000).selectExpr("format_string('%05d', id) AS trip_id")
+    ranked = stop_patterns(
+        trips.selectExpr("trip_id", "trip_id AS stop_id", "1 AS stop_sequence"),
+        trips.selectExpr("trip_id", "'6' AS route_id", "0 AS direction_id"),
+    )
+    in_order = F.bool_and(F.col("pattern_rank") == F.col("example_trip_id").cast("int") + 1)
+    tasks = ranked.groupBy(F.spark_partition_id()).agg(F.count("*"), in_order).collect()
+    assert all(n_rows < 10_000 and right for _, n_rows, right in tasks)
+
+
+def test_hub_walks_once_however_many_trains_reach_it(spark, monkeypatch):
+    walkers, propagate = [], graphs.propagate
+
+    def counted(nodes: DataFrame, *rest) -> DataFrame:
+        walkers.append(nodes.where("node = 'H'").count())
+        return propagate(nodes, *rest)
+
+    monkeypatch.setattr(graphs, "propagate", counted)
+    calls = [call for n in range(40) for call in stop_times(f"t{n}", "OH", start=100 + n)]
+    trips = [{"trip_id": f"t{n}", "service_id": "Weekday"} for n in range(40)]
+    walks = [{"from_stop_id": "H", "to_stop_id": f"w{n}", "min_transfer_time": n} for n in range(50)]
+    tables = {"raw_stop_times": calls, "timetable_trips": trips, "raw_stops": [], "transfers": walks}
+    reached = journeys.earliest_arrivals(*(frame(spark, *own) for own in tables.items()), "O", 110)
+    assert_rows(reached, [("O", 110), ("H", 170), *((f"w{n}", 170 + n) for n in range(50))])
+    assert max(walkers) == 1

@@ -98,21 +98,24 @@ def nearest_stations(
 ) -> DataFrame:
     """Every track point with the nearest station within the radius, or with nulls.
 
-    A point is only compared with the stations that reach into its grid cell.
+    Each distinct place is compared once, and only with the stations that reach into its grid cell.
     """
     reach = _station_places(raw_stops).withColumn(
         "cell", F.explode(grid_cells_within(*STOP_POINT, radius_metres))
     )
-    point_key = ("shape_id", "shape_pt_sequence")
-    cell = F.when(on_globe(*POINT), grid_cell(*POINT, radius_metres))
-    candidate = F.when(F.col("metres") <= radius_metres, F.struct("metres", "stop_id", "stop_name"))
-    return (
-        shapes.withColumn("cell", cell)
-        .join(reach, "cell", "left")
+    nearest = (
+        shapes.where(on_globe(*POINT))
+        .select(*POINT)
+        .distinct()
+        .withColumn("cell", grid_cell(*POINT, radius_metres))
+        .transform(skew_safe_join, reach, "cell")
         .withColumn("metres", great_circle_metres(*POINT, *STOP_POINT))
-        .groupBy(*point_key)
-        .agg(F.min(candidate).alias("nearest"))
-        .select(*point_key, "nearest.stop_id", "nearest.stop_name", "nearest.metres")
+        .where(F.col("metres") <= radius_metres)
+        .groupBy(*POINT)
+        .agg(F.min(F.struct("metres", "stop_id", "stop_name")).alias("nearest"))
+    )
+    return skew_safe_join(shapes.select(*SHAPES.names).distinct(), nearest, POINT, "left").select(
+        "shape_id", "shape_pt_sequence", "nearest.stop_id", "nearest.stop_name", "nearest.metres"
     )
 
 

@@ -48,7 +48,7 @@ def fewest_rides(
             .agg(F.min("position").alias("boarded_at"))
         )
         alighted = (
-            lines.join(boarded, "trip_id")
+            skew_safe_join(lines, boarded, "trip_id")
             .where(F.col("position") > F.col("boarded_at"))
             .select("node", F.col("cost") + 1)
         )
@@ -71,6 +71,7 @@ def earliest_arrivals(
 
     Each pass adds one ride from the stations just improved, and the walks that follow it. A rider
     may alight wherever the trip arrives no earlier than a departure that they could have boarded.
+    Only the trips that can be boarded at those stations are followed.
     """
     in_service = timetable_trips.where(F.col("service_id") == service_id)
     timetable = materialize(
@@ -85,8 +86,11 @@ def earliest_arrivals(
     boardable = F.when(F.col("departs") >= F.col("cost"), F.col("departs"))
 
     def expand(frontier: DataFrame) -> DataFrame:
+        boardings = skew_safe_join(timetable, frontier, "node").where(boardable.isNotNull())
+        trips = boardings.select("trip_id").distinct()
         alighted = (
-            skew_safe_join(timetable, frontier, "node", "left")
+            skew_safe_join(timetable, trips, "trip_id", "left_semi")
+            .transform(skew_safe_join, frontier, "node", "left")
             .transform(with_running, along_trip(), boarded=earlier(F.min, boardable))
             .where(F.col("arrives") >= F.col("boarded"))
             .select("node", "arrives")
@@ -103,9 +107,13 @@ def _start(spark: SparkSession, origin: str, cost: int) -> DataFrame:
 
 
 def _walking(walks: DataFrame, served: DataFrame) -> Expand:
-    """Walk on from stations, keeping those of ``served`` even if no walkway touches them."""
+    """Walk on from stations, keeping those of ``served`` even if no walkway touches them.
+
+    Only a station's least cost walks, so the calls at a hub never multiply with its walkways.
+    """
     edges = walks.toDF("source", "target", "weight")
-    return along_edges(edges, _WALKING_HOPS, nodes=served.select("node"))
+    walk = along_edges(edges, _WALKING_HOPS, nodes=served.select("node"))
+    return lambda reached: walk(reached.groupBy("node").agg(F.min("cost").alias("cost")))
 
 
 def _one_trip_per_pattern(raw_stop_times: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from trackside.operators.stops import with_stop_name
 from trackside.operators.timetable import route_patterns
 from trackside.primitives.graphs import least_costs
 from trackside.primitives.joins import skew_safe_join
-from trackside.primitives.ordered import Ordering, with_position
+from trackside.primitives.ordered import with_position_by_ranges
 from trackside.workspace import materialize
 
 
@@ -38,11 +38,10 @@ def route_line_diagrams(
         return attached.select("node", F.concat("address", "offset").alias("cost"))
 
     unattached = stations.where(F.isnull("junction")).withColumnRenamed("offset", "cost")
-    drawing_order = Ordering(["line"], ["address"], F.slice("address", 1, 2))
     return (
         stations.join(least_costs(unattached, expand), "node")
         .select("node.*", "*", F.concat("cost", _offset(0, 0, 0)).alias("address"))
-        .transform(with_position, drawing_order)
+        .transform(with_position_by_ranges, ["line"], ["address"])
         .transform(with_stop_name, raw_stops, "station_id", "station_name")
         .select(
             "line.*",
@@ -107,7 +106,7 @@ def _attached_stations(visits: DataFrame) -> DataFrame:
     branches = (
         stations.select("node.line", "owner")
         .distinct()
-        .transform(with_position, Ordering(["line"], ["owner"], F.col("owner.shortness")))
+        .transform(with_position_by_ranges, ["line"], ["owner"])
         .select("owner", (F.col("position") - 1).cast("int").alias("branch"))
     )
 

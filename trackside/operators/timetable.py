@@ -18,6 +18,7 @@ from trackside.primitives.ordered import (
     later,
     top_rows,
     with_position,
+    with_position_by_ranges,
     with_previous,
     with_running,
 )
@@ -127,11 +128,10 @@ def route_patterns(raw_stop_times: DataFrame, timetable_trips: DataFrame) -> Dat
 
 def stop_patterns(raw_stop_times: DataFrame, timetable_trips: DataFrame) -> DataFrame:
     """A route's stopping patterns, such as all-stop and express, ranked by their trip counts."""
-    by_use = Ordering(["route_id"], ["rarity", "example_trip_id"], F.col("rarity"))
     return (
         route_patterns(raw_stop_times, timetable_trips)
         .withColumn("rarity", -F.col("n_trips"))
-        .transform(with_position, by_use)
+        .transform(with_position_by_ranges, ["route_id"], ["rarity", "example_trip_id"])
         .select(
             "route_id",
             F.col("position").cast("int").alias("pattern_rank"),

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackside.functions import ColumnOrName, as_column
+from trackside.workspace import materialize
 
 _BLOCK = "_block"
 
@@ -121,6 +122,16 @@ def with_position(rows: DataFrame, ordering: Ordering, name: str = "position") -
     return counted.withColumn(name, F.coalesce(name, F.lit(0)) + 1)
 
 
+def with_position_by_ranges(rows: DataFrame, keys: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Like ``with_position``, for an order that no formula cuts evenly, such as one of text ids.
+
+    Spark samples the rows to cut them into ranges of equal size, and these serve as the blocks.
+    """
+    ranges = rows.repartitionByRange(*keys, *by).withColumn("_range", F.spark_partition_id())
+    numbered = with_position(materialize(ranges, "ranges"), Ordering(keys, by, F.col("_range")))
+    return numbered.drop("_range")
+
+
 def top_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], n: int
 ) -> DataFrame:
