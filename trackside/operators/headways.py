@@ -2,12 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackside.functions import present
-from trackside.functions.times import HOUR_SECONDS, seconds_between, window_index
+from trackside.functions.gtfs import service_of_date
+from trackside.functions.times import HOUR_SECONDS, plus_seconds, seconds_between, window_index
 from trackside.operators.flatten import listed_trips
+from trackside.operators.timetable import calls
+from trackside.primitives.joins import skew_safe_join
 from trackside.primitives.ordered import Ordering, with_previous
 from trackside.schemas import RUN_KEY
 from trackside.workspace import materialize
@@ -87,6 +90,55 @@ def headway_regularity(snapshots: DataFrame, bunched_below: float = 0.5) -> Data
     )
 
 
+def excess_wait_time(
+    snapshots: DataFrame, raw_stop_times: DataFrame, timetable_trips: DataFrame
+) -> DataFrame:
+    """The mean wait of a rider who turns up at random, as observed and as planned, and the excess.
+
+    The timetable is laid out on every service day that a run names, and cut to the time between a
+    route's first and last observed arrival at the stop. A wait is null without a gap to average.
+    """
+    key, run_fields = ["route_id", "stop_id"], [*RUN_KEY, "route_id"]
+    observed = observed_arrivals(snapshots, run_fields).select(*key, "arrival")
+    observed = materialize(observed.withColumn("seen", F.lit(True)), "arrivals")
+    spans = observed.groupBy(key).agg(F.min("arrival").alias("first"), F.max("arrival").alias("last"))
+
+    runs = listed_trips(snapshots, *run_fields).where(present("updated_at", *run_fields))
+    days = runs.select("start_date", service_of_date("start_date").alias("service_id")).distinct()
+    planned = (
+        calls(raw_stop_times, "stop_id", "arrives")
+        .join(timetable_trips, "trip_id")
+        .transform(skew_safe_join, spans, key)
+        # One short row per calendar day, so this is safe to broadcast at any scale.
+        .join(F.broadcast(days), "service_id")
+        .withColumn("arrival", plus_seconds("start_date", F.col("arrives")))
+        .where(F.col("arrival").between(F.col("first"), F.col("last")))
+        .select(*key, "arrival", F.lit(False))
+    )
+
+    seen, gap = F.col("seen"), seconds_between("previous.arrival", "arrival")
+
+    def total(series: Column, value: Column) -> Column:
+        return F.sum(F.when(series, value).otherwise(0))
+
+    def wait(series: Column) -> Column:
+        return F.try_divide(total(series, gap * gap), 2 * total(series, gap))
+
+    at_stop = Ordering([*key, "seen"], ["arrival"], window_index("arrival", HOUR_SECONDS))
+    return (
+        materialize(observed.union(planned).groupBy(*key, seen, "arrival").count(), "instants")
+        .transform(with_previous, at_stop)
+        .groupBy(key)
+        .agg(
+            total(seen, F.col("count")).alias("n_observed"),
+            total(~seen, F.col("count")).alias("n_planned"),
+            wait(seen).alias("observed_wait_seconds"),
+            wait(~seen).alias("planned_wait_seconds"),
+            (wait(seen) - wait(~seen)).alias("excess_wait_seconds"),
+        )
+    )
+
+
 def observed_run_times(snapshots: DataFrame) -> DataFrame:
     """How long trains took from each stop to the next: exact median, 90th percentile and longest.
 

@@ -14,7 +14,7 @@ from trackside.functions.times import (
     window_index,
 )
 from trackside.primitives.graphs import find_roots
-from trackside.primitives.ordered import Ordering, with_previous
+from trackside.primitives.ordered import Ordering, earlier, later, with_previous, with_running
 from trackside.schemas import RUN_KEY
 from trackside.workspace import materialize
 
@@ -65,13 +65,51 @@ def schedule_deviation(
 
     Where a plan calls at a stop twice, its first call with a valid arrival counts.
     """
-    timed = F.when(present("arrives"), F.col("stop_sequence"))
-    first_calls = (
-        raw_stop_times.withColumn("arrives", clock_seconds("arrival_time"))
-        .groupBy("trip_id", "stop_id")
-        .agg(F.min_by("arrives", timed).alias("arrives"))
+    recorded = _lateness(raw_trips, updates, timetable_trips, _first_calls(raw_stop_times))
+    return recorded.drop("planned_trip_id", "predicted_at")
+
+
+def lateness_profile(
+    raw_trips: DataFrame, updates: DataFrame, timetable_trips: DataFrame, raw_stop_times: DataFrame
+) -> DataFrame:
+    """How late each run was at every planned stop that it is known to have passed.
+
+    Snapshots record only a train's next and final stop, so ``schedule_deviation`` skips stops, and
+    includes forecasts for stops that were never reached. Here a prediction counts only if the train
+    was then within one poll of arriving. Between two of those, lateness changes evenly with the
+    planned time. The columns are those of ``schedule_deviation``.
+    """
+    calls = _first_calls(raw_stop_times)
+    reached = materialize(
+        _lateness(raw_trips, updates, timetable_trips, calls).where(
+            seconds_between("predicted_at", "predicted_arrival") <= WINDOW_SECONDS
+        ),
+        "reached-stops",
+    )
+    runs = reached.select(*RUN_KEY, "route_id", "planned_trip_id").distinct()
+    known = reached.select(*RUN_KEY, "stop_id", F.col("lateness_seconds").alias("known"))
+    planned = runs.join(calls.withColumnRenamed("trip_id", "planned_trip_id"), "planned_trip_id")
+    stops = materialize(planned.join(known, [*RUN_KEY, "stop_id"], "left"), "run-stops")
+
+    as_planned = Ordering(RUN_KEY, ["arrives", "stop_id"], F.floor(F.col("arrives") / HOUR_SECONDS))
+    fix = F.when(present("known"), F.struct("arrives", "stop_id", "known"))
+    rise = F.col("after.known") - F.col("before.known")
+    done = F.col("arrives") - F.col("before.arrives")
+    span = F.greatest(F.col("after.arrives") - F.col("before.arrives"), F.lit(1))
+    lateness = F.coalesce("known", F.col("before.known") + F.floor(rise * done / span))
+    scheduled = plus_seconds("start_date", F.col("arrives"))
+    return (
+        with_running(stops, as_planned, before=earlier(F.max, fix), after=later(F.min, fix))
+        .where(lateness.isNotNull())
+        .select(
+            *RUN_KEY,
+            "stop_id",
+            "route_id",
+            scheduled.alias("scheduled_arrival"),
+            plus_seconds(scheduled, lateness).alias("predicted_arrival"),
+            lateness.alias("lateness_seconds"),
+        )
     )
-    return _lateness(raw_trips, updates, timetable_trips, first_calls)
 
 
 def on_time_performance(
@@ -130,18 +168,17 @@ def prediction_accuracy(updates: DataFrame, horizon_step_minutes: int = 10) -> D
     )
 
 
-def lateness_hotspots(deviation: DataFrame, loss_seconds: float = 60) -> DataFrame:
-    """Where trains lose time: the change in ``schedule_deviation`` on the way to each stop.
+def lateness_hotspots(profile: DataFrame, loss_seconds: float = 60) -> DataFrame:
+    """Where trains lose time: the change in their ``lateness_profile`` on the leg into each stop.
 
-    A stop is charged with the change since the run's recorded stop before it. ``n_losing`` counts
-    the approaches that lost more than ``loss_seconds``.
+    ``n_losing`` counts the approaches that lost more than ``loss_seconds``.
     """
     as_planned = Ordering(
         RUN_KEY, ["scheduled_arrival", "stop_id"], window_index("scheduled_arrival", HOUR_SECONDS)
     )
     lost = F.col("lateness_seconds") - F.col("previous.lateness_seconds")
     return (
-        with_previous(deviation, as_planned, "lateness_seconds")
+        with_previous(profile, as_planned, "lateness_seconds")
         .where(present("previous"))
         .groupBy("route_id", "stop_id")
         .agg(
@@ -154,21 +191,22 @@ def lateness_hotspots(deviation: DataFrame, loss_seconds: float = 60) -> DataFra
 
 
 def knock_on_attribution(
-    deviation: DataFrame,
+    profile: DataFrame,
     late_seconds: float = ON_TIME_SECONDS,
     follow_seconds: float = TWO_POLLS_SECONDS,
 ) -> DataFrame:
-    """Trace each late run of ``schedule_deviation`` back to the incident where its lateness began.
+    """Trace each late run of a ``lateness_profile`` back to the incident where its lateness began.
 
     A run's *onset* is the first stop that it reached over ``late_seconds`` late. It was held up by
     a *leader* if, within ``follow_seconds`` of the onset, it came to a stop at most
-    ``follow_seconds`` behind a train that was late there too and whose own onset came first. A run
-    without a leader is an *incident*. ``chain_depth`` counts the leaders back to it.
+    ``follow_seconds`` behind the train directly ahead, which was late there too and had its own
+    onset first. A run without a leader is an *incident*. ``chain_depth`` counts the leaders back
+    to it.
     """
-    deviation = materialize(deviation.withColumn("run", F.struct(*RUN_KEY)), "deviation")
+    profile = materialize(profile.withColumn("run", F.struct(*RUN_KEY)), "profile")
     is_late = F.col("lateness_seconds") > late_seconds
     late_runs = (
-        deviation.where(is_late)
+        profile.where(is_late)
         .groupBy("run", "route_id")
         .agg(
             F.min(F.struct("predicted_arrival", "stop_id"))["stop_id"].alias("onset_stop_id"),
@@ -181,7 +219,7 @@ def knock_on_attribution(
     )
     onsets = late_runs.select("run", "onset_at")
     leaders = (
-        with_previous(deviation, at_stop, "lateness_seconds")
+        with_previous(profile, at_stop, "lateness_seconds")
         .where(is_late & (F.col("previous.lateness_seconds") > late_seconds))
         .where(seconds_between("previous.predicted_arrival", "predicted_arrival") <= follow_seconds)
         .select("run", "predicted_arrival", F.col("previous.run").alias("leader"))
@@ -218,6 +256,16 @@ def knock_on_attribution(
     )
 
 
+def _first_calls(raw_stop_times: DataFrame) -> DataFrame:
+    """When each planned trip first ``arrives`` at each of its stops, by a valid clock."""
+    return (
+        raw_stop_times.withColumn("arrives", clock_seconds("arrival_time"))
+        .where(present("arrives"))
+        .groupBy("trip_id", "stop_id")
+        .agg(F.min_by("arrives", "stop_sequence").alias("arrives"))
+    )
+
+
 def _lateness(
     raw_trips: DataFrame, updates: DataFrame, timetable_trips: DataFrame, planned_calls: DataFrame
 ) -> DataFrame:
@@ -233,7 +281,10 @@ def _lateness(
         updates.where(present("stop_id", "arrival"))
         .join(sightings, ["trip_id", "updated_at"])
         .groupBy(*RUN_KEY, "stop_id")
-        .agg(F.max(F.struct("updated_at", "arrival"))["arrival"].alias("predicted_arrival"))
+        .agg(
+            F.max(F.struct("updated_at", "arrival"))["arrival"].alias("predicted_arrival"),
+            F.max("updated_at").alias("predicted_at"),
+        )
         .withColumn("service_id", service_of_date("start_date"))
         .join(live_plans(timetable_trips, "route_id"), ["trip_id", "service_id"])
         .join(
@@ -247,5 +298,7 @@ def _lateness(
             scheduled.alias("scheduled_arrival"),
             "predicted_arrival",
             seconds_between(scheduled, "predicted_arrival").alias("lateness_seconds"),
+            "planned_trip_id",
+            "predicted_at",
         )
     )

@@ -145,17 +145,19 @@ def abandoned_runs(
 ) -> DataFrame:
     """The runs that vanished with at least ``min_stops_left`` to go, and where they last were.
 
-    A run counts only if its route was still reported in the next five-minute window. Otherwise it
-    was the feed, or the recording, that stopped.
+    A run must have been underway at some time, and is judged by its very last row, underway or not.
+    It counts only if its route was still reported in the next five-minute window. Otherwise it was
+    the feed, or the recording, that stopped.
     """
     last = F.min(
         F.struct(newest_first("updated_at"), "num_stops_left", "location", "route_id", "updated_at")
     )
     reported = raw_trips.select("route_id", window_index("updated_at").alias("window")).distinct()
     return (
-        raw_trips.where(F.col("underway") & present(*RUN_KEY))
+        raw_trips.where(present(*RUN_KEY))
         .groupBy(*RUN_KEY)
-        .agg(last.alias("last"))
+        .agg(last.alias("last"), F.bool_or("underway").alias("was_underway"))
+        .where("was_underway")
         .select(*RUN_KEY, "last.*", (window_index("last.updated_at") + 1).alias("window"))
         .where(F.col("num_stops_left") >= min_stops_left)
         .join(reported, ["route_id", "window"], "left_semi")

@@ -25,12 +25,12 @@ def on_time_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lateness_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much time each route's trains lose on the way to each stop."""
-    return punctuality.lateness_hotspots(schedule_deviation(spark, data_dir))
+    return punctuality.lateness_hotspots(_profile(spark, data_dir))
 
 
 def knock_on_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each late run, traced back along the trains ahead of it to the incident where it began."""
-    return punctuality.knock_on_attribution(schedule_deviation(spark, data_dir))
+    return punctuality.knock_on_attribution(_profile(spark, data_dir))
 
 
 def prediction_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,6 +48,16 @@ def headway_regularity(spark: SparkSession, data_dir: str) -> DataFrame:
     return headways.headway_regularity(read_table(spark, data_dir, "feed_snapshots"))
 
 
+def excess_wait_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wait that riders had beyond what the timetable promised, for each route at each stop."""
+    tables = read_tables(spark, data_dir, "feed_snapshots", "raw_stop_times", "timetable_trips")
+    return headways.excess_wait_time(*tables)
+
+
 def observed_run_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long trains really take from stop to stop."""
     return headways.observed_run_times(read_table(spark, data_dir, "feed_snapshots"))
+
+
+def _profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return punctuality.lateness_profile(*read_tables(spark, data_dir, *_LIVE_AND_PLANNED))

@@ -1,7 +1,7 @@
 WITH last_sightings AS (
     FROM raw_trips
-    WHERE underway AND trip_id IS NOT NULL AND start_date IS NOT NULL
-    QUALIFY row_number() OVER (
+    WHERE trip_id IS NOT NULL AND start_date IS NOT NULL
+    QUALIFY bool_or(underway) OVER (PARTITION BY trip_id, start_date) AND row_number() OVER (
         PARTITION BY trip_id, start_date
         ORDER BY updated_at DESC, num_stops_left, location NULLS FIRST, route_id NULLS FIRST) = 1
 )

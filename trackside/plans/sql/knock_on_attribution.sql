@@ -14,22 +14,40 @@ plans AS (
     GROUP BY ALL
 ),
 predictions AS (
-    SELECT trip_id, start_date, stop_id, last(arrival ORDER BY updated_at, arrival) AS arrival
+    SELECT trip_id, start_date, stop_id, last(arrival ORDER BY updated_at, arrival) AS arrival,
+           max(updated_at) AS predicted_at
     FROM raw_stop_time_updates
     JOIN raw_trips USING (updated_at, trip_id)
     WHERE underway AND start_date IS NOT NULL AND arrival IS NOT NULL
     GROUP BY ALL
 ),
-deviation AS (
-    SELECT p.trip_id, start_date, p.stop_id, route_id,
-           start_date + to_seconds(arrives) AS scheduled_arrival, arrival AS predicted_arrival,
-           epoch(predicted_arrival - scheduled_arrival) AS lateness_seconds
-    FROM predictions p
-    JOIN plans ON live_id = p.trip_id
+stops AS (
+    SELECT r.trip_id, r.start_date, c.stop_id, route_id, arrives,
+           r.start_date + to_seconds(arrives) AS scheduled_arrival,
+           epoch(arrival - scheduled_arrival) AS known
+    FROM (SELECT DISTINCT trip_id, start_date FROM predictions) r
+    JOIN plans ON live_id = r.trip_id
          AND service_id = if(isodow(start_date) < 6, 'Weekday', dayname(start_date))
-    JOIN calls c ON c.trip_id = planned_trip_id AND c.stop_id = p.stop_id
+    JOIN calls c ON c.trip_id = planned_trip_id
+    LEFT JOIN predictions p ON p.trip_id = r.trip_id AND p.start_date = r.start_date
+         AND p.stop_id = c.stop_id AND epoch(arrival - predicted_at) <= 300
     WHERE arrives IS NOT NULL
-    QUALIFY stop_sequence = min(stop_sequence) OVER (PARTITION BY p.trip_id, start_date, p.stop_id)
+    QUALIFY stop_sequence = min(stop_sequence) OVER (PARTITION BY r.trip_id, r.start_date, c.stop_id)
+),
+bracketed AS (
+    SELECT *,
+           last_value(fix IGNORE NULLS) OVER (run ORDER BY arrives, stop_id) AS a,
+           last_value(fix IGNORE NULLS) OVER (run ORDER BY arrives DESC, stop_id DESC) AS b
+    FROM (SELECT *, if(known IS NULL, NULL, {arrives: arrives, known: known}) AS fix FROM stops)
+    WINDOW run AS (PARTITION BY trip_id, start_date)
+),
+deviation AS (
+    SELECT trip_id, start_date, stop_id, route_id, scheduled_arrival,
+           a.known + floor((b.known - a.known) * (arrives - a.arrives)
+                           / greatest(b.arrives - a.arrives, 1)) AS lateness_seconds,
+           scheduled_arrival + to_seconds(lateness_seconds) AS predicted_arrival
+    FROM bracketed
+    WHERE a IS NOT NULL AND b IS NOT NULL
 ),
 late AS (
     SELECT trip_id, start_date, route_id,
