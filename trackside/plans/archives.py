@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from trackside.functions import present
 from trackside.jobs.timetable_load import extract_members, report_archives
@@ -31,11 +32,16 @@ def archive_members(spark: SparkSession, data_dir: str) -> DataFrame:
     return entries.where(F.isnull("reason")).drop("reason")
 
 
-def archive_table(spark: SparkSession, data_dir: str, member: str = "trips.txt") -> DataFrame:
+def archive_table(
+    spark: SparkSession,
+    data_dir: str,
+    member: str = "trips.txt",
+    schema: T.StructType | None = None,
+) -> DataFrame:
     """One CSV member of every archive as a typed table. Archives without it are reported."""
     landed = read_table(spark, data_dir, "timetable_archives")
-    unpacked = extract_members(landed, archives.gtfs_members(member), Warehouse.scratch(spark))
-    return unpacked.table(member)
+    members = {member: schema or archives.member_schema(landed, member)}
+    return extract_members(landed, members, Warehouse.scratch(spark)).table(member)
 
 
 def first_timetable_trips(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:

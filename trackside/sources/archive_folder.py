@@ -1,6 +1,7 @@
-"""A landing folder of timetable downloads, one ZIP file each.
+"""A landing folder of timetable downloads, one ZIP file each, under any names and subfolders.
 
-A file is named ``<source_id>_<archive_id>_<download time in microseconds since 1970>.zip``.
+A downloader that tracks editions names a file ``<source_id>_<archive_id>_<microseconds>.zip``, with
+the download time counted from 1970. Any other file is a source of its own, dated by the file.
 """
 
 import uuid
@@ -14,59 +15,75 @@ from pyspark.sql import functions as F
 from trackside.files import Folder
 from trackside.functions.times import epoch_micros, from_epoch_micros
 
-_FILE_NAME = r"\A(-?[0-9]+)_(-?[0-9]+)_(-?[0-9]+)\.zip\z"
+_EDITION_NAME = r"/(-?[0-9]+)_(-?[0-9]+)_(-?[0-9]+)\.zip\z"
 
 
-def land_archives(archives: DataFrame, path: str) -> None:
-    """Write each archive as a file in ``path``. A file appears whole or not at all."""
+def land_archives(archives: DataFrame, path: str, name: Column | None = None) -> None:
+    """Write each archive as a file below ``path``. A file appears whole or not at all.
+
+    ``name`` may include folders. By default it states the archive's source, id and time.
+    """
     uri = Folder(archives.sparkSession, path).uri
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, folder = fs.FileSystem.from_uri(uri)
-        storage.create_dir(folder)
         for batch in batches:
-            for name, content in zip(batch["name"].to_pylist(), batch["content"]):
-                unfinished = f"{folder}/.{uuid.uuid4().hex}"
+            for own_name, content in zip(batch["name"].to_pylist(), batch["content"]):
+                target, unfinished = f"{folder}/{own_name}", f"{folder}/.{uuid.uuid4().hex}"
+                storage.create_dir(target.rpartition("/")[0])
                 with storage.open_output_stream(unfinished) as file:
                     file.write(content.as_buffer())
-                storage.move(unfinished, f"{folder}/{name}")
+                storage.move(unfinished, target)
             yield batch.select(["name"])
 
-    name = F.format_string("%d_%d_%d.zip", "source_id", "archive_id", epoch_micros("fetched_at"))
+    if name is None:
+        parts = ("source_id", "archive_id", epoch_micros("fetched_at"))
+        name = F.format_string("%d_%d_%d.zip", *parts)
     written = archives.select(name.alias("name"), "content").mapInArrow(write_files, "name string")
     written.write.format("noop").mode("append").save()
 
 
-def scan_archives(spark: SparkSession, path: str) -> DataFrame:
-    """Read a landing folder as rows of ``archive_id``, ``source_id``, ``fetched_at``, ``content``.
+def scan_zip_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``path``, ``modified`` time and ``content`` of each ``*.zip`` below a folder.
 
     Raises ``FileNotFoundError`` if the folder is missing or holds no archive.
     """
     if not Folder(spark, path).exists():
         raise FileNotFoundError(f"archive folder {path} does not exist")
     files = spark.read.load(path, "binaryFile", pathGlobFilter="*.zip", recursiveFileLookup=True)
-    listing = files.inputFiles()
-    if not listing:
+
+    # Spark lists zero-byte files but never reads them, so they are added from the listing that it
+    # has made for the scan. That listing stays in the JVM.
+    jvm = spark._jvm
+    paths = jvm.scala.Predef.genericWrapArray(files._jdf.inputFiles()).toVector()
+    if paths.isEmpty():
         raise FileNotFoundError(f"archive folder {path} holds no *.zip file")
+    listing = spark._jsparkSession.createDataset(paths, jvm.org.apache.spark.sql.Encoders.STRING())
 
-    # Spark lists zero-byte files but never reads them, so they are added from its own listing.
-    name = F.substring_index("path", "/", -1).alias("name")
-    filled = files.select(name, "content")
-    empty = (
-        spark.createDataFrame(pa.table({"path": listing}))
-        .select(name)
-        .join(filled.select("name"), "name", "left_anti")
-        .withColumn("content", F.lit(b""))
-    )
-    return filled.unionByName(empty).select(
-        _name_part(2).alias("archive_id"),
-        _name_part(1).alias("source_id"),
-        from_epoch_micros(_name_part(3)).alias("fetched_at"),
-        "content",
-    )
+    def location(uri: str) -> Column:
+        return F.regexp_replace(uri, r"\A(\w+):///", "$1:/").alias("path")
+
+    modified = F.col("modificationTime").alias("modified")
+    filled = files.select(location("_metadata.file_path"), modified, "content")
+    listed = DataFrame(listing.toDF(), spark).select(location("value"))
+    empty = listed.join(filled.select("path"), "path", "left_anti")
+    return filled.unionByName(empty.withColumn("content", F.lit(b"")), allowMissingColumns=True)
 
 
-def _name_part(group: int) -> Column:
-    complaint = F.format_string("archive %s is not named <source>_<archive>_<time>.zip", "name")
-    part = F.regexp_extract("name", _FILE_NAME, group).cast("long")
-    return F.when(F.col("name").rlike(_FILE_NAME), part).otherwise(F.raise_error(complaint))
+def scan_archives(spark: SparkSession, path: str) -> DataFrame:
+    """Read a landing folder as rows of ``archive_id``, ``source_id``, ``fetched_at``, ``content``.
+
+    Where the name does not state these, the ids are hashes of the file's path and time, and the
+    time is that of its last change in UTC, or 1970 for a zero-byte file.
+    """
+
+    def stated(group: int) -> Column:
+        return F.regexp_extract("path", _EDITION_NAME, group).try_cast("long")
+
+    changed = F.coalesce(F.unix_micros("modified"), F.lit(0))
+    return scan_zip_files(spark, path).select(
+        F.coalesce(stated(2), F.xxhash64("path", changed)).alias("archive_id"),
+        F.coalesce(stated(1), F.xxhash64("path")).alias("source_id"),
+        from_epoch_micros(F.coalesce(stated(3), changed)).alias("fetched_at"),
+        "content",
+    )
