@@ -6,12 +6,15 @@ import itertools
 import zipfile
 import zlib
 from collections import defaultdict
+from datetime import datetime
 
 import pytest
-from pyspark.errors import SparkRuntimeException
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.builders import archive, at, frame, load_rows, zipped
 from tests.comparing import assert_rows, run_sql, tuples
+from trackside.jobs.refresh import refresh_warehouse
 from trackside.operators.editions import with_historic_stop_name
 from trackside.plans import archives as archive_plans
 from trackside.plans import history, loads, streams
@@ -19,6 +22,7 @@ from trackside.plans.catalog import equivalent_sql
 from trackside.schemas import DOUBLE, GTFS_MEMBERS, INT, STRING, record
 from trackside.sources.archive_folder import land_archives, scan_archives
 from trackside.sources.archives import archive_table, gtfs_members, static_tables, unpack
+from trackside.sources.unzip import csv_records
 
 STORED = ("stops.txt", "stop_times.txt")
 
@@ -114,6 +118,24 @@ def test_unusable_archives_get_a_reason_and_no_records(spark):
         assert_rows(table.select("archive_id"), [(0,)])
 
 
+@settings(max_examples=1500, deadline=None, database=None)
+@given(st.text('ab ,,""\n\n\ré\0\N{BYTE ORDER MARK}', max_size=30), st.sampled_from([1, 4, 100]))
+def test_any_text_parses_as_with_the_standard_library(text, chunk_size):
+    lines = filter(None, csv.reader(io.StringIO(text, newline="")))
+    chunks = csv_records(io.StringIO(text, newline=""), chunk_size)
+    found = [fields for chunk in chunks for fields in chunk.to_pylist()]
+    assert found == [[field or None for field in line] for line in lines]
+
+
+def test_undeclared_member_takes_its_columns_from_the_headers(spark):
+    contents = [{"agency.txt": "id,name\n007,Metro"}, {"agency.txt": "id,url\n8,x"}, {}]
+    landed = frame(spark, "timetable_archives", list(map(archive, range(3), contents)))
+    table = archive_table(landed, "agency.txt")
+    assert table.columns == ["archive_id", "row_index", "id", "name", "url"]
+    assert_rows(table, [(0, 0, "007", "Metro", None), (1, 0, "8", None, "x")])
+    assert archive_table(landed, "absent.txt").collect() == []
+
+
 def test_landing_folder_gives_back_every_archive(spark, tmp_path):
     rows = [archive(1, {"a": "b"}), archive(2, b""), archive(-30_000, b"x", source_id=-1)]
     folder = str(tmp_path / "landing zone")
@@ -121,15 +143,23 @@ def test_landing_folder_gives_back_every_archive(spark, tmp_path):
     assert_rows(scan_archives(spark, folder), [row.values() for row in rows])
 
 
-def test_landing_folder_must_hold_well_named_archives(spark, tmp_path):
+def test_landing_folder_must_hold_archives(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="does not exist"):
         scan_archives(spark, str(tmp_path / "absent"))
     (tmp_path / "notes.txt").write_text("no archive")
     with pytest.raises(FileNotFoundError, match="holds no"):
         scan_archives(spark, str(tmp_path))
-    (tmp_path / "timetable.zip").write_bytes(b"x")
-    with pytest.raises(SparkRuntimeException, match="timetable.zip is not named"):
-        scan_archives(spark, str(tmp_path)).collect()
+
+
+def test_plainly_named_archives_load(warehouse, tmp_path):
+    members = {"stops.txt": "stop_id\nA", "stop_times.txt": "trip_id\nt"}
+    for folder, content in {"city rail 100%": zipped(members), "broken": b""}.items():
+        (tmp_path / "landed" / folder).mkdir(parents=True)
+        (tmp_path / "landed" / folder / "timetable.zip").write_bytes(content)
+    refresh_warehouse("unused", warehouse, ["timetables"], str(tmp_path / "landed"))
+    assert_rows(warehouse.timetable_table("raw_stops").rows().select("stop_id"), [("A",)])
+    rejected = warehouse.quarantine_table("rejected_archives").rows()
+    assert_rows(rejected.select("reason"), [("no readable ZIP directory",)])
 
 
 def test_archive_members(spark, data_dir):
@@ -213,27 +243,34 @@ def test_stop_history(spark, data_dir):
 
 
 def test_historic_stop_names(spark, data_dir):
-    namings = defaultdict(list)
-    for _, stop_id, archive_id, name, _, _, since, _ in expected_stop_history(data_dir):
-        namings[stop_id].append((since, archive_id, name))
+    stretches = defaultdict(list)
+    for _, stop_id, _, name, _, _, since, until in expected_stop_history(data_dir):
+        if since != until:
+            stretches[stop_id].append((since, until or datetime.max, name))
+    named = history.historic_stop_names(spark, data_dir).toArrow()
     sql = "SELECT updated_at, trip_id, start_date, route_id, location FROM raw_trips WHERE underway"
-    expected = []
-    for time, *train, location in tuples(run_sql(sql, data_dir)):
-        begun = [naming for naming in namings[location] if naming[0] <= time]
-        since, _, name = max(begun, default=(None, None, None))
-        expected.append((time, *train, location, name, since))
-    assert_rows(history.historic_stop_names(spark, data_dir), expected)
-
-
-def test_name_changes_at_the_moment_of_its_edition(spark):
-    renamed = spark.createDataFrame(
-        [("P", 1, "Elm", at(10)), ("P", 2, "Ash", at(60))],
-        "stop_id string, archive_id long, stop_name string, valid_from timestamp_ntz",
+    assert_rows(named.select(range(5)), tuples(run_sql(sql, data_dir)))
+    for time, *_, location, name, _ in tuples(named):
+        begun = [(until, own) for since, until, own in stretches[location] if since <= time]
+        in_force = {own for until, own in begun if time < until}
+        last_given = {own for until, own in begun if until == max(end for end, _ in begun)}
+        assert name in (in_force - {None} or in_force or last_given or {None})
+
+
+def test_name_in_force_beats_a_newer_one_that_was_withdrawn(spark):
+    # Source 2 renames the stop and then drops it. Source 1 lists it all along, until minute 90.
+    stretches = spark.createDataFrame(
+        [(1, "P", "Elm", at(10), at(90)), (2, "P", "Ash", at(30), at(60))],
+        "source_id long, stop_id string, stop_name string, "
+        "valid_from timestamp_ntz, valid_to timestamp_ntz",
+    )
+    expected = {9: None, 10: "Elm", 29: "Elm", 30: "Ash", 59: "Ash", 60: "Elm", 95: "Elm"}
+    rows = [{"stop_id": "P", "updated_at": at(minutes)} for minutes in expected] * 2
+    named = with_historic_stop_name(frame(spark, "raw_stop_time_updates", rows), stretches)
+    assert_rows(
+        named.select("updated_at", "stop_name"),
+        [(at(minutes), name) for minutes, name in expected.items()] * 2,
     )
-    rows = [{"stop_id": "P", "updated_at": at(minutes)} for minutes in (9, 10, 59, 60, 60)]
-    named = with_historic_stop_name(frame(spark, "raw_stop_time_updates", rows), renamed)
-    names = [row.stop_name for row in named.orderBy("updated_at").collect()]
-    assert names == [None, "Elm", "Elm", "Ash", "Ash"]
 
 
 def test_stream_timetable_editions(spark, data_dir):

@@ -202,7 +202,7 @@ def test_run_state_never_goes_back_in_time(spark, warehouse, snapshots):
     )
 
 
-def test_late_edition_splits_a_stretch_of_stop_history(warehouse, archives):
+def test_late_edition_splits_a_stretch_of_stop_history(warehouse, archives, crash_once):
     def history():
         rows = stop_history_table(warehouse).read()
         return rows.selectExpr("stop_id", "stop_name", "archive_id", "day(valid_to) - 2")
@@ -211,7 +211,12 @@ def test_late_edition_splits_a_stretch_of_stop_history(warehouse, archives):
     merge_editions(archives(timetable(1, stops), timetable(3, stops), archive(4, b"")), warehouse)
     assert_rows(history(), [("A", "Elm", 1, None), ("B", "Oak", 1, None)])
     further = archives(timetable(2, "A,Ash"), timetable(3, stops), timetable(5, ""))
+    listing_files = list(Path(warehouse.path("stop_listings")).rglob("*.parquet"))
+    crash_once("stop_listings", after=True)
+    with pytest.raises(InterruptedError):
+        merge_editions(further, warehouse)
     merge_editions(further, warehouse)
+    assert listing_files and all(file.exists() for file in listing_files)
     assert_rows(
         history(),
         [("A", "Elm", 1, 2), ("A", "Ash", 2, 3), ("A", "Elm", 3, 5)]

@@ -1,8 +1,8 @@
 """A dated history of stop names and positions, kept by merging in timetable editions.
 
 The parsed stops of every edition are kept beside the history. An edition that lands late can then
-split a stretch in the middle, without any old archive being unzipped again. Both tables are
-bucketed by source, and a merge touches only the sources that it has editions for.
+split a stretch in the middle, without any old archive being unzipped again. These listings are only ever
+added to. Both tables are bucketed by source, and a merge reads only the buckets of its own sources.
 """
 
 from pyspark.sql import DataFrame
@@ -12,10 +12,11 @@ from trackside.operators.editions import stop_history, usable_editions
 from trackside.primitives.joins import skew_safe_join
 from trackside.primitives.ordered import newest_rows
 from trackside.schemas import DOUBLE, EDITION, LONG, STRING, TIMESTAMP, record
+from trackside.sinks.loads import LoadedOnce
 from trackside.sinks.tables import Table, by_bucket
 from trackside.sinks.warehouse import Warehouse
 from trackside.sources.archives import gtfs_members, unpack
-from trackside.workspace import cached
+from trackside.workspace import cached, materialize
 
 _SOURCE_BUCKETS = 16
 
@@ -36,16 +37,18 @@ def stop_history_table(warehouse: Warehouse) -> Table:
 def merge_editions(archives: DataFrame, warehouse: Warehouse) -> None:
     """Merge archives into the history, in any order. An unreadable one is only reported."""
     history = stop_history_table(warehouse)
-    listings = warehouse.table("stop_listings", _LISTING, history.partitioning)
+    listing_table = warehouse.table("stop_listings", _LISTING, history.partitioning)
+    listings = LoadedOnce(listing_table, "archive_id")
 
     unpacked = unpack(archives, gtfs_members("stops.txt"))
     with cached(unpacked.rows), cached(usable_editions(archives, unpacked)) as editions:
         report_archives(unpacked.rejected(), archives, warehouse)
         records = newest_rows(unpacked.table("stops.txt"), ["archive_id", "stop_id"], "row_index")
+        new = materialize(listings.unseen(editions), "new-editions")
         # The outer join leaves a row for an edition without stops, which closes all of them.
-        listings.upsert(editions.join(records, "archive_id", "left"), ["archive_id"], editions)
+        listings.add(new.join(records, "archive_id", "left"), new)
 
         sources = editions.select("source_id").distinct()
-        stored = listings.rows(listings.partitions_of(sources))
+        stored = listings.rows(history.partitions_of(sources))
         affected = skew_safe_join(stored, sources, "source_id", "left_semi")
         history.upsert(stop_history(affected), ["source_id"], sources)
