@@ -10,6 +10,7 @@ PLANS = plans()
 STATED_IN_SQL = [name for name in PLANS if equivalent_sql(name)]
 NEED_AN_ARCHIVE = {
     "archive_scan": FileNotFoundError,
+    "published_archive_import": FileNotFoundError,
     "timetable_load": NoUsableArchive,
     "warehouse_refresh": NoUsableArchive,
 }

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trackside.functions.times import parse_window_key
 from trackside.jobs import refresh, run_state
+from trackside.jobs.archive_import import describe_imports, import_archives
+from trackside.jobs.as_run_export import export_as_run
 from trackside.jobs.backfill import backfill
 from trackside.jobs.compaction import compact_windows
 from trackside.jobs.json_ingest import ingest_messages
@@ -31,6 +33,7 @@ JOBS = {
     "merge-run-state": (run_state.merge_snapshots, ["feed_snapshots"]),
     "merge-stop-history": (merge_editions, ["timetable_archives"]),
     "sketch-trips": (update_trip_sketches, ["raw_stop_time_updates"]),
+    "export-as-run": (export_as_run, ["feed_snapshots", "raw_stops"]),
 }
 
 # Each stream with the tables that it follows, and then those that it looks things up in.
@@ -65,6 +68,12 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     refresh.refresh_warehouse(args.data, warehouse, args.step or refresh.STEPS, args.archive_folder)
 
 
+def _import(spark: SparkSession, args: argparse.Namespace) -> None:
+    warehouse = Warehouse(spark, args.warehouse)
+    import_archives(args.folder, warehouse)
+    _deliver(describe_imports(warehouse), args)
+
+
 def _rerun(spark: SparkSession, args: argparse.Namespace) -> None:
     snapshots = read_table(spark, args.data, "feed_snapshots")
     rerun_windows(snapshots, Warehouse(spark, args.warehouse), args.window, args.until)
@@ -133,6 +142,9 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--step", action="append", choices=refresh.STEPS, help="run only this step")
     sub.add_argument("--archive-folder", help="read timetables from this folder of ZIP files")
 
+    sub = command("import", _import, "store published ZIP files as they are", warehouse, result)
+    sub.add_argument("folder", help="holds the ZIP files, under any names and subfolders")
+
     sub = command("rerun", _rerun, "replace five-minute windows", data, warehouse)
     sub.add_argument("window", type=_window, help="a window key, such as 2026-01-03-14:30")
     sub.add_argument("--until", type=_window, help="go on up to, not including, this window")

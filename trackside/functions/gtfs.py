@@ -27,6 +27,12 @@ def clock_seconds(clock: ColumnOrName) -> Column:
     return F.when(clock.rlike(_CLOCK_PATTERN), hours * 3600 + minutes * 60 + seconds)
 
 
+def clock_text(seconds: Column) -> Column:
+    """Whole seconds since the service day's midnight as ``HH:MM:SS``, with any number of hours."""
+    minutes = F.floor(seconds / 60)
+    return F.format_string("%02d:%02d:%02d", F.floor(minutes / 60), minutes % 60, seconds % 60)
+
+
 def trip_id_suffix(trip_id: ColumnOrName) -> Column:
     """The id that live feeds use: all after the first underscore, or null without one."""
     underscore = F.instr(trip_id, "_")

@@ -1,20 +1,19 @@
 """Batch jobs that fill a warehouse, each answering from the tables that it wrote."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackside.functions.times import timestamp
-from trackside.jobs import backfill, json_ingest, refresh, run_state
+from trackside.jobs import archive_import, as_run_export, backfill, json_ingest, refresh, run_state
 from trackside.jobs.live_ingest import import_history, ingest_live, rerun_windows
 from trackside.jobs.stop_history import merge_editions, stop_history_table
 from trackside.jobs.timetable_load import load_timetables
 from trackside.primitives.unions import union_tagged
 from trackside.schemas import INPUT_TABLES
 from trackside.sinks.warehouse import LIVE_TABLES, Warehouse
+from trackside.sources.archive_folder import land_archives
 from trackside.sources.archives import STORED_MEMBERS
 from trackside.sources.tables import read_table, read_tables
+from trackside.workspace import new_folder
 
 
 def timetable_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,18 +80,30 @@ def run_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_state.run_state_table(warehouse).rows()
 
 
-def stop_history(
-    spark: SparkSession, data_dir: str, first_load_until: datetime = datetime(2025, 12, 15)
-) -> DataFrame:
-    """Load the history of stop names and positions up to a date, then merge the later editions."""
+def stop_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge all timetable editions into a dated history of stop names and positions."""
     warehouse = Warehouse.scratch(spark)
-    archives = read_table(spark, data_dir, "timetable_archives")
-    in_first_load = F.col("fetched_at") < timestamp(first_load_until)
-    merge_editions(archives.where(in_first_load), warehouse)
-    merge_editions(archives.where(~in_first_load), warehouse)
+    merge_editions(read_table(spark, data_dir, "timetable_archives"), warehouse)
     return stop_history_table(warehouse).rows()
 
 
+def published_archive_import(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import the archives from plainly named files, and describe every column that arrived."""
+    warehouse, folder = Warehouse.scratch(spark), new_folder(spark, "landing")
+    name = F.format_string("%d/timetable.zip", "archive_id")
+    land_archives(read_table(spark, data_dir, "timetable_archives"), folder, name)
+    archive_import.import_archives(folder, warehouse)
+    return archive_import.describe_imports(warehouse)
+
+
+def as_run_timetable_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish what the trains ran as daily timetable ZIPs, and return the calls in them."""
+    warehouse = Warehouse.scratch(spark)
+    tables = read_tables(spark, data_dir, "feed_snapshots", "raw_stops")
+    as_run_export.export_as_run(*tables, warehouse)
+    return as_run_export.exported_stop_times(warehouse)
+
+
 def _warehouse_with_history(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = Warehouse.scratch(spark)
     import_history(*read_tables(spark, data_dir, *LIVE_TABLES), warehouse)
