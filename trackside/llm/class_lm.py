@@ -173,6 +173,13 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _lexicon(vocabulary: DataFrame, held_words: int, single_words: int, endings: int) -> Lexicon:
     short = vocabulary.where(F.octet_length("word") <= _LONGEST_HELD_WORD)
+    # Counting the words by the size of their counts spares the final sort all the rarer ones.
+    sizes = short.groupBy(F.floor(F.log2("n")).alias("bits")).count().collect()
+    least, n_words = 0, 0
+    for bits, count in sorted(sizes, reverse=True):
+        if n_words <= held_words:
+            least, n_words = 1 << bits, n_words + count
+    short = short.where((F.col("n") >= least) | (F.col("word") == END))
     held = short.orderBy(F.col("word") != END, F.desc("n"), "word").limit(1 + held_words).toArrow()
     if not held.num_rows:
         held = pa.table({"word": [END], "n": [0]})
@@ -200,7 +207,7 @@ def _words_per_unit(vocabulary: DataFrame, lexicon: Lexicon) -> np.ndarray:
 def _histogram(
     strings: DataFrame, bins_of: Callable[[pa.Array], np.ndarray], n_bins: int
 ) -> np.ndarray:
-    """How often each bin comes up over a whole one-column table. Each task adds up its own first."""
+    """How often each bin comes up in a one-column table. Each task adds up its own first."""
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(n_bins, np.int64)
