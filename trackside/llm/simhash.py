@@ -70,8 +70,10 @@ def drop_near_duplicates(
     rows = documents.select(
         "doc_id", F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row")
     )
-    kept = rows.select(identity.alias("identity"), "row").join(keepers, "identity", "left_semi")
-    return top_rows(kept, ["identity"], ["identity"], 1).select("row.*")
+    # Repeated rows are reduced to one before the shuffle.
+    identified = rows.select(identity.alias("identity"), "row")
+    distinct = top_rows(identified, ["identity"], ["identity"], 1)
+    return distinct.join(keepers, "identity", "left_semi").select("row.*")
 
 
 def _grouped(documents: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
