@@ -40,9 +40,9 @@ def rank_file(name: str) -> tuple[Vocabulary, tiktoken.Encoding]:
 def hard_texts() -> list[str]:
     rng = random.Random(1)
     noise = ["".join(rng.choices(TRICKY, k=rng.randrange(60))) for _ in range(500)]
-    runs = [unit * count for unit in ("a", "ab", "=", " ", "漢", "0") for count in (2, 47, 48, 49, 999)]
+    runs = [unit * count for unit in ["ab", *"a= 漢0"] for count in (2, 47, 48, 49, 999)]
     unspaced = "".join(prose(2, 3000).split()).replace(".", "")
-    return ["", "<|endoftext|>", unspaced, *(prose(1, 500, lang) for lang in ("de", "ru"))] + noise + runs
+    return ["", "<|endoftext|>", unspaced, prose(1, 500, "de"), prose(1, 500, "ru"), *noise, *runs]
 
 
 @settings(max_examples=1000, deadline=None, database=None)
@@ -66,7 +66,8 @@ def test_json_files_encode_as_tokenizers_does(pretokenizer, vocabulary):
     library = Tokenizer.from_file(str(tokenizer_file("byte_bpe_50k.json")))
     library.encode_special_tokens = True
     expected = [own.ids for own in library.encode_batch(hard_texts(), add_special_tokens=False)]
-    assert bpe.Encoder(vocabulary, pretokenizer).encode(pa.array(hard_texts())).to_pylist() == expected
+    found = bpe.Encoder(vocabulary, pretokenizer).encode(pa.array(hard_texts()))
+    assert found.to_pylist() == expected
     with pytest.raises(ValueError, match="not a plain byte-level"):
         Vocabulary.from_json(tokenizer_file("word_bpe_49k.json"))
 
@@ -82,7 +83,8 @@ def test_round_trip_and_offsets_of_odd_rows(spark, vocabulary):
         [(doc_id, *[(text or "").encode()] * 2) for doc_id, text in rows],
     )
     second = bpe.decode_span("text", "tokens.ends", F.lit(1), F.lit(2))
-    assert_rows(encoded.where("doc_id = 2").select("tokens.ends", second), [([5, 9, 15], b" big")] * 2)
+    greetings = encoded.where("doc_id = 2").select("tokens.ends", second)
+    assert_rows(greetings, [([5, 9, 15], b" big")] * 2)
     assert documents(spark, []).select(tokens).collect() == []
 
 
@@ -90,7 +92,7 @@ def test_invalid_bytes_and_unknown_ids(spark, vocabulary):
     broken = F.lit(b"a\xff").cast("string")
     unknown = F.expr("array(15496, -1, NULL, 999999, 995)")
     columns = [bpe.encode(broken, vocabulary)["ids"], unknown, F.lit(None)]
-    decoded = spark.range(1, numPartitions=1).select([bpe.decode(ids, vocabulary) for ids in columns])
+    decoded = documents(spark, [(1,)]).select([bpe.decode(ids, vocabulary) for ids in columns])
     assert_rows(decoded, [("a\N{REPLACEMENT CHARACTER}".encode(), b"Hello world", b"")])
 
 

@@ -51,24 +51,26 @@ def test_scores_of_odd_rows_follow_from_plain_counts(spark):
     def tokens(text: str | None) -> list[str]:
         return [*words_of((text or "").encode().lower().decode()), END]
 
-    training = [(n, prose(n, 60, "de")) for n in range(20)] + [(None,), (1, ""), (2, f"{'x' * 99} END")]
-    training += training[:1]
+    training = [(n, prose(n, 60, "de")) for n in range(20)]
+    training += [training[0], (None, None), (1, ""), (2, f"{'x' * 99} END")]
     odd = with_clashing_columns(documents(spark, training))
     model = fit_class_model(odd, n_classes=5, single_words=10, endings=7, held_words=30)
 
-    counts = Counter(token for row in training for token in tokens((*row, None)[1]))
-    rows = [(None, None), (1, " "), (1, " \tDER\vÜ unseen "), (2, "x" * 99), (3, prose(99, 50_000, "de"))]
+    counts = Counter(token for _, text in training for token in tokens(text))
+    rows = [(None, None), (1, " "), (1, " \tDER\vÜ unseen "), (2, "x" * 99)]
+    rows.append((3, prose(99, 50_000, "de")))
     words = list(counts.keys() | {token for _, text in rows for token in tokens(text)})
     class_of = dict(zip(words, model.class_of_unit[model.lexicon.look_up(pa.array(words))[1]]))
     mass = [0.5 + sum(n + 0.5 for w, n in counts.items() if class_of[w] == c) for c in range(5)]
     assert model.transitions.sum(axis=1) == pytest.approx([1] * 5)
 
-    expected = []
+    expected, total_mass = [], counts.total() + 0.5 * (len(counts) + 1)
     for doc_id, text in rows * 2:
         own = tokens(text)
-        base = sum(math.log10((counts[w] + 0.5) / (counts.total() + 0.5 * (len(counts) + 1))) for w in own)
+        base = sum(math.log10((counts[w] + 0.5) / total_mass) for w in own)
         score = sum(
-            math.log10(model.transitions[class_of[a], class_of[b]] * (counts[b] + 0.5) / mass[class_of[b]])
+            math.log10(model.transitions[class_of[a], class_of[b]])
+            + math.log10((counts[b] + 0.5) / mass[class_of[b]])
             for a, b in zip([END, *own], own)
         )
         known = sum(word in counts for word in own)
@@ -79,7 +81,8 @@ def test_scores_of_odd_rows_follow_from_plain_counts(spark):
 def test_nothing_to_learn_from(spark):
     model = fit_class_model(documents(spark, []), n_classes=10)
     assert score_documents(documents(spark, []), model).collect() == []
-    assert_rows(score_documents(documents(spark, [(1, "a b")]), model), [(1, 3, 0, 0.0, -3.0, 10.0)])
+    scores = score_documents(documents(spark, [(1, "a b")]), model)
+    assert_rows(scores, [(1, 3, 0, 0.0, -3.0, 10.0)])
 
 
 def test_sample_corpus_beats_its_word_counts_on_held_out_text(spark, system_dir):

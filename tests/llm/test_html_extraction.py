@@ -33,7 +33,7 @@ def texts(spark, rows, **rules):
 def test_repeated_runs_are_those_of_distinct_pages(run_tokens):
     rng = random.Random(run_tokens)
     pages = [rng.choices([0, 1, 2**32 - 1], [5, 3, 1], k=rng.randrange(80)) for _ in range(30)]
-    runs = [{tuple(own[n : n + run_tokens]) for n in range(len(own) - run_tokens + 1)} for own in pages]
+    runs = [set(zip(*(own[start:] for start in range(run_tokens)))) for own in pages]
     counts = Counter(run for own in runs for run in own).values()
     stream = TokenStream([np.array(own, np.uint32) for own in pages], run_tokens)
     for least in (1, 2, 5):
@@ -44,13 +44,14 @@ def test_repeated_runs_are_those_of_distinct_pages(run_tokens):
 @pytest.mark.parametrize(
     ("page", "expected"),
     [
-        ("<p>a <b>b</b>c<br>d\n\t&nbsp;e<P>&lt;f&gt; &amp;amp; &#233;&#x41;", ["a bc d e", "<f> &amp; éA"]),
+        ("<p>a <b>b</b>c<br>d\n\t&nbsp;e<P>f", ["a bc d e", "f"]),
+        ("&lt;f&gt; &amp;amp; &#233;&#x41;", ["<f> &amp; éA"]),
         ("<title>t</title><script>x = '</p>'</SCRIPT><!-- <p>y -->1 < 2<style>z", ["1 < 2"]),
         ("<div title='a > b'>x</span></div>y<ul><li>1<li>2</ul><a href=\"", ["x", "y", "1", "2"]),
         ("<p>x <span class='ad'>buy</span><svg/> y<button>z</button></p><!--", ["x y"]),
-        ("<div>" * 50_000 + "&#" + "9" * 5000 + ";" + "</b>" * 50_000, ["\N{REPLACEMENT CHARACTER}"]),
+        ("<div>" * 50_000 + f"&#{'9' * 5000};" + "</b>" * 50_000, ["\N{REPLACEMENT CHARACTER}"]),
     ],
-    ids=["text", "unshown", "broken", "inline furniture", "hostile"],
+    ids=["text", "references", "unshown", "broken", "inline furniture", "hostile"],
 )
 def test_blocks(page, expected):
     assert [" ".join(block.words) for block in page_blocks(page)] == expected
@@ -69,13 +70,15 @@ def test_repetition_alone_finds_boilerplate_however_the_host_is_divided(spark, p
         body = page(menu, sentence(2000 + n // 2, 12), *article, f"{footer} Visitor {n}")
         rows.append((n, f"https://{'News' if n % 2 else 'user@news'}.example:80/{n}", body))
         expected.append((n, "\n\n".join(article)))
-    rows += [(30, "http://news.example/copy", rows[0][2]), (31, "//news.example", page(menu, footer))]
+    rows += [(30, "http://news.example/copy", rows[0][2])]
+    rows += [(31, "//news.example", page(menu, footer))]
     rows += [(32, "http://news.example/edit", rows[5][2].replace("Title 5", "Title five"))]
     rows += [(33, "http://other.example/", page(menu))]
     # A near copy cannot tell its advert from its article, since both are on the same few pages.
     advert = sentence(2002, 12)
     expected[5] = (5, f"{advert}\n\n{expected[5][1]}")
-    expected += [(30, expected[0][1]), (31, ""), (32, expected[5][1].replace("Title 5", "Title five"))]
+    expected += [(30, expected[0][1]), (31, "")]
+    expected += [(32, expected[5][1].replace("Title 5", "Title five"))]
     assert_rows(texts(spark, rows, part_pages=part_pages), [*expected, (33, menu)])
 
 
@@ -105,8 +108,8 @@ def test_odd_rows(spark):
         (3, "no address", f"<p>{shared}</p><p>two</p>"),
         *[(4, "http://b.example/", long)] * 2,
     ]
-    expected = [(None, ""), (1, ""), (2, f"{shared}\n\none"), (3, f"{shared}\n\ntwo"), *[(4, long)] * 2]
-    assert_rows(texts(spark, rows), expected)
+    expected = [(None, ""), (1, ""), (2, f"{shared}\n\none"), (3, f"{shared}\n\ntwo")]
+    assert_rows(texts(spark, rows), expected + [(4, long)] * 2)
     assert_rows(texts(spark, []), [])
 
 

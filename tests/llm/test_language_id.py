@@ -22,7 +22,8 @@ from trackside.llm.language_id import (
 def automata(spark):
     labelled = [(n, prose(n, 200, lang), lang) for lang in LANGUAGES for n in range(10)]
     odd = [(None, None, "en"), (1, prose(0), None), (2, "123", "digits"), (3, "zq", "tiny")]
-    return fit_languages(with_clashing_columns(documents(spark, labelled + odd + labelled[:1] * 50)))
+    copies = labelled[:1] * 50
+    return fit_languages(with_clashing_columns(documents(spark, labelled + odd + copies)))
 
 
 def test_phrases_are_longest_matches():

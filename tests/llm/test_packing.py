@@ -53,7 +53,8 @@ def test_odd_rows_come_back_from_their_sequences(spark, vocabulary, packed_ids):
         assert row.ids[4 * sum(row.lengths) :] == b"\7\0\0\0" * (32 - sum(row.lengths))
     found, expected = defaultdict(bytes), defaultdict(bytes)
     for piece in sorted(pieces, key=lambda piece: piece.start):
-        found[piece.doc_id] += sequences[piece.sequence_id].ids[4 * piece.offset :][: 4 * piece.length]
+        ids = sequences[piece.sequence_id].ids
+        found[piece.doc_id] += ids[4 * piece.offset :][: 4 * piece.length]
     for doc_id, text in rows:
         expected[doc_id] += packed_ids(text)
     assert found == expected

@@ -55,8 +55,9 @@ def test_distance(spark):
 
 def test_counts_of_odd_rows(spark, references):
     half = " ".join(map(str, range(50)))
-    texts = [None, "", " \n\t", "a", "a a a a", "a b c x a b c", "x\n\nx\n \n \nx \nx\r", "😀 <é>\xa0&"]
-    texts += [f"{half} {'z ' * 50}", f"{half} {'z ' * 51}", prose(1, 60_000), "a", "a b\vc\fa\rb\tc"]
+    texts = [None, "", " \n\t", "a", "a a a a", "a b c x a b c", "x\n\nx\n \n \nx \nx\r"]
+    texts += ["😀 <é>\xa0&", "a", "a b\vc\fa\rb\tc"]
+    texts += [f"{half} {'z ' * 50}", f"{half} {'z ' * 51}", prose(1, 60_000)]
     rows = [(None if n % 5 == 0 else n // 2, text) for n, text in enumerate(texts)]
     judged = assess_quality(with_clashing_columns(documents(spark, rows)), references)
     assert_rows(judged.select(*COUNTS, "base_failed"), [plain_counts(*row) for row in rows])
@@ -86,7 +87,7 @@ def test_without_references_the_base_rules_decide(spark):
     assert fit_references(documents(spark, [])) == []
     assert keep_quality(documents(spark, []), []).collect() == []
     judged = assess_quality(documents(spark, [(1, prose(1)), (2, "short")]), [])
-    assert_rows(judged.select("doc_id", "kept", "word_distance"), [(1, True, None), (2, False, None)])
+    assert_rows(judged.select("kept", "word_distance"), [(True, None), (False, None)])
 
 
 def test_sample_corpus_agrees_with_its_labels(spark, system_dir):

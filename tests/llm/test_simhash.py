@@ -41,7 +41,8 @@ def near_pairs(values, distance: int):
 
 
 def test_fingerprints(spark):
-    texts = [None, "", " \t", "One", "one TWO", "É a\vb\xa0c", "a b c d", "x y z " * 9, prose(1, 70_000)]
+    texts = [None, "", " \t", "One", "one TWO", "É a\vb\xa0c", "a b c d", "x y z " * 9]
+    texts.append(prose(1, 70_000))
     found = documents(spark, enumerate(texts)).select("doc_id", fingerprint("text"))
     unsigned = [(doc_id, bits & ALL_BITS) for doc_id, bits in sorted(tuples(found))]
     assert unsigned == list(enumerate(map(plain_fingerprint, texts)))
@@ -87,5 +88,5 @@ def test_empty_table(spark):
 def test_sample_corpus(spark, small_dir, sample_documents):
     prints = {row["doc_id"]: plain_fingerprint(row["text"]) for row in sample_documents}
     links = [(a, b) for a in prints for b in prints if (prints[a] ^ prints[b]).bit_count() <= 2]
-    expected = [(key, f"{prints[key]:016x}", first) for key, first in classes(prints, links).items()]
+    expected = [(n, f"{prints[n]:016x}", first) for n, first in classes(prints, links).items()]
     assert_rows(plans.simhash_groups(spark, small_dir), expected)

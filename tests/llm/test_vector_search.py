@@ -61,5 +61,6 @@ def test_sample_embeddings(spark, system_dir):
         connection.read_parquet(f"{system_dir}/embeddings.parquet").create_view("embeddings")
         expected = pa.table(connection.sql(NEAREST_VECTORS_SQL))
     found = plans.nearest_vectors(spark, system_dir).toArrow()
-    assert (found.column_names, found.schema.types) == (expected.column_names, expected.schema.types)
+    assert found.column_names == expected.column_names
+    assert found.schema.types == expected.schema.types
     assert_rows(found, tuples(expected))

@@ -7,7 +7,7 @@ as the differences that their patterns have accumulated exceed the distance (Tan
 Processing of Hamming-Distance-Based Similarity-Search Queries Over MapReduce", 2015).
 
 The upper nodes are a table that Spark descends by joins. Below them lie blocks of a fixed number of
-fingerprints, which tasks descend in arrays, so a dense group of near copies spreads over many tasks.
+fingerprints, which tasks descend in arrays, so a dense group of near copies is spread out.
 
 Fingerprints within distance d agree wholly in one of d + 1 segments. The index is therefore built
 once per segment, turned so that this segment leads, and any difference there prunes at once. That
@@ -163,7 +163,8 @@ def _near_pairs(
             continue
         left = (2 * left[:, None] + [0, 0, 1, 1]).ravel()
         right = (2 * right[:, None] + [0, 1, 0, 1]).ravel()
-        (masks, patterns), (other_masks, other_patterns) = own_tree[level - 1], other_tree[level - 1]
+        masks, patterns = own_tree[level - 1]
+        other_masks, other_patterns = other_tree[level - 1]
         differences = (patterns[left] ^ other_patterns[right]) & masks[left] & other_masks[right]
         close = (differences & lead == 0) & (np.bitwise_count(differences) <= max_distance)
         left, right = left[close], right[close]

@@ -99,7 +99,7 @@ def _to_all_parts(runs: DataFrame) -> DataFrame:
 
 
 def _repeated_runs(hosted: DataFrame, rules: ExtractionRules) -> DataFrame:
-    """Each ``run`` that a host repeats, with its distinct ``pages`` and the ``host_pages`` in all."""
+    """Each ``run`` that a host repeats, on how many distinct ``pages`` of ``host_pages``."""
 
     def stream_of(part: pa.Table) -> TokenStream:
         distinct = part["tokens"].unique().to_pylist()

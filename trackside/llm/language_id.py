@@ -36,7 +36,7 @@ _FOLDED = bytes(byte if byte > 127 or chr(byte).isalpha() else ord(" ") for byte
 
 @dataclass(frozen=True)
 class SuffixAutomaton:
-    """Accepts the substrings of a reference. ``edges`` has rows of ``(state, byte, next state)``."""
+    """Accepts the substrings of a reference. ``edges`` has rows of ``(state, byte, target)``."""
 
     edges: np.ndarray
     n_states: int
@@ -85,7 +85,7 @@ class SuffixAutomaton:
         width = len(alphabet) + 2
 
         # An entry is where the next state's row starts, and then a bit for "a new phrase began".
-        # The root is only ever left by a new phrase, and a byte without an edge acts as it does there.
+        # Only a new phrase leaves the root, and a byte without an edge acts as it does there.
         table = np.ones((self.n_states, width), np.int32)
         first = states == 0
         table[:, 0], table[:, column_of[used[first]]] = 0, targets[first] * width * 2 + 1
@@ -187,4 +187,5 @@ def _predict(texts: pa.Array, automata: Mapping[str, SuffixAutomaton]) -> pa.Str
         best, next_best = np.sort(np.vstack([bits, sizes * prices[winners]]), axis=0)[:2]
         names[lettered] = np.array(list(automata), object)[winners]
         scores[lettered] = 1 - best / next_best
-    return pa.StructArray.from_arrays([pa.array(names, pa.string()), scores], ["lang_pred", "score"])
+    columns = [pa.array(names, pa.string()), scores]
+    return pa.StructArray.from_arrays(columns, ["lang_pred", "score"])

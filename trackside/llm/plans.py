@@ -53,10 +53,11 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     vocabulary = Vocabulary.from_rank_file(tokenizer_file("byte_bpe_50k.tiktoken"))
     documents = read_corpus(spark, data_dir, "documents")
     encoded = documents.select("doc_id", bpe.encode("text", vocabulary).alias("tokens"))
+    decimals = F.concat_ws(" ", F.col("tokens.ids").cast("array<string>"))
     return encoded.select(
         "doc_id",
         F.size("tokens.ids").cast("long").alias("n_tokens"),
-        F.sha2(F.concat_ws(" ", F.col("tokens.ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2(decimals, 256).alias("ids_sha256"),
         F.sha2(bpe.decode("tokens.ids", vocabulary), 256).alias("decoded_sha256"),
     )
 
@@ -65,7 +66,8 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by a model that has not seen the held-out third."""
     documents = read_corpus(spark, data_dir, "documents")
     held_out = is_held_out("doc_id", folds=3)
-    found = language_id.predict_language("text", language_id.fit_languages(documents.where(~held_out)))
+    automata = language_id.fit_languages(documents.where(~held_out))
+    found = language_id.predict_language("text", automata)
     predicted = documents.select("doc_id", held_out.alias("held_out"), found.alias("found"))
     return predicted.select("doc_id", "held_out", "found.*")
 
@@ -85,11 +87,13 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of each document lies in the sequences of 1,024 tokens, with its checksum."""
+    """Where each piece of each document lies in the sequences of 1,024 tokens."""
     vocabulary = Vocabulary.from_json(tokenizer_file("byte_bpe_50k.json"))
     pieces = pack_documents(read_corpus(spark, data_dir, "documents"), vocabulary)
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -223,7 +223,7 @@ def _with_repeats(measured: DataFrame) -> DataFrame:
 def _with_nearest(
     measured: DataFrame, references: Sequence[LanguageReference], rules: QualityRules
 ) -> DataFrame:
-    """Add ``nearest``: the best reference's language and distances, and whether it is ``too_far``."""
+    """Add ``nearest``: the best reference, its distances, and whether it is ``too_far``."""
     n_words = F.col("n_words")
     vocabulary = sorted({word for reference in references for word in reference.words})
     known = F.from_json(F.lit(json.dumps([asdict(own) for own in references])), _REFERENCES)

@@ -49,7 +49,7 @@ def to_fixed_point(vector: ColumnOrName, scale: int = 1024) -> Column:
 def build_approximation_file(
     vectors: DataFrame, cell_bits: int = 6, block_rows: int = 8192
 ) -> ApproximationFile:
-    """Index rows of ``vec_id`` and an integer ``vector``, with ``2 ** cell_bits`` cells a dimension.
+    """Index rows of ``vec_id`` and an integer ``vector``, with ``cell_bits`` per component.
 
     Rows with a null in either column take no part, and repeated rows count once.
     """
@@ -65,8 +65,8 @@ def build_approximation_file(
         return pa.table(_block_row(key, rows, matrix) | grid)
 
     dealt, n_blocks = _dealt(vectors, block_rows)
-    blocks = dealt.groupBy("block").applyInArrow(approximate, f"{_BLOCK}, marks binary, cells binary")
-    return ApproximationFile(blocks, n_blocks)
+    schema = f"{_BLOCK}, marks binary, cells binary"
+    return ApproximationFile(dealt.groupBy("block").applyInArrow(approximate, schema), n_blocks)
 
 
 def top_k(
@@ -107,7 +107,7 @@ def top_k(
 
 
 def _dealt(vectors: DataFrame, block_rows: int) -> tuple[DataFrame, int]:
-    """The usable rows, dealt by hash into blocks of about ``block_rows``, and how many there are."""
+    """The usable rows, dealt by hash into blocks of about ``block_rows``, and their number."""
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
     rows = materialize(rows.distinct(), "vectors").dropna()
     n_blocks = max(1, math.ceil(rows.count() / block_rows))
