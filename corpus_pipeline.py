@@ -52,7 +52,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the token ids of every row, a null text as empty, into pieces of 1,024-token sequences."""
+    """Pack the token ids of every row, a null text as empty, into sequences of 1,024 tokens."""
     pieces = pack_documents(docs, Vocabulary.from_json(tokenizer_file("byte_bpe_50k.json")))
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
