@@ -61,7 +61,8 @@ def test_export_writes_readable_archives_and_a_rerun_replaces_them(spark, wareho
         return {"route_id": "R", "stop_time_updates": updates}
 
     def export(*snapshots: dict) -> dict[str, str]:
-        as_run_export.export_as_run(frame(spark, "feed_snapshots", list(snapshots)), stops, warehouse)
+        landed = frame(spark, "feed_snapshots", list(snapshots))
+        as_run_export.export_as_run(landed, stops, warehouse)
         (file,) = Path(warehouse.path(as_run_export.EXPORT_FOLDER)).iterdir()
         assert file.name == "1_2026-01-02.zip"
         with zipfile.ZipFile(file) as archive:

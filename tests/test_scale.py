@@ -159,8 +159,8 @@ def test_hub_walks_once_however_many_trains_reach_it(spark, monkeypatch):
     monkeypatch.setattr(graphs, "propagate", counted)
     calls = [call for n in range(40) for call in stop_times(f"t{n}", "OH", start=100 + n)]
     trips = [{"trip_id": f"t{n}", "service_id": "Weekday"} for n in range(40)]
-    walks = [{"from_stop_id": "H", "to_stop_id": f"w{n}", "min_transfer_time": n} for n in range(50)]
-    tables = {"raw_stop_times": calls, "timetable_trips": trips, "raw_stops": [], "transfers": walks}
+    walks = [dict(from_stop_id="H", to_stop_id=f"w{n}", min_transfer_time=n) for n in range(50)]
+    tables = dict(raw_stop_times=calls, timetable_trips=trips, raw_stops=[], transfers=walks)
     reached = journeys.earliest_arrivals(*(frame(spark, *own) for own in tables.items()), "O", 110)
     assert_rows(reached, [("O", 110), ("H", 170), *((f"w{n}", 170 + n) for n in range(50))])
     assert max(walkers) == 1

@@ -98,7 +98,8 @@ def test_chain_of_three_trains_leads_back_to_the_first(line):
 def test_predictions_are_scored_against_the_last_word_of_their_visit(spark):
     # The visit of the next day ends with the train still an hour away, so it has no outcome.
     times = [(0, 25), (0, 24), (10, 28), (15, 33), (28, 30), (1440, 1500), (1445, 1505)]
-    rows = [{"trip_id": "a", "stop_id": "P", "updated_at": at(t), "arrival": at(due)} for t, due in times]
+    visit = {"trip_id": "a", "stop_id": "P"}
+    rows = [visit | {"updated_at": at(seen), "arrival": at(due)} for seen, due in times]
     assert_rows(
         punctuality.prediction_accuracy(frame(spark, "raw_stop_time_updates", rows)),
         [("P", 20, 1, 300.0, 300.0), ("P", 10, 2, -30.0, 150.0)],

@@ -68,7 +68,7 @@ def export_as_run(snapshots: DataFrame, raw_stops: DataFrame, warehouse: Warehou
 
 
 def exported_stop_times(warehouse: Warehouse) -> DataFrame:
-    """The calls in all exported archives, with the ``system_id`` and ``start_date`` of their file."""
+    """The calls in all exported archives, with their file's ``system_id`` and ``start_date``."""
     try:
         files = scan_zip_files(warehouse.spark, warehouse.path(EXPORT_FOLDER))
     except FileNotFoundError:

@@ -1,8 +1,8 @@
 """A dated history of stop names and positions, kept by merging in timetable editions.
 
 The parsed stops of every edition are kept beside the history. An edition that lands late can then
-split a stretch in the middle, without any old archive being unzipped again. These listings are only ever
-added to. Both tables are bucketed by source, and a merge reads only the buckets of its own sources.
+split a stretch in the middle, without any old archive being unzipped again. These listings are only
+ever added to. Both tables are bucketed by source, and a merge reads only its own sources' buckets.
 """
 
 from pyspark.sql import DataFrame

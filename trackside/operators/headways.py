@@ -101,7 +101,9 @@ def excess_wait_time(
     key, run_fields = ["route_id", "stop_id"], [*RUN_KEY, "route_id"]
     observed = observed_arrivals(snapshots, run_fields).select(*key, "arrival")
     observed = materialize(observed.withColumn("seen", F.lit(True)), "arrivals")
-    spans = observed.groupBy(key).agg(F.min("arrival").alias("first"), F.max("arrival").alias("last"))
+    spans = observed.groupBy(key).agg(
+        F.min("arrival").alias("first"), F.max("arrival").alias("last")
+    )
 
     runs = listed_trips(snapshots, *run_fields).where(present("updated_at", *run_fields))
     days = runs.select("start_date", service_of_date("start_date").alias("service_id")).distinct()

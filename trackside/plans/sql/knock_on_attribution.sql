@@ -32,7 +32,8 @@ stops AS (
     LEFT JOIN predictions p ON p.trip_id = r.trip_id AND p.start_date = r.start_date
          AND p.stop_id = c.stop_id AND epoch(arrival - predicted_at) <= 300
     WHERE arrives IS NOT NULL
-    QUALIFY stop_sequence = min(stop_sequence) OVER (PARTITION BY r.trip_id, r.start_date, c.stop_id)
+    QUALIFY stop_sequence = min(stop_sequence) OVER (
+        PARTITION BY r.trip_id, r.start_date, c.stop_id)
 ),
 bracketed AS (
     SELECT *,

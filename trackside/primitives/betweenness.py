@@ -62,7 +62,7 @@ def betweenness(
 
 
 def _count_paths_outwards(starts: DataFrame, moves: DataFrame) -> list[DataFrame]:
-    """Each stretch's ``(start, number, level, paths)``. Its level 0 is the last of the one before."""
+    """Each stretch's ``(start, number, level, paths)``. Level 0 is where the one before ended."""
     level, stretches = F.col("level"), []
     rows = starts.selectExpr("start", "start AS number", "0 AS level", "1D AS paths")
     while not rows.where(level == 0).isEmpty():
@@ -81,7 +81,7 @@ def _count_paths_outwards(starts: DataFrame, moves: DataFrame) -> list[DataFrame
 
 
 def _add_up_inwards(stretches: list[DataFrame], moves: DataFrame) -> DataFrame:
-    """Rows of ``(number, dependency)``: the shares of the paths from each start that pass a node."""
+    """Rows of ``(number, dependency)``: the share of a start's paths that pass a node."""
     level, dependency, finished = F.col("level"), F.col("dependency"), []
     for stretch in reversed(stretches):
         rows = stretch.where(level < _STRETCH).withColumn("dependency", F.lit(0.0))
@@ -105,7 +105,7 @@ def _by_start(rows: DataFrame) -> DataFrame:
 
 
 def _send(rows: DataFrame, moves: DataFrame, level: int, amount: Column) -> DataFrame:
-    """Add what each node has ``received`` from its neighbours on ``level``. New nodes have nulls."""
+    """Add what each node has ``received`` from its neighbours on ``level``. New nodes join."""
     stays = F.col("head") == F.col("number")
     kept = (F.max(F.when(stays, F.col(name))).alias(name) for name in rows.columns[2:])
     return (
