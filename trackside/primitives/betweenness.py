@@ -6,8 +6,9 @@ is written only after a stretch of several levels.
 """
 
 import math
+from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackside.primitives.joins import skew_safe_join
@@ -16,7 +17,37 @@ from trackside.primitives.unions import union_all
 from trackside.workspace import materialize
 
 # Levels searched between two writes. A search goes on for as many stretches as the graph needs.
-_STRETCH = 6
+_STRETCH = 8
+
+# Rows on the given level move along each arc of their node, and every row also stays where it is.
+# The keys are null-safe so that a hub can be split, as in skew_safe_join.
+_MOVED = """
+    FROM ({rows}) JOIN {{moves}} ON number <=> tail AND (level = {level}) <=> sending
+    GROUP BY start, head
+"""
+
+# A node that nothing stays at is new, and has as many shortest paths as arrive.
+_STEP_OUTWARDS = f"""
+    SELECT start, head AS number,
+           coalesce(max(if(head = tail, level, NULL)), {{level}} + 1) AS level,
+           coalesce(max(if(head = tail, paths, NULL)), sum(paths)) AS paths
+    {_MOVED}
+"""
+
+# A node on the level below earns its share of the paths to and through each neighbour.
+_STEP_INWARDS = f"""
+    SELECT start, head AS number, own_level AS level, own_paths AS paths,
+           if(own_level = {{level}} - 1, own_paths * earned, own_dependency) AS dependency
+    FROM (
+        SELECT start, head,
+               max(if(head = tail, level, NULL)) AS own_level,
+               max(if(head = tail, paths, NULL)) AS own_paths,
+               max(if(head = tail, dependency, NULL)) AS own_dependency,
+               sum(if(head = tail, 0, (1 + dependency) / paths)) AS earned
+        {_MOVED}
+    )
+    WHERE own_level IS NOT NULL
+"""
 
 
 def betweenness(
@@ -46,12 +77,11 @@ def betweenness(
 
     n_starts = min(n_nodes, math.ceil(math.log(2 * n_nodes / failure_chance) / (2 * max_error**2)))
     starts = edges.sparkSession.range(n_starts).toDF("start")
-    tails = nodes.selectExpr("node AS source", "number")
+    tails = nodes.selectExpr("node AS source", "number AS tail")
     heads = nodes.selectExpr("node AS target", "number AS head")
     arcs = skew_safe_join(skew_safe_join(edges, tails, "source"), heads, "target")
-    # A row that is sending moves along each of its node's arcs. Every row also stays where it is.
     stays = nodes.selectExpr("number", "explode(array(true, false))", "number")
-    moves = materialize(arcs.selectExpr("number", "true AS sending", "head").union(stays), "moves")
+    moves = materialize(arcs.selectExpr("tail", "true AS sending", "head").union(stays), "moves")
 
     dependencies = _add_up_inwards(_count_paths_outwards(starts, moves), moves)
     totals = dependencies.groupBy("number").agg(F.sum("dependency").alias("total"))
@@ -66,14 +96,7 @@ def _count_paths_outwards(starts: DataFrame, moves: DataFrame) -> list[DataFrame
     level, stretches = F.col("level"), []
     rows = starts.selectExpr("start", "start AS number", "0 AS level", "1D AS paths")
     while not rows.where(level == 0).isEmpty():
-        rows = _by_start(rows)
-        for step in range(_STRETCH):
-            rows = _send(rows, moves, step, F.col("paths")).select(
-                "start",
-                "number",
-                F.coalesce(level, F.lit(step + 1)).alias("level"),
-                F.coalesce("paths", "received").alias("paths"),
-            )
+        rows = _advance(rows, moves, _STEP_OUTWARDS, range(_STRETCH))
         stretches.append(materialize(rows.where(level >= 0), "levels"))
         # In an undirected graph, the known neighbours of a level all lie in it or the one before.
         rows = stretches[-1].withColumn("level", level - _STRETCH).where(level >= -1)
@@ -82,35 +105,21 @@ def _count_paths_outwards(starts: DataFrame, moves: DataFrame) -> list[DataFrame
 
 def _add_up_inwards(stretches: list[DataFrame], moves: DataFrame) -> DataFrame:
     """Rows of ``(number, dependency)``: the share of a start's paths that pass a node."""
-    level, dependency, finished = F.col("level"), F.col("dependency"), []
+    level, finished = F.col("level"), []
     for stretch in reversed(stretches):
         rows = stretch.where(level < _STRETCH).withColumn("dependency", F.lit(0.0))
         if finished:
             rows = rows.union(finished[-1].where(level == 0).withColumn("level", F.lit(_STRETCH)))
-        rows = _by_start(rows)
-        for step in range(_STRETCH, 0, -1):
-            earned = F.when(level == step - 1, F.col("paths") * F.col("received"))
-            rows = (
-                _send(rows, moves, step, (1 + dependency) / F.col("paths"))
-                .where(level.isNotNull())
-                .select(*stretch.columns, F.coalesce(earned, dependency).alias("dependency"))
-            )
+        rows = _advance(rows, moves, _STEP_INWARDS, range(_STRETCH, 0, -1))
         finished.append(materialize(rows, "dependencies"))
     return union_all(finished).where(level > 0)
 
 
-def _by_start(rows: DataFrame) -> DataFrame:
-    """While Spark finds the moves small enough to broadcast, a stretch needs no other shuffle."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, "start")
-
-
-def _send(rows: DataFrame, moves: DataFrame, level: int, amount: Column) -> DataFrame:
-    """Add what each node has ``received`` from its neighbours on ``level``. New nodes join."""
-    stays = F.col("head") == F.col("number")
-    kept = (F.max(F.when(stays, F.col(name))).alias(name) for name in rows.columns[2:])
-    return (
-        rows.withColumn("sending", F.col("level") == level)
-        .transform(skew_safe_join, moves, ["number", "sending"])
-        .groupBy("start", F.col("head").alias("number"))
-        .agg(*kept, F.sum(F.when(~stays, amount)).alias("received"))
-    )
+def _advance(rows: DataFrame, moves: DataFrame, step: str, levels: Iterable[int]) -> DataFrame:
+    """Take ``step`` for each of the levels. As one statement, they are analysed only once."""
+    spark, statement = rows.sparkSession, "SELECT * FROM {rows}"
+    for level in levels:
+        statement = step.format(rows=statement, level=level)
+    # While Spark finds the moves small enough to broadcast, this is the stretch's only shuffle.
+    by_start = rows.repartition(spark.sparkContext.defaultParallelism, "start")
+    return spark.sql(statement, rows=by_start, moves=moves)
