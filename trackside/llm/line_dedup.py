@@ -3,8 +3,8 @@
 A line stands for the set of its words. Two sets can only be similar if they share a word among the
 rarest few of each, their prefixes, so lines meet on those words alone (Xiao et al., "Efficient
 Similarity Joins for Near Duplicate Detection", 2008). Length, positional and bitmap filters discard
-most meetings inside the join, and the Jaccard similarity of the rest is computed from the words
-themselves. No filter can lose a match. Every step is a DataFrame operation.
+most meetings inside the join, and the Jaccard similarity of the rest is computed in full. No filter
+can lose a match. Every step is a DataFrame operation.
 """
 
 from collections.abc import Callable
@@ -13,8 +13,9 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trackside.llm.text import let, split_lines, split_words
+from trackside.llm.text import let, split_at_blanks, split_lines
 from trackside.primitives.joins import skew_safe_join
+from trackside.session import default_settings
 from trackside.workspace import materialize
 
 # A word's token is an int: its rarity class in the top bits, then this much of its hash. Words that
@@ -25,22 +26,21 @@ _RARITY_CLASSES = 32
 # Each pass of the verification offers a line this many times as many partners as the one before.
 _PARTNER_GROWTH = 8
 
+_FAST_MAP_BITS = "spark.sql.codegen.aggregate.fastHashMap.capacityBit"
 _NULL_ID = -(1 << 63)
 _DOCUMENT = ["row_hash", "doc_order"]
-
-# What tells lines apart: a hash of the line, and the size and two bitmaps of its set of words.
-_SIGNATURE = ["digest", "size", "parity", "odd_parity"]
+_SIGNATURE = ["size", "parity", "odd_parity"]
 
 
 def dedup_lines(
     documents: DataFrame, threshold: float = 0.8, min_words: int = 1, counter_bits: int = 20
 ) -> DataFrame:
-    """Remove each line of ``text`` whose Jaccard similarity to an earlier one reaches ``threshold``.
+    """Remove each line of ``text`` that has a Jaccard similarity of ``threshold`` to one before.
 
     Lines end at line feeds and are ordered by ``doc_id``, then by their place in the text. The
     earlier line counts whether or not it is removed itself. Words are compared as written. Lines
-    with fewer than ``min_words`` distinct words, such as blank ones, stay and match nothing.
-    Word frequencies share ``2 ** counter_bits`` hashed counters, which affects only the speed.
+    with fewer than ``min_words`` words, such as blank ones, stay and match nothing. Word
+    frequencies share ``2 ** counter_bits`` hashed counters, which affects only the speed.
 
     Returns every row with its new ``text``, and with ``n_lines`` before the removal and the
     ``removed_lines``, numbered from 0; these replace columns of the same names. A null text stays
@@ -50,6 +50,7 @@ def dedup_lines(
     if not 0 < threshold <= 1 or min_words < 1:
         raise ValueError("threshold must lie in (0, 1] and min_words must be positive")
     share = Fraction(threshold).limit_denominator(10_000)
+    long_enough = rf"\A(?:\s*+\S++){{{min_words}}}"
     key = [
         F.xxhash64("doc_id", "text").alias("row_hash"),
         F.coalesce("doc_id", F.lit(_NULL_ID)).alias("doc_order"),
@@ -57,13 +58,12 @@ def dedup_lines(
     texts = documents.select(*key, "text")
 
     token_of = _rarity_tokens(texts, counter_bits)
-    lines = materialize(_distinct_lines(texts, token_of, share, min_words), "distinct-lines")
-    matched = _matched_lines(texts, lines, share)
-    kept = _by_document(lines.join(matched, ["digest", "line"], "left_anti"))
+    lines = materialize(_distinct_lines(texts, token_of, share, long_enough), "distinct-lines")
+    kept = _by_document(lines.join(_matched_lines(texts, lines, share), "line_id", "left_anti"))
 
     # The rows travel as structs, so none of their names can clash with those of the join.
     rows = documents.select(*key, F.struct("*").dropFields("n_lines", "removed_lines").alias("row"))
-    cut = let(split_lines("row.text"), lambda own: _cut(own, F.col("numbers"), min_words))
+    cut = let(split_lines("row.text"), lambda own: _cut(own, F.col("numbers"), long_enough))
     return (
         rows.join(kept, _DOCUMENT, "left")
         .select("row", F.inline(F.array(cut)))
@@ -72,17 +72,50 @@ def dedup_lines(
     )
 
 
+def _rarity_tokens(texts: DataFrame, counter_bits: int) -> Callable[[Column], Column]:
+    """Count all words, and return the function that gives a rarer word's hash a smaller token.
+
+    The join is exact under any order of the words, so counters may be shared. That keeps their
+    table at a fixed size for any vocabulary, and saves shuffling every word to its count and back.
+    """
+
+    def top_bits(word_hash: Column, count: int) -> Column:
+        return F.shiftrightunsigned(word_hash, 64 - count).cast("int")
+
+    levels = (
+        texts.select(F.explode(split_at_blanks("text")).alias("word"))
+        .groupBy(top_bits(F.xxhash64("word"), counter_bits).alias("counter"))
+        .count()
+        .groupBy(F.floor(2 * F.log2("count")).alias("level"), F.col("counter") % 64)
+        .agg(F.collect_list("counter").alias("counters"))
+    )
+    with default_settings(texts.sparkSession, {_FAST_MAP_BITS: str(max(counter_bits, 16))}):
+        rows = levels.collect()
+
+    ranks = {level: rank for rank, level in enumerate(sorted({row.level for row in rows}))}
+    classes = bytearray(1 << counter_bits)
+    for row in rows:
+        rarity = min(ranks[row.level], _RARITY_CLASSES - 1)
+        for counter in row.counters:
+            classes[counter] = rarity
+    # Positions count from 1, and position 0 reads the same byte. Counter 0 so goes with counter 1.
+    table = F.lit(bytes(classes[1:]))
+
+    def token_of(word_hash: Column) -> Column:
+        own = F.ascii(F.substring(table, top_bits(word_hash, counter_bits), 1).cast("string"))
+        return F.shiftleft(own, _HASH_BITS).bitwiseOR(top_bits(word_hash, _HASH_BITS))
+
+    return token_of
+
+
 def _by_document(lines: DataFrame) -> DataFrame:
-    return lines.select("line.*").groupBy(_DOCUMENT).agg(F.collect_set("number").alias("numbers"))
+    return lines.select("line.*").groupBy(_DOCUMENT).agg(F.collect_list("number").alias("numbers"))
 
 
-def _cut(lines: Column, kept: Column, min_words: int) -> Column:
+def _cut(lines: Column, kept: Column, long_enough: str) -> Column:
     """The text without the lines that are long enough to match and are not listed in ``kept``."""
     numbers = F.transform(lines, lambda _, number: number)
-    removed = F.filter(
-        F.array_except(numbers, F.coalesce(kept, F.array())),
-        lambda number: F.size(_word_set(lines[number])) >= min_words,
-    )
+    unlisted = F.array_except(numbers, F.coalesce(kept, F.array()))
 
     def without(gone: Column) -> Column:
         rest = F.transform(F.array_except(numbers, gone), lambda number: lines[number])
@@ -92,11 +125,13 @@ def _cut(lines: Column, kept: Column, min_words: int) -> Column:
             F.coalesce(gone, F.array()).alias("removed_lines"),
         )
 
-    return let(removed, without)
+    return let(F.filter(unlisted, lambda number: lines[number].rlike(long_enough)), without)
 
 
-def _word_set(line: Column | str) -> Column:
-    return F.array_distinct(split_words(line))
+def _word_set(line: str) -> Column:
+    """The line's distinct words, as 64-bit hashes."""
+    hashes = F.transform(split_at_blanks(line), lambda word: F.xxhash64(word))
+    return F.array_except(hashes, F.array(F.xxhash64(F.lit(""))))
 
 
 def _floor(count: Column, share: Fraction) -> Column:
@@ -104,43 +139,10 @@ def _floor(count: Column, share: Fraction) -> Column:
     return F.call_function("div", count.cast("long") * share.numerator, F.lit(share.denominator))
 
 
-def _rarity_tokens(texts: DataFrame, counter_bits: int) -> Callable[[Column], Column]:
-    """Count all words, and return the function that gives rarer words smaller tokens.
-
-    The join is exact under any order of the words, so counters may be shared. That keeps their
-    table at a fixed size for any vocabulary, and saves shuffling every word to its count and back.
-    """
-
-    def counter_of(word: Column) -> Column:
-        return F.shiftrightunsigned(F.hash(word), 32 - counter_bits)
-
-    members = (
-        texts.select(F.explode(split_words("text")).alias("word"))
-        .groupBy(counter_of(F.col("word")).alias("counter"))
-        .agg(F.floor(2 * F.log2(F.count("*"))).alias("level"))
-        .groupBy("level")
-        .agg(F.collect_list("counter").alias("counters"))
-        .collect()
-    )
-    classes = bytearray(1 << counter_bits)
-    for rank, row in enumerate(sorted(members)):
-        rarity = min(rank, _RARITY_CLASSES - 1)
-        for counter in row.counters:
-            classes[counter] = rarity
-    table = F.lit(bytes(classes))
-
-    def token_of(word: Column) -> Column:
-        rarity = F.ascii(F.substring(table, counter_of(word) + 1, 1).cast("string"))
-        spread = F.shiftrightunsigned(F.hash(word), 32 - _HASH_BITS)
-        return F.shiftleft(rarity, _HASH_BITS).bitwiseOR(spread)
-
-    return token_of
-
-
 def _distinct_lines(
-    texts: DataFrame, token_of: Callable[[Column], Column], share: Fraction, min_words: int
+    texts: DataFrame, token_of: Callable[[Column], Column], share: Fraction, long_enough: str
 ) -> DataFrame:
-    """The signature of each distinct line, its first place ``line`` and its ``prefix`` tokens."""
+    """Each distinct line's ``line_id``, signature, first place ``line`` and ``prefix`` tokens."""
     size = F.size("tokens")
 
     def parity(bit_of: Callable[[Column], Column]) -> Column:
@@ -152,9 +154,9 @@ def _distinct_lines(
 
     return (
         texts.select(*_DOCUMENT, F.posexplode(split_lines("text")).alias("number", "content"))
-        # As the output of a generator, the words are split once and not again for the filter.
-        .select("*", F.explode(F.array(_word_set("content"))).alias("words"))
-        .where(F.size("words") >= min_words)
+        .where(F.col("content").rlike(long_enough))
+        # Behind a generator, the set is built by compiled code; in a transform it would not be.
+        .withColumn("words", F.explode(F.array(_word_set("content"))))
         .withColumn("tokens", F.sort_array(F.transform("words", token_of)))
         .select(
             F.struct("doc_order", "row_hash", "number").alias("line"),
@@ -164,8 +166,9 @@ def _distinct_lines(
             parity(lambda token: F.getbit(token, F.lit(6))).alias("odd_parity"),
             F.slice("tokens", 1, _floor(size, 1 - share).cast("int") + 1).alias("prefix"),
         )
-        .groupBy(_SIGNATURE)
+        .groupBy("digest", *_SIGNATURE)
         .agg(F.min("line").alias("line"), F.first("prefix").alias("prefix"))
+        .select(F.monotonically_increasing_id().alias("line_id"), *_SIGNATURE, "line", "prefix")
     )
 
 
@@ -177,8 +180,8 @@ def _postings(lines: DataFrame, share: Fraction) -> DataFrame:
     """
     rest = F.col("size") - F.col("position")
     reach = _floor(rest, (1 + share) / share) - F.col("size")
-    tokens = lines.select(*_SIGNATURE, F.posexplode("prefix").alias("position", "token"))
-    return tokens.select(*_SIGNATURE, "token", reach.alias("reach"))
+    tokens = lines.select("*", F.posexplode("prefix").alias("position", "token"))
+    return tokens.select("line_id", *_SIGNATURE, "token", reach.alias("reach"))
 
 
 def _may_match(share: Fraction) -> Column:
@@ -199,78 +202,71 @@ def _may_match(share: Fraction) -> Column:
         & (F.col("b.size") <= F.col("a.reach"))
         & (F.col("a.size") <= F.col("b.reach"))
         & (unshared <= _floor(F.col("a.size") + F.col("b.size"), (1 - share) / (1 + share)))
-        & ((differing("digest") != 0) | (unshared > 0))
+        & (F.col("a.line_id") != F.col("b.line_id"))
     )
 
 
 def _matched_lines(texts: DataFrame, lines: DataFrame, share: Fraction) -> DataFrame:
-    """The ``digest`` and ``line`` of each distinct line that is similar to an earlier one.
+    """The ``line_id`` of each distinct line that is similar to an earlier one.
 
     One match condemns a line, so a group of near copies need not be compared in all pairs. Each
     pass offers the lines that still stand a larger tier of the others that share their word, until
     they have met them all.
     """
-    suspects = materialize(_suspects(lines, share), "line-suspects")
-    contents = materialize(_contents(suspects, texts), "line-contents")
-    partners = contents.toDF("partner", "partner_content")
+    postings = _postings(lines, share)
+    passing = postings.alias("a").join(postings.alias("b"), _may_match(share), "left_semi")
+    passing = materialize(passing, "line-postings")
+    suspects = lines.join(passing.select("line_id").distinct(), "line_id", "left_semi")
+    sets = materialize(_word_sets(suspects, texts), "line-words")
+    tiered = materialize(_in_tiers(passing, sets), "line-tiers")
+
+    own_sets = sets.select("line_id", "words")
+    partner_sets = own_sets.toDF("partner", "partner_words")
     overlap = F.size(F.array_intersect("words", "partner_words"))
-    union = F.size("words") + F.size("partner_words") - F.col("overlap")
+    similar = F.size("words") + F.size("partner_words") <= _floor(overlap, (1 + share) / share)
 
-    matched = suspects.select("digest", "line").where(F.lit(False))
-    for tier in range(suspects.select(F.max("tier") + 1).first()[0] or 0):
-        standing = suspects.join(matched, ["digest", "line"], "left_anti").alias("a")
-        offered = suspects.where(F.col("tier") == tier).alias("b")
+    matched = sets.select("line_id").where(F.lit(False))
+    for tier in range(tiered.select(F.max("tier") + 1).first()[0] or 0):
+        standing = tiered.where(F.col("last_tier") >= tier).join(matched, "line_id", "left_anti")
+        offered = tiered.where(F.col("tier") == tier)
         pairs = (
-            standing.join(offered, _may_match(share) & (F.col("b.line") < F.col("a.line")))
-            .select("a.digest", "a.line", F.col("b.line").alias("partner"))
+            standing.alias("a")
+            .join(offered.alias("b"), _may_match(share) & (F.col("b.line") < F.col("a.line")))
+            .select("a.line_id", F.col("b.line_id").alias("partner"))
             .distinct()
+            .transform(skew_safe_join, own_sets, "line_id")
+            .transform(skew_safe_join, partner_sets, "partner")
         )
-        both = F.struct(
-            _word_set("content").alias("words"), _word_set("partner_content").alias("partner_words")
-        )
-        found = (
-            skew_safe_join(skew_safe_join(pairs, contents, "line"), partners, "partner")
-            .select("digest", "line", F.inline(F.array(both)))
-            .withColumn("overlap", F.explode(F.array(overlap)))
-            .where(union <= _floor(F.col("overlap"), 1 / share))
-            .select("digest", "line")
-        )
-        matched = matched.union(materialize(found.distinct(), "line-matches"))
+        matched = matched.union(materialize(pairs.where(similar).select("line_id"), "line-matches"))
     return matched
 
 
-def _suspects(lines: DataFrame, share: Fraction) -> DataFrame:
-    """The postings that pass all filters with some other line, with their ``line`` and a ``tier``.
+def _in_tiers(postings: DataFrame, sets: DataFrame) -> DataFrame:
+    """Add each posting's ``line``, and deal those of a token into tiers that grow geometrically."""
 
-    A token's postings are dealt by their hash into tiers that grow geometrically.
-    """
-    postings = _postings(lines, share)
-    passing = postings.alias("a").join(postings.alias("b"), _may_match(share), "left_semi")
-    suspects = materialize(passing, "line-postings")
-    crowds = suspects.groupBy("token").agg(F.count("*").alias("crowd"))
-    place = F.shiftrightunsigned("digest", 11) / (1 << 53) * F.col("crowd")
+    def tier(place: Column) -> Column:
+        return F.floor(F.log(float(_PARTNER_GROWTH), 1 + place))
+
+    crowds = postings.groupBy("token").agg(F.count("*").alias("crowd"))
+    draw = F.shiftrightunsigned(F.xxhash64("line_id"), 11) / (1 << 53)
     return (
-        skew_safe_join(suspects, crowds, "token")
-        .withColumn("tier", F.floor(F.log(float(_PARTNER_GROWTH), 1 + place)))
-        .join(lines.drop("prefix"), _SIGNATURE)
+        skew_safe_join(postings, crowds, "token")
+        .withColumns({"tier": tier(draw * F.col("crowd")), "last_tier": tier(F.col("crowd"))})
+        .join(sets.select("line_id", "line"), "line_id")
         .drop("crowd")
     )
 
 
-def _contents(suspects: DataFrame, texts: DataFrame) -> DataFrame:
-    """The ``content`` of each suspect ``line``."""
+def _word_sets(lines: DataFrame, texts: DataFrame) -> DataFrame:
+    """Look up each ``line_id`` and ``line`` in its text, and add its ``words``."""
 
-    def pick(lines: Column) -> Column:
-        return F.transform(
-            "numbers",
-            lambda number: F.struct(
-                F.struct("doc_order", "row_hash", number.alias("number")).alias("line"),
-                lines[number].alias("content"),
-            ),
-        )
+    def pick(contents: Column) -> Column:
+        return F.transform("wanted", lambda own: own.withField("text", contents[own.line.number]))
 
+    wanted = F.collect_list(F.struct("line_id", "line")).alias("wanted")
     return (
-        texts.join(_by_document(suspects.select("line").distinct()), _DOCUMENT)
+        texts.join(lines.select("line.*", "*").groupBy(_DOCUMENT).agg(wanted), _DOCUMENT)
         .dropDuplicates(_DOCUMENT)
         .select(F.inline(let(split_lines("text"), pick)))
+        .select("line_id", "line", _word_set("text").alias("words"))
     )

@@ -18,13 +18,18 @@ def valid_text(text: ColumnOrName) -> Column:
     return F.make_valid_utf8(or_empty(text))
 
 
-def split_words(text: ColumnOrName) -> Column:
-    """The runs of characters between ASCII white space. Null has none."""
+def split_at_blanks(text: ColumnOrName) -> Column:
+    """The text cut at each ASCII white space: its words, and empty strings between blanks."""
     # Java splits at one plain character several times faster than at a character class.
     spaced = or_empty(text)
     for blank in "\t\n\v\f\r":
         spaced = F.replace(spaced, F.lit(blank), F.lit(" "))
-    return F.array_remove(F.split(spaced, " "), "")
+    return F.split(spaced, " ")
+
+
+def split_words(text: ColumnOrName) -> Column:
+    """The runs of characters between ASCII white space. Null has none."""
+    return F.array_remove(split_at_blanks(text), "")
 
 
 def split_lines(text: ColumnOrName) -> Column:
