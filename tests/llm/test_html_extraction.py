@@ -99,6 +99,20 @@ def test_markup_settles_what_is_unique(spark):
     assert_rows(texts(spark, rows), enumerate(map("\n\n".join, kept)))
 
 
+def test_meaningless_classes_hide_neither_short_labels_nor_comments(spark):
+    def page(n: int) -> str:
+        # The comments are made up for the test.
+        return f"""<div class="a1"><h1>The Site</h1><div><p>{sentence(900, 12)}</div></div>
+            <div class="b2"><p>{sentence(300 + n, 9)}</div>
+            <div class="c3"><div><h1>Head {n}</h1><p>Lead {n}</div><div><p>{sentence(n, 80)}</div>
+            <div><span><i></i></span><b>Tell friends</b></div></div>
+            <div class="d4"><p>{sentence(100 + n, 40)}<p>{sentence(200 + n, 40)}</div>"""
+
+    rows = [(n, f"https://plain.example/{n}", page(n)) for n in range(5)]
+    expected = [f"Head {n}\n\nLead {n}\n\n{sentence(n, 80)}" for n in range(5)]
+    assert_rows(texts(spark, rows), enumerate(expected))
+
+
 def test_odd_rows(spark):
     shared, long = sentence(1), sentence(2, 200_000)
     rows = [

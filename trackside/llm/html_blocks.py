@@ -48,10 +48,14 @@ _HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
 class Block(NamedTuple):
+    """``markup`` lists the tags since the block before, and ``shared_depth`` elements hold both."""
+
     tag: str
     part: int
     words: list[str]
     is_links: bool
+    markup: list[str]
+    shared_depth: int
 
 
 class _Open(NamedTuple):
@@ -94,6 +98,8 @@ class _BlockReader:
         self._depths: Counter[str] = Counter()
         self._texts: list[str] = []
         self._has_plain_word = False
+        self._markup: list[str] = []
+        self._shared_depth = 0
 
     def add_text(self, text: str) -> None:
         inside = self._stack[-1]
@@ -113,6 +119,7 @@ class _BlockReader:
                 self._leave(tag)
         elif tag == "br":
             self._texts.append(" ")
+        self._markup.append(f"<{tag}>")
         if tag in _VOID:
             return
         parent = self._stack[-1]
@@ -125,13 +132,16 @@ class _BlockReader:
         if tag in _BLOCKS:
             self.end_block()
         self._leave(tag)
+        self._markup.append(f"</{tag}>")
 
     def end_block(self) -> None:
         if self._texts:
             if words := "".join(self._texts).split():
                 inside = self._stack[-1]
                 is_links = not self._has_plain_word and any(map(str.isalnum, "".join(words)))
-                self.blocks.append(Block(inside.block_tag, inside.block_part, words, is_links))
+                own = (inside.block_tag, inside.block_part, words, is_links)
+                self.blocks.append(Block(*own, self._markup, self._shared_depth))
+                self._markup, self._shared_depth = [], len(self._stack)
             self._texts, self._has_plain_word = [], False
 
     def _leave(self, tag: str) -> None:
@@ -142,6 +152,7 @@ class _BlockReader:
             if left in _BLOCKS:
                 self.end_block()
             self._depths[self._stack.pop().tag] -= 1
+            self._shared_depth = min(self._shared_depth, len(self._stack))
 
 
 def _part(tag: str, attributes: str, parent: int) -> int:

@@ -1,6 +1,6 @@
 """Extract the main text of web pages by removing what the pages of a host repeat.
 
-Each page becomes a stream of block tags and words. A suffix array over a host's streams finds the
+Each page becomes a stream of tags and words. A suffix array over a host's streams finds the
 long runs that recur on distinct pages: its menus, footers, notices and rotating adverts. Blocks
 that these runs cover are removed, and unique text stays. Markup then settles what repetition cannot
 see, such as reader comments, which are as unique as the article.
@@ -15,6 +15,7 @@ import math
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -49,7 +50,9 @@ class ExtractionRules:
     Runs of ``run_tokens`` must cover ``min_cover`` of the block's words. They must be on at least
     two pages, and on ``min_share`` of the host's distinct pages. Inside an element that the page
     declares to be its article, they must be on ``article_pages`` and ``article_share``, because
-    articles quote and copy each other. ``part_pages`` and ``part_bytes`` only size the tasks.
+    articles quote and copy each other. A page that declares no article is narrowed to the element
+    around its headline that holds ``headline_share`` of the unique words; 1 turns that off.
+    ``part_pages`` and ``part_bytes`` only size the tasks.
     """
 
     run_tokens: int = 8
@@ -57,6 +60,7 @@ class ExtractionRules:
     min_share: float = 0.02
     article_share: float = 0.8
     article_pages: int = 4
+    headline_share: float = 0.4
     part_pages: int = 1024
     part_bytes: int = 16 << 20
 
@@ -149,8 +153,8 @@ def _token_streams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _tokens(blocks: list[Block]) -> np.ndarray:
-    """A hash of each block's tag and then of each of its words."""
-    pieces = " ".join(f"<{block.tag}> {' '.join(block.words)}" for block in blocks).encode().split()
+    """A hash of each tag before a block, and then of each of its words."""
+    pieces = " ".join(" ".join(block.markup + block.words) for block in blocks).encode().split()
     return np.fromiter(map(zlib.crc32, pieces), np.uint32, len(pieces))
 
 
@@ -163,10 +167,10 @@ def _extract_part(pages: pa.Table, runs: pa.Table, rules: ExtractionRules) -> pa
         stream = TokenStream([_tokens(blocks) for blocks in parsed], rules.run_tokens)
         sharing = iter(_pages_sharing(parsed, stream.cover(hashes, counts), rules.min_cover))
         for blocks in parsed:
-            unique = _unique_blocks(blocks, [next(sharing) for _ in blocks], host_pages, rules)
-            kept = _main_blocks(unique)
+            unique = _are_unique(blocks, [next(sharing) for _ in blocks], host_pages, rules)
+            kept = _main_blocks(blocks, unique, rules.headline_share)
             text = "\n\n".join(" ".join(block.words) for block in kept)
-            rows.append((text, len(blocks), len(blocks) - len(unique), len(kept)))
+            rows.append((text, len(blocks), unique.count(False), len(kept)))
     columns = [list(column) for column in zip(*rows)] or [[]] * 4
     return pa.table([pages["page_id"], pages["url"], *columns], to_arrow_schema(_EXTRACTED))
 
@@ -176,17 +180,18 @@ def _pages_sharing(parsed: list[list[Block]], covered: np.ndarray, min_cover: fl
     sharing, start = [], 0
     for blocks in parsed:
         for block in blocks:
-            own = covered[start + 1 : start + 1 + len(block.words)]
+            start += len(block.markup)
+            own = covered[start : start + len(block.words)]
             needed = math.ceil(min_cover * len(own))
             sharing.append(int(np.sort(own)[-needed]) if np.count_nonzero(own) >= needed else 0)
-            start += 1 + len(own)
+            start += len(own)
     return sharing
 
 
-def _unique_blocks(
+def _are_unique(
     blocks: list[Block], sharing: list[int], host_pages: int, rules: ExtractionRules
-) -> list[Block]:
-    """The blocks that are not boilerplate by repetition.
+) -> list[bool]:
+    """Which blocks are not boilerplate by repetition.
 
     What over half of the host shares is its template. If most of the remaining text is repeated
     too, the page is a near copy of others and these repeats are its content, so they stay. The same
@@ -204,18 +209,38 @@ def _unique_blocks(
         in_article = math.inf
     limits = {ARTICLE: in_article, FURNITURE: 2}
     elsewhere = template if near_copy else 2
-    return [own for own, pages in zip(blocks, sharing) if pages < limits.get(own.part, elsewhere)]
+    return [pages < limits.get(block.part, elsewhere) for block, pages in zip(blocks, sharing)]
 
 
-def _main_blocks(blocks: list[Block]) -> list[Block]:
-    """Those in the most specific content element that there is, and the headline.
+def _main_blocks(blocks: list[Block], unique: list[bool], headline_share: float) -> list[Block]:
+    """The unique blocks in the most specific content element that there is, and the headline.
 
     Outside a declared article, a block of nothing but links is a menu.
     """
-    best = max([UNMARKED, *(block.part for block in blocks if not block.is_links)])
-    return [
-        block
-        for block in blocks
-        if block.part >= best or (block.tag == "h1" and block.part != FURNITURE)
+    left = {
+        place: block
+        for place, block in enumerate(blocks)
+        if unique[place] and block.part != FURNITURE
         if block.part == ARTICLE or not block.is_links
-    ]
+    }
+    best = max((block.part for block in left.values() if not block.is_links), default=UNMARKED)
+    places = [place for place, block in left.items() if block.part >= best or block.tag == "h1"]
+    if best != ARTICLE:
+        places = _around_headline(blocks, places, headline_share)
+    return [blocks[place] for place in places]
+
+
+def _around_headline(blocks: list[Block], places: list[int], share: float) -> list[int]:
+    """Those in the innermost element that has the headline and ``share`` of the other words."""
+    headline = next((place for place in places if blocks[place].tag == "h1"), None)
+    if headline is None:
+        return places
+    steps = [block.shared_depth for block in blocks]
+    before, after = accumulate(steps[headline:0:-1], min), accumulate(steps[headline + 1 :], min)
+    depths = [*reversed(list(before)), math.inf, *after]
+    others = sorted((depths[n], len(blocks[n].words)) for n in places if n != headline)
+    missing, depth = share * sum(n_words for _, n_words in others), 0
+    while missing > 0:
+        depth, n_words = others.pop()
+        missing -= n_words
+    return [place for place in places if depths[place] >= depth]
