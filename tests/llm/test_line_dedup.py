@@ -10,6 +10,8 @@ from tests.comparing import assert_rows
 from tests.llm.corpus import documents, with_clashing_columns, words_of
 from trackside.llm import plans
 from trackside.llm.line_dedup import dedup_lines
+from trackside.llm.line_signatures import sign_in_jvm
+from trackside.llm.line_signatures_arrow import sign_in_arrow
 
 
 def brute_force(rows: list[tuple[int, str]], threshold: str) -> list[tuple]:
@@ -33,8 +35,9 @@ def result(rows):
     return rows.select("doc_id", "text", "n_lines", "removed_lines")
 
 
+@pytest.mark.parametrize("sign", [sign_in_jvm, sign_in_arrow])
 @pytest.mark.parametrize("threshold", ["0.8", "0.5"])
-def test_groups_of_near_copies_around_the_threshold(spark, threshold):
+def test_groups_of_near_copies_around_the_threshold(spark, threshold, sign):
     rng = random.Random(threshold)
     originals = [[f"w{rng.randrange(400)}" for _ in range(size)] for size in (2, 5, 9, 30, 30, 300)]
 
@@ -47,10 +50,11 @@ def test_groups_of_near_copies_around_the_threshold(spark, threshold):
     expected = brute_force(rows, threshold)
     assert 150 < sum(len(row[3]) for row in expected) < 570
     # With so few counters, the order of the words is nearly arbitrary.
-    assert_rows(result(dedup_lines(documents(spark, rows), float(threshold), 1, 6)), expected)
+    assert_rows(result(dedup_lines(documents(spark, rows), float(threshold), 1, 6, sign)), expected)
 
 
-def test_hand_worked_lines_and_odd_rows(spark):
+@pytest.mark.parametrize("sign", [sign_in_jvm, sign_in_arrow])
+def test_hand_worked_lines_and_odd_rows(spark, sign):
     long = " ".join(map(str, range(60_000)))
     rows = [
         (None, "first of all"),
@@ -64,7 +68,7 @@ def test_hand_worked_lines_and_odd_rows(spark):
         (6, long),
         (7, f"{long}\tand\rmore"),
     ]
-    cleaned = dedup_lines(with_clashing_columns(documents(spark, rows)))
+    cleaned = dedup_lines(with_clashing_columns(documents(spark, rows)), sign=sign)
     assert_rows(
         result(cleaned),
         [
@@ -87,12 +91,17 @@ def test_short_lines_can_be_spared(spark):
     assert_rows(result(cleaned), [(1, "Yes.\nYes.\na b c", 4, [3])])
 
 
-def test_empty_table(spark):
-    assert dedup_lines(documents(spark, [])).collect() == []
+@pytest.mark.parametrize("sign", [sign_in_jvm, sign_in_arrow])
+def test_empty_table(spark, sign):
+    assert dedup_lines(documents(spark, []), sign=sign).collect() == []
 
 
-def test_sample_corpus_without_leaving_the_jvm(spark, small_dir, sample_documents):
-    cleaned = plans.deduplicated_lines(spark, small_dir)
+def test_default_signatures_never_leave_the_jvm(spark):
+    texts = documents(spark, [(1, "a b")])
+    signed = sign_in_jvm(texts.selectExpr("text AS content"), texts, Fraction(4, 5), 6)
+    assert not re.search("Python|Arrow", signed._jdf.queryExecution().executedPlan().toString())
+
+
+def test_sample_corpus(spark, small_dir, sample_documents):
     rows = [(row["doc_id"], row["text"]) for row in sample_documents]
-    assert_rows(result(cleaned), brute_force(rows, "0.8"))
-    assert not re.search("Python|Arrow", cleaned._jdf.queryExecution().executedPlan().toString())
+    assert_rows(result(plans.deduplicated_lines(spark, small_dir)), brute_force(rows, "0.8"))

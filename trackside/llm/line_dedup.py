@@ -4,7 +4,7 @@ A line stands for the set of its words. Two sets can only be similar if they sha
 rarest few of each, their prefixes, so lines meet on those words alone (Xiao et al., "Efficient
 Similarity Joins for Near Duplicate Detection", 2008). Length, positional and bitmap filters discard
 most meetings inside the join, and the Jaccard similarity of the rest is computed in full. No filter
-can lose a match. Every step is a DataFrame operation.
+can lose a match. By default, every step is a DataFrame operation.
 """
 
 from collections.abc import Callable
@@ -13,34 +13,35 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trackside.llm.text import let, split_at_blanks, split_lines
+from trackside.llm.line_signatures import floor_share, sign_in_jvm, word_set
+from trackside.llm.text import let, split_lines
 from trackside.primitives.joins import skew_safe_join
-from trackside.session import default_settings
 from trackside.workspace import materialize
 
-# A word's token is an int: its rarity class in the top bits, then this much of its hash. Words that
-# share a token only bring each other more candidates.
-_HASH_BITS = 26
-_RARITY_CLASSES = 32
+Signer = Callable[[DataFrame, DataFrame, Fraction, int], DataFrame]
 
 # Each pass of the verification offers a line this many times as many partners as the one before.
 _PARTNER_GROWTH = 8
 
-_FAST_MAP_BITS = "spark.sql.codegen.aggregate.fastHashMap.capacityBit"
 _NULL_ID = -(1 << 63)
 _DOCUMENT = ["row_hash", "doc_order"]
 _SIGNATURE = ["size", "parity", "odd_parity"]
 
 
 def dedup_lines(
-    documents: DataFrame, threshold: float = 0.8, min_words: int = 1, counter_bits: int = 20
+    documents: DataFrame,
+    threshold: float = 0.8,
+    min_words: int = 1,
+    counter_bits: int = 20,
+    sign: Signer = sign_in_jvm,
 ) -> DataFrame:
     """Remove each line of ``text`` that has a Jaccard similarity of ``threshold`` to one before.
 
     Lines end at line feeds and are ordered by ``doc_id``, then by their place in the text. The
     earlier line counts whether or not it is removed itself. Words are compared as written. Lines
     with fewer than ``min_words`` words, such as blank ones, stay and match nothing. Word
-    frequencies share ``2 ** counter_bits`` hashed counters, which affects only the speed.
+    frequencies share ``2 ** counter_bits`` hashed counters. That affects only the speed, as does
+    ``sign``, for which ``line_signatures_arrow`` has a form that takes less CPU by using Python.
 
     Returns every row with its new ``text``, and with ``n_lines`` before the removal and the
     ``removed_lines``, numbered from 0; these replace columns of the same names. A null text stays
@@ -57,8 +58,12 @@ def dedup_lines(
     ]
     texts = documents.select(*key, "text")
 
-    token_of = _rarity_tokens(texts, counter_bits)
-    lines = materialize(_distinct_lines(texts, token_of, share, long_enough), "distinct-lines")
+    contents = (
+        texts.select(*_DOCUMENT, F.posexplode(split_lines("text")).alias("number", "content"))
+        .where(F.col("content").rlike(long_enough))
+        .select(F.struct("doc_order", "row_hash", "number").alias("line"), "content")
+    )
+    lines = materialize(_distinct(sign(contents, texts, share, counter_bits)), "distinct-lines")
     kept = _by_document(lines.join(_matched_lines(texts, lines, share), "line_id", "left_anti"))
 
     # The rows travel as structs, so none of their names can clash with those of the join.
@@ -72,40 +77,13 @@ def dedup_lines(
     )
 
 
-def _rarity_tokens(texts: DataFrame, counter_bits: int) -> Callable[[Column], Column]:
-    """Count all words, and return the function that gives a rarer word's hash a smaller token.
-
-    The join is exact under any order of the words, so counters may be shared. That keeps their
-    table at a fixed size for any vocabulary, and saves shuffling every word to its count and back.
-    """
-
-    def top_bits(word_hash: Column, count: int) -> Column:
-        return F.shiftrightunsigned(word_hash, 64 - count).cast("int")
-
-    levels = (
-        texts.select(F.explode(split_at_blanks("text")).alias("word"))
-        .groupBy(top_bits(F.xxhash64("word"), counter_bits).alias("counter"))
-        .count()
-        .groupBy(F.floor(2 * F.log2("count")).alias("level"), F.col("counter") % 64)
-        .agg(F.collect_list("counter").alias("counters"))
+def _distinct(signed: DataFrame) -> DataFrame:
+    """Each distinct line's ``line_id``, its signature, and the ``line`` where it first occurs."""
+    return (
+        signed.groupBy(F.xxhash64("content"), *_SIGNATURE)
+        .agg(F.min("line").alias("line"), F.first("prefix").alias("prefix"))
+        .select(F.monotonically_increasing_id().alias("line_id"), *_SIGNATURE, "line", "prefix")
     )
-    with default_settings(texts.sparkSession, {_FAST_MAP_BITS: str(max(counter_bits, 16))}):
-        rows = levels.collect()
-
-    ranks = {level: rank for rank, level in enumerate(sorted({row.level for row in rows}))}
-    classes = bytearray(1 << counter_bits)
-    for row in rows:
-        rarity = min(ranks[row.level], _RARITY_CLASSES - 1)
-        for counter in row.counters:
-            classes[counter] = rarity
-    # Positions count from 1, and position 0 reads the same byte. Counter 0 so goes with counter 1.
-    table = F.lit(bytes(classes[1:]))
-
-    def token_of(word_hash: Column) -> Column:
-        own = F.ascii(F.substring(table, top_bits(word_hash, counter_bits), 1).cast("string"))
-        return F.shiftleft(own, _HASH_BITS).bitwiseOR(top_bits(word_hash, _HASH_BITS))
-
-    return token_of
 
 
 def _by_document(lines: DataFrame) -> DataFrame:
@@ -128,50 +106,6 @@ def _cut(lines: Column, kept: Column, long_enough: str) -> Column:
     return let(F.filter(unlisted, lambda number: lines[number].rlike(long_enough)), without)
 
 
-def _word_set(line: str) -> Column:
-    """The line's distinct words, as 64-bit hashes."""
-    hashes = F.transform(split_at_blanks(line), lambda word: F.xxhash64(word))
-    return F.array_except(hashes, F.array(F.xxhash64(F.lit(""))))
-
-
-def _floor(count: Column, share: Fraction) -> Column:
-    """``count * share`` rounded down, in integers so that a tie with the threshold is a match."""
-    return F.call_function("div", count.cast("long") * share.numerator, F.lit(share.denominator))
-
-
-def _distinct_lines(
-    texts: DataFrame, token_of: Callable[[Column], Column], share: Fraction, long_enough: str
-) -> DataFrame:
-    """Each distinct line's ``line_id``, signature, first place ``line`` and ``prefix`` tokens."""
-    size = F.size("tokens")
-
-    def parity(bit_of: Callable[[Column], Column]) -> Column:
-        # A shift reads only the lowest six bits of the token.
-        def flip(bits: Column, token: Column) -> Column:
-            return bits.bitwiseXOR(F.call_function("shiftleft", bit_of(token).cast("long"), token))
-
-        return F.aggregate("tokens", F.lit(0).cast("long"), flip)
-
-    return (
-        texts.select(*_DOCUMENT, F.posexplode(split_lines("text")).alias("number", "content"))
-        .where(F.col("content").rlike(long_enough))
-        # Behind a generator, the set is built by compiled code; in a transform it would not be.
-        .withColumn("words", F.explode(F.array(_word_set("content"))))
-        .withColumn("tokens", F.sort_array(F.transform("words", token_of)))
-        .select(
-            F.struct("doc_order", "row_hash", "number").alias("line"),
-            F.xxhash64("content").alias("digest"),
-            size.alias("size"),
-            parity(lambda _: F.lit(1)).alias("parity"),
-            parity(lambda token: F.getbit(token, F.lit(6))).alias("odd_parity"),
-            F.slice("tokens", 1, _floor(size, 1 - share).cast("int") + 1).alias("prefix"),
-        )
-        .groupBy("digest", *_SIGNATURE)
-        .agg(F.min("line").alias("line"), F.first("prefix").alias("prefix"))
-        .select(F.monotonically_increasing_id().alias("line_id"), *_SIGNATURE, "line", "prefix")
-    )
-
-
 def _postings(lines: DataFrame, share: Fraction) -> DataFrame:
     """One row per prefix ``token``, with the size of the largest set that it can still ``reach``.
 
@@ -179,7 +113,7 @@ def _postings(lines: DataFrame, share: Fraction) -> DataFrame:
     rarest one that they share, that overlap has to fit into the rest of the set.
     """
     rest = F.col("size") - F.col("position")
-    reach = _floor(rest, (1 + share) / share) - F.col("size")
+    reach = floor_share(rest, (1 + share) / share) - F.col("size")
     tokens = lines.select("*", F.posexplode("prefix").alias("position", "token"))
     return tokens.select("line_id", *_SIGNATURE, "token", reach.alias("reach"))
 
@@ -201,7 +135,7 @@ def _may_match(share: Fraction) -> Column:
         (F.col("a.token") == F.col("b.token"))
         & (F.col("b.size") <= F.col("a.reach"))
         & (F.col("a.size") <= F.col("b.reach"))
-        & (unshared <= _floor(F.col("a.size") + F.col("b.size"), (1 - share) / (1 + share)))
+        & (unshared <= floor_share(F.col("a.size") + F.col("b.size"), (1 - share) / (1 + share)))
         & (F.col("a.line_id") != F.col("b.line_id"))
     )
 
@@ -223,7 +157,7 @@ def _matched_lines(texts: DataFrame, lines: DataFrame, share: Fraction) -> DataF
     own_sets = sets.select("line_id", "words")
     partner_sets = own_sets.toDF("partner", "partner_words")
     overlap = F.size(F.array_intersect("words", "partner_words"))
-    similar = F.size("words") + F.size("partner_words") <= _floor(overlap, (1 + share) / share)
+    similar = F.size("words") + F.size("partner_words") <= floor_share(overlap, 1 + 1 / share)
 
     matched = sets.select("line_id").where(F.lit(False))
     for tier in range(tiered.select(F.max("tier") + 1).first()[0] or 0):
@@ -268,5 +202,5 @@ def _word_sets(lines: DataFrame, texts: DataFrame) -> DataFrame:
         texts.join(lines.select("line.*", "*").groupBy(_DOCUMENT).agg(wanted), _DOCUMENT)
         .dropDuplicates(_DOCUMENT)
         .select(F.inline(let(split_lines("text"), pick)))
-        .select("line_id", "line", _word_set("text").alias("words"))
+        .select("line_id", "line", word_set("text").alias("words"))
     )
