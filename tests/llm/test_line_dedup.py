@@ -97,9 +97,13 @@ def test_empty_table(spark, sign):
 
 
 def test_default_signatures_never_leave_the_jvm(spark):
-    texts = documents(spark, [(1, "a b")])
-    signed = sign_in_jvm(texts.selectExpr("text AS content"), texts, Fraction(4, 5), 6)
-    assert not re.search("Python|Arrow", signed._jdf.queryExecution().executedPlan().toString())
+    texts = documents(spark, [(1, "a b"), (2, "b c"), (3, "a c x " * 9)])
+    signed = sign_in_jvm(texts.selectExpr("text AS content"), texts, Fraction(4, 5), 16)
+    plan = signed._jdf.queryExecution().executedPlan().toString()
+    assert not re.search("Python|Arrow", plan)
+    assert len(plan) < 10_000
+    # Each line's prefix is its rarest word, which is "b" in both.
+    assert len({tuple(row.prefix) for row in signed.where("size = 2").collect()}) == 1
 
 
 def test_sample_corpus(spark, small_dir, sample_documents):

@@ -18,11 +18,16 @@ from pyspark.sql import functions as F
 
 from trackside.llm.text import split_at_blanks
 from trackside.session import default_settings
+from trackside.workspace import materialize
+
+_CLASS_BITS = 6
+HASH_BITS = 31 - _CLASS_BITS
 
-HASH_BITS = 26
-_RARITY_CLASSES = 32
 _FAST_MAP_BITS = "spark.sql.codegen.aggregate.fastHashMap.capacityBit"
 
+# Spark refuses these because of subqueries that read a lambda's variable. This one reads none.
+_LAMBDA_SUBQUERIES = "spark.sql.analyzer.allowSubqueryExpressionsInLambdasOrHigherOrderFunctions"
+
 
 def sign_in_jvm(
     lines: DataFrame, texts: DataFrame, threshold: Fraction, counter_bits: int
@@ -35,11 +40,11 @@ def sign_in_jvm(
     words = texts.select(F.explode(split_at_blanks("text")).alias("word"))
     counts = words.groupBy(top_bits(F.xxhash64("word"), counter_bits).alias("counter")).count()
     with default_settings(texts.sparkSession, {_FAST_MAP_BITS: str(max(counter_bits, 16))}):
-        # Positions count from 1, and position 0 reads the same byte. Counter 0 so goes with 1.
-        classes = F.lit(rarity_classes(counts, counter_bits)[1:])
+        # As a literal, the table would be spelled out in every description of the plan.
+        classes = F.coalesce(rarity_classes(counts, counter_bits).scalar(), F.lit(b""))
 
     def token_of(word_hash: Column) -> Column:
-        own = F.ascii(F.substring(classes, top_bits(word_hash, counter_bits), 1).cast("string"))
+        own = F.ascii(F.substring(classes, top_bits(word_hash, counter_bits) + 1, 1).cast("string"))
         return F.shiftleft(own, HASH_BITS).bitwiseOR(top_bits(word_hash, HASH_BITS))
 
     def parity(bit_of: Callable[[Column], Column]) -> Column:
@@ -49,36 +54,38 @@ def sign_in_jvm(
 
         return F.aggregate("tokens", F.lit(0).cast("long"), flip)
 
+    # Behind a generator, the set is built by compiled code; in a transform it would not be.
+    sets = lines.withColumn("words", F.explode(F.array(word_set("content"))))
+    with default_settings(lines.sparkSession, {_LAMBDA_SUBQUERIES: "true"}):
+        ordered = sets.withColumn("tokens", F.sort_array(F.transform("words", token_of)))
     prefix_length = floor_share(F.size("tokens"), 1 - threshold).cast("int") + 1
-    return (
-        # Behind a generator, the set is built by compiled code; in a transform it would not be.
-        lines.withColumn("words", F.explode(F.array(word_set("content"))))
-        .withColumn("tokens", F.sort_array(F.transform("words", token_of)))
-        .withColumns(
-            {
-                "size": F.size("tokens"),
-                "parity": parity(lambda _: F.lit(1)),
-                "odd_parity": parity(lambda token: F.getbit(token, F.lit(6))),
-                "prefix": F.slice("tokens", 1, prefix_length),
-            }
-        )
+    return ordered.select(
+        *lines.columns,
+        F.size("tokens").alias("size"),
+        parity(lambda _: F.lit(1)).alias("parity"),
+        parity(lambda token: F.getbit(token, F.lit(6))).alias("odd_parity"),
+        F.slice("tokens", 1, prefix_length).alias("prefix"),
     )
 
 
-def rarity_classes(counts: DataFrame, counter_bits: int) -> bytes:
-    """A byte for each ``counter``, which rises with its ``count``."""
-    rows = (
-        counts.groupBy(F.floor(2 * F.log2("count")).alias("level"), F.col("counter") % 64)
-        .agg(F.collect_list("counter").alias("counters"))
-        .collect()
+def rarity_classes(counts: DataFrame, counter_bits: int) -> DataFrame:
+    """A single value with a byte for each ``counter``, which rises with its ``count``."""
+
+    def joined(order: str) -> Column:
+        in_order = F.sort_array(F.collect_list(F.struct(order, "classes")))
+        return F.array_join(in_order["classes"], "").alias("classes")
+
+    every_counter = counts.sparkSession.range(1 << counter_bits).withColumn("count", F.lit(1))
+    level = F.least(F.floor(2 * F.log2(F.sum("count"))), F.lit((1 << _CLASS_BITS) - 1))
+    table = (
+        counts.union(every_counter)
+        .groupBy("counter")
+        .agg(F.char(level).alias("classes"))
+        .groupBy(F.shiftright("counter", 13).alias("stretch"))
+        .agg(joined("counter"))
+        .agg(joined("stretch"))
     )
-    ranks = {level: rank for rank, level in enumerate(sorted({row.level for row in rows}))}
-    classes = bytearray(1 << counter_bits)
-    for row in rows:
-        rarity = min(ranks[row.level], _RARITY_CLASSES - 1)
-        for counter in row.counters:
-            classes[counter] = rarity
-    return bytes(classes)
+    return materialize(table.select(F.col("classes").cast("binary")), "rarity-classes")
 
 
 def word_set(line: str) -> Column:

@@ -35,7 +35,7 @@ def sign_in_arrow(
 
     counted = texts.select(or_empty("text")).mapInArrow(count_words, "counter long, count long")
     counts = counted.groupBy("counter").agg(F.sum("count").alias("count"))
-    classes = np.frombuffer(rarity_classes(counts, counter_bits), np.uint8)
+    classes = np.frombuffer(rarity_classes(counts, counter_bits).first().classes, np.uint8)
 
     @F.arrow_udf("size int, parity long, odd_parity long, prefix array<int>")
     def sign(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

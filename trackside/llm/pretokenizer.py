@@ -60,7 +60,7 @@ class PreTokenizer:
     def build(cls) -> "PreTokenizer":
         by_category = {"L": LETTER, "N": NUMBER, "Z": BLANK}
         categories = map(unicodedata.category, map(chr, range(sys.maxunicode + 1)))
-        class_of = np.array([by_category.get(name[0], OTHER) for name in categories], np.uint8)
+        class_of = np.fromiter((by_category.get(name[0], OTHER) for name in categories), np.uint8)
         class_of[_CONTROL_BLANKS] = BLANK
 
         functions = [tuple(_step(state, kind)[0] for state in _STATES) for kind in _CLASSES]
