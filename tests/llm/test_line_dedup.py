@@ -10,8 +10,7 @@ from tests.comparing import assert_rows
 from tests.llm.corpus import documents, with_clashing_columns, words_of
 from trackside.llm import plans
 from trackside.llm.line_dedup import dedup_lines
-from trackside.llm.line_signatures import sign_in_jvm
-from trackside.llm.line_signatures_arrow import sign_in_arrow
+from trackside.llm.line_signatures import to_signatures, to_word_sets
 
 
 def brute_force(rows: list[tuple[int, str]], threshold: str) -> list[tuple]:
@@ -35,9 +34,8 @@ def result(rows):
     return rows.select("doc_id", "text", "n_lines", "removed_lines")
 
 
-@pytest.mark.parametrize("sign", [sign_in_jvm, sign_in_arrow])
 @pytest.mark.parametrize("threshold", ["0.8", "0.5"])
-def test_groups_of_near_copies_around_the_threshold(spark, threshold, sign):
+def test_groups_of_near_copies_around_the_threshold(spark, threshold):
     rng = random.Random(threshold)
     originals = [[f"w{rng.randrange(400)}" for _ in range(size)] for size in (2, 5, 9, 30, 30, 300)]
 
@@ -50,11 +48,10 @@ def test_groups_of_near_copies_around_the_threshold(spark, threshold, sign):
     expected = brute_force(rows, threshold)
     assert 150 < sum(len(row[3]) for row in expected) < 570
     # With so few counters, the order of the words is nearly arbitrary.
-    assert_rows(result(dedup_lines(documents(spark, rows), float(threshold), 1, 6, sign)), expected)
+    assert_rows(result(dedup_lines(documents(spark, rows), float(threshold), 1, 6)), expected)
 
 
-@pytest.mark.parametrize("sign", [sign_in_jvm, sign_in_arrow])
-def test_hand_worked_lines_and_odd_rows(spark, sign):
+def test_hand_worked_lines_and_odd_rows(spark):
     long = " ".join(map(str, range(60_000)))
     rows = [
         (None, "first of all"),
@@ -68,7 +65,7 @@ def test_hand_worked_lines_and_odd_rows(spark, sign):
         (6, long),
         (7, f"{long}\tand\rmore"),
     ]
-    cleaned = dedup_lines(with_clashing_columns(documents(spark, rows)), sign=sign)
+    cleaned = dedup_lines(with_clashing_columns(documents(spark, rows)))
     assert_rows(
         result(cleaned),
         [
@@ -91,18 +88,17 @@ def test_short_lines_can_be_spared(spark):
     assert_rows(result(cleaned), [(1, "Yes.\nYes.\na b c", 4, [3])])
 
 
-@pytest.mark.parametrize("sign", [sign_in_jvm, sign_in_arrow])
-def test_empty_table(spark, sign):
-    assert dedup_lines(documents(spark, []), sign=sign).collect() == []
+def test_empty_table(spark):
+    assert dedup_lines(documents(spark, [])).collect() == []
 
 
-def test_default_signatures_never_leave_the_jvm(spark):
-    texts = documents(spark, [(1, "a b"), (2, "b c"), (3, "a c x " * 9)])
-    signed = sign_in_jvm(texts.selectExpr("text AS content"), texts, Fraction(4, 5), 16)
+def test_signatures_never_leave_the_jvm(spark):
+    texts = documents(spark, [(1, "a b"), (2, "b " * 30 + "c"), *[(3, "a c x")] * 9])
+    signed = to_signatures(to_word_sets(texts.selectExpr("text AS content")), Fraction(4, 5), 16)
     plan = signed._jdf.queryExecution().executedPlan().toString()
     assert not re.search("Python|Arrow", plan)
     assert len(plan) < 10_000
-    # Each line's prefix is its rarest word, which is "b" in both.
+    # Each line's prefix is the word that the fewest lines have, which is "b" in both.
     assert len({tuple(row.prefix) for row in signed.where("size = 2").collect()}) == 1
 
 

@@ -4,44 +4,37 @@ A line stands for the set of its words. Two sets can only be similar if they sha
 rarest few of each, their prefixes, so lines meet on those words alone (Xiao et al., "Efficient
 Similarity Joins for Near Duplicate Detection", 2008). Length, positional and bitmap filters discard
 most meetings inside the join, and the Jaccard similarity of the rest is computed in full. No filter
-can lose a match. By default, every step is a DataFrame operation.
+can lose a match. Every step is a DataFrame operation.
 """
 
-from collections.abc import Callable
 from fractions import Fraction
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trackside.llm.line_signatures import floor_share, sign_in_jvm, word_set
+from trackside.llm.line_signatures import floor_share, to_signatures, to_word_sets
 from trackside.llm.text import let, split_lines
 from trackside.primitives.joins import skew_safe_join
 from trackside.workspace import materialize
 
-Signer = Callable[[DataFrame, DataFrame, Fraction, int], DataFrame]
-
 # Each pass of the verification offers a line this many times as many partners as the one before.
 _PARTNER_GROWTH = 8
 
 _NULL_ID = -(1 << 63)
 _DOCUMENT = ["row_hash", "doc_order"]
-_SIGNATURE = ["size", "parity", "odd_parity"]
+_SIGNATURE = ["size", "parity", "half_parity"]
 
 
 def dedup_lines(
-    documents: DataFrame,
-    threshold: float = 0.8,
-    min_words: int = 1,
-    counter_bits: int = 20,
-    sign: Signer = sign_in_jvm,
+    documents: DataFrame, threshold: float = 0.8, min_words: int = 1, counter_bits: int = 20
 ) -> DataFrame:
     """Remove each line of ``text`` that has a Jaccard similarity of ``threshold`` to one before.
 
     Lines end at line feeds and are ordered by ``doc_id``, then by their place in the text. The
     earlier line counts whether or not it is removed itself. Words are compared as written. Lines
     with fewer than ``min_words`` words, such as blank ones, stay and match nothing. Word
-    frequencies share ``2 ** counter_bits`` hashed counters. That affects only the speed, as does
-    ``sign``, for which ``line_signatures_arrow`` has a form that takes less CPU by using Python.
+    frequencies share ``2 ** counter_bits`` hashed counters. That affects only the speed.
 
     Returns every row with its new ``text``, and with ``n_lines`` before the removal and the
     ``removed_lines``, numbered from 0; these replace columns of the same names. A null text stays
@@ -63,7 +56,7 @@ def dedup_lines(
         .where(F.col("content").rlike(long_enough))
         .select(F.struct("doc_order", "row_hash", "number").alias("line"), "content")
     )
-    lines = materialize(_distinct(sign(contents, texts, share, counter_bits)), "distinct-lines")
+    lines = _distinct_lines(contents, share, counter_bits)
     kept = _by_document(lines.join(_matched_lines(texts, lines, share), "line_id", "left_anti"))
 
     # The rows travel as structs, so none of their names can clash with those of the join.
@@ -77,13 +70,24 @@ def dedup_lines(
     )
 
 
-def _distinct(signed: DataFrame) -> DataFrame:
-    """Each distinct line's ``line_id``, its signature, and the ``line`` where it first occurs."""
-    return (
-        signed.groupBy(F.xxhash64("content"), *_SIGNATURE)
-        .agg(F.min("line").alias("line"), F.first("prefix").alias("prefix"))
-        .select(F.monotonically_increasing_id().alias("line_id"), *_SIGNATURE, "line", "prefix")
-    )
+def _distinct_lines(contents: DataFrame, share: Fraction, counter_bits: int) -> DataFrame:
+    """Each distinct line's ``line_id``, its signature, and the ``line`` where it first occurs.
+
+    Splitting into words is the dearest step, so the sets wait on disk between being counted and
+    being ordered. Spark recomputes those of a lost executor.
+    """
+    sets = to_word_sets(contents.withColumn("digest", F.xxhash64("content")))
+    sets.persist(StorageLevel.DISK_ONLY)
+    try:
+        distinct = (
+            to_signatures(sets, share, counter_bits)
+            .groupBy("digest", *_SIGNATURE)
+            .agg(F.min("line").alias("line"), F.first("prefix").alias("prefix"))
+            .select(F.monotonically_increasing_id().alias("line_id"), *_SIGNATURE, "line", "prefix")
+        )
+        return materialize(distinct, "distinct-lines")
+    finally:
+        sets.unpersist()
 
 
 def _by_document(lines: DataFrame) -> DataFrame:
@@ -129,8 +133,8 @@ def _may_match(share: Fraction) -> Column:
     def differing(name: str) -> Column:
         return F.col(f"a.{name}").bitwiseXOR(F.col(f"b.{name}"))
 
-    odd = differing("odd_parity")
-    unshared = F.bit_count(odd) + F.bit_count(odd.bitwiseXOR(differing("parity")))
+    half = differing("half_parity")
+    unshared = F.bit_count(half) + F.bit_count(half.bitwiseXOR(differing("parity")))
     return (
         (F.col("a.token") == F.col("b.token"))
         & (F.col("b.size") <= F.col("a.reach"))
@@ -195,12 +199,12 @@ def _word_sets(lines: DataFrame, texts: DataFrame) -> DataFrame:
     """Look up each ``line_id`` and ``line`` in its text, and add its ``words``."""
 
     def pick(contents: Column) -> Column:
-        return F.transform("wanted", lambda own: own.withField("text", contents[own.line.number]))
+        return F.transform("wanted", lambda at: at.withField("content", contents[at.line.number]))
 
     wanted = F.collect_list(F.struct("line_id", "line")).alias("wanted")
     return (
         texts.join(lines.select("line.*", "*").groupBy(_DOCUMENT).agg(wanted), _DOCUMENT)
         .dropDuplicates(_DOCUMENT)
         .select(F.inline(let(split_lines("text"), pick)))
-        .select("line_id", "line", word_set("text").alias("words"))
+        .transform(to_word_sets, F.xxhash64)
     )

@@ -1,9 +1,9 @@
 """The signature on which a line is joined, computed with DataFrame functions alone.
 
-Each distinct word of a line becomes a *token*: an int with the word's rarity class in the top bits,
-then some of its hash. A signature is the ``size`` of that set, the ``prefix`` of its smallest
-tokens, and two bitmaps. Every token flips the bit of ``parity`` that its lowest six bits name, and
-the same bit of ``odd_parity`` if its seventh bit is set.
+Each distinct word of a line becomes a *token*: a long with the word's rarity class above its
+32-bit hash. A signature is the ``size`` of that set, the ``prefix`` of its smallest tokens, and two
+bitmaps. Every word flips the bit of ``parity`` that the lowest six bits of its hash name, and the
+same bit of ``half_parity`` if its hash is negative.
 
 The join is exact under any order of the words, so words may share a counter or a token; that only
 brings them more candidates. Shared counters keep the table of rarities at a fixed size for any
@@ -16,84 +16,86 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trackside.llm.text import split_at_blanks
 from trackside.session import default_settings
 from trackside.workspace import materialize
 
-_CLASS_BITS = 6
-HASH_BITS = 31 - _CLASS_BITS
+_HASH_BITS = 32
+_RARE_BLANKS = "\t\v\f\r"
 
 _FAST_MAP_BITS = "spark.sql.codegen.aggregate.fastHashMap.capacityBit"
+_COLUMNAR_FAST_MAP = "spark.sql.codegen.aggregate.map.vectorized.enable"
 
 # Spark refuses these because of subqueries that read a lambda's variable. This one reads none.
 _LAMBDA_SUBQUERIES = "spark.sql.analyzer.allowSubqueryExpressionsInLambdasOrHigherOrderFunctions"
 
 
-def sign_in_jvm(
-    lines: DataFrame, texts: DataFrame, threshold: Fraction, counter_bits: int
-) -> DataFrame:
-    """Add the signature of each line's ``content``, by the rarity of words in all ``texts``."""
+def to_word_sets(lines: DataFrame, hash_of: Callable[[Column], Column] = F.hash) -> DataFrame:
+    """Replace each line's ``content`` by ``words``, which has a hash for each distinct word."""
+    content = F.col("content")
+    # Java splits at one plain character several times faster than at a character class.
+    unusual = F.greatest(*(content.contains(blank) for blank in _RARE_BLANKS))
+    pieces = F.when(unusual, F.split(content, r"\s")).otherwise(F.split(content, " "))
+    # Behind a generator, the set is built by compiled code; inside the transform it would not be.
+    sets = lines.withColumn("words", F.explode(F.array(F.array_except(pieces, F.lit([""])))))
+    return sets.withColumn("words", F.transform("words", lambda w: hash_of(w))).drop("content")
 
-    def top_bits(word_hash: Column, count: int) -> Column:
-        return F.shiftrightunsigned(word_hash, 64 - count).cast("int")
 
-    words = texts.select(F.explode(split_at_blanks("text")).alias("word"))
-    counts = words.groupBy(top_bits(F.xxhash64("word"), counter_bits).alias("counter")).count()
-    with default_settings(texts.sparkSession, {_FAST_MAP_BITS: str(max(counter_bits, 16))}):
-        # As a literal, the table would be spelled out in every description of the plan.
-        classes = F.coalesce(rarity_classes(counts, counter_bits).scalar(), F.lit(b""))
+def to_signatures(sets: DataFrame, threshold: Fraction, counter_bits: int) -> DataFrame:
+    """Replace each line's ``words`` by its signature. A word is rare if few of ``sets`` have it."""
+    classes = _rarity_classes(sets, counter_bits).scalar()
 
-    def token_of(word_hash: Column) -> Column:
-        own = F.ascii(F.substring(classes, top_bits(word_hash, counter_bits) + 1, 1).cast("string"))
-        return F.shiftleft(own, HASH_BITS).bitwiseOR(top_bits(word_hash, HASH_BITS))
+    def token_of(word: Column) -> Column:
+        # Spark sorts an array as primitives only if it can tell that no element is null.
+        return F.coalesce(classes[_counter(word, counter_bits)] + word, F.lit(0))
 
-    def parity(bit_of: Callable[[Column], Column]) -> Column:
-        # A shift reads only the lowest six bits of the token.
-        def flip(bits: Column, token: Column) -> Column:
-            return bits.bitwiseXOR(F.call_function("shiftleft", bit_of(token).cast("long"), token))
+    def flip(bits: Column, word: Column) -> Column:
+        # A shift reads only the lowest six bits of its distance.
+        return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), word))
 
-        return F.aggregate("tokens", F.lit(0).cast("long"), flip)
+    def flip_if_negative(bits: Column, word: Column) -> Column:
+        return F.call_function("if", word < 0, flip(bits, word), bits)
 
-    # Behind a generator, the set is built by compiled code; in a transform it would not be.
-    sets = lines.withColumn("words", F.explode(F.array(word_set("content"))))
-    with default_settings(lines.sparkSession, {_LAMBDA_SUBQUERIES: "true"}):
+    # As a literal, the table would be spelled out in every description of the plan.
+    with default_settings(sets.sparkSession, {_LAMBDA_SUBQUERIES: "true"}):
         ordered = sets.withColumn("tokens", F.sort_array(F.transform("words", token_of)))
     prefix_length = floor_share(F.size("tokens"), 1 - threshold).cast("int") + 1
     return ordered.select(
-        *lines.columns,
+        *sets.drop("words").columns,
         F.size("tokens").alias("size"),
-        parity(lambda _: F.lit(1)).alias("parity"),
-        parity(lambda token: F.getbit(token, F.lit(6))).alias("odd_parity"),
+        F.aggregate("words", F.lit(0).cast("long"), flip).alias("parity"),
+        F.aggregate("words", F.lit(0).cast("long"), flip_if_negative).alias("half_parity"),
         F.slice("tokens", 1, prefix_length).alias("prefix"),
     )
 
 
-def rarity_classes(counts: DataFrame, counter_bits: int) -> DataFrame:
-    """A single value with a byte for each ``counter``, which rises with its ``count``."""
+def floor_share(count: Column, share: Fraction) -> Column:
+    """``count * share`` rounded down, in integers so that a tie with the threshold is a match."""
+    return F.call_function("div", count.cast("long") * share.numerator, F.lit(share.denominator))
+
+
+def _rarity_classes(sets: DataFrame, counter_bits: int) -> DataFrame:
+    """A single array with each counter's class, which rises with its count, in a token's place."""
 
-    def joined(order: str) -> Column:
-        in_order = F.sort_array(F.collect_list(F.struct(order, "classes")))
-        return F.array_join(in_order["classes"], "").alias("classes")
+    def in_order(order: str) -> Column:
+        return F.sort_array(F.collect_list(F.struct(order, "classes")))["classes"]
 
-    every_counter = counts.sparkSession.range(1 << counter_bits).withColumn("count", F.lit(1))
-    level = F.least(F.floor(2 * F.log2(F.sum("count"))), F.lit((1 << _CLASS_BITS) - 1))
+    spark = sets.sparkSession
+    words = sets.select(F.explode("words").alias("word"))
+    counts = words.groupBy(_counter(F.col("word"), counter_bits).alias("counter")).count()
+    every_counter = spark.range(1 << counter_bits).withColumn("count", F.lit(1))
+    level = F.floor(4 * F.log2(F.sum("count")))
     table = (
         counts.union(every_counter)
         .groupBy("counter")
-        .agg(F.char(level).alias("classes"))
+        .agg(F.shiftleft(level, _HASH_BITS).alias("classes"))
         .groupBy(F.shiftright("counter", 13).alias("stretch"))
-        .agg(joined("counter"))
-        .agg(joined("stretch"))
+        .agg(in_order("counter").alias("classes"))
+        .agg(F.flatten(in_order("stretch")).alias("classes"))
     )
-    return materialize(table.select(F.col("classes").cast("binary")), "rarity-classes")
+    counting = {_FAST_MAP_BITS: str(max(counter_bits, 16)), _COLUMNAR_FAST_MAP: "true"}
+    with default_settings(spark, counting):
+        return materialize(table, "rarity-classes")
 
 
-def word_set(line: str) -> Column:
-    """The line's distinct words, as 64-bit hashes."""
-    hashes = F.transform(split_at_blanks(line), lambda word: F.xxhash64(word))
-    return F.array_except(hashes, F.array(F.xxhash64(F.lit(""))))
-
-
-def floor_share(count: Column, share: Fraction) -> Column:
-    """``count * share`` rounded down, in integers so that a tie with the threshold is a match."""
-    return F.call_function("div", count.cast("long") * share.numerator, F.lit(share.denominator))
+def _counter(word: Column, counter_bits: int) -> Column:
+    return F.shiftrightunsigned(word, _HASH_BITS - counter_bits)
