@@ -10,7 +10,10 @@ from tests.comparing import assert_rows
 from tests.llm.corpus import documents, with_clashing_columns, words_of
 from trackside.llm import plans
 from trackside.llm.line_dedup import dedup_lines
-from trackside.llm.line_signatures import to_signatures, to_word_sets
+from trackside.llm.line_signatures import IN_JVM, to_signatures, to_word_sets
+from trackside.llm.line_signatures_arrow import IN_ARROW
+
+each_signer = pytest.mark.parametrize("sign", [IN_JVM, IN_ARROW], ids=["jvm", "arrow"])
 
 
 def brute_force(rows: list[tuple[int, str]], threshold: str) -> list[tuple]:
@@ -34,8 +37,9 @@ def result(rows):
     return rows.select("doc_id", "text", "n_lines", "removed_lines")
 
 
+@each_signer
 @pytest.mark.parametrize("threshold", ["0.8", "0.5"])
-def test_groups_of_near_copies_around_the_threshold(spark, threshold):
+def test_groups_of_near_copies_around_the_threshold(spark, threshold, sign):
     rng = random.Random(threshold)
     originals = [[f"w{rng.randrange(400)}" for _ in range(size)] for size in (2, 5, 9, 30, 30, 300)]
 
@@ -48,10 +52,11 @@ def test_groups_of_near_copies_around_the_threshold(spark, threshold):
     expected = brute_force(rows, threshold)
     assert 150 < sum(len(row[3]) for row in expected) < 570
     # With so few counters, the order of the words is nearly arbitrary.
-    assert_rows(result(dedup_lines(documents(spark, rows), float(threshold), 1, 6)), expected)
+    assert_rows(result(dedup_lines(documents(spark, rows), float(threshold), 1, 6, sign)), expected)
 
 
-def test_hand_worked_lines_and_odd_rows(spark):
+@each_signer
+def test_hand_worked_lines_and_odd_rows(spark, sign):
     long = " ".join(map(str, range(60_000)))
     rows = [
         (None, "first of all"),
@@ -65,7 +70,7 @@ def test_hand_worked_lines_and_odd_rows(spark):
         (6, long),
         (7, f"{long}\tand\rmore"),
     ]
-    cleaned = dedup_lines(with_clashing_columns(documents(spark, rows)))
+    cleaned = dedup_lines(with_clashing_columns(documents(spark, rows)), sign=sign)
     assert_rows(
         result(cleaned),
         [
@@ -88,11 +93,12 @@ def test_short_lines_can_be_spared(spark):
     assert_rows(result(cleaned), [(1, "Yes.\nYes.\na b c", 4, [3])])
 
 
-def test_empty_table(spark):
-    assert dedup_lines(documents(spark, [])).collect() == []
+@each_signer
+def test_empty_table(spark, sign):
+    assert dedup_lines(documents(spark, []), sign=sign).collect() == []
 
 
-def test_signatures_never_leave_the_jvm(spark):
+def test_default_signatures_never_leave_the_jvm(spark):
     texts = documents(spark, [(1, "a b"), (2, "b " * 30 + "c"), *[(3, "a c x")] * 9])
     signed = to_signatures(to_word_sets(texts.selectExpr("text AS content")), Fraction(4, 5), 16)
     plan = signed._jdf.queryExecution().executedPlan().toString()

@@ -4,7 +4,7 @@ A line stands for the set of its words. Two sets can only be similar if they sha
 rarest few of each, their prefixes, so lines meet on those words alone (Xiao et al., "Efficient
 Similarity Joins for Near Duplicate Detection", 2008). Length, positional and bitmap filters discard
 most meetings inside the join, and the Jaccard similarity of the rest is computed in full. No filter
-can lose a match. Every step is a DataFrame operation.
+can lose a match. By default, every step is a DataFrame operation.
 """
 
 from fractions import Fraction
@@ -13,7 +13,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trackside.llm.line_signatures import floor_share, to_signatures, to_word_sets
+from trackside.llm.line_signatures import IN_JVM, Signer, floor_share, to_word_sets
 from trackside.llm.text import let, split_lines
 from trackside.primitives.joins import skew_safe_join
 from trackside.workspace import materialize
@@ -27,14 +27,19 @@ _SIGNATURE = ["size", "parity", "half_parity"]
 
 
 def dedup_lines(
-    documents: DataFrame, threshold: float = 0.8, min_words: int = 1, counter_bits: int = 20
+    documents: DataFrame,
+    threshold: float = 0.8,
+    min_words: int = 1,
+    counter_bits: int = 20,
+    sign: Signer = IN_JVM,
 ) -> DataFrame:
     """Remove each line of ``text`` that has a Jaccard similarity of ``threshold`` to one before.
 
     Lines end at line feeds and are ordered by ``doc_id``, then by their place in the text. The
     earlier line counts whether or not it is removed itself. Words are compared as written. Lines
     with fewer than ``min_words`` words, such as blank ones, stay and match nothing. Word
-    frequencies share ``2 ** counter_bits`` hashed counters. That affects only the speed.
+    frequencies share ``2 ** counter_bits`` hashed counters. That affects only the speed, as does
+    ``sign``, for which ``line_signatures_arrow`` has a form that takes less CPU by using Python.
 
     Returns every row with its new ``text``, and with ``n_lines`` before the removal and the
     ``removed_lines``, numbered from 0; these replace columns of the same names. A null text stays
@@ -56,7 +61,7 @@ def dedup_lines(
         .where(F.col("content").rlike(long_enough))
         .select(F.struct("doc_order", "row_hash", "number").alias("line"), "content")
     )
-    lines = _distinct_lines(contents, share, counter_bits)
+    lines = _distinct(contents, sign, share, counter_bits)
     kept = _by_document(lines.join(_matched_lines(texts, lines, share), "line_id", "left_anti"))
 
     # The rows travel as structs, so none of their names can clash with those of the join.
@@ -70,17 +75,17 @@ def dedup_lines(
     )
 
 
-def _distinct_lines(contents: DataFrame, share: Fraction, counter_bits: int) -> DataFrame:
+def _distinct(contents: DataFrame, sign: Signer, share: Fraction, counter_bits: int) -> DataFrame:
     """Each distinct line's ``line_id``, its signature, and the ``line`` where it first occurs.
 
     Splitting into words is the dearest step, so the sets wait on disk between being counted and
     being ordered. Spark recomputes those of a lost executor.
     """
-    sets = to_word_sets(contents.withColumn("digest", F.xxhash64("content")))
+    sets = sign.word_sets(contents.withColumn("digest", F.xxhash64("content")))
     sets.persist(StorageLevel.DISK_ONLY)
     try:
         distinct = (
-            to_signatures(sets, share, counter_bits)
+            sign.signatures(sets, share, counter_bits)
             .groupBy("digest", *_SIGNATURE)
             .agg(F.min("line").alias("line"), F.first("prefix").alias("prefix"))
             .select(F.monotonically_increasing_id().alias("line_id"), *_SIGNATURE, "line", "prefix")

@@ -12,6 +12,7 @@ vocabulary, and save shuffling every word to its count and back.
 
 from collections.abc import Callable
 from fractions import Fraction
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +20,8 @@ from pyspark.sql import functions as F
 from trackside.session import default_settings
 from trackside.workspace import materialize
 
-_HASH_BITS = 32
+HASH_BITS = 32
+
 _RARE_BLANKS = "\t\v\f\r"
 
 _FAST_MAP_BITS = "spark.sql.codegen.aggregate.fastHashMap.capacityBit"
@@ -29,6 +31,13 @@ _COLUMNAR_FAST_MAP = "spark.sql.codegen.aggregate.map.vectorized.enable"
 _LAMBDA_SUBQUERIES = "spark.sql.analyzer.allowSubqueryExpressionsInLambdasOrHigherOrderFunctions"
 
 
+class Signer(NamedTuple):
+    """The two steps that touch every word: from lines to sets, and from sets to signatures."""
+
+    word_sets: Callable[[DataFrame], DataFrame]
+    signatures: Callable[[DataFrame, Fraction, int], DataFrame]
+
+
 def to_word_sets(lines: DataFrame, hash_of: Callable[[Column], Column] = F.hash) -> DataFrame:
     """Replace each line's ``content`` by ``words``, which has a hash for each distinct word."""
     content = F.col("content")
@@ -42,7 +51,7 @@ def to_word_sets(lines: DataFrame, hash_of: Callable[[Column], Column] = F.hash)
 
 def to_signatures(sets: DataFrame, threshold: Fraction, counter_bits: int) -> DataFrame:
     """Replace each line's ``words`` by its signature. A word is rare if few of ``sets`` have it."""
-    classes = _rarity_classes(sets, counter_bits).scalar()
+    classes = rarity_classes(sets, counter_bits).scalar()
 
     def token_of(word: Column) -> Column:
         # Spark sorts an array as primitives only if it can tell that no element is null.
@@ -73,7 +82,7 @@ def floor_share(count: Column, share: Fraction) -> Column:
     return F.call_function("div", count.cast("long") * share.numerator, F.lit(share.denominator))
 
 
-def _rarity_classes(sets: DataFrame, counter_bits: int) -> DataFrame:
+def rarity_classes(sets: DataFrame, counter_bits: int) -> DataFrame:
     """A single array with each counter's class, which rises with its count, in a token's place."""
 
     def in_order(order: str) -> Column:
@@ -87,7 +96,7 @@ def _rarity_classes(sets: DataFrame, counter_bits: int) -> DataFrame:
     table = (
         counts.union(every_counter)
         .groupBy("counter")
-        .agg(F.shiftleft(level, _HASH_BITS).alias("classes"))
+        .agg(F.shiftleft(level, HASH_BITS).alias("classes"))
         .groupBy(F.shiftright("counter", 13).alias("stretch"))
         .agg(in_order("counter").alias("classes"))
         .agg(F.flatten(in_order("stretch")).alias("classes"))
@@ -98,4 +107,7 @@ def _rarity_classes(sets: DataFrame, counter_bits: int) -> DataFrame:
 
 
 def _counter(word: Column, counter_bits: int) -> Column:
-    return F.shiftrightunsigned(word, _HASH_BITS - counter_bits)
+    return F.shiftrightunsigned(word, HASH_BITS - counter_bits)
+
+
+IN_JVM = Signer(to_word_sets, to_signatures)

@@ -7,6 +7,7 @@ from trackside.llm import bpe, class_lm, language_id, quality, vector_search
 from trackside.llm.html_extraction import extract_main_text
 from trackside.llm.inputs import read_corpus, tokenizer_file
 from trackside.llm.line_dedup import dedup_lines
+from trackside.llm.line_signatures_arrow import IN_ARROW
 from trackside.llm.packing import pack_documents
 from trackside.llm.sharding import assign_shards
 from trackside.llm.simhash import near_duplicate_groups
@@ -38,7 +39,7 @@ def stratified_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines that are at least 0.8 similar to an earlier line."""
     documents = read_corpus(spark, data_dir, "documents").select("doc_id", "text")
-    return dedup_lines(documents).withColumn("n_removed", F.size("removed_lines"))
+    return dedup_lines(documents, sign=IN_ARROW).withColumn("n_removed", F.size("removed_lines"))
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
