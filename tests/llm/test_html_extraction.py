@@ -82,6 +82,25 @@ def test_repetition_alone_finds_boilerplate_however_the_host_is_divided(spark, p
     assert_rows(texts(spark, rows, part_pages=part_pages), [*expected, (33, menu)])
 
 
+@pytest.mark.parametrize("part_pages", [4096, 256])
+def test_unmarked_adverts_are_found_on_a_large_host(spark, part_pages):
+    def page(n: int, title: str) -> str:
+        # Made up for the test: an advert on two pages, and a notice on one page in a hundred.
+        blocks = [sentence(10_000 + n // 2, 12), title, sentence(n, 50)]
+        return "".join(f"<div>{own}</div>" for own in [*blocks, sentence(20_000 + n % 100, 12)])
+
+    rows = [(n, f"https://big.example/{n}", page(n, f"Title {n}")) for n in range(3000)]
+    expected = [(n, f"Title {n}\n\n{sentence(n, 50)}") for n in range(3000)]
+    # Exact copies fall into every part, and still count as one page.
+    rows += [(n, f"https://big.example/{n}", rows[0][2]) for n in range(3000, 3100)]
+    expected += [(n, expected[0][1]) for n in range(3000, 3100)]
+    # Near copies lose the notice, but cannot tell an advert on three pages from their article.
+    rows.append((3100, "https://big.example/edit", page(5, "Title five")))
+    expected[5] = (5, f"{sentence(10_002, 12)}\n\n{expected[5][1]}")
+    expected.append((3100, expected[5][1].replace("Title 5", "Title five")))
+    assert_rows(texts(spark, rows, part_pages=part_pages), expected)
+
+
 def test_markup_settles_what_is_unique(spark):
     quote, notice = sentence(500), sentence(501, 12)
 

@@ -5,9 +5,9 @@ long runs that recur on distinct pages: its menus, footers, notices and rotating
 that these runs cover are removed, and unique text stays. Markup then settles what repetition cannot
 see, such as reader comments, which are as unique as the article.
 
-A large host is dealt into parts, each with a suffix array of its own. A run that is frequent on the
-host must be frequent in some part, so the parts propose runs and then all count them. The result is
-the same however a host is divided.
+A large host is dealt into parts, each with a suffix array of its own. A run may be on one page of
+each of two parts, so the page counts of all runs are summed over the parts. Each part gets back the
+sums of the repeated runs that it holds. The result is the same however a host is divided.
 """
 
 import hashlib
@@ -19,11 +19,13 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from trackside.llm.arrays import byte_spans
+from trackside.llm.arrays import as_lists, byte_spans, list_lengths
 from trackside.llm.html_blocks import ARTICLE, FURNITURE, UNMARKED, Block, page_blocks
 from trackside.llm.suffix_array import TokenStream
 from trackside.llm.text import or_empty, valid_text
@@ -36,8 +38,24 @@ _CHUNK_BYTES = 4 << 20
 _PART = ["host", "n_parts", "part"]
 
 _STREAMS = record(host=STRING, n_parts=INT, part=INT, tokens=BINARY)
-_PROPOSED = record(host=STRING, n_parts=INT, run=LONG)
-_COUNTED = record(_PROPOSED, pages=LONG)
+_DIGESTS = record(host=STRING, n_parts=INT, part=INT, digest=BINARY)
+_RUNS = record(
+    host=STRING,
+    n_parts=INT,
+    part=INT,
+    host_pages=LONG,
+    runs=T.ArrayType(LONG),
+    pages=T.ArrayType(LONG),
+)
+_COUNTED = record(
+    host=STRING,
+    n_parts=INT,
+    part=INT,
+    bucket=INT,
+    part_pages=INT,
+    runs=T.ArrayType(LONG),
+    pages=T.ArrayType(INT),
+)
 _EXTRACTED = record(
     page_id=LONG, url=STRING, text=STRING, n_blocks=INT, n_repeated_blocks=INT, n_kept_blocks=INT
 )
@@ -48,8 +66,8 @@ class ExtractionRules:
     """When repetition makes a block boilerplate.
 
     Runs of ``run_tokens`` must cover ``min_cover`` of the block's words. They must be on at least
-    two pages, and on ``min_share`` of the host's distinct pages. Inside an element that the page
-    declares to be its article, they must be on ``article_pages`` and ``article_share``, because
+    two distinct pages, on a host of any size. Inside an element that the page declares to be its
+    article, they must be on ``article_pages`` and ``article_share`` of the host's pages, because
     articles quote and copy each other. A page that declares no article is narrowed to the element
     around its headline that holds ``headline_share`` of the unique words; 1 turns that off.
     ``part_pages`` and ``part_bytes`` only size the tasks.
@@ -57,7 +75,6 @@ class ExtractionRules:
 
     run_tokens: int = 8
     min_cover: float = 0.8
-    min_share: float = 0.02
     article_share: float = 0.8
     article_pages: int = 4
     headline_share: float = 0.4
@@ -81,77 +98,99 @@ def extract_main_text(pages: DataFrame, rules: ExtractionRules = ExtractionRules
     def extract(own: pa.Table, own_runs: pa.Table) -> pa.Table:
         return _extract_part(own, own_runs, rules)
 
-    part = F.pmod(F.hash("page_id", "url"), F.col("n_parts"))
-    parts = hosted.withColumn("part", part).groupBy(_PART)
-    return parts.cogroup(_to_all_parts(runs).groupBy(_PART)).applyInArrow(extract, _EXTRACTED)
+    return hosted.groupBy(_PART).cogroup(runs.groupBy(_PART)).applyInArrow(extract, _EXTRACTED)
 
 
 def _with_hosts(pages: DataFrame, rules: ExtractionRules) -> DataFrame:
-    """The pages with their ``host``, empty if unknown, and the ``n_parts`` that it needs."""
+    """The pages with their ``host``, empty if unknown, and their ``part`` of its ``n_parts``."""
     host = F.lower(F.regexp_extract(valid_text("url"), _HOST, 1)).alias("host")
     hosted = pages.select(F.col("page_id").cast("long"), "url", "html", host)
     by_size = F.sum(F.octet_length(or_empty("html"))) / rules.part_bytes
     n_parts = F.ceil(F.greatest(F.count("*") / rules.part_pages, by_size)).cast("int")
     large = hosted.groupBy("host").agg(n_parts.alias("n_parts")).where("n_parts > 1")
-    return skew_safe_join(hosted, materialize(large, "large-hosts"), "host", "left").withColumns(
+    hosted = skew_safe_join(hosted, materialize(large, "large-hosts"), "host", "left").withColumns(
         {"n_parts": F.coalesce("n_parts", F.lit(1)), "html": valid_text("html")}
     )
+    return hosted.withColumn("part", F.pmod(F.hash("page_id", "url"), F.col("n_parts")))
 
 
-def _to_all_parts(runs: DataFrame) -> DataFrame:
-    return runs.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
+def _repeated_runs(hosted: DataFrame, rules: ExtractionRules) -> DataFrame:
+    """The ``runs`` of each part that its host repeats, on how many ``pages`` of ``host_pages``."""
 
+    def count(key: tuple[pa.Scalar, ...], part: pa.Table, copies: pa.Table) -> pa.Table:
+        return _count_runs(key, part, copies, rules.run_tokens)
 
-def _repeated_runs(hosted: DataFrame, rules: ExtractionRules) -> DataFrame:
-    """Each ``run`` that a host repeats, on how many distinct ``pages`` of ``host_pages``."""
-
-    def stream_of(part: pa.Table) -> TokenStream:
-        distinct = part["tokens"].unique().to_pylist()
-        return TokenStream([np.frombuffer(own, np.uint32) for own in distinct], rules.run_tokens)
-
-    def propose(key: tuple[pa.Scalar, ...], part: pa.Table) -> pa.Table:
-        host, n_parts, _ = key
-        stream = stream_of(part)
-        alone = 2 if n_parts.as_py() == 1 else 1
-        runs = stream.repeated_runs(max(alone, math.floor(rules.min_share * stream.n_pages)))
-        columns = [pa.repeat(host, len(runs)), pa.repeat(n_parts, len(runs)), runs]
-        return pa.table(columns, _PROPOSED.names)
-
-    def count(key: tuple[pa.Scalar, ...], part: pa.Table, proposed: pa.Table) -> pa.Table:
-        """A last row without a run counts the pages themselves."""
-        stream, runs = stream_of(part), proposed["run"].to_numpy()
-        pages = np.append(stream.pages_with(runs), stream.n_pages)
-        columns = [pa.repeat(key[0], len(pages)), pa.repeat(key[1], len(pages))]
-        return pa.table([*columns, pa.array([*runs, None], pa.int64()), pages], _COUNTED.names)
-
-    known = hosted.where(F.col("host") != "").select("host", "n_parts", "html")
+    known = hosted.where(F.col("host") != "").select(*_PART, "html")
     parts = known.mapInArrow(_token_streams, _STREAMS).repartition(*_PART).groupBy(_PART)
-    proposed = _to_all_parts(parts.applyInArrow(propose, _PROPOSED).distinct())
-    counted = parts.cogroup(proposed.groupBy(_PART)).applyInArrow(count, _COUNTED)
-    counted = counted.groupBy("host", "n_parts", "run").agg(F.sum("pages").alias("pages"))
-    counted = materialize(counted.where("pages > 1"), "host-runs")
-
-    totals = counted.where("run IS NULL").select("host", F.col("pages").alias("host_pages"))
-    runs = skew_safe_join(counted.where("run IS NOT NULL"), totals, "host")
-    return runs.where(F.col("pages") >= rules.min_share * F.col("host_pages"))
+    # A page with copies in several parts is counted by the first of them.
+    first = F.min("part").over(Window.partitionBy("host", "digest"))
+    digests = parts.applyInArrow(_page_digests, _DIGESTS).withColumn("first", first)
+    copies = digests.where(F.col("part") > F.col("first"))
+    counted = parts.cogroup(copies.groupBy(_PART)).applyInArrow(count, _COUNTED)
+    summed = counted.groupBy("host", "bucket").applyInArrow(_sum_runs, _RUNS)
+    return materialize(summed, "host-runs")
+
+
+def _page_digests(key: tuple[pa.Scalar, ...], part: pa.Table) -> pa.Table:
+    """The distinct pages of a part, if its host has other parts that may hold them too."""
+    streams = part["tokens"].unique().to_pylist() if key[1].as_py() > 1 else []
+    columns = [pa.repeat(value, len(streams)) for value in key]
+    return pa.table([*columns, list(map(_digest, streams))], to_arrow_schema(_DIGESTS))
+
+
+def _count_runs(
+    key: tuple[pa.Scalar, ...], part: pa.Table, copies: pa.Table, run_tokens: int
+) -> pa.Table:
+    """A part's runs and their pages, ``copies`` aside, dealt by hash into one bucket per part."""
+
+    def stream_of(pages: list[bytes]) -> TokenStream:
+        return TokenStream([np.frombuffer(own, np.uint32) for own in pages], run_tokens)
+
+    n_parts, distinct = key[1].as_py(), part["tokens"].unique().to_pylist()
+    stream = stream_of(distinct)
+    runs = stream.repeated_runs(2 if n_parts == 1 else 1)
+    if elsewhere := set(copies["digest"].to_pylist()):
+        stream = stream_of([own for own in distinct if _digest(own) not in elsewhere])
+    buckets = runs % n_parts
+    runs, sizes = runs[np.argsort(buckets, kind="stable")], np.bincount(buckets, minlength=n_parts)
+    columns = [pa.repeat(value, n_parts) for value in key]
+    columns += [np.arange(n_parts), np.full(n_parts, stream.n_pages)]
+    columns += [as_lists(runs, sizes), as_lists(stream.pages_with(runs), sizes)]
+    return pa.table(columns, to_arrow_schema(_COUNTED))
+
+
+def _sum_runs(bucket: pa.Table) -> pa.Table:
+    """Add up a bucket's rows, one from each part. Each part keeps its runs that are repeated."""
+    runs = pc.list_flatten(bucket["runs"]).to_numpy()
+    codes = pc.dictionary_encode(runs).indices.to_numpy()
+    pages = np.bincount(codes, pc.list_flatten(bucket["pages"]).to_numpy()).astype(np.int64)[codes]
+    repeated = pages > 1
+    rows = np.repeat(np.arange(bucket.num_rows), list_lengths(bucket["runs"]))
+    sizes = np.bincount(rows[repeated], minlength=bucket.num_rows)
+    columns = [*bucket.select(_PART).columns, pa.repeat(pc.sum(bucket["part_pages"]), len(sizes))]
+    columns += [as_lists(runs[repeated], sizes), as_lists(pages[repeated], sizes)]
+    return pa.table(columns, to_arrow_schema(_RUNS)).filter(sizes > 0)
 
 
 def _token_streams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each distinct stream of a task. Equal streams go to the same part, where they count once."""
-    seen: set[tuple[str, bytes]] = set()
+    """Each distinct stream that a task has for a part."""
+    seen: set[tuple[str, int, bytes]] = set()
     for batch in batches:
         for span in byte_spans(batch["html"], _CHUNK_BYTES):
             rows = []
             for page in batch[span].to_pylist():
                 tokens = _tokens(page_blocks(page["html"])).tobytes()
-                digest = hashlib.blake2b(tokens, digest_size=12).digest()
-                if (page["host"], digest) not in seen:
-                    seen.add((page["host"], digest))
-                    part = int.from_bytes(digest, "big") % page["n_parts"]
-                    rows.append(page | {"part": part, "tokens": tokens})
+                identity = (page["host"], page["part"], _digest(tokens))
+                if identity not in seen:
+                    seen.add(identity)
+                    rows.append(page | {"tokens": tokens})
             yield pa.RecordBatch.from_pylist(rows, to_arrow_schema(_STREAMS))
 
 
+def _digest(tokens: bytes) -> bytes:
+    return hashlib.blake2b(tokens, digest_size=12).digest()
+
+
 def _tokens(blocks: list[Block]) -> np.ndarray:
     """A hash of each tag before a block, and then of each of its words."""
     pieces = " ".join(" ".join(block.markup + block.words) for block in blocks).encode().split()
@@ -159,7 +198,7 @@ def _tokens(blocks: list[Block]) -> np.ndarray:
 
 
 def _extract_part(pages: pa.Table, runs: pa.Table, rules: ExtractionRules) -> pa.Table:
-    hashes, counts = runs["run"].to_numpy(), runs["pages"].to_numpy()
+    hashes, counts = (pc.list_flatten(runs[name]).to_numpy() for name in ("runs", "pages"))
     host_pages = runs["host_pages"][0].as_py() if runs.num_rows else 0
     rows = []
     for span in byte_spans(pages["html"], _CHUNK_BYTES):
@@ -194,8 +233,9 @@ def _are_unique(
     """Which blocks are not boilerplate by repetition.
 
     What over half of the host shares is its template. If most of the remaining text is repeated
-    too, the page is a near copy of others and these repeats are its content, so they stay. The same
-    holds for a declared article that would lose most of its words.
+    too, the page is a near copy of others and these repeats are its content, so they stay, except
+    for those on over twice as many pages as it has copies. A declared article that would lose most
+    of its words stays whole.
     """
 
     def mostly_repeated(own: list[tuple[Block, int]], limit: float) -> bool:
@@ -203,12 +243,14 @@ def _are_unique(
 
     content = [(block, pages) for block, pages in zip(blocks, sharing) if block.part != FURNITURE]
     template = max(2, host_pages // 2 + 1)
-    near_copy = mostly_repeated([own for own in content if own[1] < template], 2)
+    remaining = [own for own in content if own[1] < template]
+    counts = sorted({pages for _, pages in remaining if pages > 1}, reverse=True)
+    copies = next((pages for pages in counts if mostly_repeated(remaining, pages)), 0)
     in_article = max(rules.article_pages, rules.article_share * host_pages)
     if mostly_repeated([own for own in content if own[0].part == ARTICLE], in_article):
         in_article = math.inf
     limits = {ARTICLE: in_article, FURNITURE: 2}
-    elsewhere = template if near_copy else 2
+    elsewhere = min(template, 2 * copies + 1) if copies else 2
     return [pages < limits.get(block.part, elsewhere) for block, pages in zip(blocks, sharing)]
 
 
