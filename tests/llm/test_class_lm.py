@@ -15,7 +15,7 @@ from tests.comparing import assert_rows, tuples
 from tests.llm.corpus import documents, prose, with_clashing_columns, words_of
 from trackside.llm import plans
 from trackside.llm.class_lm import END, fit_class_model, score_documents
-from trackside.llm.exchange import class_bigrams, exchange_classes
+from trackside.llm.exchange import best_moves, class_bigrams, exchange_classes
 from trackside.llm.statements import UNIGRAM_SCORES_SQL
 
 
@@ -47,6 +47,32 @@ def test_no_single_move_improves_the_final_classes():
             assert likelihood(bigrams, moved) <= likelihood(bigrams, classes) + 1e-9
 
 
+def test_best_moves_are_those_of_trying_every_class():
+    rng = random.Random(2)
+    bigrams = bigrams_of([*range(30), *rng.choices(range(20), range(20, 0, -1), k=400)])
+    classes = np.array([0, 1, 2, 3, 4, 4, *rng.choices(range(1, 5), k=24)])
+    itself, members = np.diagonal(bigrams), np.eye(5)[classes]
+    others = bigrams - np.diag(itself)
+    contexts = np.column_stack([others @ members, others.T @ members, itself]).astype(np.int64)
+    best, gains = best_moves(contexts, classes, class_bigrams(bigrams, classes, 5))
+    assert (best[0], gains[0]) == (0, 0)
+    for row in range(1, 30):
+        moved = [np.where(np.arange(30) == row, other, classes) for other in range(1, 5)]
+        tried = [likelihood(bigrams, own) - likelihood(bigrams, classes) for own in moved]
+        assert [gains[row], tried[best[row] - 1]] == pytest.approx([max(tried)] * 2, abs=1e-9)
+
+
+def test_words_of_one_ending_are_placed_by_their_own_contexts(spark):
+    # Only "the", "so" and "we" are frequent, and all the other words end alike.
+    usual = [text for n in range(40) for text in (f"the noun{n}ing", f"so we verb{n}ing")]
+    swapped = [text for n in range(40) for text in (f"so we noun{n}ing", f"the verb{n}ing")]
+    training = documents(spark, enumerate(usual * 3 + usual[::2])).repartition(3)
+    model = fit_class_model(training, n_classes=6, single_words=3, endings=1, held_words=10)
+    rows = documents(spark, enumerate(usual + swapped))
+    scores = [row.score for row in score_documents(rows, model).orderBy("doc_id").collect()]
+    assert min(scores[:80]) > max(scores[80:]) + 1
+
+
 def test_scores_of_odd_rows_follow_from_plain_counts(spark):
     def tokens(text: str | None) -> list[str]:
         return [*words_of((text or "").encode().lower().decode()), END]
@@ -61,6 +87,8 @@ def test_scores_of_odd_rows_follow_from_plain_counts(spark):
     rows.append((3, prose(99, 50_000, "de")))
     words = list(counts.keys() | {token for _, text in rows for token in tokens(text)})
     class_of = dict(zip(words, model.class_of_unit[model.lexicon.look_up(pa.array(words))[1]]))
+    class_of |= dict(model.vocabulary.select("word", "word_class").collect())
+    assert_rows(model.vocabulary.select("word", "n"), counts.items())
     mass = [0.5 + sum(n + 0.5 for w, n in counts.items() if class_of[w] == c) for c in range(5)]
     assert model.transitions.sum(axis=1) == pytest.approx([1] * 5)
 

@@ -3,12 +3,12 @@
     P(word | previous word) = P(class | previous class) * P(word | class)
 
 Every word of the training texts is counted exactly, in a table that grows with the corpus and stays
-distributed. Exchange clustering then gives every word a class. It moves the frequent words one by
-one. The others occur too rarely to be placed alone, and move together with those of the same
-ending. The bigrams of these units, counted over all texts, form a matrix of a fixed size.
+distributed. Exchange clustering then places every word by its own contexts, also in tables. It
+starts from the classes of a small model, in which the words beyond the most frequent are grouped by
+ending. After that, endings only place the words that training has not seen.
 
-Tasks hold the counts of a bounded number of the most frequent words. Scoring joins only the other
-words to the table, so the hot words are never shuffled.
+Tasks hold the counts and classes of a bounded number of the most frequent words. Scoring joins only
+the other words to the table, so the hot words are never shuffled.
 """
 
 import math
@@ -22,9 +22,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackside.llm.arrays import as_lists, byte_spans, in_chunks, list_lengths, offsets_of
-from trackside.llm.exchange import class_bigrams, exchange_classes
+from trackside.llm.arrays import (
+    as_binary,
+    as_lists,
+    byte_spans,
+    in_chunks,
+    list_lengths,
+    offsets_of,
+)
+from trackside.llm.exchange import exchange_classes, witten_bell
 from trackside.llm.text import valid_text
+from trackside.llm.word_exchange import blocks_needed, cluster_words
 from trackside.primitives.joins import skew_safe_join
 from trackside.workspace import materialize
 
@@ -66,8 +74,10 @@ class Lexicon:
 
 @dataclass(frozen=True)
 class ClassModel:
-    """``vocabulary`` has the ``n`` of every training ``word``. The rest is of a bounded size.
+    """``vocabulary`` has the ``n`` and ``word_class`` of every training ``word``.
 
+    The rest is of a bounded size. ``held_classes`` are those of the lexicon's words. An unseen word
+    gets the ``class_of_unit`` of its ending, in which the training words of that ending started.
     ``transitions`` holds P(class | previous class). A word's smoothed count divided by the
     ``class_mass`` of its class is P(word | class); each class has room for one unseen word.
     """
@@ -76,6 +86,7 @@ class ClassModel:
     n_tokens: int
     n_distinct: int
     lexicon: Lexicon
+    held_classes: np.ndarray
     class_of_unit: np.ndarray
     transitions: np.ndarray
     class_mass: np.ndarray
@@ -91,6 +102,7 @@ def fit_class_model(
     """Learn from every ``text``: its words with A to Z in lower case, and then one end token.
 
     A null text is empty, a repeated row counts each time, and no rows give a uniform model.
+    ``single_words`` and ``endings`` size the small model that gives the start classes.
     ``held_words`` sets how many counts the tasks hold, which affects only the speed.
     """
     if n_classes < 2 or endings < 1:
@@ -98,19 +110,27 @@ def fit_class_model(
     texts = documents.select(valid_text("text").alias("text"))
     counted = texts.mapInArrow(_count_words, "word string, n long")
     vocabulary = materialize(counted.groupBy("word").agg(F.sum("n").alias("n")), "vocabulary")
-    lexicon = _lexicon(vocabulary, max(held_words, single_words), single_words, endings)
+    units = _lexicon(_most_frequent(vocabulary, single_words), single_words, endings)
+    bigrams = _unit_bigrams(texts, units)
+    start = exchange_classes(bigrams, n_classes)
 
-    bigrams = _unit_bigrams(texts, lexicon)
-    classes = exchange_classes(bigrams, n_classes)
-    pairs = class_bigrams(bigrams, classes, n_classes)
-    members = np.bincount(classes, _words_per_unit(vocabulary, lexicon), n_classes)
+    n_blocks = blocks_needed(int(bigrams.sum()), vocabulary.count(), n_classes)
+    vocabulary, pairs, unseen_pairs = cluster_words(
+        texts, _token_chunks, lambda words: start[units.look_up(words)[1]], n_classes, n_blocks
+    )
+    held = _most_frequent(vocabulary, max(held_words, single_words))
+    members = np.zeros(n_classes)
+    for word_class, n_words in vocabulary.groupBy("word_class").count().collect():
+        members[word_class] = n_words
     return ClassModel(
         vocabulary,
         int(pairs.sum()),
         int(members.sum()),
-        lexicon,
-        classes,
-        _witten_bell(pairs),
+        _lexicon(held, single_words, endings),
+        held["word_class"].to_numpy(),
+        start,
+        # Words seen once fit their classes too well, so half of their weight stands for new words.
+        witten_bell((pairs + unseen_pairs) / 2),
         pairs.sum(axis=0) + _SMOOTHING * (members + 1),
     )
 
@@ -123,35 +143,43 @@ def score_documents(documents: DataFrame, model: ClassModel) -> DataFrame:
     A null text is empty, and so one token long. Every row gets a result, also with a null or
     repeated ``doc_id``. Other columns are ignored.
     """
-    lexicon, classes = model.lexicon, model.class_of_unit
+    class_type = np.min_scalar_type(len(model.transitions))
+    lexicon, held_classes = model.lexicon, model.held_classes.astype(class_type)
+    class_of_unit = model.class_of_unit.astype(class_type)
     class_logs = np.log10(model.transitions / model.class_mass)
 
     def score_held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for span in byte_spans(batch["text"], _CHUNK_BYTES):
-                yield _score_held(batch[span], lexicon, classes, class_logs)
+                yield _score_held(batch[span], lexicon, held_classes, class_of_unit)
+
+    def score_classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for span in byte_spans(batch["classes"], _CHUNK_BYTES):
+                yield _score_classes(batch[span], class_type, class_logs)
 
+    sums = "doc_id long, n_tokens long, n_held long, held_log double"
     texts = documents.select(F.col("doc_id").cast("long"), valid_text("text").alias("text"))
     partial = texts.mapInArrow(
-        score_held,
-        "doc_id long, n_tokens long, n_held long, held_log double, class_log double, "
-        "others array<string>",
+        score_held, f"{sums}, classes binary, others array<struct<place: int, word: string>>"
     )
     # Once written, these numbers tell the rows apart for good, whatever their ids are.
     partial = materialize(partial.withColumn("row", F.monotonically_increasing_id()), "held-scores")
 
-    others = partial.select("row", F.explode("others").alias("word"))
-    found = (
-        skew_safe_join(others, model.vocabulary, "word")
-        .groupBy("row")
-        .agg(F.count("*").alias("n_found"), F.sum(F.log10(F.col("n") + _SMOOTHING)).alias("log"))
+    others = skew_safe_join(partial.select("row", F.inline("others")), model.vocabulary, "word")
+    found = others.groupBy("row").agg(
+        F.count("*").alias("n_found"),
+        F.sum(F.log10(F.col("n") + _SMOOTHING)).alias("log"),
+        F.collect_list(F.struct("place", "word_class")).alias("found"),
     )
+    joined = partial.join(found, "row", "left").drop("row", "others")
+    scored = joined.mapInArrow(score_classes, f"{sums}, n_found long, log double, class_log double")
     n_known = F.col("n_held") + F.coalesce("n_found", F.lit(0))
     unseen_log = (F.col("n_tokens") - n_known) * math.log10(_SMOOTHING)
     count_log = F.col("held_log") + F.coalesce("log", F.lit(0.0)) + unseen_log
     total_mass = model.n_tokens + _SMOOTHING * (model.n_distinct + 1)
     score = count_log + F.col("class_log")
-    return partial.join(found, "row", "left").select(
+    return scored.select(
         "doc_id",
         "n_tokens",
         n_known.alias("n_known"),
@@ -166,12 +194,17 @@ def _tokenise(texts: pa.Array) -> pa.ListArray:
     return pc.ascii_split_whitespace(pc.ascii_ltrim_whitespace(ended))
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _token_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Array]:
     for texts in in_chunks((batch["text"] for batch in batches), _CHUNK_BYTES):
-        yield pa.record_batch(pc.value_counts(_tokenise(texts).flatten()).flatten(), ["word", "n"])
+        yield _tokenise(texts).flatten()
 
 
-def _lexicon(vocabulary: DataFrame, held_words: int, single_words: int, endings: int) -> Lexicon:
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for tokens in _token_chunks(batches):
+        yield pa.record_batch(pc.value_counts(tokens).flatten(), ["word", "n"])
+
+
+def _most_frequent(vocabulary: DataFrame, held_words: int) -> pa.Table:
     short = vocabulary.where(F.octet_length("word") <= _LONGEST_HELD_WORD)
     # Counting the words by the size of their counts spares the final sort all the rarer ones.
     sizes = short.groupBy(F.floor(F.log2("n")).alias("bits")).count().collect()
@@ -181,8 +214,10 @@ def _lexicon(vocabulary: DataFrame, held_words: int, single_words: int, endings:
             least, n_words = 1 << bits, n_words + count
     short = short.where((F.col("n") >= least) | (F.col("word") == END))
     held = short.orderBy(F.col("word") != END, F.desc("n"), "word").limit(1 + held_words).toArrow()
-    if not held.num_rows:
-        held = pa.table({"word": [END], "n": [0]})
+    return held if held.num_rows else pa.table({"word": [END], "n": [0], "word_class": [0]})
+
+
+def _lexicon(held: pa.Table, single_words: int, endings: int) -> Lexicon:
     words = held["word"].combine_chunks().cast(pa.string())
     return Lexicon(words, held["n"].to_numpy(), min(1 + single_words, len(words)), endings)
 
@@ -199,11 +234,6 @@ def _unit_bigrams(texts: DataFrame, lexicon: Lexicon) -> np.ndarray:
     return _histogram(texts, cells, size * size).reshape(size, size)
 
 
-def _words_per_unit(vocabulary: DataFrame, lexicon: Lexicon) -> np.ndarray:
-    words = vocabulary.select("word")
-    return _histogram(words, lambda own: lexicon.look_up(own)[1], lexicon.n_units)
-
-
 def _histogram(
     strings: DataFrame, bins_of: Callable[[pa.Array], np.ndarray], n_bins: int
 ) -> np.ndarray:
@@ -220,35 +250,43 @@ def _histogram(
     return np.bincount(*(column.to_numpy() for column in sums.columns), n_bins).astype(float)
 
 
-def _witten_bell(pairs: np.ndarray) -> np.ndarray:
-    """Transition probabilities. The more kinds of successor a class has, the more it backs off."""
-    overall = (pairs.sum(axis=0) + 1) / (pairs.sum() + len(pairs))
-    kinds = np.maximum(np.count_nonzero(pairs, axis=1, keepdims=True), 1)
-    return (pairs + kinds * overall) / (pairs.sum(axis=1, keepdims=True) + kinds)
-
-
 def _score_held(
-    batch: pa.RecordBatch, lexicon: Lexicon, class_of_unit: np.ndarray, class_logs: np.ndarray
+    batch: pa.RecordBatch, lexicon: Lexicon, held_classes: np.ndarray, class_of_unit: np.ndarray
 ) -> pa.RecordBatch:
-    """All of each score that the lexicon can give, and the ``others`` of its words."""
+    """What the lexicon knows of each text. The ``others`` of its words are classed as unseen."""
     texts = _tokenise(batch["text"])
     lengths = list_lengths(texts).astype(np.int64)
     tokens = pc.dictionary_encode(texts.flatten())
     codes = tokens.indices.to_numpy()
     places, units = lexicon.look_up(tokens.dictionary)
     counts = np.where(places < 0, 0, lexicon.counts[places])
-    classes, is_held = class_of_unit[units][codes], (counts > 0)[codes]
+    classes = np.where(places < 0, class_of_unit[units], held_classes[places])[codes]
+    is_held, offsets = (counts > 0)[codes], offsets_of(lengths)
 
     def per_text(values: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(values, offsets_of(lengths)[:-1])
+        return np.add.reduceat(values, offsets[:-1])
 
     n_held = per_text(is_held.astype(np.int64))
+    in_text = np.flatnonzero(~is_held) - np.repeat(offsets[:-1], lengths - n_held)
+    others = [in_text.astype(np.int32), tokens.dictionary.take(codes[~is_held])]
     columns = {
         "doc_id": batch["doc_id"],
         "n_tokens": lengths,
         "n_held": n_held,
         "held_log": per_text(np.where(counts > 0, np.log10(counts + _SMOOTHING), 0)[codes]),
-        "class_log": per_text(class_logs[np.roll(classes, 1), classes]),
-        "others": as_lists(tokens.dictionary.take(codes[~is_held]), lengths - n_held),
+        "classes": as_binary(classes, offsets * classes.itemsize),
+        "others": as_lists(pa.StructArray.from_arrays(others, ["place", "word"]), lengths - n_held),
     }
     return pa.record_batch(columns)
+
+
+def _score_classes(
+    batch: pa.RecordBatch, class_type: np.dtype, class_logs: np.ndarray
+) -> pa.RecordBatch:
+    """Put the classes ``found`` in the vocabulary in their places, and sum up the transitions."""
+    classes = np.frombuffer(bytearray().join(batch["classes"].to_pylist()), class_type)
+    starts = offsets_of(pc.binary_length(batch["classes"]).to_numpy())[:-1] // classes.itemsize
+    places, found = (own.to_numpy() for own in batch["found"].flatten().flatten())
+    classes[np.repeat(starts, list_lengths(batch["found"])) + places] = found
+    sums = np.add.reduceat(class_logs[np.roll(classes, 1), classes], starts)
+    return batch.drop_columns(["classes", "found"]).append_column("class_log", pa.array(sums))

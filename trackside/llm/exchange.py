@@ -1,6 +1,12 @@
 """Exchange clustering of a bigram count matrix (Kneser and Ney, 1993)."""
 
 import numpy as np
+import pandas as pd
+
+# Gains below this share of the likelihood's largest term cannot be told from rounding errors.
+_ROUNDING = 1e-14
+# A class is small below this share of the mean size.
+_SMALL_CLASS = 0.25
 
 
 def exchange_classes(
@@ -33,6 +39,71 @@ def class_bigrams(bigrams: np.ndarray, classes: np.ndarray, n_classes: int) -> n
     return membership.T @ bigrams @ membership
 
 
+def witten_bell(pairs: np.ndarray) -> np.ndarray:
+    """Transition probabilities. The more kinds of successor a class has, the more it backs off."""
+    overall = (pairs.sum(axis=0) + 1) / (pairs.sum() + len(pairs))
+    kinds = np.maximum(np.count_nonzero(pairs, axis=1, keepdims=True), 1)
+    return (pairs + kinds * overall) / (pairs.sum(axis=1, keepdims=True) + kinds)
+
+
+def log_likelihood(pairs: np.ndarray) -> float:
+    """The part of the training texts' likelihood, in nats, that depends on the classes."""
+    return _n_log_n(pairs).sum() - 2 * _n_log_n(pairs.sum(axis=1)).sum()
+
+
+def best_moves(
+    contexts: np.ndarray, classes: np.ndarray, pairs: np.ndarray, founders: bool = True
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's best class, and the likelihood's exact gain if that word alone moves there.
+
+    A row of ``contexts`` counts the other words that follow the word, by class, then those that
+    precede it, and last how often it follows itself. No word enters or leaves class 0.
+
+    Any one word gains from having a nearly empty class to itself, but all would go there at once.
+    So a small class is open only to the words that its present transitions suit better, and,
+    with ``founders``, to the one word that gains most there.
+    """
+    n_classes, width = len(pairs), contexts.shape[1]
+    following, preceding = contexts[:, :n_classes], contexts[:, n_classes:-1]
+    itself = contexts[:, -1]
+    sizes, totals = pairs.sum(axis=1), following.sum(axis=1) + itself
+
+    # Most counts are small, so what each adds to each class is worked out once for all words.
+    words, cells = np.nonzero(contexts > 0)
+    codes, kinds = pd.factorize(contexts[words, cells] * width + cells)
+    lines = np.hstack([pairs, pairs.T, np.zeros((n_classes, 1))])
+    added = np.ascontiguousarray(_rise(lines[:, kinds % width], kinds // width))
+    added[:, kinds % width == width - 1] = 0
+    starts = np.searchsorted(words, np.arange(len(contexts)))
+    gains = np.array([np.add.reduceat(own.take(codes), starts) for own in added]).T
+    codes, kinds = pd.factorize(totals)
+    gains = gains - 2 * _rise(sizes, kinds[:, None])[codes]
+
+    # Where the rows and columns of the old and the new class cross, several counts change at once.
+    words, new = np.nonzero((following + preceding > 0) | (itself > 0)[:, None])
+    old, after, before = classes[words], following[words, new], preceding[words, new]
+    inner, into, out_of = pairs[new, new], pairs[new, old], pairs[old, new]
+    within = after + before + itself[words]
+    gains[words, new] += (
+        (_rise(inner, within) - _rise(inner, after) - _rise(inner, before))
+        + (_rise(into - before, following[words, old]) - _rise(into, following[words, old]))
+        + (_rise(out_of - after, preceding[words, old]) - _rise(out_of, preceding[words, old]))
+    )
+    lost = np.where(new == old, _rise(inner, -within), _rise(out_of, -after) + _rise(into, -before))
+    gains += (np.bincount(words, lost) - 2 * _rise(sizes[classes], -totals))[:, None]
+
+    logs, rows = np.log(witten_bell(pairs) / (sizes + 1)), np.arange(len(classes))
+    fits = contexts @ np.column_stack([logs, logs.T, np.diagonal(logs)]).T
+    gains[rows, classes] = gains[:, 0] = gains[classes == 0] = 0
+    closed = (sizes < _SMALL_CLASS * sizes.mean()) & (fits <= fits[rows, classes][:, None])
+    if founders:
+        closed[gains.argmax(axis=0), np.arange(n_classes)] = False
+    gains[closed] = 0
+    best, gain = gains.argmax(axis=1), gains.max(axis=1)
+    moves = gain > _ROUNDING * _n_log_n(sizes.sum())
+    return np.where(moves, best, classes), np.where(moves, gain, 0)
+
+
 def _move(row: int, bigrams: np.ndarray, classes: np.ndarray, pairs: np.ndarray) -> float:
     """Move a row to its best class, keeping ``pairs`` up to date. Returns the likelihood's gain."""
     old, itself = classes[row], bigrams[row, row]
@@ -58,5 +129,9 @@ def _move(row: int, bigrams: np.ndarray, classes: np.ndarray, pairs: np.ndarray)
     return gains[new] - gains[old]
 
 
+def _rise(counts: np.ndarray, change: np.ndarray) -> np.ndarray:
+    return _n_log_n(counts + change) - _n_log_n(counts)
+
+
 def _n_log_n(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))
