@@ -9,6 +9,7 @@ import pytest
 from tests.comparing import assert_rows, tuples
 from trackside.operators.network import station_legs
 from trackside.plans import network
+from trackside.primitives import betweenness as searches
 from trackside.primitives.betweenness import betweenness
 from trackside.primitives.graphs import along_edges, connected_components, find_roots, least_costs
 from trackside.primitives.pagerank import pagerank
@@ -120,6 +121,23 @@ def test_sampled_betweenness_keeps_its_error_bound(spark):
         assert estimate == pytest.approx(pairs / (n * (n - 1)), abs=0.05 if pairs else 0)
 
 
+def test_betweenness_searches_end_at_cut_nodes(spark, monkeypatch):
+    written, materialize = [], searches.materialize
+
+    def counted(rows, label):
+        stored = materialize(rows, label)
+        written.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(searches, "materialize", counted)
+    # Thirty squares share node 0, and a triangle hangs on the far corner of each.
+    shape = [(0, 1), (0, 2), (1, 3), (2, 3), (3, 4), (3, 5), (4, 5)]
+    edges = both_ways([(a and a + 5 * n, b + 5 * n) for n in range(30) for a, b in shape])
+    result = betweenness(spark.createDataFrame(edges, EDGES))
+    assert_rows(result.select("node", "betweenness"), exact_betweenness(edges).items())
+    assert max(written) < 10 * 151
+
+
 def test_critical_stations_of_a_rail_system(spark, system_dir):
     legs = station_legs(*read_tables(spark, system_dir, "raw_stop_times", "raw_stops"))
     edges = both_ways(tuples(legs.select("source", "target")))

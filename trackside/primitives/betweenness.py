@@ -3,6 +3,9 @@
 The method is that of Brandes and Pich, "Centrality Estimation in Large Networks" (2007). All start
 nodes are searched together, a level at a time. A level is one join and one aggregate, and the state
 is written only after a stretch of several levels.
+
+No search leaves its biconnected piece of the graph, and all start nodes that enter a piece at the
+same node share one search there. That gives the same sums as searching the whole graph from each.
 """
 
 import math
@@ -11,6 +14,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trackside.primitives.biconnected import split_at_cut_nodes
+from trackside.primitives.graphs import connected_components
 from trackside.primitives.joins import skew_safe_join
 from trackside.primitives.ordered import Ordering, with_position
 from trackside.primitives.unions import union_all
@@ -26,6 +31,14 @@ _MOVED = """
     GROUP BY start, head
 """
 
+# A new node extends one of the paths that arrive.
+_STEP_FROM_ROOT = f"""
+    SELECT start, head AS number,
+           coalesce(max(if(head = tail, level, NULL)), {{level}} + 1) AS level,
+           coalesce(max(if(head = tail, path, NULL)), array_append(min(path), head)) AS path
+    {_MOVED}
+"""
+
 # A node that nothing stays at is new, and has as many shortest paths as arrive.
 _STEP_OUTWARDS = f"""
     SELECT start, head AS number,
@@ -43,7 +56,7 @@ _STEP_INWARDS = f"""
                max(if(head = tail, level, NULL)) AS own_level,
                max(if(head = tail, paths, NULL)) AS own_paths,
                max(if(head = tail, dependency, NULL)) AS own_dependency,
-               sum(if(head = tail, 0, (1 + dependency) / paths)) AS earned
+               sum(if(head = tail, 0, (n_nodes + dependency) / paths)) AS earned
         {_MOVED}
     )
     WHERE own_level IS NOT NULL
@@ -71,32 +84,70 @@ def betweenness(
         .select("node", "degree", (F.col("position") - 1).alias("number")),
         "nodes",
     )
-    n_nodes, n_edges = nodes.agg(F.count("*"), F.sum("degree")).first()
+    n_nodes = nodes.count()
     if not n_nodes:
         return nodes.select("node", "degree", F.lit(0.0).alias("betweenness"))
 
     n_starts = min(n_nodes, math.ceil(math.log(2 * n_nodes / failure_chance) / (2 * max_error**2)))
-    starts = edges.sparkSession.range(n_starts).toDF("start")
     tails = nodes.selectExpr("node AS source", "number AS tail")
     heads = nodes.selectExpr("node AS target", "number AS head")
     arcs = skew_safe_join(skew_safe_join(edges, tails, "source"), heads, "target")
-    stays = nodes.selectExpr("number", "explode(array(true, false))", "number")
-    moves = materialize(arcs.selectExpr("tail", "true AS sending", "head").union(stays), "moves")
+    moves = materialize(_moves(arcs, nodes.select("number")), "moves")
+    arcs = moves.where("tail != head").select("tail", "head")
+    forest = _spanning_forest(nodes, moves).withColumn("is_start", F.col("number") < n_starts)
 
-    dependencies = _add_up_inwards(_count_paths_outwards(starts, moves), moves)
-    totals = dependencies.groupBy("number").agg(F.sum("dependency").alias("total"))
+    totals = _paths_through(*split_at_cut_nodes(forest, arcs))
     estimate = F.coalesce("total", F.lit(0.0)) / (n_starts * (n_nodes - 1))
     return nodes.join(totals, "number", "left").select(
         "node", "degree", estimate.alias("betweenness")
     )
 
 
-def _count_paths_outwards(starts: DataFrame, moves: DataFrame) -> list[DataFrame]:
-    """Each stretch's ``(start, number, level, paths)``. Level 0 is where the one before ended."""
-    level, stretches = F.col("level"), []
+def _moves(arcs: DataFrame, numbers: DataFrame) -> DataFrame:
+    stays = numbers.toDF("number").selectExpr("number", "explode(array(true, false))", "number")
+    return arcs.selectExpr("tail", "true AS sending", "head").union(stays)
+
+
+def _spanning_forest(nodes: DataFrame, moves: DataFrame) -> DataFrame:
+    """Each ``number`` with a shortest ``path`` to it from the best connected node that has one."""
+    components = connected_components(moves.selectExpr("tail AS source", "head AS target"))
+    roots = (
+        nodes.join(components.toDF("number", "component"), "number", "left")
+        .groupBy(F.coalesce("component", "number"))
+        .agg(F.max(F.struct("degree", "number"))["number"].alias("start"))
+        .selectExpr("start", "start AS number", "0 AS level", "array(start) AS path")
+    )
+    roots = materialize(roots, "roots")
+    reached = (own.where("level > 0") for own in _search_outwards(roots, moves, _STEP_FROM_ROOT))
+    return materialize(union_all([roots, *reached]).select("number", "path"), "forest")
+
+
+def _paths_through(members: DataFrame, arcs: DataFrame) -> DataFrame:
+    """Each ``number`` with its ``total`` share of the paths from start nodes to all others."""
+    sizes = members.selectExpr("member AS tail", "n_nodes")
+    moves = materialize(skew_safe_join(_moves(arcs, sizes.select("tail")), sizes, "tail"), "moves")
+    starts = members.where("n_starts > 0").selectExpr("member AS start", "n_starts")
     rows = starts.selectExpr("start", "start AS number", "0 AS level", "1D AS paths")
+    within = (
+        _add_up_inwards(_search_outwards(rows, moves, _STEP_OUTWARDS), moves)
+        .transform(skew_safe_join, starts, "start")
+        .groupBy(F.col("number").alias("member"))
+        .agg(F.sum(F.col("n_starts") * F.col("dependency")).alias("within"))
+    )
+    # Every path that comes through a piece to a node behind a member passes that member.
+    leaving = F.col("other_starts") * (F.col("n_nodes") - 1)
+    return (
+        members.join(within, "member", "left")
+        .groupBy("number")
+        .agg(F.sum(leaving + F.coalesce("within", F.lit(0.0))).alias("total"))
+    )
+
+
+def _search_outwards(rows: DataFrame, moves: DataFrame, step: str) -> list[DataFrame]:
+    """The rows that ``step`` gives in each stretch. Level 0 is where the one before ended."""
+    level, stretches = F.col("level"), []
     while not rows.where(level == 0).isEmpty():
-        rows = _advance(rows, moves, _STEP_OUTWARDS, range(_STRETCH))
+        rows = _advance(rows, moves, step, range(_STRETCH))
         stretches.append(materialize(rows.where(level >= 0), "levels"))
         # In an undirected graph, the known neighbours of a level all lie in it or the one before.
         rows = stretches[-1].withColumn("level", level - _STRETCH).where(level >= -1)
@@ -104,7 +155,7 @@ def _count_paths_outwards(starts: DataFrame, moves: DataFrame) -> list[DataFrame
 
 
 def _add_up_inwards(stretches: list[DataFrame], moves: DataFrame) -> DataFrame:
-    """Rows of ``(number, dependency)``: the share of a start's paths that pass a node."""
+    """Rows of ``(start, number, dependency)``: the share of a start's paths that pass a node."""
     level, finished = F.col("level"), []
     for stretch in reversed(stretches):
         rows = stretch.where(level < _STRETCH).withColumn("dependency", F.lit(0.0))
