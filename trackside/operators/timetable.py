@@ -1,7 +1,7 @@
 """The planned service: calls, legs, frequencies, stopping patterns and peaks.
 
 Stop times may repeat, and rows of one call are copies. ``calls`` removes these and gathers each
-trip's calls in one shuffle, over just the columns that an operator needs.
+trip's calls once for all ordered passes, with just the columns that an operator needs.
 """
 
 from pyspark.sql import DataFrame, Window
