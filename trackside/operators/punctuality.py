@@ -14,7 +14,8 @@ from trackside.functions.times import (
     window_index,
 )
 from trackside.primitives.graphs import find_roots
-from trackside.primitives.ordered import Ordering, earlier, later, with_previous, with_running
+from trackside.primitives.ordered import Ordering, with_previous
+from trackside.primitives.tasks import tasks_for
 from trackside.schemas import RUN_KEY
 from trackside.workspace import materialize
 
@@ -65,8 +66,7 @@ def schedule_deviation(
 
     Where a plan calls at a stop twice, its first call with a valid arrival counts.
     """
-    recorded = _lateness(raw_trips, updates, timetable_trips, _first_calls(raw_stop_times))
-    return recorded.drop("planned_trip_id", "predicted_at")
+    return _lateness(raw_trips, updates, timetable_trips, _first_calls(raw_stop_times))
 
 
 def lateness_profile(
@@ -78,28 +78,35 @@ def lateness_profile(
     includes forecasts for stops that were never reached. Here a prediction counts only if the train
     was then within one poll of arriving. Between two of those, lateness changes evenly with the
     planned time. The columns are those of ``schedule_deviation``.
+
+    Runs meet their plans as one row each, and are spread into stops only after the last shuffle.
     """
-    calls = _first_calls(raw_stop_times)
-    reached = materialize(
-        _lateness(raw_trips, updates, timetable_trips, calls).where(
-            seconds_between("predicted_at", "predicted_arrival") <= WINDOW_SECONDS
-        ),
-        "reached-stops",
+    n_tasks = tasks_for(raw_trips, updates, raw_stop_times)
+    arrivals = F.map_from_entries(F.collect_list(F.struct("stop_id", "predicted_arrival")))
+    scheduled = plus_seconds("start_date", F.col("arrives"))
+    stops = (
+        _last_predictions(raw_trips, updates, n_tasks)
+        .where(seconds_between("predicted_at", "predicted_arrival") <= WINDOW_SECONDS)
+        .groupBy(*RUN_KEY)
+        .agg(arrivals.alias("reached"))
+        .join(_plans_with_calls(timetable_trips, raw_stop_times, n_tasks).hint("merge"), "trip_id")
+        .withColumn("plan", F.try_element_at("plans", service_of_date("start_date")))
+        .select(*RUN_KEY, "reached", "plan.route_id", F.inline("plan.calls"))
+        .withColumn("known", seconds_between(scheduled, F.try_element_at("reached", "stop_id")))
+        .withColumn("fix", F.when(present("known"), F.struct("arrives", "known")))
     )
-    runs = reached.select(*RUN_KEY, "route_id", "planned_trip_id").distinct()
-    known = reached.select(*RUN_KEY, "stop_id", F.col("lateness_seconds").alias("known"))
-    planned = runs.join(calls.withColumnRenamed("trip_id", "planned_trip_id"), "planned_trip_id")
-    stops = materialize(planned.join(known, [*RUN_KEY, "stop_id"], "left"), "run-stops")
 
-    as_planned = Ordering(RUN_KEY, ["arrives", "stop_id"], F.floor(F.col("arrives") / HOUR_SECONDS))
-    fix = F.when(present("known"), F.struct("arrives", "stop_id", "known"))
+    as_planned = f"OVER (PARTITION BY {', '.join(RUN_KEY)} ORDER BY arrives, stop_id)"
+    nearest = {
+        "before": F.expr(f"lag(fix) IGNORE NULLS {as_planned}"),
+        "after": F.expr(f"lead(fix) IGNORE NULLS {as_planned}"),
+    }
     rise = F.col("after.known") - F.col("before.known")
     done = F.col("arrives") - F.col("before.arrives")
     span = F.greatest(F.col("after.arrives") - F.col("before.arrives"), F.lit(1))
     lateness = F.coalesce("known", F.col("before.known") + F.floor(rise * done / span))
-    scheduled = plus_seconds("start_date", F.col("arrives"))
     return (
-        with_running(stops, as_planned, before=earlier(F.max, fix), after=later(F.min, fix))
+        stops.withColumns(nearest)
         .where(lateness.isNotNull())
         .select(
             *RUN_KEY,
@@ -173,12 +180,11 @@ def lateness_hotspots(profile: DataFrame, loss_seconds: float = 60) -> DataFrame
 
     ``n_losing`` counts the approaches that lost more than ``loss_seconds``.
     """
-    as_planned = Ordering(
-        RUN_KEY, ["scheduled_arrival", "stop_id"], window_index("scheduled_arrival", HOUR_SECONDS)
-    )
+    # A run has one row for each stop of its plan, which bounds the size of these windows.
+    as_planned = Window.partitionBy(*RUN_KEY).orderBy("scheduled_arrival", "stop_id")
     lost = F.col("lateness_seconds") - F.col("previous.lateness_seconds")
     return (
-        with_previous(profile, as_planned, "lateness_seconds")
+        profile.withColumn("previous", F.lag(F.struct("lateness_seconds")).over(as_planned))
         .where(present("previous"))
         .groupBy("route_id", "stop_id")
         .agg(
@@ -266,25 +272,65 @@ def _first_calls(raw_stop_times: DataFrame) -> DataFrame:
     )
 
 
-def _lateness(
-    raw_trips: DataFrame, updates: DataFrame, timetable_trips: DataFrame, planned_calls: DataFrame
+def _plans_with_calls(
+    timetable_trips: DataFrame, raw_stop_times: DataFrame, n_tasks: int
 ) -> DataFrame:
-    """Compare each run's last predictions with ``planned_calls``, one per trip and stop."""
+    """Each live ``trip_id`` with ``plans``: by service, its ``route_id`` and first ``calls``."""
+    plan = F.struct("service_id", F.struct("route_id", "calls"))
+    return (
+        _first_calls(raw_stop_times.repartition(n_tasks, "trip_id"))
+        .where(present("arrives"))
+        .groupBy(F.col("trip_id").alias("planned_trip_id"))
+        .agg(F.collect_list(F.struct("stop_id", "arrives")).alias("calls"))
+        .join(live_plans(timetable_trips, "route_id").hint("merge"), "planned_trip_id")
+        .where(present("service_id"))
+        .repartition(n_tasks, "trip_id")
+        .groupBy("trip_id")
+        .agg(F.map_from_entries(F.collect_list(plan)).alias("plans"))
+    )
+
+
+def _last_predictions(raw_trips: DataFrame, updates: DataFrame, n_tasks: int) -> DataFrame:
+    """Each run's last ``predicted_arrival`` at each stop while underway, made ``predicted_at``.
+
+    Predictions are first folded by trip id and hour, so a much used id is shared among tasks. The
+    result lies in ``n_tasks`` partitions by ``trip_id``.
+    """
+
+    def by_hour(rows: DataFrame) -> DataFrame:
+        hourly = rows.withColumn("hour", window_index("updated_at", HOUR_SECONDS))
+        return hourly.repartition(n_tasks, "trip_id", "hour")
+
     # Predictions carry no service day; the trip row of the same snapshot supplies it.
     sightings = (
-        raw_trips.where(F.col("underway") & present(*RUN_KEY))
-        .select(*RUN_KEY, "updated_at")
-        .distinct()
+        by_hour(raw_trips.where(F.col("underway") & present(*RUN_KEY)))
+        .groupBy("trip_id", "hour")
+        .agg(F.collect_set(F.struct("updated_at", "start_date")).alias("seen"))
     )
-    scheduled = plus_seconds("start_date", F.col("arrives"))
+    same_snapshot = F.filter("seen", lambda seen: seen.updated_at == F.col("updated_at"))
     return (
-        updates.where(present("stop_id", "arrival"))
-        .join(sightings, ["trip_id", "updated_at"])
+        by_hour(updates.where(present("stop_id", "arrival")))
+        # Spark underestimates collected rows, and would broadcast far too many of them.
+        .join(sightings.hint("merge"), ["trip_id", "hour"])
+        .withColumn("start_date", F.explode(same_snapshot["start_date"]))
+        .groupBy(*RUN_KEY, "hour", "stop_id")
+        .agg(F.max(F.struct("updated_at", "arrival")).alias("last"))
+        .repartition(n_tasks, "trip_id")
         .groupBy(*RUN_KEY, "stop_id")
         .agg(
-            F.max(F.struct("updated_at", "arrival"))["arrival"].alias("predicted_arrival"),
-            F.max("updated_at").alias("predicted_at"),
+            F.max("last")["arrival"].alias("predicted_arrival"),
+            F.max("last")["updated_at"].alias("predicted_at"),
         )
+    )
+
+
+def _lateness(
+    raw_trips: DataFrame, updates: DataFrame, timetable_trips: DataFrame, planned_calls: DataFrame
+) -> DataFrame:
+    """Compare each run's last predictions with ``planned_calls``, one per trip and stop."""
+    scheduled = plus_seconds("start_date", F.col("arrives"))
+    return (
+        _last_predictions(raw_trips, updates, tasks_for(raw_trips, updates))
         .withColumn("service_id", service_of_date("start_date"))
         .join(live_plans(timetable_trips, "route_id"), ["trip_id", "service_id"])
         .join(
@@ -298,7 +344,5 @@ def _lateness(
             scheduled.alias("scheduled_arrival"),
             "predicted_arrival",
             seconds_between(scheduled, "predicted_arrival").alias("lateness_seconds"),
-            "planned_trip_id",
-            "predicted_at",
         )
     )
