@@ -40,3 +40,24 @@ def test_hotspots_never_shuffle_the_stops_of_a_run(profile_of):
     assert_rows(hotspots, [("R", "B", 1, 1, 120.0, 120.0), ("R", "C", 1, 1, 120.0, 120.0)])
     # From the spreading of runs into stops onwards, only the totals of each stop are shuffled.
     assert executed_plan(hotspots).split("Generate inline")[0].count("- Exchange") == 1
+
+
+def test_one_shuffle_finds_the_train_ahead_across_a_full_hour(profile_of, monkeypatch):
+    plans, materialize = {}, punctuality.materialize
+
+    def recorded(rows, label):
+        plans[label] = executed_plan(rows)
+        return materialize(rows, label)
+
+    monkeypatch.setattr(punctuality, "materialize", recorded)
+    profile = profile_of(
+        a=(40, {"A": 50}),
+        b=(45, {"A": 60}),
+        # The punctual d comes between c and e.
+        c=(100, {"A": 117}),
+        d=(119, {"A": 119}),
+        e=(105, {"A": 121}),
+    )
+    leaders = punctuality.knock_on_attribution(profile).select("trip_id", "leader_trip_id")
+    assert_rows(leaders, [("a", None), ("b", "a"), ("c", None), ("e", None)])
+    assert plans["late-runs"].count("Exchange hashpartitioning(stop_id") == 1

@@ -1,5 +1,7 @@
 """The live history against the timetable, and against its own later predictions."""
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,12 +11,12 @@ from trackside.functions.times import (
     HOUR_SECONDS,
     TWO_POLLS_SECONDS,
     WINDOW_SECONDS,
+    epoch_seconds,
     plus_seconds,
     seconds_between,
     window_index,
 )
 from trackside.primitives.graphs import find_roots
-from trackside.primitives.ordered import Ordering, with_previous
 from trackside.primitives.tasks import tasks_for
 from trackside.schemas import RUN_KEY
 from trackside.workspace import materialize
@@ -220,15 +222,9 @@ def knock_on_attribution(
             F.max("lateness_seconds").alias("max_lateness_seconds"),
         )
     )
-    at_stop = Ordering(
-        ["stop_id"], ["predicted_arrival", "run"], window_index("predicted_arrival", HOUR_SECONDS)
-    )
     onsets = late_runs.select("run", "onset_at")
     leaders = (
-        with_previous(profile, at_stop, "lateness_seconds")
-        .where(is_late & (F.col("previous.lateness_seconds") > late_seconds))
-        .where(seconds_between("previous.predicted_arrival", "predicted_arrival") <= follow_seconds)
-        .select("run", "predicted_arrival", F.col("previous.run").alias("leader"))
+        _late_followers(profile.withColumn("is_late", is_late), follow_seconds)
         .join(onsets, "run")
         .join(onsets.toDF("leader", "leader_onset_at"), "leader")
         .where(F.col("leader_onset_at") < F.col("onset_at"))
@@ -262,6 +258,28 @@ def knock_on_attribution(
     )
 
 
+def _late_followers(arrivals: DataFrame, follow_seconds: float) -> DataFrame:
+    """Each late arrival of a ``run`` within ``follow_seconds`` of a late ``leader`` just ahead.
+
+    A stop's arrivals are sorted in blocks of time. Those near the end of a block are shown to the
+    next one too, so one shuffle finds every train ahead that is close enough to matter.
+    """
+    width, time = max(HOUR_SECONDS, 6 * follow_seconds), epoch_seconds("predicted_arrival")
+    own, reached = F.floor(time / width), F.floor((time + math.ceil(follow_seconds)) / width)
+    at_stop = Window.partitionBy("stop_id", "block").orderBy("predicted_arrival", *RUN_KEY)
+    late_run = F.when(F.col("is_late"), F.struct(*RUN_KEY))
+    return (
+        arrivals.select(*RUN_KEY, "stop_id", "predicted_arrival", "is_late")
+        .withColumn("block", F.explode(F.sequence(own, reached)))
+        .repartition(tasks_for(arrivals), "stop_id", "block")
+        .withColumn("leader", F.lag(late_run).over(at_stop))
+        .withColumn("leader_at", F.lag("predicted_arrival").over(at_stop))
+        .where(F.col("is_late") & present("leader") & (F.col("block") == own))
+        .where(seconds_between("leader_at", "predicted_arrival") <= follow_seconds)
+        .select(F.struct(*RUN_KEY).alias("run"), "predicted_arrival", "leader")
+    )
+
+
 def _first_calls(raw_stop_times: DataFrame) -> DataFrame:
     """When each planned trip first ``arrives`` at each of its stops, by a valid clock."""
     return (
