@@ -11,7 +11,7 @@ import pytest
 from tests.builders import load_rows
 from tests.comparing import assert_rows
 from tests.llm.corpus import prose, table, with_clashing_columns
-from trackside.llm import plans
+from trackside.llm import html_extraction, plans
 from trackside.llm.html_blocks import page_blocks
 from trackside.llm.html_extraction import ExtractionRules, extract_main_text
 from trackside.llm.suffix_array import TokenStream
@@ -101,6 +101,21 @@ def test_unmarked_adverts_are_found_on_a_large_host(spark, part_pages):
     assert_rows(texts(spark, rows, part_pages=part_pages), expected)
 
 
+def test_parts_exchange_counts_only_of_runs_that_may_be_repeated(spark, monkeypatch):
+    exchanged, sum_runs = spark.sparkContext.accumulator(0), html_extraction._sum_runs
+
+    def counted(bucket):
+        exchanged.add(sum(map(len, bucket["runs"].to_pylist())))
+        return sum_runs(bucket)
+
+    monkeypatch.setattr(html_extraction, "_sum_runs", counted)
+    # Made up for the test: a notice on two pages, and 500 words that are on one.
+    bodies = [f"<p>{sentence(900 + n // 2, 12)}<p>{sentence(n, 500)}" for n in range(40)]
+    rows = [(n, f"https://big.example/{n}", body) for n, body in enumerate(bodies)]
+    assert_rows(texts(spark, rows, part_pages=4), [(n, sentence(n, 500)) for n in range(40)])
+    assert 0 < exchanged.value < 40 * 20
+
+
 def test_markup_settles_what_is_unique(spark):
     quote, notice = sentence(500), sentence(501, 12)
 

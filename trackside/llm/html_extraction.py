@@ -7,7 +7,8 @@ see, such as reader comments, which are as unique as the article.
 
 A large host is dealt into parts, each with a suffix array of its own. A run may be on one page of
 each of two parts, so the page counts of all runs are summed over the parts. Each part gets back the
-sums of the repeated runs that it holds. The result is the same however a host is divided.
+sums of the repeated runs that it holds. The result is the same however a host is divided. Most runs
+are on one page only, so the parts first compare short marks, and count only what may be repeated.
 """
 
 import hashlib
@@ -27,6 +28,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from trackside.llm.arrays import as_lists, byte_spans, list_lengths
 from trackside.llm.html_blocks import ARTICLE, FURNITURE, UNMARKED, Block, page_blocks
+from trackside.llm.run_marks import bucket_keys, marks_by_bucket, marks_of, pack_marks, unpack_marks
 from trackside.llm.suffix_array import TokenStream
 from trackside.llm.text import or_empty, valid_text
 from trackside.primitives.joins import skew_safe_join
@@ -39,6 +41,7 @@ _PART = ["host", "n_parts", "part"]
 
 _STREAMS = record(host=STRING, n_parts=INT, part=INT, tokens=BINARY)
 _DIGESTS = record(host=STRING, n_parts=INT, part=INT, digest=BINARY)
+_MARKS = record(host=STRING, n_parts=INT, part=INT, bucket=INT, marks=BINARY)
 _RUNS = record(
     host=STRING,
     n_parts=INT,
@@ -117,8 +120,11 @@ def _with_hosts(pages: DataFrame, rules: ExtractionRules) -> DataFrame:
 def _repeated_runs(hosted: DataFrame, rules: ExtractionRules) -> DataFrame:
     """The ``runs`` of each part that its host repeats, on how many ``pages`` of ``host_pages``."""
 
-    def count(key: tuple[pa.Scalar, ...], part: pa.Table, copies: pa.Table) -> pa.Table:
-        return _count_runs(key, part, copies, rules.run_tokens)
+    def count(key: tuple[pa.Scalar, ...], part: pa.Table, shared: pa.Table) -> pa.Table:
+        return _count_runs(key, part, shared, rules.run_tokens)
+
+    def mark(key: tuple[pa.Scalar, ...], part: pa.Table) -> pa.Table:
+        return _mark_runs(key, part, rules.run_tokens)
 
     known = hosted.where(F.col("host") != "").select(*_PART, "html")
     parts = known.mapInArrow(_token_streams, _STREAMS).repartition(*_PART).groupBy(_PART)
@@ -126,7 +132,9 @@ def _repeated_runs(hosted: DataFrame, rules: ExtractionRules) -> DataFrame:
     first = F.min("part").over(Window.partitionBy("host", "digest"))
     digests = parts.applyInArrow(_page_digests, _DIGESTS).withColumn("first", first)
     copies = digests.where(F.col("part") > F.col("first"))
-    counted = parts.cogroup(copies.groupBy(_PART)).applyInArrow(count, _COUNTED)
+    marks = parts.applyInArrow(mark, _MARKS).groupBy("host", "bucket")
+    shared = marks.applyInArrow(_shared_marks, _MARKS).unionByName(copies, allowMissingColumns=True)
+    counted = parts.cogroup(shared.groupBy(_PART)).applyInArrow(count, _COUNTED)
     summed = counted.groupBy("host", "bucket").applyInArrow(_sum_runs, _RUNS)
     return materialize(summed, "host-runs")
 
@@ -138,19 +146,51 @@ def _page_digests(key: tuple[pa.Scalar, ...], part: pa.Table) -> pa.Table:
     return pa.table([*columns, list(map(_digest, streams))], to_arrow_schema(_DIGESTS))
 
 
+def _stream_of(pages: list[bytes], run_tokens: int) -> TokenStream:
+    return TokenStream([np.frombuffer(own, np.uint32) for own in pages], run_tokens)
+
+
+def _mark_runs(key: tuple[pa.Scalar, ...], part: pa.Table, run_tokens: int) -> pa.Table:
+    """The marks of a part's runs in each bucket, if its host has other parts."""
+    n_parts = key[1].as_py()
+    if n_parts == 1:
+        return to_arrow_schema(_MARKS).empty_table()
+    stream = _stream_of(part["tokens"].unique().to_pylist(), run_tokens)
+    marks = marks_by_bucket(stream.run_hashes[stream.starts_run], n_parts)
+    columns = [pa.repeat(value, n_parts) for value in key]
+    columns += [np.arange(n_parts), list(map(pack_marks, marks))]
+    return pa.table(columns, to_arrow_schema(_MARKS))
+
+
+def _shared_marks(bucket: pa.Table) -> pa.Table:
+    """Compare a bucket's rows, one from each part. Each keeps the marks that another has too."""
+    marks = [unpack_marks(own) for own in bucket["marks"].to_pylist()]
+    ordered = np.sort(np.concatenate(marks))
+    is_shared = np.zeros(ordered.max(initial=0) + 1, bool)
+    is_shared[ordered[np.diff(ordered, prepend=-1) == 0]] = True
+    kept = [pack_marks(own[is_shared[own]]) for own in marks]
+    return pa.table([*bucket.select([*_PART, "bucket"]).columns, kept], to_arrow_schema(_MARKS))
+
+
 def _count_runs(
-    key: tuple[pa.Scalar, ...], part: pa.Table, copies: pa.Table, run_tokens: int
+    key: tuple[pa.Scalar, ...], part: pa.Table, shared: pa.Table, run_tokens: int
 ) -> pa.Table:
-    """A part's runs and their pages, ``copies`` aside, dealt by hash into one bucket per part."""
-
-    def stream_of(pages: list[bytes]) -> TokenStream:
-        return TokenStream([np.frombuffer(own, np.uint32) for own in pages], run_tokens)
+    """A part's runs that may be repeated and their pages, dealt by hash into one bucket per part.
 
+    ``shared`` has the ``marks`` that other parts have too, and the ``digest`` of each page that
+    another part counts.
+    """
     n_parts, distinct = key[1].as_py(), part["tokens"].unique().to_pylist()
-    stream = stream_of(distinct)
-    runs = stream.repeated_runs(2 if n_parts == 1 else 1)
-    if elsewhere := set(copies["digest"].to_pylist()):
-        stream = stream_of([own for own in distinct if _digest(own) not in elsewhere])
+    stream = _stream_of(distinct, run_tokens)
+    runs = stream.repeated_runs(2)
+    if marked := shared.select(["bucket", "marks"]).drop_null().to_pylist():
+        wanted = [bucket_keys(own["bucket"], unpack_marks(own["marks"])) for own in marked]
+        every = stream.run_hashes[stream.starts_run]
+        keys = bucket_keys(every % n_parts, marks_of(every))
+        is_wanted = pc.is_in(keys, pa.array(np.concatenate(wanted))).to_numpy(zero_copy_only=False)
+        runs = pc.unique(np.concatenate([runs, every[is_wanted]])).to_numpy()
+    if elsewhere := set(shared["digest"].drop_null().to_pylist()):
+        stream = _stream_of([own for own in distinct if _digest(own) not in elsewhere], run_tokens)
     buckets = runs % n_parts
     runs, sizes = runs[np.argsort(buckets, kind="stable")], np.bincount(buckets, minlength=n_parts)
     columns = [pa.repeat(value, n_parts) for value in key]
