@@ -8,10 +8,11 @@ import pytest
 
 from tests.comparing import assert_rows
 from tests.llm.corpus import documents, with_clashing_columns, words_of
-from trackside.llm import plans
+from trackside.llm import line_dedup, plans
 from trackside.llm.line_dedup import dedup_lines
 from trackside.llm.line_signatures import IN_JVM, to_signatures, to_word_sets
 from trackside.llm.line_signatures_arrow import IN_ARROW
+from trackside.workspace import materialize
 
 each_signer = pytest.mark.parametrize("sign", [IN_JVM, IN_ARROW], ids=["jvm", "arrow"])
 
@@ -111,3 +112,16 @@ def test_default_signatures_never_leave_the_jvm(spark):
 def test_sample_corpus(spark, small_dir, sample_documents):
     rows = [(row["doc_id"], row["text"]) for row in sample_documents]
     assert_rows(result(plans.deduplicated_lines(spark, small_dir)), brute_force(rows, "0.8"))
+
+
+def test_plan_runs_no_python_on_the_executors(spark, tmp_path, monkeypatch):
+    steps = []
+
+    def recorded(rows, label):
+        steps.append(rows._jdf.queryExecution().executedPlan().toString())
+        return materialize(rows, label)
+
+    monkeypatch.setattr(line_dedup, "materialize", recorded)
+    documents(spark, [(1, "a b c\nc b a")]).write.parquet(str(tmp_path / "documents.parquet"))
+    assert_rows(result(plans.deduplicated_lines(spark, str(tmp_path))), [(1, "a b c", 2, [1])])
+    assert steps and not any(re.search("Python|Arrow", plan) for plan in steps)
