@@ -13,7 +13,7 @@ from trackside.schemas import INPUT_TABLES
 
 def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
     with duckdb.connect(config={"memory_limit": "4GB", "temp_directory": ""}) as connection:
-        for name in INPUT_TABLES:
+        for name in (*INPUT_TABLES, "embeddings"):
             path = Path(data_dir, f"{name}.parquet")
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
