@@ -13,10 +13,11 @@ import pytest
 from tests.builders import load_rows
 from tests.comparing import assert_rows, tuples
 from tests.llm.corpus import documents, prose, with_clashing_columns, words_of
-from trackside.llm import plans
+from trackside.llm import plans, token_chunks, word_exchange
 from trackside.llm.class_lm import END, fit_class_model, score_documents
 from trackside.llm.exchange import best_moves, class_bigrams, exchange_classes
 from trackside.llm.statements import UNIGRAM_SCORES_SQL
+from trackside.workspace import materialize
 
 
 def likelihood(bigrams: np.ndarray, classes: np.ndarray) -> float:
@@ -62,6 +63,71 @@ def test_best_moves_are_those_of_trying_every_class():
         assert [gains[row], tried[best[row] - 1]] == pytest.approx([max(tried)] * 2, abs=1e-9)
 
 
+def test_a_step_counts_only_what_changes_beside_the_moved_words():
+    stream = [*range(300), 7, 7, 7, 8, *random.Random(3).choices(range(300), k=2000), 8]
+    bigrams = bigrams_of(stream)
+
+    def recount(classes: np.ndarray) -> np.ndarray:
+        itself, members = np.diagonal(bigrams), np.eye(5)[classes]
+        others = bigrams - np.diag(itself)
+        return np.column_stack([others @ members, others.T @ members, itself]).ravel()
+
+    def changes(old: np.ndarray | None, new: np.ndarray) -> dict[int, int]:
+        return dict(zip(*word_exchange.context_changes(np.array(stream), old, new, 5)))
+
+    old = (np.arange(300) % 5).astype(np.uint8)
+    new = old.copy()
+    new[[0, 7, 8]] = 1, 3, 2
+    assert changes(None, old) == {key: n for key, n in enumerate(recount(old)) if n}
+    assert changes(old, new) == {key: n for key, n in enumerate(recount(new) - recount(old)) if n}
+    assert len(changes(old, new)) < len(changes(None, new)) / 10
+    assert changes(new, new) == {}
+
+
+@pytest.mark.parametrize("bits", [16, 17, 19])
+def test_token_numbers_take_only_the_bits_that_they_need(bits):
+    tokens = np.append(np.random.default_rng(bits).integers(1 << bits, size=10_000), 2**bits - 1)
+    packed = token_chunks.pack_tokens(tokens)
+    assert token_chunks.unpack_tokens(packed).tolist() == tokens.tolist()
+    assert len(packed) < len(tokens) * bits / 8 + 32
+
+
+def test_counts_kept_over_many_chunks_and_blocks_equal_a_recount(spark, monkeypatch):
+    def tokenise(batches):
+        return (pa.array(text.split()) for batch in batches for text in batch["text"].to_pylist())
+
+    def start(words: pa.Array) -> np.ndarray:
+        return np.array([0 if word == END else 1 + len(word) % 5 for word in words.to_pylist()])
+
+    def recount(class_of: dict[str, int]) -> list[list[float]]:
+        return bigrams_of([class_of[word] for word in stream]).tolist()
+
+    monkeypatch.setattr(token_chunks, "_BLOCK_WORDS", 50)
+    texts = [END, *(f"{prose(n, 80, 'de')} ja ja nur{n} {END}" for n in range(8))]
+    stream = " ".join(texts).split()
+    chunks = token_chunks.number_tokens(documents(spark, enumerate(texts)), tokenise)
+    assert_rows(token_chunks.word_counts(chunks), Counter(stream).items())
+
+    dealt = materialize(word_exchange.deal_words(chunks, 3), "dealt")
+    words, pairs, unseen_pairs = word_exchange.cluster_words(dealt, start, 6, 3, max_sweeps=2)
+    assert_rows(words.select("word", "n"), Counter(stream).items())
+    first = dict(zip(stream, start(pa.array(stream))))
+    final = dict(words.select("word", "word_class").collect())
+    assert final != first
+    assert pairs.tolist() == recount(final)
+    once = {word: first[word] for word, n in Counter(stream).items() if n == 1}
+    assert unseen_pairs.tolist() == recount(final | once)
+
+
+def test_scores_do_not_depend_on_how_words_are_looked_up(spark, monkeypatch):
+    rows = [(n, prose(n, 40, "de")) for n in range(12)]
+    model = fit_class_model(documents(spark, rows[:8]), 2, single_words=3, endings=2, held_words=3)
+    scored = documents(spark, [*rows, (12, None), (13, "unseen unseen")])
+    expected = tuples(score_documents(scored.coalesce(1), model))
+    monkeypatch.setattr(token_chunks, "_BLOCK_WORDS", 2)
+    assert_rows(score_documents(scored.repartition(14, "doc_id"), model), expected)
+
+
 def test_words_of_one_ending_are_placed_by_their_own_contexts(spark):
     # Only "the", "so" and "we" are frequent, and all the other words end alike.
     usual = [text for n in range(40) for text in (f"the noun{n}ing", f"so we verb{n}ing")]

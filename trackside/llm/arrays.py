@@ -1,5 +1,6 @@
 """Small helpers for the Arrow and NumPy code that runs inside tasks."""
 
+import struct
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
@@ -7,6 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+_HEADER = "<BI"
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of several adjacent stretches starts, and then where the last one ends."""
@@ -44,3 +47,34 @@ def byte_spans(values: pa.Array, max_bytes: int) -> Iterator[slice]:
 def in_chunks(batches: Iterable[pa.Array], max_bytes: int) -> Iterator[pa.Array]:
     """The same values in chunks of about ``max_bytes``, which bounds the working memory."""
     return (values[span] for values in batches for span in byte_spans(values, max_bytes))
+
+
+def pack_arrays(*arrays: np.ndarray) -> bytes:
+    """Arrays of natural numbers as one value, each in the narrowest type that holds it."""
+    pieces = []
+    for own in arrays:
+        own = own.astype(np.min_scalar_type(int(own.max(initial=0))), copy=False)
+        pieces += [struct.pack(_HEADER, own.itemsize, len(own)), own.tobytes()]
+    return b"".join(pieces)
+
+
+def unpack_arrays(data: bytes | pa.Buffer) -> list[np.ndarray]:
+    """The arrays that were given to ``pack_arrays``."""
+    arrays, start = [], 0
+    while start < len(data):
+        width, length = struct.unpack_from(_HEADER, data, start)
+        start += struct.calcsize(_HEADER)
+        arrays.append(np.frombuffer(data, f"u{width}", length, start).copy())
+        start += width * length
+    return arrays
+
+
+def cut_values(values: np.ndarray, lengths: np.ndarray) -> pa.BinaryArray:
+    """The bytes of ``values``, cut into pieces that hold the given numbers of them."""
+    return as_binary(values, offsets_of(lengths) * values.itemsize)
+
+
+def joined_values(pieces: pa.ChunkedArray, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The values in pieces from ``cut_values``, end to end, and how many each piece holds."""
+    values = np.frombuffer(b"".join(pieces.to_numpy()), dtype)
+    return values, pc.binary_length(pieces).to_numpy() // values.itemsize

@@ -13,7 +13,7 @@ the other words to the table, so the hot words are never shuffled.
 
 import math
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,18 +23,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackside.llm.arrays import (
-    as_binary,
     as_lists,
     byte_spans,
     in_chunks,
     list_lengths,
     offsets_of,
+    pack_arrays,
+    unpack_arrays,
 )
 from trackside.llm.exchange import exchange_classes, witten_bell
 from trackside.llm.text import valid_text
-from trackside.llm.word_exchange import blocks_needed, cluster_words
-from trackside.primitives.joins import skew_safe_join
-from trackside.workspace import materialize
+from trackside.llm.token_chunks import (
+    found_values,
+    look_up_words,
+    number_tokens,
+    read_chunks,
+    word_columns,
+    word_counts,
+)
+from trackside.llm.word_exchange import blocks_needed, cluster_words, deal_words
+from trackside.workspace import LoopState, materialize
 
 # The token after a text's last word. No word can equal it, since words are in lower case.
 END = "END"
@@ -45,6 +53,8 @@ _SMOOTHING = 0.5
 _CHUNK_BYTES = 8 << 20
 _ENDING_CHARACTERS = 3
 _LONGEST_HELD_WORD = 64
+# The bigram counts of so many units are shuffled and added up together.
+_UNITS_AT_ONCE = 16
 
 
 @dataclass(frozen=True)
@@ -108,15 +118,17 @@ def fit_class_model(
     if n_classes < 2 or endings < 1:
         raise ValueError("the model needs at least two classes and one ending")
     texts = documents.select(valid_text("text").alias("text"))
-    counted = texts.mapInArrow(_count_words, "word string, n long")
-    vocabulary = materialize(counted.groupBy("word").agg(F.sum("n").alias("n")), "vocabulary")
+    stored = LoopState(documents.sparkSession, "token-chunks")
+    chunks = stored.save(number_tokens(texts, _token_chunks))
+    vocabulary = materialize(word_counts(chunks), "vocabulary")
     units = _lexicon(_most_frequent(vocabulary, single_words), single_words, endings)
-    bigrams = _unit_bigrams(texts, units)
+    bigrams = _unit_bigrams(chunks, units)
     start = exchange_classes(bigrams, n_classes)
 
     n_blocks = blocks_needed(int(bigrams.sum()), vocabulary.count(), n_classes)
+    chunks = stored.save(deal_words(chunks, n_blocks))
     vocabulary, pairs, unseen_pairs = cluster_words(
-        texts, _token_chunks, lambda words: start[units.look_up(words)[1]], n_classes, n_blocks
+        chunks, lambda words: start[units.look_up(words)[1]], n_classes, n_blocks
     )
     held = _most_frequent(vocabulary, max(held_words, single_words))
     members = np.zeros(n_classes)
@@ -153,30 +165,23 @@ def score_documents(documents: DataFrame, model: ClassModel) -> DataFrame:
             for span in byte_spans(batch["text"], _CHUNK_BYTES):
                 yield _score_held(batch[span], lexicon, held_classes, class_of_unit)
 
-    def score_classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for span in byte_spans(batch["classes"], _CHUNK_BYTES):
-                yield _score_classes(batch[span], class_type, class_logs)
+    def score_classes(chunk: pa.Table, answers: pa.Table) -> pa.Table:
+        return _score_classes(chunk, answers, class_type, class_logs)
 
     sums = "doc_id long, n_tokens long, n_held long, held_log double"
     texts = documents.select(F.col("doc_id").cast("long"), valid_text("text").alias("text"))
-    partial = texts.mapInArrow(
-        score_held, f"{sums}, classes binary, others array<struct<place: int, word: string>>"
-    )
-    # Once written, these numbers tell the rows apart for good, whatever their ids are.
-    partial = materialize(partial.withColumn("row", F.monotonically_increasing_id()), "held-scores")
-
-    others = skew_safe_join(partial.select("row", F.inline("others")), model.vocabulary, "word")
-    found = others.groupBy("row").agg(
-        F.count("*").alias("n_found"),
-        F.sum(F.log10(F.col("n") + _SMOOTHING)).alias("log"),
-        F.collect_list(F.struct("place", "word_class")).alias("found"),
+    chunks = texts.mapInArrow(
+        score_held, f"n_words long, words binary, texts array<struct<{sums}>>, tokens binary"
     )
-    joined = partial.join(found, "row", "left").drop("row", "others")
-    scored = joined.mapInArrow(score_classes, f"{sums}, n_found long, log double, class_log double")
-    n_known = F.col("n_held") + F.coalesce("n_found", F.lit(0))
+    # Once written, these numbers tell the chunks apart for good.
+    chunks = materialize(chunks.withColumn("chunk", F.monotonically_increasing_id()), "held-scores")
+
+    found = look_up_words(chunks, model.vocabulary, ["n", "word_class"])
+    met = chunks.select("chunk", "texts", "tokens").groupBy("chunk").cogroup(found.groupBy("chunk"))
+    scored = met.applyInArrow(score_classes, f"{sums}, n_found long, log double, class_log double")
+    n_known = F.col("n_held") + F.col("n_found")
     unseen_log = (F.col("n_tokens") - n_known) * math.log10(_SMOOTHING)
-    count_log = F.col("held_log") + F.coalesce("log", F.lit(0.0)) + unseen_log
+    count_log = F.col("held_log") + F.col("log") + unseen_log
     total_mass = model.n_tokens + _SMOOTHING * (model.n_distinct + 1)
     score = count_log + F.col("class_log")
     return scored.select(
@@ -199,11 +204,6 @@ def _token_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Array]:
         yield _tokenise(texts).flatten()
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for tokens in _token_chunks(batches):
-        yield pa.record_batch(pc.value_counts(tokens).flatten(), ["word", "n"])
-
-
 def _most_frequent(vocabulary: DataFrame, held_words: int) -> pa.Table:
     short = vocabulary.where(F.octet_length("word") <= _LONGEST_HELD_WORD)
     # Counting the words by the size of their counts spares the final sort all the rarer ones.
@@ -222,38 +222,41 @@ def _lexicon(held: pa.Table, single_words: int, endings: int) -> Lexicon:
     return Lexicon(words, held["n"].to_numpy(), min(1 + single_words, len(words)), endings)
 
 
-def _unit_bigrams(texts: DataFrame, lexicon: Lexicon) -> np.ndarray:
+def _unit_bigrams(chunks: DataFrame, lexicon: Lexicon) -> np.ndarray:
     """How often each unit follows each. A text's first word follows the end token."""
-    size = lexicon.n_units
-
-    def cells(own: pa.Array) -> np.ndarray:
-        tokens = pc.dictionary_encode(_tokenise(own).flatten())
-        units = lexicon.look_up(tokens.dictionary)[1][tokens.indices.to_numpy()]
-        return np.roll(units, 1) * size + units
-
-    return _histogram(texts, cells, size * size).reshape(size, size)
-
-
-def _histogram(
-    strings: DataFrame, bins_of: Callable[[pa.Array], np.ndarray], n_bins: int
-) -> np.ndarray:
-    """How often each bin comes up in a one-column table. Each task adds up its own first."""
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(n_bins, np.int64)
-        for chunk in in_chunks((batch.column(0) for batch in batches), _CHUNK_BYTES):
-            counts += np.bincount(bins_of(chunk), minlength=n_bins)
-        used = np.flatnonzero(counts)
-        yield pa.record_batch([used.astype(np.int32), counts[used]], ["bin", "n"])
-
-    sums = strings.mapInArrow(add_up, "bin int, n long").groupBy("bin").sum("n").toArrow()
-    return np.bincount(*(column.to_numpy() for column in sums.columns), n_bins).astype(float)
+    size, n_parts = lexicon.n_units, math.ceil(lexicon.n_units / _UNITS_AT_ONCE)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(size * size, np.int64)
+        for words, tokens in read_chunks(batches):
+            units = lexicon.look_up(words)[1].take(tokens)
+            np.add.at(counts, np.roll(units, 1) * size + units, 1)
+        groups = (counts.reshape(size, size)[part::n_parts].ravel() for part in range(n_parts))
+        packed = [pack_arrays(np.flatnonzero(own), own[own > 0]) for own in groups]
+        yield pa.record_batch({"part": np.arange(n_parts, dtype=np.int32), "counts": packed})
+
+    def add_up(counted: pa.Table) -> pa.Table:
+        part = counted["part"][0].as_py()
+        sums = np.zeros(len(range(part, size, n_parts)) * size, np.uint64)
+        for cells, counts in (unpack_arrays(own.as_buffer()) for own in counted["counts"]):
+            sums[cells] += counts
+        return pa.table({"part": counted["part"][:1], "counts": [pack_arrays(sums)]})
+
+    schema, bigrams = "part int, counts binary", np.zeros((size, size))
+    parts = chunks.select("words", "tokens").mapInArrow(count, schema).groupBy("part")
+    for part, sums in parts.applyInArrow(add_up, schema).collect():
+        bigrams[part::n_parts] = unpack_arrays(sums)[0].reshape(-1, size)
+    return bigrams
 
 
 def _score_held(
     batch: pa.RecordBatch, lexicon: Lexicon, held_classes: np.ndarray, class_of_unit: np.ndarray
 ) -> pa.RecordBatch:
-    """What the lexicon knows of each text. The ``others`` of its words are classed as unseen."""
+    """One row with what the lexicon knows of some ``texts``, and their other ``words``.
+
+    ``tokens`` has the class of every token, in which the other words count as unseen, and then
+    where these occur and which they are.
+    """
     texts = _tokenise(batch["text"])
     lengths = list_lengths(texts).astype(np.int64)
     tokens = pc.dictionary_encode(texts.flatten())
@@ -266,27 +269,34 @@ def _score_held(
     def per_text(values: np.ndarray) -> np.ndarray:
         return np.add.reduceat(values, offsets[:-1])
 
-    n_held = per_text(is_held.astype(np.int64))
-    in_text = np.flatnonzero(~is_held) - np.repeat(offsets[:-1], lengths - n_held)
-    others = [in_text.astype(np.int32), tokens.dictionary.take(codes[~is_held])]
-    columns = {
+    sums = {
         "doc_id": batch["doc_id"],
         "n_tokens": lengths,
-        "n_held": n_held,
+        "n_held": per_text(is_held.astype(np.int64)),
         "held_log": per_text(np.where(counts > 0, np.log10(counts + _SMOOTHING), 0)[codes]),
-        "classes": as_binary(classes, offsets * classes.itemsize),
-        "others": as_lists(pa.StructArray.from_arrays(others, ["place", "word"]), lengths - n_held),
     }
-    return pa.record_batch(columns)
+    others, numbers = np.flatnonzero(~is_held), offsets_of(counts == 0)
+    columns = {
+        "texts": as_lists(pa.record_batch(sums).to_struct_array(), np.array([len(lengths)])),
+        "tokens": [pack_arrays(classes, others, numbers[codes[others]])],
+    }
+    return pa.record_batch(word_columns(tokens.dictionary.filter(counts == 0)) | columns)
 
 
 def _score_classes(
-    batch: pa.RecordBatch, class_type: np.dtype, class_logs: np.ndarray
-) -> pa.RecordBatch:
-    """Put the classes ``found`` in the vocabulary in their places, and sum up the transitions."""
-    classes = np.frombuffer(bytearray().join(batch["classes"].to_pylist()), class_type)
-    starts = offsets_of(pc.binary_length(batch["classes"]).to_numpy())[:-1] // classes.itemsize
-    places, found = (own.to_numpy() for own in batch["found"].flatten().flatten())
-    classes[np.repeat(starts, list_lengths(batch["found"])) + places] = found
-    sums = np.add.reduceat(class_logs[np.roll(classes, 1), classes], starts)
-    return batch.drop_columns(["classes", "found"]).append_column("class_log", pa.array(sums))
+    chunk: pa.Table, answers: pa.Table, class_type: np.dtype, class_logs: np.ndarray
+) -> pa.Table:
+    """Put the classes found in the vocabulary in their places, and sum up the transitions."""
+    texts = pa.Table.from_struct_array(chunk["texts"][0].values)
+    classes, places, codes = unpack_arrays(chunk["tokens"][0].as_buffer())
+    classes, counts = classes.astype(class_type), found_values(answers, "n")[codes]
+    places, codes, counts = (own[counts > 0] for own in (places, codes, counts))
+    classes[places] = found_values(answers, "word_class")[codes]
+    starts = offsets_of(texts["n_tokens"].to_numpy())[:-1]
+    owners = np.searchsorted(starts, places, side="right") - 1
+    sums = {
+        "n_found": np.bincount(owners, minlength=len(texts)),
+        "log": np.bincount(owners, np.log10(counts + _SMOOTHING), len(texts)).astype(float),
+        "class_log": np.add.reduceat(class_logs[np.roll(classes, 1), classes], starts),
+    }
+    return pa.table(dict(zip(texts.column_names, texts.columns)) | sums)

@@ -1,12 +1,45 @@
 """Exchange clustering of a bigram count matrix (Kneser and Ney, 1993)."""
 
+from typing import NamedTuple
+
 import numpy as np
 import pandas as pd
 
+from trackside.llm.arrays import offsets_of
+
 # Gains below this share of the likelihood's largest term cannot be told from rounding errors.
 _ROUNDING = 1e-14
 # A class is small below this share of the mean size.
 _SMALL_CLASS = 0.25
+# The sums of so many words stay in the processor's cache.
+_WORDS_AT_ONCE = 512
+
+
+class Contexts(NamedTuple):
+    """The neighbours of words, counted by class, as the rows of a sparse matrix.
+
+    A row counts the other words that follow the word, by class, then those that precede it, and
+    last how often it follows itself. ``lengths`` says how many of the ``cells`` (rising within a
+    row) and of their ``counts`` belong to each word.
+    """
+
+    lengths: np.ndarray
+    cells: np.ndarray
+    counts: np.ndarray
+
+    @classmethod
+    def from_dense(cls, rows: np.ndarray) -> "Contexts":
+        return cls(np.count_nonzero(rows, axis=1), np.nonzero(rows)[1], rows[rows != 0])
+
+    def of_words(self, chosen: np.ndarray) -> "Contexts":
+        """The rows for which ``chosen`` is true."""
+        entries = np.repeat(chosen, self.lengths)
+        return Contexts(self.lengths[chosen], self.cells[entries], self.counts[entries])
+
+    def totals(self, n_classes: int) -> np.ndarray:
+        """How often each word occurs."""
+        is_successor = (self.cells < n_classes) | (self.cells == 2 * n_classes)
+        return np.diff(offsets_of(self.counts * is_successor)[offsets_of(self.lengths)])
 
 
 def exchange_classes(
@@ -52,58 +85,106 @@ def log_likelihood(pairs: np.ndarray) -> float:
 
 
 def best_moves(
-    contexts: np.ndarray, classes: np.ndarray, pairs: np.ndarray, founders: bool = True
+    contexts: Contexts | np.ndarray,
+    classes: np.ndarray,
+    pairs: np.ndarray,
+    founders: bool | np.ndarray = True,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each word's best class, and the likelihood's exact gain if that word alone moves there.
 
-    A row of ``contexts`` counts the other words that follow the word, by class, then those that
-    precede it, and last how often it follows itself. No word enters or leaves class 0.
+    ``contexts`` may also be given as a dense matrix. No word enters or leaves class 0.
 
     Any one word gains from having a nearly empty class to itself, but all would go there at once.
-    So a small class is open only to the words that its present transitions suit better, and,
-    with ``founders``, to the one word that gains most there.
+    So a small class is open only to the words that its present transitions suit better, and to
+    the one word that gains most there of those for which ``founders`` is true.
     """
-    n_classes, width = len(pairs), contexts.shape[1]
-    following, preceding = contexts[:, :n_classes], contexts[:, n_classes:-1]
-    itself = contexts[:, -1]
-    sizes, totals = pairs.sum(axis=1), following.sum(axis=1) + itself
+    if isinstance(contexts, np.ndarray):
+        contexts = Contexts.from_dense(contexts)
+    lengths, cells, counts = contexts = Contexts(*(np.asarray(own, np.int64) for own in contexts))
+    n_classes, rows, starts = len(pairs), np.arange(len(classes)), offsets_of(lengths)[:-1]
+    sizes, totals, width = pairs.sum(axis=1), contexts.totals(n_classes), 2 * n_classes + 1
 
     # Most counts are small, so what each adds to each class is worked out once for all words.
-    words, cells = np.nonzero(contexts > 0)
-    codes, kinds = pd.factorize(contexts[words, cells] * width + cells)
-    lines = np.hstack([pairs, pairs.T, np.zeros((n_classes, 1))])
-    added = np.ascontiguousarray(_rise(lines[:, kinds % width], kinds // width))
-    added[:, kinds % width == width - 1] = 0
-    starts = np.searchsorted(words, np.arange(len(contexts)))
-    gains = np.array([np.add.reduceat(own.take(codes), starts) for own in added]).T
-    codes, kinds = pd.factorize(totals)
-    gains = gains - 2 * _rise(sizes, kinds[:, None])[codes]
-
-    # Where the rows and columns of the old and the new class cross, several counts change at once.
-    words, new = np.nonzero((following + preceding > 0) | (itself > 0)[:, None])
-    old, after, before = classes[words], following[words, new], preceding[words, new]
-    inner, into, out_of = pairs[new, new], pairs[new, old], pairs[old, new]
-    within = after + before + itself[words]
-    gains[words, new] += (
-        (_rise(inner, within) - _rise(inner, after) - _rise(inner, before))
-        + (_rise(into - before, following[words, old]) - _rise(into, following[words, old]))
-        + (_rise(out_of - after, preceding[words, old]) - _rise(out_of, preceding[words, old]))
-    )
-    lost = np.where(new == old, _rise(inner, -within), _rise(out_of, -after) + _rise(into, -before))
-    gains += (np.bincount(words, lost) - 2 * _rise(sizes[classes], -totals))[:, None]
-
-    logs, rows = np.log(witten_bell(pairs) / (sizes + 1)), np.arange(len(classes))
-    fits = contexts @ np.column_stack([logs, logs.T, np.diagonal(logs)]).T
+    codes, kinds = pd.factorize(counts * width + cells)
+    kind_counts, kind_cells = kinds[:, None] // width, kinds % width
+    lines = np.vstack([pairs.T, pairs, np.zeros(n_classes)])
+    added = _n_log_n(lines[kind_cells] + kind_counts) - _n_log_n(lines)[kind_cells]
+    added[kind_cells == width - 1] = 0
+    gains = _row_sums(added, codes, starts, lengths)
+    total_codes, distinct_totals = pd.factorize(totals)
+    gains -= (2 * _rise(sizes, distinct_totals[:, None])).take(total_codes, axis=0)
+    lost = _add_crossings(gains, contexts, classes, pairs)
+    gains += (lost - 2 * _rise(sizes[classes], -totals))[:, None]
     gains[rows, classes] = gains[:, 0] = gains[classes == 0] = 0
-    closed = (sizes < _SMALL_CLASS * sizes.mean()) & (fits <= fits[rows, classes][:, None])
-    if founders:
-        closed[gains.argmax(axis=0), np.arange(n_classes)] = False
-    gains[closed] = 0
-    best, gain = gains.argmax(axis=1), gains.max(axis=1)
+
+    best, is_small = gains.argmax(axis=1), sizes < _SMALL_CLASS * sizes.mean()
+    drawn = np.flatnonzero(is_small[best] & (best > 0))
+    if len(drawn):
+        logs = np.log(witten_bell(pairs) / (sizes + 1))
+        kind_logs = np.vstack([logs.T, logs, np.diagonal(logs)])[kind_cells] * kind_counts
+        fits = _row_sums(kind_logs, codes, starts[drawn], lengths[drawn])
+        closed = np.zeros(gains.shape, bool)
+        closed[drawn] = is_small & (fits <= np.take_along_axis(fits, classes[drawn, None], axis=1))
+        founding = np.flatnonzero(np.broadcast_to(founders, len(rows)))
+        if len(founding):
+            closed[founding[gains[founding].argmax(axis=0)], np.arange(n_classes)] = False
+        best[drawn] = np.where(closed[drawn], 0, gains[drawn]).argmax(axis=1)
+    gain = gains[rows, best]
     moves = gain > _ROUNDING * _n_log_n(sizes.sum())
     return np.where(moves, best, classes), np.where(moves, gain, 0)
 
 
+def _row_sums(
+    table: np.ndarray, codes: np.ndarray, starts: np.ndarray, lengths: np.ndarray
+) -> np.ndarray:
+    """For each stretch of ``codes``, none of them empty, the sum of the rows that it names."""
+    sums, longest_first = np.empty((len(starts), table.shape[1])), np.argsort(-lengths)
+    for first in range(0, len(starts), _WORDS_AT_ONCE):
+        batch = longest_first[first : first + _WORDS_AT_ONCE]
+        firsts, n_longer = starts[batch], len(batch) - np.bincount(lengths[batch]).cumsum()
+        own = table.take(codes[firsts], axis=0)
+        for place, n_words in enumerate(n_longer[1:-1].tolist(), 1):
+            own[:n_words] += table.take(codes[place:].take(firsts[:n_words]), axis=0)
+        sums[batch] = own
+    return sums
+
+
+def _add_crossings(
+    gains: np.ndarray, contexts: Contexts, classes: np.ndarray, pairs: np.ndarray
+) -> np.ndarray:
+    """Correct ``gains`` where the rows and columns of the old and the new class cross.
+
+    Several counts change there at once. Returns what taking each word out of ``pairs`` changes.
+    """
+    (lengths, cells, counts), n_classes = contexts, len(pairs)
+    rows, width, inner = np.arange(len(classes)), 2 * n_classes + 1, np.diagonal(pairs)
+    words, old = np.repeat(rows, lengths), np.repeat(classes, lengths)
+    dense = np.zeros((len(rows), width), np.min_scalar_type(int(counts.max())))
+    dense.put(words * width + cells, counts)
+    following, preceding, itself = dense[:, :n_classes], dense[:, n_classes:-1], dense[:, -1]
+
+    both = (np.minimum(following, preceding) > 0) | (itself > 0)[:, None]
+    crossed, new = np.divmod(np.flatnonzero(both), n_classes)
+    after, before = inner[new] + following[crossed, new], preceding[crossed, new]
+    gains[crossed, new] += _rise(after, before + itself[crossed].astype(float)) - (
+        _n_log_n(inner[new] + before) - _n_log_n(inner)[new]
+    )
+
+    own_after, own_before = following[rows, classes], preceding[rows, classes]
+    lines, places = np.hstack([pairs, pairs.T, inner[:, None]]), old * width + cells
+    now = lines.take(places)
+    rest = now - counts
+    for first, own in ((0, own_before), (n_classes, own_after)):
+        entering = np.repeat(own, lengths)
+        at = np.flatnonzero((entering > 0) & (first <= cells) & (cells < first + n_classes))
+        correction = _rise(rest[at], entering[at]) - _rise(now[at], entering[at])
+        gains[words[at], cells[at] - first] += correction
+
+    outer = (cells != old) & (cells != old + n_classes) & (cells != width - 1)
+    lost = np.bincount(words, (_n_log_n(rest) - _n_log_n(lines).take(places)) * outer)
+    return lost + _rise(inner[classes], -(itself.astype(float) + own_after + own_before))
+
+
 def _move(row: int, bigrams: np.ndarray, classes: np.ndarray, pairs: np.ndarray) -> float:
     """Move a row to its best class, keeping ``pairs`` up to date. Returns the likelihood's gain."""
     old, itself = classes[row], bigrams[row, row]

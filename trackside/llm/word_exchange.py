@@ -1,15 +1,16 @@
 """Exchange clustering of a whole vocabulary, in tables (after Uszkoreit and Brants, 2008).
 
-The bigrams lie in chunks of numbered tokens, and the words are dealt into blocks by hash. In each
-step the blocks tell the chunks the classes of their words, the chunks count each word's neighbours
-by class, and the blocks add these counts up and choose moves. However hot a word is, a chunk sends
-at most two counts per class for it. Only the class bigram matrix leaves the cluster.
+The bigrams lie in chunks of numbered tokens, and the words are dealt into blocks by hash. A block
+keeps the contexts of its words: their neighbours, counted by class. In each step the blocks choose
+moves and tell the chunks, the chunks count what changes beside the words that moved, and the blocks
+add these changes to their contexts. However hot a word is, a chunk sends at most two counts per
+class for it. Only the class bigram matrix leaves the cluster.
 """
 
 import math
-import struct
-import zlib
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,23 +20,93 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from trackside.llm.arrays import as_lists, list_lengths, offsets_of
-from trackside.llm.exchange import best_moves, log_likelihood
+from trackside.llm.arrays import (
+    as_lists,
+    cut_values,
+    joined_values,
+    offsets_of,
+    pack_arrays,
+    unpack_arrays,
+)
+from trackside.llm.exchange import Contexts, best_moves, log_likelihood
+from trackside.llm.token_chunks import deal, pack_tokens, read_chunks, unpack_tokens, unpack_words
 from trackside.schemas import BINARY, INT, LONG, record
 from trackside.workspace import LoopState, materialize
 
 _BLOCK_TOKENS = 4 << 20
 _BLOCK_CELLS = 4 << 20
-_WORDS_AT_ONCE = 2048
-_HEADER = "<BI"
+_FOUNDING_WORDS = 2048
+# Counts are stored in a byte each, and the few from this one on in a list of their own.
+_LARGE_COUNT = 255
 
-_MESSAGES = record(block=INT, chunk=LONG, data=BINARY)
+_MOVES = record(block=INT, chunk=LONG, old=BINARY, new=BINARY)
+_CHANGES = record(block=INT, chunk=LONG, new=BINARY, keys=BINARY, changes=BINARY)
 _BLOCKS = record(block=INT, classes=BINARY, routes=BINARY, contexts=BINARY, pairs=T.ArrayType(LONG))
 
 
+@dataclass(frozen=True)
+class _Block:
+    """The present and the start classes of a block's words, and their contexts.
+
+    Each of the ``chunks`` lists as many of the words as ``sizes`` says, at the given ``places``.
+    """
+
+    number: int
+    classes: np.ndarray
+    start: np.ndarray
+    chunks: np.ndarray
+    sizes: np.ndarray
+    places: np.ndarray
+    contexts: Contexts
+
+    @classmethod
+    def from_row(cls, rows: pa.Table | pa.RecordBatch, row: int = 0) -> "_Block":
+        classes, routes, (lengths, cells, small, large) = (
+            unpack_arrays(rows[name][row].as_buffer()) for name in ("classes", "routes", "contexts")
+        )
+        counts = small.astype(np.int64)
+        counts[small == _LARGE_COUNT] = large
+        return cls(rows["block"][row].as_py(), *classes, *routes, Contexts(lengths, cells, counts))
+
+    def to_row(self, n_classes: int) -> pa.Table:
+        (lengths, cells, counts), width = self.contexts, 2 * n_classes + 1
+        keys = np.repeat(self.classes.astype(np.int64) * width, lengths) + cells
+        summed = np.bincount(keys, counts, n_classes * width).reshape(-1, width).astype(np.int64)
+        pairs = (summed[:, :n_classes] + np.diag(summed[:, -1])).ravel()
+        small, large = np.minimum(counts, _LARGE_COUNT), counts[counts >= _LARGE_COUNT]
+        columns = {
+            "block": [self.number],
+            "classes": [pack_arrays(self.classes, self.start)],
+            "routes": [pack_arrays(self.chunks, self.sizes, self.places)],
+            "contexts": [pack_arrays(lengths, cells, small, large)],
+            "pairs": as_lists(pairs, np.array([len(pairs)])),
+        }
+        return pa.table(columns, to_arrow_schema(_BLOCKS))
+
+
+def blocks_needed(n_tokens: int, n_words: int, n_classes: int) -> int:
+    """So many blocks that the counts which each receives and holds fit in a task."""
+    by_words = n_words * (2 * n_classes + 1) / _BLOCK_CELLS
+    return math.ceil(max(1, n_tokens / _BLOCK_TOKENS, by_words))
+
+
+def deal_words(chunks: DataFrame, n_blocks: int) -> DataFrame:
+    """Each ``chunk``'s words in ``lists`` by block, and its ``tokens`` as places in all of these.
+
+    ``chunks`` come from ``number_tokens``. Storing the result fixes the numbers of its chunks.
+    """
+
+    def deal_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_dealt(words, tokens, n_blocks) for words, tokens in read_chunks(batches))
+
+    dealt = chunks.select("words", "tokens").mapInArrow(
+        deal_all, "tokens binary, lists array<struct<block: int, words: binary>>"
+    )
+    return dealt.withColumn("chunk", F.monotonically_increasing_id())
+
+
 def cluster_words(
-    texts: DataFrame,
-    tokenise: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Array]],
+    chunks: DataFrame,
     start_classes: Callable[[pa.Array], np.ndarray],
     n_classes: int,
     n_blocks: int,
@@ -45,7 +116,7 @@ def cluster_words(
     """The ``n`` and ``word_class`` of every ``word``, and how often each class follows each.
 
     A second matrix counts the same with the words seen only once back in their start classes.
-    ``tokenise`` yields the tokens of whole texts, and the first of an array follows its last.
+    ``chunks`` is the stored result of ``deal_words``, and a chunk's first token follows its last.
     Words that start in class 0 keep it to themselves.
 
     Each sweep gives every word a turn, in two random halves. Moves made together can spoil each
@@ -53,46 +124,29 @@ def cluster_words(
     when a sweep gains less than ``min_gain`` nats per token.
     """
 
-    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_numbered(tokens, n_blocks) for tokens in tokenise(batches))
-
     def start(listed: pa.Table) -> pa.Table:
-        words = _block_words(listed)
-        places = pc.index_in(pc.list_flatten(listed["words"]), words).to_numpy()
-        routes = listed["chunk"].to_numpy(), list_lengths(listed["words"]), places
-        return _announce(listed["block"][0].as_py(), start_classes(words), *routes)
-
-    def as_unseen(listed: pa.Table, block: pa.Table) -> pa.Table:
-        [row] = block.to_pylist()
-        classes, counts = _unpack(row["classes"])
-        classes = np.where(counts == 1, start_classes(_block_words(listed)), classes)
-        return _announce(row["block"], classes, *_unpack(row["routes"]))
-
-    def count_contexts(chunk: pa.Table, messages: pa.Table) -> pa.Table:
-        return _count_contexts(chunk, messages, n_classes)
-
-    def add_contexts(messages: pa.Table) -> pa.Table:
-        return _add_contexts(messages, n_classes)
-
-    def gather(messages: DataFrame) -> DataFrame:
-        met = chunks.select("chunk", "tokens").groupBy("chunk").cogroup(messages.groupBy("chunk"))
-        counted = met.applyInArrow(count_contexts, _MESSAGES)
-        return counted.groupBy("block").applyInArrow(add_contexts, _BLOCKS)
-
-    chunks = texts.mapInArrow(
-        number, "tokens binary, lists array<struct<block: int, words: array<string>>>"
-    )
-    chunks = materialize(chunks.withColumn("chunk", F.monotonically_increasing_id()), "bigrams")
+        return _new_block(listed.sort_by("chunk"), start_classes).to_row(n_classes)
+
+    def as_unseen(block: _Block) -> np.ndarray:
+        return np.where(block.contexts.totals(n_classes) == 1, block.start, block.classes)
+
+    def word_rows(listed: pa.Table, stored: pa.Table) -> pa.Table:
+        block, words = _Block.from_row(stored), unpack_words(listed["words"])[0].unique().sort()
+        counts, classes = block.contexts.totals(n_classes), block.classes.astype(np.int32)
+        return pa.table([words, counts, classes], ["word", "n", "word_class"])
+
+    step = partial(_step, chunks.select("chunk", "tokens"), n_classes)
     lists = chunks.select("chunk", F.inline("lists")).groupBy("block")
-    kept, spare = (LoopState(texts.sparkSession, "word-classes") for _ in range(2))
-    blocks = kept.save(gather(lists.applyInArrow(start, _MESSAGES)))
+    kept, spare = (LoopState(chunks.sparkSession, "word-classes") for _ in range(2))
+    blocks = spare.save(lists.applyInArrow(start, _BLOCKS))
+    blocks = kept.save(step(blocks, lambda block: block.start))
     pairs = _class_pairs(blocks, n_classes)
 
     for sweep in range(max_sweeps):
         before, turns = log_likelihood(pairs), [(0.5, 1.0), (0.0, 0.5)]
         while turns:
             low, high = turns.pop()
-            trial = spare.save(gather(_moves(blocks, n_blocks, pairs, sweep, low, high)))
+            trial = spare.save(step(blocks, partial(_moved, n_blocks, pairs, sweep, low, high)))
             trial_pairs = _class_pairs(trial, n_classes)
             if log_likelihood(trial_pairs) >= log_likelihood(pairs):
                 blocks, pairs, kept, spare = trial, trial_pairs, spare, kept
@@ -101,148 +155,160 @@ def cluster_words(
         if log_likelihood(pairs) - before <= min_gain * pairs.sum():
             break
 
-    final = lists.cogroup(blocks.select("block", "classes", "routes").groupBy("block"))
-    unseen = spare.save(gather(final.applyInArrow(as_unseen, _MESSAGES)).select("pairs"))
-    words = final.applyInArrow(_word_rows, "word string, n long, word_class int")
+    unseen = spare.save(step(blocks, as_unseen).select("pairs"))
+    final = lists.cogroup(blocks.drop("pairs").groupBy("block"))
+    words = final.applyInArrow(word_rows, "word string, n long, word_class int")
     return materialize(words, "classed-words"), pairs, _class_pairs(unseen, n_classes)
 
 
-def blocks_needed(n_tokens: int, n_words: int, n_classes: int) -> int:
-    """So many blocks that the counts which each receives and holds fit in a task."""
-    by_words = n_words * (2 * n_classes + 1) / _BLOCK_CELLS
-    return math.ceil(max(1, n_tokens / _BLOCK_TOKENS, by_words))
+def _dealt(words: pa.Array, tokens: np.ndarray, n_blocks: int) -> pa.RecordBatch:
+    lists, order, _ = deal(words, n_blocks)
+    places = np.empty(len(order), np.uint32)
+    places[order] = np.arange(len(order))
+    listed = as_lists(lists.to_struct_array(), np.array([len(lists)]))
+    return pa.record_batch({"tokens": [pack_tokens(places.take(tokens))], "lists": listed})
 
 
-def _numbered(tokens: pa.Array, n_blocks: int) -> pa.RecordBatch:
-    """A chunk's words in one list per block, and its tokens as places in these lists end to end."""
-    coded = pc.dictionary_encode(tokens)
-    hashes = map(zlib.crc32, coded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False))
-    block_of = np.fromiter(hashes, np.int64) % n_blocks
-    order = np.argsort(block_of, kind="stable")
-    blocks, sizes = np.unique(block_of, return_counts=True)
-    words = as_lists(coded.dictionary.take(order), sizes)
-    lists = pa.StructArray.from_arrays([blocks.astype(np.int32), words], ["block", "words"])
-    numbers = _pack(np.argsort(order)[coded.indices.to_numpy()])
-    return pa.record_batch({"tokens": [numbers], "lists": as_lists(lists, np.array([len(lists)]))})
-
-
-def _block_words(listed: pa.Table) -> pa.Array:
-    return pc.list_flatten(listed["words"]).unique().sort()
-
-
-def _announce(
-    block: int, classes: np.ndarray, chunks: np.ndarray, sizes: np.ndarray, places: np.ndarray
-) -> pa.Table:
-    """For each chunk, the places in the block and the classes of the words that it holds."""
-    rows = [
-        {"block": block, "chunk": chunk, "data": _pack(own, classes[own])}
-        for chunk, own in zip(chunks.tolist(), np.split(places, offsets_of(sizes)[1:-1]))
-    ]
-    return pa.Table.from_pylist(rows, to_arrow_schema(_MESSAGES))
-
-
-def _count_contexts(chunk: pa.Table, messages: pa.Table, n_classes: int) -> pa.Table:
-    """Answer each block with the contexts of its words in a chunk, as ``best_moves`` has them."""
-    rows, width = messages.sort_by("block").to_pylist(), 2 * n_classes + 1
-    asked = [_unpack(row["data"]) for row in rows]
-    classes = np.concatenate([own for _, own in asked])
-    key_type = np.promote_types(np.min_scalar_type(len(classes) * width), np.uint32)
-    second = _unpack(chunk["tokens"][0].as_py())[0].astype(key_type)
-    first = np.roll(second, 1)
-    differ = first != second
-    following = first * width + np.where(differ, classes[second], key_type.type(width - 1))
-    preceding = (second * width + n_classes + classes[first])[differ]
-    keys, counts = np.unique(np.concatenate([following, preceding]), return_counts=True)
-    sizes, cells = np.bincount((keys // width).astype(np.int64)), keys % width
-    words, entries = offsets_of([len(own) for own, _ in asked]), offsets_of(sizes)
-    for row, start, stop in zip(rows, words, words[1:]):
-        own = slice(entries[start], entries[stop])
-        row["data"] += _pack(sizes[start:stop], cells[own], counts[own])
-    return pa.Table.from_pylist(rows, to_arrow_schema(_MESSAGES))
-
-
-def _add_contexts(messages: pa.Table, n_classes: int) -> pa.Table:
-    """One row for a block: the contexts of its words in all chunks, and their class bigrams."""
-    answers, width = [_unpack(data.as_py()) for data in messages["data"]], 2 * n_classes + 1
-    all_places = np.concatenate([answer[0] for answer in answers])
-    classes = np.zeros(int(all_places.max()) + 1, np.int64)
-    contexts = np.zeros(len(classes) * width, np.int64)
-    for places, own, sizes, cells, counts in answers:
-        classes[places] = own
-        contexts[np.repeat(places.astype(np.int64) * width, sizes) + cells] += counts
-
-    keys = np.flatnonzero(contexts > 0)
-    (words, cells), counts = np.divmod(keys, width), contexts[keys]
-    summed = np.bincount(classes[words] * width + cells, counts, n_classes * width)
-    summed = summed.reshape(n_classes, width).astype(np.int64)
-    chunks, sizes = messages["chunk"].to_numpy(), np.array([len(own[0]) for own in answers])
-    row = {
-        "block": messages["block"][0].as_py(),
-        "classes": _pack(classes, np.bincount(words, counts * (cells >= n_classes))),
-        "routes": _pack(chunks, sizes, all_places),
-        "contexts": _pack(np.bincount(words), cells, counts),
-        "pairs": (summed[:, :n_classes] + np.diag(summed[:, -1])).ravel(),
-    }
-    return pa.Table.from_pylist([row], to_arrow_schema(_BLOCKS))
+def _new_block(listed: pa.Table, start_classes: Callable[[pa.Array], np.ndarray]) -> _Block:
+    """A block of the words that the chunks have listed, with no contexts counted yet."""
+    all_words, sizes = unpack_words(listed["words"])
+    words, nothing = all_words.unique().sort(), np.zeros(0, np.int64)
+    routes = listed["chunk"].to_numpy(), sizes, pc.index_in(all_words, words).to_numpy()
+    start, empty = start_classes(words), Contexts(np.zeros(len(words), np.int64), nothing, nothing)
+    return _Block(listed["block"][0].as_py(), start, start, *routes, empty)
 
 
-def _moves(
-    blocks: DataFrame, n_blocks: int, pairs: np.ndarray, sweep: int, low: float, high: float
+def _step(
+    chunks: DataFrame, n_classes: int, blocks: DataFrame, choose: Callable[[_Block], np.ndarray]
 ) -> DataFrame:
-    """Move the words whose draw in the sweep is from ``low`` to ``high``, and tell the chunks."""
-
-    def move(block: int, stored: bytes, routes: bytes, contexts: bytes) -> pa.Table:
-        classes, (sizes, cells, counts) = _unpack(stored)[0].astype(np.int64), _unpack(contexts)
-        rng = np.random.default_rng([sweep, block])
-        draws = rng.random(len(classes))
-        in_turn = (low <= draws) & (draws < high)
-        needed, moving = np.repeat(in_turn, sizes), np.flatnonzero(in_turn)
-        cells, counts, entries = cells[needed], counts[needed], offsets_of(sizes[moving])
-        starts = range(0, len(moving), _WORDS_AT_ONCE)
-        # Founders come from one batch of one block, so a small class gets at most one in a turn.
-        founding = rng.choice(starts) if starts and block == sweep % n_blocks else None
-        for start in starts:
-            words = moving[start : start + _WORDS_AT_ONCE]
-            own = slice(entries[start], entries[start + len(words)])
-            dense = np.zeros((len(words), 2 * len(pairs) + 1), np.int64)
-            dense[np.repeat(np.arange(len(words)), sizes[words]), cells[own]] = counts[own]
-            classes[words] = best_moves(dense, classes[words], pairs, start == founding)[0]
-        return _announce(block, classes, *_unpack(routes))
-
-    def move_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The blocks with the classes that ``choose`` gives their words, and the contexts to match."""
+
+    def announce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in zip(*batch.columns):
-                yield from move(*(value.as_py() for value in row)).to_batches()
+            for row in range(batch.num_rows):
+                block = _Block.from_row(batch, row)
+                yield _announce(block, choose(block), n_classes)
+
+    def count_changes(chunk: pa.Table, moves: pa.Table) -> pa.Table:
+        return _count_changes(chunk, moves.sort_by("block"), n_classes)
+
+    def add_changes(stored: pa.Table, answers: pa.Table) -> pa.Table:
+        block = _add_changes(_Block.from_row(stored), answers.sort_by("chunk"), n_classes)
+        return block.to_row(n_classes)
+
+    blocks = blocks.drop("pairs")
+    moves = blocks.mapInArrow(announce, _MOVES).groupBy("chunk")
+    answers = chunks.groupBy("chunk").cogroup(moves).applyInArrow(count_changes, _CHANGES)
+    met = blocks.groupBy("block").cogroup(answers.groupBy("block"))
+    return met.applyInArrow(add_changes, _BLOCKS)
+
+
+def _moved(
+    n_blocks: int, pairs: np.ndarray, sweep: int, low: float, high: float, block: _Block
+) -> np.ndarray:
+    """The classes after moving the words whose draw in the sweep is from ``low`` to ``high``."""
+    classes, rng = block.classes.astype(np.int64), np.random.default_rng([sweep, block.number])
+    draws = rng.random(len(classes))
+    in_turn = (low <= draws) & (draws < high)
+    if in_turn.any():
+        # Founders come from one batch of one block, so a small class gets at most one in a turn.
+        first = rng.choice(range(0, in_turn.sum(), _FOUNDING_WORDS))
+        founders = np.zeros(in_turn.sum(), bool)
+        founders[first : first + _FOUNDING_WORDS] = block.number == sweep % n_blocks
+        contexts = block.contexts.of_words(in_turn)
+        classes[in_turn] = best_moves(contexts, classes[in_turn], pairs, founders)[0]
+    return classes
+
+
+def _announce(block: _Block, classes: np.ndarray, n_classes: int) -> pa.RecordBatch:
+    """For each chunk, the new classes of its words, and those by which it has counted, if any."""
+
+    def by_chunk(own: np.ndarray) -> pa.Array:
+        return cut_values(own.astype(np.min_scalar_type(n_classes)).take(block.places), block.sizes)
+
+    n_chunks, counted = len(block.chunks), len(block.contexts.cells) > 0
+    columns = {
+        "block": np.full(n_chunks, block.number, np.int32),
+        "chunk": block.chunks.astype(np.int64),
+        "old": by_chunk(block.classes) if counted else pa.repeat(b"", n_chunks),
+        "new": by_chunk(classes),
+    }
+    return pa.record_batch(columns)
 
-    return blocks.select("block", "classes", "routes", "contexts").mapInArrow(move_all, _MESSAGES)
 
+def _count_changes(chunk: pa.Table, moves: pa.Table, n_classes: int) -> pa.Table:
+    """Answer each block with the changes to the contexts of the words in the chunk's list."""
+    class_type, width = np.min_scalar_type(n_classes), 2 * n_classes + 1
+    (old, _), (new, sizes) = (joined_values(moves[name], class_type) for name in ("old", "new"))
+    tokens = unpack_tokens(chunk["tokens"][0].as_buffer())
+    keys, changes = context_changes(tokens, old if len(old) else None, new, n_classes)
+    firsts = (offsets_of(sizes) * width).astype(keys.dtype)
+    lengths = np.diff(np.searchsorted(keys, firsts))
+    keys = (keys - np.repeat(firsts[:-1], lengths)).astype(np.uint32)
+    answers = moves.drop_columns("old").append_column("keys", cut_values(keys, lengths))
+    return answers.append_column("changes", cut_values(changes.astype(np.int32), lengths))
 
-def _class_pairs(blocks: DataFrame, n_classes: int) -> np.ndarray:
-    sums = blocks.select(F.posexplode("pairs")).groupBy("pos").sum("col").toArrow()
-    pairs = np.bincount(*(column.to_numpy() for column in sums.columns), n_classes**2)
-    return pairs.reshape(n_classes, n_classes).astype(float)
 
+def context_changes(
+    tokens: np.ndarray, old: np.ndarray | None, new: np.ndarray, n_classes: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Which contexts change, and by how much, when the words of ``tokens`` get ``new`` classes.
 
-def _word_rows(listed: pa.Table, block: pa.Table) -> pa.Table:
-    classes, counts = _unpack(block["classes"][0].as_py())
-    columns = [_block_words(listed), counts.astype(np.int64), classes.astype(np.int32)]
-    return pa.table(columns, ["word", "n", "word_class"])
+    The keys rise, and are places in the rows of all words' contexts, end to end. Only the tokens
+    beside a word that moved are counted. Without ``old`` classes, the contexts start from nothing.
+    """
+    width = 2 * n_classes + 1
+    key_type = np.promote_types(np.min_scalar_type(len(new) * width), np.uint32)
+    if old is None:
+        second = tokens.astype(key_type)
+        first = np.roll(second, 1)
+        differ = first != second
+        following = first * width + np.where(differ, new.take(second), key_type.type(width - 1))
+        preceding = (second * width + n_classes + new.take(first))[differ]
+        return np.unique(np.concatenate([following, preceding]), return_counts=True)
+
+    places = np.flatnonzero((old != new).take(tokens))
+    moved = np.tile(tokens[places], 2)
+    beside = tokens.take(np.concatenate([places - 1, places + 1]), mode="wrap")
+    firsts, differ = beside.astype(key_type) * width, beside != moved
+    firsts[len(places) :] += n_classes
+    firsts, moved = firsts[differ], moved[differ]
+    entered, gains = np.unique(firsts + new.take(moved), return_counts=True)
+    left, losses = np.unique(firsts + old.take(moved), return_counts=True)
+    return _sum_by_key(np.concatenate([entered, left]), np.concatenate([gains, -losses]))
+
+
+def _add_changes(block: _Block, answers: pa.Table, n_classes: int) -> _Block:
+    """The block after a step, from the ``answers`` of all its chunks in their order."""
+    (lengths, cells, counts), width = block.contexts, 2 * n_classes + 1
+    classes = np.zeros(len(lengths), np.min_scalar_type(n_classes))
+    classes[block.places] = joined_values(answers["new"], classes.dtype)[0]
+    keys, n_keys = joined_values(answers["keys"], np.uint32)
+    in_list, changed = np.divmod(keys, width)
+    words = block.places.take(in_list + np.repeat(offsets_of(block.sizes)[:-1], n_keys))
+    firsts = np.arange(len(classes)) * width
+    keys, counts = _sum_by_key(
+        np.concatenate([np.repeat(firsts, lengths) + cells, firsts.take(words) + changed]),
+        np.concatenate([counts, joined_values(answers["changes"], np.int32)[0]]),
+    )
+    lengths = np.diff(np.searchsorted(keys, firsts), append=len(keys))
+    contexts = Contexts(lengths, keys - np.repeat(firsts, lengths), counts)
+    return replace(block, classes=classes, contexts=contexts)
 
 
-def _pack(*arrays: np.ndarray) -> bytes:
-    """Arrays of natural numbers as one value, each in the narrowest type that holds it."""
-    pieces = []
-    for own in arrays:
-        own = own.astype(np.min_scalar_type(int(own.max())), copy=False)
-        pieces += [struct.pack(_HEADER, own.itemsize, len(own)), own.tobytes()]
-    return b"".join(pieces)
+def _class_pairs(blocks: DataFrame, n_classes: int) -> np.ndarray:
+    sums = blocks.select(F.posexplode("pairs")).groupBy("pos").sum("col").toArrow()
+    pairs = np.bincount(*(column.to_numpy() for column in sums.columns), n_classes**2)
+    return pairs.reshape(n_classes, n_classes).astype(float)
 
 
-def _unpack(data: bytes) -> list[np.ndarray]:
-    arrays, start = [], 0
-    while start < len(data):
-        width, length = struct.unpack_from(_HEADER, data, start)
-        start += struct.calcsize(_HEADER)
-        arrays.append(np.frombuffer(data, f"u{width}", length, start).copy())
-        start += width * length
-    return arrays
+def _sum_by_key(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys whose counts do not cancel out, in rising order, and their sums."""
+    # The keys come in rising runs, which a stable sort only has to merge.
+    order = np.argsort(keys, kind="stable")
+    keys, is_last = keys.take(order), np.ones(len(keys), bool)
+    is_last[:-1] = keys[:-1] != keys[1:]
+    lasts = np.flatnonzero(is_last)
+    sums = np.diff(counts.take(order).cumsum().take(lasts), prepend=0)
+    used = sums != 0
+    return keys.take(lasts[used]), sums[used]
